@@ -28,3 +28,9 @@ def runs_with_quantities(phrase: str) -> str:
 def is_han(run: str) -> str:
     """SQL that tells a Han run from any other."""
     return f"ascii({run}) between {0x4E00} and {0x9FFF}"
+
+
+def terms(prose: str) -> str:
+    """SQL for the features of a text: its words and, needing no dictionary, every pair of adjacent Han letters."""
+    han_pairs = "regexp_extract_all(run, '(?=(..))', 1)"
+    return f"flatten(transform({runs(prose)}, run -> if({is_han('run')} and length(run) > 1, {han_pairs}, array(run))))"

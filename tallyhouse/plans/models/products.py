@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.markov import page_rank
 from tallyhouse.operators.ordered import following, in_order
+from tallyhouse.operators.recommendation import recommend
 from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.plans.models.training import TRAINING_END
 from tallyhouse.sinks.tables import materialize
 from tallyhouse.sources.behaviour import EVENT_ORDER, PRODUCT_VIEWS, SESSION
 from tallyhouse.sources.inputs import Inputs
 
 MIN_AUDIENCE = 5
 MIN_SIMILARITY = Fraction(3, 10)
+RECOMMENDATIONS = 10
 
 
 def sku_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +35,11 @@ def approx_similar_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     audiences = Inputs(spark, data_dir).select(PRODUCT_VIEWS.having("uid"), "item as set_id", "uid as member")
     pairs = similar_sets(audiences, MIN_SIMILARITY, MIN_AUDIENCE)
     return pairs.withColumnsRenamed({"set_a": "sku_a", "set_b": "sku_b"})
+
+
+def learn_sku_recommendations(spark: SparkSession, data_dir: str, training_end: str = TRAINING_END) -> DataFrame:
+    """Ten SKUs that each user has not seen yet, chosen by what others viewed together with those they have."""
+    inputs = Inputs(spark, data_dir)
+    past_views = PRODUCT_VIEWS.having("uid").where(f"ts < {inputs.clock.millis_at(training_end)}")
+    recommended = recommend(inputs.select(past_views, "uid as user", "item", "ts"), RECOMMENDATIONS)
+    return recommended.selectExpr("user as uid", "rnk", "item as sku_id", "score")
