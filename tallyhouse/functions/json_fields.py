@@ -47,6 +47,10 @@ class Field:
         """The type that ``from_json`` is asked for."""
         return "string"
 
+    def from_record(self, record: str) -> str:
+        """SQL for the value in what ``from_json`` returned."""
+        return record + "".join(f"['{name}']" for name in self.path.split("."))
+
     def texts(self, value: str) -> list[str]:
         """SQL for the texts inside a ``from_json`` value, which are inspected before it is trusted."""
         return [value]
@@ -64,6 +68,9 @@ class Present(Field):
     def json_type(self) -> str:
         return "struct<_:string>"
 
+    def from_record(self, record: str) -> str:
+        return f"{super().from_record(record)} is not null"
+
     def texts(self, value: str) -> list[str]:
         return []
 
@@ -90,21 +97,6 @@ class Section(Field):
         return f"transform_values(try_cast({node} as map<string,variant>), (_k, _v) -> {_scalar('_v')})"
 
 
-@dataclass(frozen=True)
-class Sections(Field):
-    """A list of objects, each as a map with nested values kept as JSON text."""
-
-    @property
-    def json_type(self) -> str:
-        return f"array<{_TEXT_MAP}>"
-
-    def texts(self, value: str) -> list[str]:
-        return [f"flatten(transform({value}, _e -> coalesce(map_values(_e), array())))"]
-
-    def from_variant(self, node: str) -> str:
-        return f"try_cast({node} as {self.json_type})"
-
-
 @dataclass(frozen=True)
 class Items(Field):
     """A list of objects as structs of the text fields ``names``. Other elements have only null fields."""
@@ -164,13 +156,12 @@ def decode(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
     Only the named fields are converted, so ask for no more than the job needs.
     """
-    layout = _layout(fields)
-    quick = {name: _quick_value(field, layout) for name, field in fields.items()}
+    quick = {name: field.from_record("_record") for name, field in fields.items()}
     texts = ", ".join(["''", *(part for name, field in fields.items() for part in field.texts(quick[name]))])
     typed = {name: field.cast.format(f"_values.`{name}`") for name, field in fields.items()}
     kept = messages.columns
     return (
-        messages.selectExpr("*", f"{_parse_quickly(layout)} as _parsed")
+        messages.selectExpr("*", f"{_parse_quickly(fields)} as _parsed")
         .selectExpr("*", f"{_only_value('_parsed')} as _record")
         .selectExpr("*", rf"concat_ws('\n', {texts}) as _texts")
         .selectExpr(
@@ -184,21 +175,13 @@ def decode(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     )
 
 
-def other_fields(*known: str) -> str:
-    """SQL for a record's top-level fields other than ``known``, as a map of JSON texts; null if it has none."""
-    names = f"array({', '.join(map(repr, known))})"
-    every_field = f"from_json({_quote_fractions('payload')}, '{_TEXT_MAP}')"
-    others = f"map_filter({every_field}, (_k, _v) -> not array_contains({names}, _k))"
-    return f"if(size(array_except(json_object_keys(payload), {names})) > 0, {others}, null)"
-
-
 def may_mention(*words: str) -> str:
     """SQL for a cheap test that lets through every payload in which one of the ASCII words occurs."""
     return "(" + " or ".join(f"contains(payload, r'{word}')" for word in (*words, r"\u00")) + ")"
 
 
-def _parse_quickly(layout: Mapping[str, str]) -> str:
-    record_type = ",".join(f"`{name}`:{json_type}" for name, json_type in layout.items())
+def _parse_quickly(fields: Mapping[str, Field]) -> str:
+    record_type = ",".join(f"`{name}`:{json_type}" for name, json_type in _layout(fields).items())
     schema = f"body array<struct<{record_type}>>, complete int, _corrupt_record string"
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     return f"from_json({_enclosed('payload')}, '{schema}', {strict})"
@@ -255,15 +238,5 @@ def _layout(fields: Mapping[str, Field]) -> dict[str, str]:
     return (
         {field.path: field.json_type for field in whole}
         | {head: f"struct<{','.join(names)}>" for head, names in members.items()}
-        | {field.path: field.json_type for field in whole if isinstance(field, (Section, Sections))}
+        | {field.path: field.json_type for field in whole if isinstance(field, Section)}
     )
-
-
-def _quick_value(field: Field, layout: Mapping[str, str]) -> str:
-    value = "_record" + "".join(f"['{name}']" for name in field.path.split("."))
-    if isinstance(field, Present):
-        return f"{value} is not null"
-    if isinstance(field, Items) and layout[field.path] != field.json_type:
-        members = {name: f"_e['{name}']" for name in field.names}
-        return f"transform({value}, _e -> {_struct(members)})"
-    return value

@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, Row
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import join_aggregate
+from tallyhouse.session import cached, configured, shuffle_partitions
+from tallyhouse.settings import Settings
 from tallyhouse.sinks.tables import materialize
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
 MAX_PASSES = 500
 TOLERANCE = 1e-9
 
 # A chain with no more moves than this is a small matrix, and is solved directly instead of by iteration.
 DIRECT_SOLVE_MOVES = 2000
 
+# A node with very many links hands its value to numbered relays that share them. The node itself is relay 0.
+_STATE = ["node", "relay"]
+
 
 def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each ``node``'s ``score``: the share of time spent on it by a walker who sometimes jumps anywhere.
@@ -26,9 +31,9 @@ def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85) -> Data
     Nodes without moves also send the walker anywhere. Since both kinds of jump are uniform, the scores are
     proportional to the solution of ``x = 1 + damping * (flow into x)``, which needs no global sum per step.
     """
-    links = materialize(_with_shares(moves).selectExpr("source", "target", f"{damping}d * share as share"))
-    passing_on = links.selectExpr("source as node", f"{damping}d as kept").distinct()
-    start = materialize(nodes.join(passing_on, "node", "left").selectExpr("node", "1d as value", "kept"))
+    links = _with_shares(moves).selectExpr("source", "target", f"{damping}d * share as share")
+    passing_on = moves.selectExpr("source as node", f"{1 - damping!r}d as leak").distinct()
+    start = nodes.join(passing_on, "node", "left").selectExpr("node", "1d as value", "coalesce(leak, 1) as leak")
     # In the solution, as much enters by jumps as leaks out. Scaling to that balance removes the slowest error.
     solution, sums = _fixed_point(links, start, scale=lambda sums: sums.nodes / sums.leaked)
     return solution.selectExpr("node", f"value / {sums.total or 1.0!r}d as score")
@@ -38,10 +43,10 @@ def absorption_chances(moves: DataFrame, goal: str, direct_limit: int = DIRECT_S
     """Each source ``node``'s ``chance`` of ever reaching ``goal``. A move with a null target ends the walk."""
     if moves.count() <= direct_limit:
         return _solve_directly(moves, goal)
-    onward = _with_shares(moves).where("target is not null")
-    links = materialize(onward.where(onward.source != goal).selectExpr("target as source", "source as target", "share"))
-    nodes = moves.selectExpr("source as node", "0d as kept").distinct()
-    solution, _ = _fixed_point(links, materialize(nodes.withColumn("value", (nodes.node == goal).cast("double"))))
+    onward = _with_shares(moves.where(moves.source != goal)).where("target is not null")
+    nodes = moves.selectExpr("source as node", "0d as leak").distinct()
+    start = nodes.withColumn("value", (nodes.node == goal).cast("double"))
+    solution, _ = _fixed_point(onward.selectExpr("target as source", "source as target", "share"), start)
     return solution.selectExpr("node", "value as chance")
 
 
@@ -50,33 +55,58 @@ def _with_shares(moves: DataFrame) -> DataFrame:
     return join_aggregate(moves, totals, ["source"]).selectExpr("source", "target", "weight / outgoing as share")
 
 
+def _with_relays(links: DataFrame, links_per_relay: int) -> DataFrame:
+    """Spread a hub's links over relays. That delays its flow by a step and leaves the fixed point as it is."""
+    hubs = aggregate(links, ["source"], relays=f"int(ceil(count(*) / {links_per_relay}))").where("relays > 1")
+    spread = join_aggregate(links, hubs, ["source"]).selectExpr(
+        "source as node", "pmod(hash(target), coalesce(relays, 1)) as relay", "target", "0 as target_relay", "share"
+    )
+    return spread.union(hubs.selectExpr("source", "0", "source", "explode(sequence(1, relays - 1))", "1d"))
+
+
 def _fixed_point(
     links: DataFrame, start: DataFrame, scale: Callable[[Row], float] = lambda sums: 1.0
 ) -> tuple[DataFrame, Row]:
-    """Iterate ``value = start + flow along links`` until it settles, storing the vector every few steps."""
-    constant = start.select("node", "value")
-    vector = constant
-    for _ in range(MAX_PASSES):
-        earlier = vector.selectExpr("node", "value as earlier")
-        for _ in range(STEPS_PER_PASS - 1):
-            vector = aggregate(_flow(links, vector).union(constant), ["node"], value="sum(value)")
-        parts = _flow(links, vector).unionByName(start, True).unionByName(earlier, True)
-        stored = materialize(aggregate(parts, ["node"], value="sum(value)", earlier="sum(earlier)", kept="sum(kept)"))
-        sums = stored.selectExpr(
-            "count(*) as nodes",
-            "sum(value) as total",
-            "sum(value * (1 - coalesce(kept, 0))) as leaked",
-            "sum(abs(value - earlier)) as change",
-        ).first()
-        if not sums.nodes or sums.change <= TOLERANCE * sums.total:
-            return stored, sums
-        vector = stored.selectExpr("node", f"value * {scale(sums)!r}d as value")
+    """Iterate ``value = start + flow along links`` until it settles, storing the vector every few steps.
+
+    The links are partitioned once and stay in place; a step shuffles only the vector.
+    """
+    spark = links.sparkSession
+    slice_rows = Settings.of(spark).slice_rows
+    links, start = materialize(_with_relays(links, slice_rows)), materialize(start.selectExpr("*", "0 as relay"))
+    partitions = min(shuffle_partitions(spark), 1 + (links.count() + start.count()) // slice_rows)
+    # All steps are alike, so they need no replanning and can share their generated code.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with configured(spark, fixed_plan), cached(links.repartition(*_STATE)) as placed:
+        vector = start
+        for _ in range(MAX_PASSES):
+            stored = materialize(_advance(placed, start, vector))
+            solution = stored.where("relay = 0")
+            sums = aggregate(
+                solution, [], nodes="count(*)", total="sum(value)", leaked="sum(value * leak)", change="sum(abs(value - earlier))"
+            ).first()
+            if not sums.nodes or sums.change <= TOLERANCE * sums.total:
+                return solution, sums
+            vector = stored.selectExpr(*_STATE, f"value * {scale(sums)!r}d as value")
     raise ArithmeticError(f"the walk has not settled after {MAX_PASSES * STEPS_PER_PASS} steps")
 
 
-def _flow(links: DataFrame, vector: DataFrame) -> DataFrame:
-    sources = vector.selectExpr("node as source", "value")
-    return join_aggregate(links, sources, ["source"], "inner").selectExpr("target as node", "share * value as value")
+def _advance(links: DataFrame, start: DataFrame, vector: DataFrame) -> DataFrame:
+    """The vector one pass later, beside its ``earlier`` value."""
+
+    def inflow(values: DataFrame) -> DataFrame:
+        joined = links.join(values.hint("shuffle_hash"), _STATE)
+        return joined.selectExpr("target as node", "target_relay as relay", "share * value as value")
+
+    constant, earlier = start.select(*_STATE, "value"), vector.selectExpr(*_STATE, "value as earlier")
+    for _ in range(STEPS_PER_PASS - 1):
+        vector = aggregate(inflow(vector).union(constant), _STATE, value="sum(value)")
+    parts = inflow(vector).unionByName(start, allowMissingColumns=True).unionByName(earlier, allowMissingColumns=True)
+    return aggregate(parts, _STATE, value="sum(value)", earlier="sum(earlier)", leak="sum(leak)")
 
 
 def _solve_directly(moves: DataFrame, goal: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.tables import materialize
 
@@ -141,9 +142,8 @@ class _Cuts:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], place: str) -> _Cuts | None:
     """The sample, and with it the number of cuts, grows with the cluster and not with the data."""
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     total = rows.count()
-    slice_rows = max(Settings.of(spark).slice_rows, total // (SLICES_PER_PARTITION * partitions))
+    slice_rows = max(Settings.of(spark).slice_rows, total // (SLICES_PER_PARTITION * shuffle_partitions(spark)))
     if total <= slice_rows:
         return None
     step = min(SAMPLES_PER_SLICE, slice_rows)
@@ -162,8 +162,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], place: str) -> _Cuts | None
 
 
 def _sliced(rows: DataFrame, cuts: _Cuts, keys: Sequence[str], place: str) -> DataFrame:
-    """Number each row's slice by binary search in its key's cuts; rows of uncut keys get null."""
-    rows = _attach(rows, cuts.table, keys).withColumn("_slice", F.expr("if(_cuts is null, null, 0)"))
+    """Number each row's slice by binary search in its key's cuts; an uncut key is all slice 0."""
+    rows = _attach(rows, cuts.table, keys).selectExpr("*", "_cuts is not null as _is_cut", "0 as _slice")
     for power in reversed(range(cuts.most_per_key.bit_length())):
         step = 2**power
         rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= {place}, {step}, 0)"))
@@ -183,7 +183,7 @@ def _inherited(rows: DataFrame, keys: Sequence[str], place: str, outputs: Mappin
         f"{out.carried.format(summary=f'_summary_{name}', window=window)} as _carried_{name}"
         for name, out in outputs.items()
     ]
-    slices = rows.where("_slice is not null").groupBy(*keys, "_slice").agg(*summaries)
+    slices = rows.where("_is_cut").groupBy(*keys, "_slice").agg(*summaries)
     return slices.selectExpr(*keys, "_slice", *carried)
 
 

@@ -23,36 +23,20 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 def window_totals(
     rows: DataFrame,
     keys: Sequence[str] = (),
-    sums: Mapping[str, str] | None = None,
-    distinct: Mapping[str, str] | None = None,
+    *,
+    sums: Mapping[str, str],
     length: str | None = None,
     slide: str | None = None,
 ) -> DataFrame:
-    """Sums and exact distinct counts per ``window`` and keys.
+    """Sums, with null as 0, per ``window`` and keys.
 
-    Windows tumble at the configured length unless ``length`` and ``slide`` say otherwise. Streams cannot
-    count distinct values directly, and collecting them would put a hot group into one row; so each value is
-    first made a group of its own, and the groups are counted.
+    Windows tumble at the configured length unless ``length`` and ``slide`` say otherwise. To count distinct
+    values exactly on a stream, make the value a key and count the groups of each closed window; collecting the
+    values instead would put a hot group into one row.
     """
-    length = length or f"{Settings.of(rows.sparkSession).window_seconds} seconds"
-    sums, distinct = dict(sums or {}), distinct or {}
-    group = ["window", *keys]
-    rows = with_event_time(rows).withColumn("window", F.window("event_time", length, slide)).drop("event_time")
-    if distinct:
-        values = ", ".join(f"cast({value} as binary)" for value in distinct.values())
-        rows = aggregate(
-            rows.selectExpr("*", f"posexplode(array({values})) as (_measure, _value)"),
-            [*group, "_measure", "_value"],
-            _copies="count(_value)",
-            **{name: f"try_sum(if(_measure = 0, {value}, 0))" for name, value in sums.items()},
-        )
-        sums = {name: name for name in sums}
-    return aggregate(
-        rows,
-        group,
-        **{name: f"count_if(_measure = {index} and _copies > 0)" for index, name in enumerate(distinct)},
-        **{name: f"try_sum(coalesce({value}, 0))" for name, value in sums.items()},
-    )
+    window = F.window("event_time", length or f"{Settings.of(rows.sparkSession).window_seconds} seconds", slide)
+    totals = {name: f"try_sum(coalesce({value}, 0))" for name, value in sums.items()}
+    return aggregate(with_event_time(rows), [window, *keys], **totals)
 
 
 def label_windows(windows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def sales_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     versions = Inputs(spark, data_dir).select(LINE_VERSIONS, "id", "millis", "seq", "user_id", "split_total_amount as amount")
     deltas = amount_deltas(versions, "id", ["millis", "seq"], ["amount"])
-    per_buyer = label_windows(window_totals(deltas, ["user_id"], {"amount": "amount"})).selectExpr(
+    per_buyer = label_windows(window_totals(deltas, ["user_id"], sums={"amount": "amount"})).selectExpr(
         "*", "user_id is not null and stt = min(stt) over (partition by cur_date, user_id) as is_first"
     )
     windows = aggregate(per_buyer, ["stt", "edt", "cur_date"], order_amount="sum(amount)", new_buyers="count_if(is_first)")

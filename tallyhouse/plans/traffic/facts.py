@@ -9,22 +9,28 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_fields import as_epoch, other_fields
+from tallyhouse.functions.json_fields import as_epoch
 from tallyhouse.operators.ordered import in_order, initial, max_before
 from tallyhouse.plans.traffic.devices import FIRST_DAY, REPAIRED_FLAG, first_days, repair_new_flag
-from tallyhouse.session import concurrently
+from tallyhouse.session import cached, concurrently
 from tallyhouse.sinks.batch_tables import TableSpec
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.behaviour import EVENT_ORDER, PAGE_VIEWS, VALID_LOGS
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.records import one_of
 from tallyhouse.streaming.stages import consume, land
-from tallyhouse.streaming.warehouse import Warehouse, cached, finished
+from tallyhouse.streaming.warehouse import Warehouse, finished
 
 _VIEW_FIELDS = "mid uid sid vc ch ar is_new page_id last_page_id item_type item during_time".split()
-_SECTIONS = ("common", "page", "start", "err", "displays", "actions")
+_CONTEXT = "seq bigint, ts bigint, mid string, is_new string, common string, page string"
+_EXTRA = "extra map<string,string>"
 
-_MAP = "map<string,string>"
-_CONTEXT = f"seq bigint, ts bigint, mid string, is_new string, common {_MAP}, page {_MAP}"
+_SECTIONS = ("common", "page", "start", "err", "displays", "actions")
+_WHOLE = {
+    **{name: f"sections['{name}'] as {name}" for name in _SECTIONS},
+    "extra": f"map_filter(sections, (name, json) -> not {one_of('name', ['ts', *_SECTIONS])}) as extra",
+}
+_REPAIRED_COMMON = """if(is_new = '0', regexp_replace(common, '"is_new":"?1"?(?=[,}])', '"is_new":"0"'), common)"""
 
 DEVICE_REGISTER = TableSpec("device_first_days", "mid string, first_dt date", key=("mid",))
 
@@ -33,14 +39,14 @@ DEVICE_REGISTER = TableSpec("device_first_days", "mid string, first_dt date", ke
 class FactKind:
     """One output of the split.
 
-    Facts keep their sections whole, as maps, and unknown top-level fields in ``extra``; the fields that later
-    layers use are typed columns as well.
+    Facts keep their sections whole, as JSON text, and unknown top-level fields in ``extra``. The fields that
+    later layers use are typed columns as well, so those never parse anything.
 
     Attributes:
         condition: which logs give such facts.
         fields: the log's fields that are needed, beyond those that every fact carries.
         detail: the column that says most briefly what happened.
-        unnest: for a list, SQL for its elements, which gives one fact each.
+        unnest: for a list, SQL for its elements, which give one fact each.
     """
 
     table: TableSpec
@@ -50,59 +56,49 @@ class FactKind:
     unnest: str | None = None
 
     def facts(self, logs: DataFrame, register: DataFrame) -> DataFrame:
-        common = "transform_values(common, (name, value) -> if(name = 'is_new', is_new, value))"
-        facts = repair_new_flag(logs.where(self.condition), register).withColumn(
-            "common", F.expr(f"if(common['is_new'] != is_new, {common}, common)")
-        )
+        facts = repair_new_flag(logs.where(self.condition), register).withColumn("common", F.expr(_REPAIRED_COMMON))
         if self.unnest:
             elements = facts.selectExpr("*", f"posexplode({self.unnest}) as (index, element)")
             facts = elements.selectExpr(*"seq ts mid is_new common page".split(), "index + 1 as pos", "element.*")
         return facts
 
 
-_EXTRA = f"{other_fields('ts', *_SECTIONS)} as extra"
+def _elements(kind: str, detail: str) -> FactKind:
+    as_json_texts = f"from_json({kind}s, 'array<string>')"
+    return FactKind(
+        TableSpec(f"dwd_traffic_{kind}", f"{_CONTEXT}, pos int, {detail} string, {kind} string"),
+        condition=f"not has_start and size({kind}_items) > 0",
+        fields=(f"{kind}s", f"{kind}_items"),
+        detail=detail,
+        unnest=f"zip_with({kind}_items, {as_json_texts}, (typed, json) -> struct(typed.{detail}, json as {kind}))",
+    )
+
 
 KINDS = {
     "page": FactKind(
         TableSpec(
             "dwd_traffic_page",
             f"{_CONTEXT}, uid string, sid string, vc string, ch string, ar string, page_id string, "
-            f"last_page_id string, item_type string, item string, during_time bigint, "
-            f"displays array<{_MAP}>, extra {_MAP}",
+            f"last_page_id string, item_type string, item string, during_time bigint, displays string, {_EXTRA}",
         ),
         condition="not has_start",
-        fields=(*_VIEW_FIELDS, "displays", _EXTRA),
+        fields=(*_VIEW_FIELDS, "displays", "extra"),
         detail="page_id",
     ),
     "start": FactKind(
-        TableSpec(
-            "dwd_traffic_start",
-            f"{_CONTEXT}, entry string, start {_MAP}, displays array<{_MAP}>, actions array<{_MAP}>, extra {_MAP}",
-        ),
+        TableSpec("dwd_traffic_start", f"{_CONTEXT}, entry string, start string, displays string, actions string, {_EXTRA}"),
         condition="has_start",
-        fields=("entry", "start", "displays", "actions", _EXTRA),
+        fields=("entry", "start", "displays", "actions", "extra"),
         detail="entry",
     ),
     "err": FactKind(
-        TableSpec("dwd_traffic_err", f"{_CONTEXT}, error_code string, err {_MAP}"),
-        condition="err is not null",
-        fields=("error_code", "err"),
+        TableSpec("dwd_traffic_err", f"{_CONTEXT}, error_code string, err string"),
+        condition="has_err",
+        fields=("has_err", "error_code", "err"),
         detail="error_code",
     ),
-    "display": FactKind(
-        TableSpec("dwd_traffic_display", f"{_CONTEXT}, pos int, item string, display {_MAP}"),
-        condition="not has_start and size(displays) > 0",
-        fields=("displays", "display_items"),
-        detail="item",
-        unnest="zip_with(displays, display_items, (whole, known) -> struct(known.item, whole as display))",
-    ),
-    "action": FactKind(
-        TableSpec("dwd_traffic_action", f"{_CONTEXT}, pos int, action_id string, action {_MAP}"),
-        condition="not has_start and size(actions) > 0",
-        fields=("actions", "action_items"),
-        detail="action_id",
-        unnest="zip_with(actions, action_items, (whole, known) -> struct(known.action_id, whole as action))",
-    ),
+    "display": _elements("display", detail="item"),
+    "action": _elements("action", detail="action_id"),
 }
 PAGE_FACTS = KINDS["page"].table
 
@@ -122,8 +118,9 @@ def run_traffic_split(warehouse: Warehouse, kinds: Sequence[str] = tuple(KINDS))
 
             concurrently(logs.sparkSession, *(partial(append, kind) for kind in outputs))
 
-    fields = [*"seq ts dt mid is_new has_start common page".split(), *(name for kind in outputs for name in kind.fields)]
-    consume(warehouse, "dwd_traffic_split", VALID_LOGS, list(dict.fromkeys(fields)), split)
+    fields = "seq ts dt mid is_new has_start common page".split() + [name for kind in outputs for name in kind.fields]
+    columns = [_WHOLE.get(name, name) for name in dict.fromkeys(fields)]
+    consume(warehouse, "dwd_traffic_split", VALID_LOGS, columns, split)
 
 
 def views_from_facts(warehouse: Warehouse, job: str, condition: str, columns: Sequence[str]) -> DataFrame:

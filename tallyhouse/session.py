@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -63,6 +63,20 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the cache for the length of a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many pieces a large table is best divided in this session."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

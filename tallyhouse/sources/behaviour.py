@@ -1,6 +1,6 @@
 """The app behaviour log: launches and page views, with their errors, displays and actions."""
 
-from tallyhouse.functions.json_fields import Items, Present, Section, Sections, epoch_millis, integer, text
+from tallyhouse.functions.json_fields import Items, Present, epoch_millis, integer, text
 from tallyhouse.sources.records import Records
 
 FIELDS = {
@@ -14,8 +14,6 @@ FIELDS = {
     **{f"has_{name}": Present(name) for name in ("page", "start", "err")},
     "display_items": Items("displays", names=("item_type", "item", "pos_id")),
     "action_items": Items("actions", names=("action_id", "item_type", "item", "ts")),
-    **{name: Section(name, keep_nested=True) for name in ("common", "page", "start", "err")},
-    **{name: Sections(name) for name in ("displays", "actions")},
 }
 
 LOG_RECORDS = Records("topic_log", FIELDS, ts_unit_ms=1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from tallyhouse.functions.json_fields import Present, Section, amount, epoch_seconds, integer, text
 from tallyhouse.sources.records import Records, one_of
@@ -41,14 +40,15 @@ ROW_TYPES = (*LIVE_TYPES, "bootstrap-insert")
 
 CHANGES = Records("topic_db", FIELDS)
 
-_NOT_A_ROW = {
-    "other_database": "not own_database",
-    "bootstrap_marker": one_of("change_type", ["bootstrap-start", "bootstrap-complete"]),
-    "no_data": "cells is null or size(cells) = 0",
-}
-# The same records, the changes of the shop's rows. The first rejects all others, the second passes over them.
-CLEAN_CHANGES = replace(CHANGES, checks=(*CHANGES.checks, *_NOT_A_ROW.items()))
-ROW_CHANGES = CHANGES.where(" and ".join(f"({condition}) is not true" for condition in _NOT_A_ROW.values()))
+_IS_MARKER = one_of("change_type", ["bootstrap-start", "bootstrap-complete"])
+
+ROW_CHANGES = CHANGES.where(f"own_database and has_data and ({_IS_MARKER}) is not true")
+
+CLEAN_CHANGES = (
+    CHANGES.rejecting("other_database", "not own_database")
+    .rejecting("bootstrap_marker", _IS_MARKER)
+    .rejecting("no_data", "cells is null or size(cells) = 0")
+)
 
 
 def changes_of(*tables: str, types: Sequence[str]) -> Records:

@@ -25,6 +25,7 @@ class Records:
 
     * ``millis``: the event time in epoch milliseconds, and ``dt``, its day on the shop's clock;
     * ``digest``: the SHA-256 of the payload, equal for re-delivered messages;
+    * ``sections``: all top-level fields, declared or not, as a map of JSON texts;
     * ``own_database``: whether a change comes from the configured database.
 
     Only the fields that are selected or tested get decoded. Batches and streams are read alike.
@@ -78,6 +79,7 @@ class Records:
             "millis": lambda: F.expr(millis),
             "dt": lambda: F.expr(settings.clock.day(millis)),
             "digest": lambda: F.expr("unhex(sha2(payload, 256))"),
+            "sections": lambda: F.from_json("payload", "map<string,string>"),
             "own_database": lambda: F.col("database").eqNullSafe(settings.database),
         }
         reason = "case " + " ".join(f"when {when} then '{name}'" for name, when in self.checks) + " end"

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import replace
 from enum import Enum
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import FINE_GRAINED_TASKS, configured, private_session
+from tallyhouse.session import FINE_GRAINED_TASKS, cached, configured, private_session
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.batch_tables import AppendTable, KeyedTable, TableSpec
 from tallyhouse.sinks.folders import Folder, output_folder
@@ -33,6 +32,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     **FINE_GRAINED_TASKS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -156,15 +156,6 @@ def finished(spark: SparkSession, data_dir: str, output_dir: str | None, *jobs:
     return warehouse
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the cache for the length of a ``with`` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _session_defaults(spark: SparkSession, progress: Folder) -> dict[str, str]:
     defaults = {**_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if progress.is_local else {})}
     if spark.sparkContext.master.startswith("local["):
