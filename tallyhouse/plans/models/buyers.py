@@ -32,7 +32,7 @@ def learn_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = ", ".join(f"ln(1 + double(greatest({column}, 0)))" for column in described.columns[1:])
     points = described.withColumn("point", array_to_vector(F.expr(f"array({logs})")))
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=SEGMENTS, seed=1, tol=0.01, maxIter=30, predictionCol="segment").fit(scaled)
+    model = KMeans(k=SEGMENTS, seed=1, tol=0.01, maxIter=30, solver="row", predictionCol="segment").fit(scaled)
     return model.transform(scaled).drop("point", "features")
 
 
