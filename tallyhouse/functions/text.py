@@ -34,3 +34,8 @@ def terms(prose: str) -> str:
     """SQL for the features of a text: its words and, needing no dictionary, every pair of adjacent Han letters."""
     han_pairs = "regexp_extract_all(run, '(?=(..))', 1)"
     return f"flatten(transform({runs(prose)}, run -> if({is_han('run')} and length(run) > 1, {han_pairs}, array(run))))"
+
+
+def fingerprint(value: str) -> str:
+    """SQL for 128 bits of the SHA-256 of a whole text, which stand for it in shuffles and state."""
+    return f"unhex(left(sha2({value}, 256), 32))"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_fields import as_epoch
 from tallyhouse.operators.ordered import in_order, initial, max_before
 from tallyhouse.plans.traffic.devices import FIRST_DAY, REPAIRED_FLAG, first_days, repair_new_flag
-from tallyhouse.session import cached, concurrently
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_tables import TableSpec
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.behaviour import EVENT_ORDER, PAGE_VIEWS, VALID_LOGS
@@ -109,7 +109,7 @@ def run_traffic_split(warehouse: Warehouse, kinds: Sequence[str] = tuple(KINDS))
     devices = warehouse.table(DEVICE_REGISTER)
 
     def split(logs: DataFrame, batch_id: int) -> None:
-        with cached(devices.rows_for(logs, before=batch_id)) as known:
+        with devices.cached_rows_for(logs, before=batch_id) as known:
             devices.write(first_days(logs).join(known, "mid", "left_anti"), batch_id)
             register = known.unionByName(devices.changelog.read_batches([batch_id]).select(known.columns))
 

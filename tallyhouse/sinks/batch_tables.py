@@ -7,6 +7,7 @@ Spark's own checkpoints, this needs a file system that renames folders atomicall
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.latest import last_row
+from tallyhouse.session import cached
 from tallyhouse.sinks.folders import Folder, OwnFolder
-from tallyhouse.sinks.tables import write_parquet
+from tallyhouse.sinks.tables import no_rows, write_parquet
 
 SNAPSHOT_EVERY = 32
 
@@ -44,7 +46,7 @@ class AppendTable:
     """A table to which each batch adds rows. Any Parquet reader can read its folder."""
 
     def __init__(self, folder: Folder, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
-        self.folder = folder.create()
+        self.folder = folder
         self.columns = schema.fieldNames()
         self.partition_by = partition_by
         in_files = [field for field in schema if field.name not in partition_by]
@@ -75,14 +77,14 @@ class AppendTable:
 
     def read_batches(self, batch_ids: list[int]) -> DataFrame:
         """The rows of some batches, with their ``batch`` column."""
+        if not batch_ids:
+            return no_rows(self.folder.spark, self._schema)
         reader = self.folder.spark.read.schema(self._schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/batch={batch_id}" for batch_id in batch_ids))
-        # Saying that there are no rows lets the optimizer remove the joins and unions that they feed.
-        return rows if batch_ids else rows.where("false")
+        return reader.parquet(*(self.batch_folder(batch_id).path for batch_id in batch_ids))
 
     def stream(self) -> DataFrame:
         """The table's rows, with their ``batch`` column, as input for a later job."""
-        return self.folder.spark.readStream.schema(self._schema).parquet(self.folder.path)
+        return self.folder.spark.readStream.schema(self._schema).parquet(self.folder.create().path)
 
     def discard(self, before: int) -> None:
         """Remove superseded batches, as far as this object wrote them."""
@@ -132,6 +134,10 @@ class KeyedTable:
         """``read`` for just the keys in ``wanted``; the other rows are scanned but not shuffled."""
         return self._current(before, wanted)
 
+    def cached_rows_for(self, wanted: DataFrame, before: int) -> AbstractContextManager[DataFrame]:
+        """``rows_for``, cached during a ``with`` block unless the table is still plainly empty."""
+        return (cached if self.batch_ids(before) else nullcontext)(self.rows_for(wanted, before))
+
     def compact(self) -> None:
         """Write a snapshot that holds exactly one row per key."""
         _, later = self._layers(None)

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.latest import apply_cell_changes
 from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable
 from tallyhouse.sinks.folders import Folder, OwnFolder, folder_name
-from tallyhouse.sinks.tables import write_parquet
+from tallyhouse.sinks.tables import no_rows, write_parquet
 
 MAX_TABLES = 10_000
 
@@ -80,14 +80,13 @@ class DimensionStore:
         return KeyedTable(self._tables / folder, self._row, ("row_key",))
 
     def _rows(self, folders: dict[str, str], before: int | None) -> DataFrame:
-        nothing = self._tables.spark.read.schema(f"{_ROW}, sink_table string").parquet()
         tables = {name: self._open(folder) for name, folder in folders.items()}
         named = [
             table.read(before).withColumn("sink_table", F.lit(name))
             for name, table in tables.items()
             if table.batch_ids(before)
         ]
-        return reduce(DataFrame.unionByName, named, nothing)
+        return reduce(DataFrame.unionByName, named or [no_rows(self._tables.spark, self._row).withColumn("sink_table", F.lit(""))])
 
 
 def _folders(states: DataFrame) -> dict[str, str]:

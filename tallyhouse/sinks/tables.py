@@ -4,38 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import FINE_GRAINED_TASKS, configured
 from tallyhouse.sinks.folders import Folder, output_folder, scratch_folder
 
 
-def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), replace: str = "static") -> None:
-    """Write rows as Parquet, replacing the whole table, or with ``"dynamic"`` only the partitions written.
-
-    Partitioned rows are rebalanced: a small partition becomes one file and a large one is shared by many
-    tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replace)
-    writer.partitionBy(*partition_by).parquet(folder.path)
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Write rows into a new folder, for callers that only use or publish it once this has returned."""
+    writer = _writer(rows, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.mode("append").parquet(folder.path)
 
 
 def write_table(
     rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = (), replace: str = "static"
 ) -> DataFrame:
-    """Store rows as the table ``name`` and return the stored table. Running again doubles nothing."""
+    """Store rows as the table ``name`` and return the stored table. Running again doubles nothing.
+
+    The rows replace the whole table or, with ``replace="dynamic"``, only the partitions they fall into.
+    """
     spark = rows.sparkSession
-    folder = output_folder(spark, output_dir) / name
-    with configured(spark, FINE_GRAINED_TASKS if partition_by else {}):
-        write_parquet(rows, folder, partition_by, replace)
-    return spark.read.schema(rows.schema).parquet(folder.path).selectExpr(*rows.columns)
+    path = (output_folder(spark, output_dir) / name).path
+    with configured(spark, FINE_GRAINED_TASKS):
+        _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", replace).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into shared scratch space, so that reusing them survives the loss of executors."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it removes the joins and unions it feeds."""
+    return spark.sql(f"select inline(cast(null as array<{schema.simpleString()}>)) limit 0")
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Partitioned rows are rebalanced: a small partition becomes one file, a large one is shared by many tasks."""
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import Field, decode, may_mention
+from tallyhouse.functions.text import fingerprint
 from tallyhouse.settings import Settings
 
 UNREADABLE = (("null_payload", "payload is null"), ("not_object", "not is_record"))
@@ -24,7 +25,7 @@ class Records:
     Checks and conditions are SQL over the log's declared ``fields``, the message's own columns and:
 
     * ``millis``: the event time in epoch milliseconds, and ``dt``, its day on the shop's clock;
-    * ``digest``: the SHA-256 of the payload, equal for re-delivered messages;
+    * ``digest``: a fingerprint of the payload, equal for re-delivered messages;
     * ``sections``: all top-level fields, declared or not, as a map of JSON texts;
     * ``own_database``: whether a change comes from the configured database.
 
@@ -43,7 +44,7 @@ class Records:
         return replace(self, checks=(*self.checks, (reason, when)))
 
     def where(self, condition: str, mentions: Sequence[str] = ()) -> Records:
-        """Narrow the selection. Messages that contain none of ``mentions`` are skipped unparsed."""
+        """Narrow the selection. Messages that contain none of ``mentions`` are not decoded."""
         return replace(self, conditions=(*self.conditions, condition), mentions=tuple(mentions) or self.mentions)
 
     def having(self, *columns: str) -> Records:
@@ -63,6 +64,8 @@ class Records:
     def screen(self, messages: DataFrame, *columns: str) -> DataFrame:
         """Wanted and rejected messages in one pass; only the latter have a ``reject`` struct."""
         reject = f"if(reason is not null, struct('{self.log}' as log_name, seq, reason, payload), null) as reject"
+        if self.mentions:
+            messages = messages.where(f"{may_mention(*self.mentions)} or json_object_keys(payload) is null")
         decoded = self._decoded(messages, columns)
         return decoded.where(f"reason is not null or {self._wanted}").selectExpr(*columns, reject)
 
@@ -78,7 +81,7 @@ class Records:
         derived = {
             "millis": lambda: F.expr(millis),
             "dt": lambda: F.expr(settings.clock.day(millis)),
-            "digest": lambda: F.expr("unhex(sha2(payload, 256))"),
+            "digest": lambda: F.expr(fingerprint("payload")),
             "sections": lambda: F.from_json("payload", "map<string,string>"),
             "own_database": lambda: F.col("database").eqNullSafe(settings.database),
         }
