@@ -1,42 +1,36 @@
-"""Command line: ``python -m tallyhouse --input DIR --output DIR [JOB ...]`` starts streaming jobs by name."""
+"""The command line: ``python -m tallyhouse {list, run, query}``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
+from tallyhouse.plans.catalog import find_queries
 from tallyhouse.plans.dimensions.sync import dimension_store
 from tallyhouse.plans.warehouse.delivery import deliver
 from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, row_counts, run_jobs, with_dependencies
 from tallyhouse.session import build_session
 from tallyhouse.sinks.broker import KafkaBroker
 from tallyhouse.sinks.serving import ServingDatabase
+from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.broker import BrokerInputs
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.synced import SyncedTables
 from tallyhouse.streaming.warehouse import Mode, Warehouse
 
 
-def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run the warehouse's streaming jobs.")
-    parser.add_argument("jobs", nargs="*", metavar="JOB", help=f"default: all layers. Any of: {', '.join(JOBS)}")
-    parser.add_argument("--input", required=True, help="folder of the input tables")
-    parser.add_argument("--output", required=True, help="folder for the warehouse's tables")
-    parser.add_argument("--progress", help="folder for checkpoints and state; default: <output>/_progress")
-    parser.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CATCH_UP.value)
-    parser.add_argument("--alone", action="store_true", help="do not also run the jobs that the named ones read from")
-    parser.add_argument("--files-per-batch", type=int, help="the most log files that one micro-batch takes")
-    parser.add_argument("--synced-lookups", action="store_true", help="look dimensions up in what dim_sync stores")
-    parser.add_argument("--kafka", metavar="SERVERS", help="read the logs from Kafka and publish the facts to it")
-    parser.add_argument("--serving", metavar="JDBC_URL", help="also load the summaries into this database")
-    options = parser.parse_args(arguments)
-    if unknown := set(options.jobs) - set(JOBS):
-        parser.error(f"no such job: {', '.join(sorted(unknown))}")
-    return options
+def list_command(options: argparse.Namespace) -> None:
+    """Show the streaming jobs and the queries."""
+    groups = {"Streaming jobs": {name: job.run for name, job in JOBS.items()}, "Queries": find_queries()}
+    for title, functions in groups.items():
+        print(f"{title}:")
+        for name, function in functions.items():
+            print(f"  {name:<30}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = parse_arguments(arguments)
+def run_command(options: argparse.Namespace) -> None:
+    """Start or resume streaming jobs."""
     spark = build_session()
     broker = KafkaBroker(options.kafka) if options.kafka else None
     if broker:
@@ -57,5 +51,46 @@ def main(arguments: Sequence[str] | None = None) -> None:
         row_counts(warehouse, jobs).show(len(jobs), truncate=False)
 
 
+def query_command(options: argparse.Namespace) -> None:
+    """Run one query over the whole input and show its first rows."""
+    query, spark = find_queries()[options.name], build_session()
+    if "output_dir" in inspect.signature(query).parameters:
+        result = query(spark, options.input, output_dir=options.output)
+    else:
+        result = write_table(query(spark, options.input), options.output, options.name)
+    result.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="A real-time shop warehouse on PySpark.")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help=list_command.__doc__).set_defaults(command=list_command)
+
+    run = commands.add_parser("run", help=run_command.__doc__)
+    run.set_defaults(command=run_command)
+    run.add_argument("jobs", nargs="*", choices=JOBS, metavar="JOB", help="default: the jobs of all layers")
+    run.add_argument("--input", required=True, help="folder of the input tables")
+    run.add_argument("--output", required=True, help="folder for the warehouse's tables")
+    run.add_argument("--progress", help="folder for checkpoints and state; default: <output>/_progress")
+    run.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CATCH_UP.value)
+    run.add_argument("--alone", action="store_true", help="do not also run the jobs that the named ones read from")
+    run.add_argument("--files-per-batch", type=int, help="the most log files that one micro-batch takes")
+    run.add_argument("--synced-lookups", action="store_true", help="look dimensions up in what dim_sync stores")
+    run.add_argument("--kafka", metavar="SERVERS", help="read the logs from Kafka and publish the facts to it")
+    run.add_argument("--serving", metavar="JDBC_URL", help="also load the summaries into this database")
+
+    query = commands.add_parser("query", help=query_command.__doc__)
+    query.set_defaults(command=query_command)
+    query.add_argument("name", choices=find_queries(), metavar="QUERY")
+    query.add_argument("--input", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="folder in which to keep the query's tables")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    options.command(options)
+
+
 if __name__ == "__main__":
     main()

@@ -82,19 +82,29 @@ def _fixed_point(
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with configured(spark, fixed_plan), cached(links.repartition(*_STATE)) as placed:
-        vector = start
+        vector, last_change = start, 0.0
         for _ in range(MAX_PASSES):
             stored = materialize(_advance(placed, start, vector))
             solution = stored.where("relay = 0")
             sums = aggregate(
-                solution, [], nodes="count(*)", total="sum(value)", leaked="sum(value * leak)", change="sum(abs(value - earlier))"
+                solution,
+                [],
+                nodes="count(*)",
+                total="sum(value)",
+                leaked="sum(value * leak)",
+                change="sum(abs(value - earlier))",
             ).first()
-            if not sums.nodes or sums.change <= TOLERANCE * sums.total:
+            if not sums.change or _still_to_come(sums.change, last_change) <= TOLERANCE * sums.total:
                 return solution, sums
-            vector = stored.selectExpr(*_STATE, f"value * {scale(sums)!r}d as value")
+            vector, last_change = stored.selectExpr(*_STATE, f"value * {scale(sums)!r}d as value"), sums.change
     raise ArithmeticError(f"the walk has not settled after {MAX_PASSES * STEPS_PER_PASS} steps")
 
 
+def _still_to_come(change: float, last_change: float) -> float:
+    """The sum of all further changes, if they go on shrinking as they just did."""
+    return change * change / (last_change - change) if change < last_change else change
+
+
 def _advance(links: DataFrame, start: DataFrame, vector: DataFrame) -> DataFrame:
     """The vector one pass later, beside its ``earlier`` value."""
 

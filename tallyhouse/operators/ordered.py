@@ -172,7 +172,9 @@ def _sliced(rows: DataFrame, cuts: _Cuts, keys: Sequence[str], place: str) -> Da
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, Running]) -> DataFrame:
     window = f"partition by {', '.join(keys)} order by {', '.join(order)}"
-    return rows.selectExpr("*", *(f"{out.local.format(window=window)} as _local_{name}" for name, out in outputs.items()))
+    return rows.selectExpr(
+        "*", *(f"{out.local.format(window=window)} as _local_{name}" for name, out in outputs.items())
+    )
 
 
 def _inherited(rows: DataFrame, keys: Sequence[str], place: str, outputs: Mapping[str, Running]) -> DataFrame:

@@ -14,10 +14,10 @@ from tallyhouse import plans
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function in this package that takes ``(spark, data_dir)``, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "tallyhouse.plans."))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+    queries = {}
+    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+                queries[name] = function
+    return queries

@@ -30,7 +30,11 @@ def user_history_versions(spark: SparkSession, data_dir: str, output_dir: str |
         .drop("earlier")
     )
     periods = in_order(
-        turning_points, ["user_id"], ["ts", "seq"], opened=running_sum("int(state is not null)"), valid_to=following("ts")
+        turning_points,
+        ["user_id"],
+        ["ts", "seq"],
+        opened=running_sum("int(state is not null)"),
+        valid_to=following("ts"),
     )
     versions = periods.where("state is not null").selectExpr(
         "user_id", "int(opened) as version_no", "state.*", "ts as valid_from", "valid_to"

@@ -26,7 +26,9 @@ def learn_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers in five k-means segments of similar recency, frequency and spending, each on a standardised log scale."""
     profiles = buyers(Inputs(spark, data_dir))
     today = F.lit(profiles.selectExpr("max(last_dt)").first()[0])
-    described = profiles.select("user_id", F.datediff(today, "last_dt").alias("recency_days"), "order_ct", "order_amount")
+    described = profiles.select(
+        "user_id", F.datediff(today, "last_dt").alias("recency_days"), "order_ct", "order_amount"
+    )
     if described.isEmpty():
         return described.withColumn("segment", F.lit(0))
     logs = ", ".join(f"ln(1 + double(greatest({column}, 0)))" for column in described.columns[1:])
@@ -52,7 +54,8 @@ def learn_comment_rating(spark: SparkSession, data_dir: str, training_end: str =
             f"{text.terms('comment_txt')} as terms",
         )
     )
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(comments)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    vectors = hashing.transform(comments)
     examples, others = vectors.where("is_example"), vectors.where("not is_example")
     seen = sorted(row.appraise_code for row in examples.select("appraise_code").distinct().collect())
     if len(seen) < 2:

@@ -28,4 +28,5 @@ def predicted_chance(training: DataFrame, rows: DataFrame, features: Sequence[st
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     examples = hasher.transform(training).selectExpr("features", f"double({label}) as label")
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
-    return model.transform(hasher.transform(rows)).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(hasher.transform(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -55,7 +55,8 @@ def learn_user_return(spark: SparkSession, data_dir: str, training_end: str = TR
     """
     inputs = Inputs(spark, data_dir)
     day = f"floor((ts - {inputs.clock.millis_at(training_end)}) / {DAY_MS}) as day"
-    activity = materialize(aggregate(inputs.select(PAGE_VIEWS.having("uid"), "uid", day), ["uid", "day"], views="count(*)"))
+    views = inputs.select(PAGE_VIEWS.having("uid"), "uid", day)
+    activity = materialize(aggregate(views, ["uid", "day"], views="count(*)"))
     features = {
         "absence": "ln(min(if(age > 0, age, null)))",
         "tenure": "ln(max(age))",
@@ -69,7 +70,8 @@ def learn_user_return(spark: SparkSession, data_dir: str, training_end: str = TR
         users = aggregate(aged, ["uid"], returned=f"bool_or(-age between 0 and {RETURN_DAYS - 1})", **features)
         return users.where("absence is not null")
 
-    return predicted_chance(users_on(-RETURN_DAYS), users_on(0), list(features), "returned").select("uid", "returned", "score")
+    scored = predicted_chance(users_on(-RETURN_DAYS), users_on(0), list(features), "returned")
+    return scored.select("uid", "returned", "score")
 
 
 def learn_traffic_forecast(spark: SparkSession, data_dir: str, training_end: str = TRAINING_END) -> DataFrame:
@@ -86,7 +88,7 @@ def learn_traffic_forecast(spark: SparkSession, data_dir: str, training_end: str
     recent = hourly.where(is_recent)
     total, days = recent.selectExpr("coalesce(sum(actual_ct), 1)", "coalesce(ceil(-min(hour) / 24), 1)").first()
 
-    shop_hours = aggregate(recent, ["hour"], views="sum(actual_ct)").selectExpr("pmod(hour, 24) as hour_of_day", "views")
+    shop_hours = aggregate(recent, ["hour"], views="sum(actual_ct)").selectExpr("*", "pmod(hour, 24) as hour_of_day")
     with_silent_days = f"sort_array(concat(collect_list(views), array_repeat(0L, int({days} - count(*)))))"
     profile = aggregate(shop_hours, ["hour_of_day"], views=with_silent_days).selectExpr(
         "hour_of_day", f"(views[{(days - 1) // 2}] + views[{days // 2}]) / 2 as typical"

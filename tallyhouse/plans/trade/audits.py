@@ -35,18 +35,23 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     latest = "max_by(struct(user_id, total_amount, order_status), struct(ts, seq))"
     return aggregate(changes, ["order_id"], latest=latest, **milestones).selectExpr(
-        "order_id", "latest.*", *milestones, "paid_ts - placed_ts as pay_seconds", "received_ts - paid_ts as delivery_seconds"
+        "order_id",
+        "latest.*",
+        *milestones,
+        "paid_ts - placed_ts as pay_seconds",
+        "received_ts - paid_ts as delivery_seconds",
     )
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total beside the sums of its lines and successful payments, and what disagrees first."""
+    succeeded = f"payment_status = '{PAYMENT_SUCCEEDED}'"
     changes = Inputs(spark, data_dir).select(
         changes_of("order_info", "order_detail", "payment_info", types=LIVE_TYPES).having("id"),
         *"source_table id seq".split(),
         "if(source_table = 'order_info', id, order_id) as order_id",
         "coalesce(if(source_table = 'order_detail', split_total_amount, total_amount), 0) as amount",
-        f"change_type != 'delete' and (source_table != 'payment_info' or payment_status = '{PAYMENT_SUCCEEDED}') as counts",
+        f"change_type != 'delete' and (source_table != 'payment_info' or {succeeded}) as counts",
     )
     rows = last_row(changes, ["source_table", "id"], ["seq"]).where("counts and order_id is not null")
     orders = aggregate(

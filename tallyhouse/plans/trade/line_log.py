@@ -27,7 +27,12 @@ def order_line_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_delta": "split_total_amount",
     }
     versions = Inputs(spark, data_dir).select(
-        LINE_VERSIONS.having("sku_id"), "seq", "id", "sku_id", "ts", *(f"{sql} as {name}" for name, sql in amounts.items())
+        LINE_VERSIONS.having("sku_id"),
+        "seq",
+        "id",
+        "sku_id",
+        "ts",
+        *(f"{sql} as {name}" for name, sql in amounts.items()),
     )
     deltas = amount_deltas(versions, "id", ["ts", "seq"], list(amounts))
     return deltas.selectExpr("seq", "id", "sku_id", "ts", "int(version_no) as version_no", *amounts)

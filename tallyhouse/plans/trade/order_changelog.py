@@ -11,13 +11,13 @@ from tallyhouse.plans.trade.orders import ORDER_PARTS, PARTNERS, SAME_CHECKOUT,
 from tallyhouse.sinks.tables import materialize, write_table
 from tallyhouse.sources.inputs import Inputs
 
-_PUBLISHED = "user_id string, province_id string, activity_id string, coupon_id string, split_total_amount decimal(16,2)"
 _FROM_PARTNER = {
     "user_id": "order_info",
     "province_id": "order_info",
     "activity_id": "order_detail_activity",
     "coupon_id": "order_detail_coupon",
 }
+_PUBLISHED = ", ".join([*(f"{name} string" for name in _FROM_PARTNER), "split_total_amount decimal(16,2)"])
 
 # A line looks for each kind of partner under a key and at its own time.
 _SLOT = ["source_table", "partner_key", "ts"]
@@ -64,7 +64,9 @@ def order_detail_changelog(spark: SparkSession, data_dir: str, output_dir: str |
     parts = materialize(Inputs(spark, data_dir).select(ORDER_PARTS.having("ts"), *columns))
     changes = fact_changes(parts.where("not is_partner"), parts.where("is_partner"))
     messages = changes.selectExpr(
-        "id as key", "seq", "posexplode(if(replacing, array(null, to_json(fact)), array(to_json(fact)))) as (pos, value)"
+        "id as key",
+        "seq",
+        "posexplode(if(replacing, array(null, to_json(fact)), array(to_json(fact)))) as (pos, value)",
     )
     stored = write_table(messages.sortWithinPartitions("key", "seq", "pos"), output_dir, "order_detail_changelog")
     return stored.selectExpr(
@@ -84,7 +86,8 @@ def _offers(lines: DataFrame, partners: DataFrame) -> DataFrame:
         "seq as offered_at",
         f"struct({', '.join(_FROM_PARTNER)}) as fields",
     ).join(lines.selectExpr("ts", _SLOTS_OF_LINE), _SLOT, "left_semi")
-    return in_order(in_reach, _SLOT, ["offered_at"], earlier=previous("fields")).where("not fields <=> earlier").drop("earlier")
+    offers = in_order(in_reach, _SLOT, ["offered_at"], earlier=previous("fields"))
+    return offers.where("not fields <=> earlier").drop("earlier")
 
 
 def _leading_lines(lines: DataFrame, offers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import aggregate, integer_sum, money, money_sum, top_rows
+from tallyhouse.operators.aggregates import aggregate, integer_sum, money_sum, top_rows
 from tallyhouse.operators.deltas import amount_deltas
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.joins import enrich
@@ -27,12 +27,16 @@ def sales_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The running sums go over aggregated windows, of which a day has a fixed number.
     """
-    versions = Inputs(spark, data_dir).select(LINE_VERSIONS, "id", "millis", "seq", "user_id", "split_total_amount as amount")
+    versions = Inputs(spark, data_dir).select(
+        LINE_VERSIONS, "id", "millis", "seq", "user_id", "split_total_amount as amount"
+    )
     deltas = amount_deltas(versions, "id", ["millis", "seq"], ["amount"])
     per_buyer = label_windows(window_totals(deltas, ["user_id"], sums={"amount": "amount"})).selectExpr(
         "*", "user_id is not null and stt = min(stt) over (partition by cur_date, user_id) as is_first"
     )
-    windows = aggregate(per_buyer, ["stt", "edt", "cur_date"], order_amount="sum(amount)", new_buyers="count_if(is_first)")
+    windows = aggregate(
+        per_buyer, ["stt", "edt", "cur_date"], order_amount="sum(amount)", new_buyers="count_if(is_first)"
+    )
     since_midnight = "over (partition by cur_date order by stt rows unbounded preceding)"
     return windows.selectExpr(
         "*", f"sum(order_amount) {since_midnight} as day_amount", f"sum(new_buyers) {since_midnight} as day_buyer_ct"
@@ -62,7 +66,9 @@ def sku_top_per_category(spark: SparkSession, data_dir: str, count: int = 3) ->
     """Each day's best-selling SKUs, by revenue, in every leaf category."""
     inputs = Inputs(spark, data_dir)
     lines = current_lines(inputs, "dt", "sku_id", "sku_num", "split_total_amount").dropna(subset=["dt", "sku_id"])
-    sold = aggregate(lines, ["dt", "sku_id"], order_amount=money_sum("split_total_amount"), unit_ct=integer_sum("sku_num"))
+    sold = aggregate(
+        lines, ["dt", "sku_id"], order_amount=money_sum("split_total_amount"), unit_ct=integer_sum("sku_num")
+    )
     described = enrich(sold, lookups.sku(inputs, "sku_name", "category3_id"))
     best = top_rows(described, ["dt", "category3_id"], "order_amount desc, sku_id", count)
     return best.select("dt", "category3_id", "rnk", "sku_id", "sku_name", "order_amount", "unit_ct")
@@ -77,7 +83,9 @@ def province_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, longest = Inputs(spark, data_dir), max(ROLLING_DAYS)
     lines = current_lines(inputs, "dt", "province_id", "order_id", "user_id", "split_total_amount")
     sightings = lines.dropna(subset=["dt", "province_id"]).selectExpr(
-        "dt", "province_id", "stack(2, 'order', order_id, split_total_amount, 'buyer', user_id, null) as (kind, id, amount)"
+        "dt",
+        "province_id",
+        "stack(2, 'order', order_id, split_total_amount, 'buyer', user_id, null) as (kind, id, amount)",
     )
     days = aggregate(sightings, ["province_id", "kind", "id", "dt"], amount="sum(amount)").selectExpr(
         "*", f"least(datediff(lead(dt) over (partition by province_id, kind, id order by dt), dt), {longest}) as gap"

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import as_epoch
 from tallyhouse.operators.ordered import in_order, initial, max_before
-from tallyhouse.plans.traffic.devices import FIRST_DAY, REPAIRED_FLAG, first_days, repair_new_flag
+from tallyhouse.plans.traffic.devices import FIRST_DAY, REPAIRED_FLAG, consume_with_first_days, repair_new_flag
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_tables import TableSpec
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.behaviour import EVENT_ORDER, PAGE_VIEWS, VALID_LOGS
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.records import one_of
-from tallyhouse.streaming.stages import consume, land
 from tallyhouse.streaming.warehouse import Warehouse, finished
 
 _VIEW_FIELDS = "mid uid sid vc ch ar is_new page_id last_page_id item_type item during_time".split()
@@ -32,8 +31,6 @@ _WHOLE = {
 }
 _REPAIRED_COMMON = """if(is_new = '0', regexp_replace(common, '"is_new":"?1"?(?=[,}])', '"is_new":"0"'), common)"""
 
-DEVICE_REGISTER = TableSpec("device_first_days", "mid string, first_dt date", key=("mid",))
-
 
 @dataclass(frozen=True)
 class FactKind:
@@ -86,7 +83,9 @@ KINDS = {
         detail="page_id",
     ),
     "start": FactKind(
-        TableSpec("dwd_traffic_start", f"{_CONTEXT}, entry string, start string, displays string, actions string, {_EXTRA}"),
+        TableSpec(
+            "dwd_traffic_start", f"{_CONTEXT}, entry string, start string, displays string, actions string, {_EXTRA}"
+        ),
         condition="has_start",
         fields=("entry", "start", "displays", "actions", "extra"),
         detail="entry",
@@ -104,33 +103,20 @@ PAGE_FACTS = KINDS["page"].table
 
 
 def run_traffic_split(warehouse: Warehouse, kinds: Sequence[str] = tuple(KINDS)) -> None:
-    """Validate the behaviour log, repair the new-visitor flag and append the facts of the given kinds."""
-    outputs = {KINDS[name]: warehouse.table(KINDS[name].table) for name in kinds}
-    devices = warehouse.table(DEVICE_REGISTER)
-
-    def split(logs: DataFrame, batch_id: int) -> None:
-        with devices.cached_rows_for(logs, before=batch_id) as known:
-            devices.write(first_days(logs).join(known, "mid", "left_anti"), batch_id)
-            register = known.unionByName(devices.changelog.read_batches([batch_id]).select(known.columns))
-
-            def append(kind: FactKind) -> None:
-                outputs[kind].write(kind.facts(logs, register), batch_id)
-
-            concurrently(logs.sparkSession, *(partial(append, kind) for kind in outputs))
-
-    fields = "seq ts dt mid is_new has_start common page".split() + [name for kind in outputs for name in kind.fields]
-    columns = [_WHOLE.get(name, name) for name in dict.fromkeys(fields)]
-    consume(warehouse, "dwd_traffic_split", VALID_LOGS, columns, split)
+    """Validate the behaviour log, repair the new-visitor flag and append the facts of the given kinds.
 
+    A kind that is added to a running warehouse later gets only the logs from then on.
+    """
+    outputs = {KINDS[name]: warehouse.table(KINDS[name].table) for name in kinds}
 
-def views_from_facts(warehouse: Warehouse, job: str, condition: str, columns: Sequence[str]) -> DataFrame:
-    """A stream of page views, read from the page facts that the split writes."""
-    return warehouse.table(PAGE_FACTS).stream().where(condition).selectExpr(*columns)
+    def split(logs: DataFrame, register: DataFrame, batch_id: int) -> None:
+        def append(kind: FactKind) -> None:
+            outputs[kind].write(kind.facts(logs, register), batch_id)
 
+        concurrently(logs.sparkSession, *(partial(append, kind) for kind in outputs))
 
-def views_from_log(warehouse: Warehouse, job: str, condition: str, columns: Sequence[str]) -> DataFrame:
-    """The same stream straight from the raw log, for a job that runs alone and needs no repaired flag."""
-    return land(warehouse, job, PAGE_VIEWS.where(condition), columns)
+    fields = ["common", "page", *(name for kind in outputs for name in kind.fields)]
+    consume_with_first_days(warehouse, "dwd_traffic_split", [_WHOLE.get(name, name) for name in fields], split)
 
 
 def traffic_fact_index(warehouse: Warehouse) -> DataFrame:
@@ -138,7 +124,9 @@ def traffic_fact_index(warehouse: Warehouse) -> DataFrame:
     indexes = [
         warehouse.table(kind.table)
         .read()
-        .selectExpr(f"'{name}' as kind", "seq", "pos" if kind.unnest else "0 as pos", "mid", "is_new", "ts", kind.detail)
+        .selectExpr(
+            f"'{name}' as kind", "seq", "pos" if kind.unnest else "0 as pos", "mid", "is_new", "ts", kind.detail
+        )
         .withColumnRenamed(kind.detail, "detail")
         for name, kind in KINDS.items()
     ]
@@ -160,7 +148,12 @@ def page_view_history(inputs: Inputs) -> DataFrame:
         history.where("not has_start")
         .withColumn("is_new", F.expr(REPAIRED_FLAG))
         .selectExpr(
-            "seq", "dt", "ts", *_VIEW_FIELDS, "last_page_id is null as is_entry", "not dt <=> last_view_dt as first_of_day"
+            "seq",
+            "dt",
+            "ts",
+            *_VIEW_FIELDS,
+            "last_page_id is null as is_entry",
+            "not dt <=> last_view_dt as first_of_day",
         )
     )
 

@@ -30,7 +30,8 @@ def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def events(records: Records, user: str, conditions: dict[str, str]) -> DataFrame:
         step = "case " + " ".join(f"when {condition} then '{name}'" for name, condition in conditions.items()) + " end"
-        return inputs.select(records, f"{user} as user_id", "dt", "millis div 1000 as second", f"{step} as step").dropna()
+        found = inputs.select(records, f"{user} as user_id", "dt", "millis div 1000 as second", f"{step} as step")
+        return found.dropna()
 
     buying = changes_of("cart_info", "order_info", "payment_info", types=["insert", "update"])
     # A set of seconds cannot outgrow the day, however busy the user.
@@ -59,5 +60,11 @@ def order_search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "search",
     ).withColumn("search", F.expr(f"if(second - search.second <= {DAY_SECONDS}, search, null)"))
     return credited.selectExpr(
-        "order_id", "user_id", "second as order_ts", "total_amount", "search.item as phrase", "search.ts as search_ts", "search.ch"
+        "order_id",
+        "user_id",
+        "second as order_ts",
+        "total_amount",
+        "search.item as phrase",
+        "search.ts as search_ts",
+        "search.ch",
     )

@@ -40,7 +40,9 @@ def user_trade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device and account with the group of those it is linked to, over any number of steps."""
-    logs = Inputs(spark, data_dir).select(VALID_LOGS, "concat('device:', mid) as device", "concat('user:', uid) as user")
+    logs = Inputs(spark, data_dir).select(
+        VALID_LOGS, "concat('device:', mid) as device", "concat('user:', uid) as user"
+    )
     uses = materialize(logs.distinct())
     # A device stands in the graph as one of its accounts, so only those that connect two accounts add edges.
     anchor = f"if(count(user) between 1 and {SHARED_DEVICE_USERS}, min(user), device)"

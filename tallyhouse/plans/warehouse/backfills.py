@@ -40,7 +40,8 @@ class _History:
     def views(self) -> DataFrame:
         fields = "seq millis dt has_start mid uid page_id last_page_id during_time".split()
         logs = materialize(self.inputs.select(VALID_LOGS, *fields, *AUDIENCE, f"if({IS_SEARCH}, item, null) as phrase"))
-        return repair_new_flag(logs.where("not has_start"), materialize(first_days(logs.withColumnRenamed("millis", "ts"))))
+        register = materialize(first_days(logs.withColumnRenamed("millis", "ts")))
+        return repair_new_flag(logs.where("not has_start"), register)
 
     def searches(self) -> DataFrame:
         return self.views.where("phrase is not null")
@@ -98,4 +99,6 @@ def summary_backfill(
 
     chosen = [_BACKFILLS[name] for name in names]
     stored = concurrently(spark, *(partial(rebuild, summary, rows(history)) for summary, rows in chosen))
-    return aggregate(reduce(DataFrame.union, stored), ["summary", "cur_date"], row_ct="count(*)", window_ct="count(distinct stt)")
+    return aggregate(
+        reduce(DataFrame.union, stored), ["summary", "cur_date"], row_ct="count(*)", window_ct="count(distinct stt)"
+    )

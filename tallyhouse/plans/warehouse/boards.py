@@ -30,7 +30,11 @@ _TRAFFIC_MEASURES = {
 def traffic_layers_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw logs through page facts and four windowed summaries to one row of traffic figures per day."""
     warehouse = finished(
-        spark, data_dir, output_dir, partial(run_traffic_split, kinds=["page"]), partial(run_jobs, names=_TRAFFIC_MEASURES)
+        spark,
+        data_dir,
+        output_dir,
+        partial(run_traffic_split, kinds=["page"]),
+        partial(run_jobs, names=_TRAFFIC_MEASURES),
     )
     summaries = (
         JOBS[job].written(warehouse).selectExpr("date(cur_date) as dt", *measures)

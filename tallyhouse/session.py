@@ -37,11 +37,13 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
-def private_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """Return a copy of the session with ``defaults`` filled in wherever the caller has set nothing."""
+def private_session(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a copy of the session with ``overrides``, and with ``defaults`` wherever nothing is set."""
     copy = spark.newSession()
     inherited = copy.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
+    for key, value in {**defaults, **spark.conf.getAll, **(overrides or {})}.items():
         if inherited.get(key) != value:
             copy.conf.set(key, value)
     return copy

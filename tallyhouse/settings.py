@@ -20,6 +20,7 @@ class Settings:
         utc_offset_minutes: the shop's clock, which decides days and window labels.
         window_seconds: length of a summary window.
         disorder_seconds: how far behind the newest event a row may be and still count on live input.
+        line_memory_seconds: how long live jobs must remember an order line's last amounts; 0 is for ever.
         slice_rows: a key with fewer rows than this is never split across tasks.
         broadcast_rows: the most rows of keys or rules that a job asks Spark to broadcast.
     """
@@ -28,6 +29,7 @@ class Settings:
     utc_offset_minutes: int = 8 * 60
     window_seconds: int = 10
     disorder_seconds: int = 5
+    line_memory_seconds: int = 0
     slice_rows: int = 25_000
     broadcast_rows: int = 200_000
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +26,27 @@ SNAPSHOT_EVERY = 32
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name and columns. With a ``key`` it takes upserts, otherwise appends."""
+    """A stored table's name and columns. With a ``key`` it takes upserts, otherwise appends.
+
+    Attributes:
+        keep_changelog: keep upserts that snapshots have superseded, because another job may follow them.
+        retain: SQL for the rows that snapshots keep; the others are forgotten.
+    """
 
     name: str
     columns: str | StructType
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    keep_changelog: bool = True
+    retain: str = "true"
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
     def under(self, parent: Folder) -> AppendTable | KeyedTable:
         if self.key:
-            return KeyedTable(parent / self.name, self.schema, self.key, self.partition_by)
+            return KeyedTable(parent / self.name, self)
         return AppendTable(parent / self.name, self.schema, self.partition_by)
 
 
@@ -109,14 +117,12 @@ class KeyedTable:
     A batch writes only the rows it changes; ``read`` lays the changes over the last snapshot.
     """
 
-    def __init__(
-        self, folder: Folder, schema: StructType, key: tuple[str, ...], partition_by: tuple[str, ...] = ()
-    ) -> None:
-        self.key = key
-        self.columns = schema.fieldNames()
-        logged = StructType([*schema, StructField("deleted", BooleanType())])
-        self.changelog = AppendTable(folder / "changelog", logged, partition_by)
-        self.snapshots = SnapshotTable(folder / "snapshots", schema, partition_by)
+    def __init__(self, folder: Folder, spec: TableSpec) -> None:
+        self.spec = spec
+        self.columns = spec.schema.fieldNames()
+        logged = StructType([*spec.schema, StructField("deleted", BooleanType())])
+        self.changelog = AppendTable(folder / "changelog", logged, spec.partition_by)
+        self.snapshots = SnapshotTable(folder / "snapshots", spec.schema, spec.partition_by)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         return self.changelog.batch_ids(before)
@@ -140,9 +146,12 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write a snapshot that holds exactly one row per key."""
-        _, later = self._layers(None)
-        if later:
-            self.snapshots.write(self.read(before=later[-1] + 1), later[-1])
+        snapshot, later = self._layers(None)
+        if not later:
+            return
+        self.snapshots.write(self.read(before=later[-1] + 1).where(self.spec.retain), later[-1])
+        if snapshot and not self.spec.keep_changelog:
+            self.changelog.discard(before=snapshot[0])
 
     def compact_if_due(self) -> None:
         if len(self._layers(None)[1]) >= SNAPSHOT_EVERY:
@@ -154,9 +163,9 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self.snapshots.read_batches(snapshot).withColumn("deleted", F.lit(False)))
         if wanted is not None and snapshot + later:
-            rows = rows_with_keys(rows, wanted, self.key)
+            rows = rows_with_keys(rows, wanted, self.spec.key)
         if len(snapshot + later) > 1:
-            rows = last_row(rows, self.key, ["batch"])
+            rows = last_row(rows, self.spec.key, ["batch"])
         return rows.where("not deleted").selectExpr(*self.columns)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.latest import apply_cell_changes
-from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable
+from tallyhouse.session import cached
+from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable, TableSpec
 from tallyhouse.sinks.folders import Folder, OwnFolder, folder_name
 from tallyhouse.sinks.tables import no_rows, write_parquet
 
 MAX_TABLES = 10_000
 
-_ROW = "row_key string, cells map<string,string>"
+_TABLE = TableSpec("dimension", "row_key string, cells map<string,string>", key=("row_key",), keep_changelog=False)
 _STATE = "sink_table string, present boolean, reset_ct bigint, drop_ct bigint, emptied_at bigint, folder string"
-_KEY = ["sink_table", "row_key"]
+_KEY = ["folder", "row_key"]
 
 
 class DimensionStore:
@@ -31,7 +32,7 @@ class DimensionStore:
 
     def __init__(self, folder: Folder) -> None:
         self._tables = folder / "tables"
-        self._row = StructType.fromDDL(_ROW)
+        self._opened: dict[str, KeyedTable] = {}
         self.catalog = SnapshotTable(folder / "catalog", StructType.fromDDL(_STATE))
 
     def names(self) -> list[str]:
@@ -44,7 +45,7 @@ class DimensionStore:
 
     def rows(self) -> DataFrame:
         """The current rows of all tables, with their ``sink_table``."""
-        return self._rows(_folders(self.catalog.read()), before=None)
+        return self._labelled_rows(_folders(self.catalog.read()), "sink_table")
 
     def retired_folders(self) -> list[str]:
         """The folders of tables that have since been emptied or dropped."""
@@ -52,41 +53,43 @@ class DimensionStore:
         return [f"{self._tables.path}/{name}" for name in sorted(retired) if not name.startswith("_")]
 
     def merge(self, states: DataFrame, changes: DataFrame, batch_id: int) -> None:
-        """Bring the set of tables in line with ``states`` and merge a batch of changes into them.
-
-        All tables are written by one Spark job, however many there are. The catalog is written last.
-        """
-        states = states.withColumn("folder", F.concat_ws(".since.", folder_name("sink_table"), "emptied_at"))
-        folders = _folders(states)
-        present = F.broadcast(states.where("present").select("sink_table", "emptied_at", "folder"))
-        current = changes.join(present, "sink_table").where("emptied_at is null or seq >= emptied_at")
-        stored = self._rows(folders, before=batch_id)
-        if self.catalog.batch_ids(before=batch_id):
-            stored = rows_with_keys(stored, current, _KEY)
-        merged = apply_cell_changes(stored, current.select(changes.columns), _KEY).join(present, "sink_table")
-
+        """Bring the set of tables in line with ``states`` and merge a batch of changes into them."""
+        folder = F.concat_ws(".since.", folder_name("sink_table"), "emptied_at")
+        with cached(states.withColumn("folder", folder)) as catalog:
+            folders = list(_folders(catalog).values())
+            current = (
+                changes.join(F.broadcast(catalog.where("present")), "sink_table")
+                .where("emptied_at is null or seq >= emptied_at")
+                .select(*_KEY, "cells", "seq", "deleted")
+            )
+            stored = self._labelled_rows(dict(zip(folders, folders)), "folder", before=batch_id)
+            if self.catalog.batch_ids(before=batch_id):
+                stored = rows_with_keys(stored, current, _KEY)
+            self._write(apply_cell_changes(stored, current, _KEY), batch_id)
+            self.catalog.write(catalog, batch_id)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        """One Spark job writes all tables, however many there are; each then gets its part as a batch."""
         draft = OwnFolder(self._tables, "_draft")
-        write_parquet(merged.select("folder", "row_key", "cells", "deleted"), draft, ["folder"])
-        for folder in folders.values():
-            written, target = draft / f"folder={folder}", self._open(folder).changelog.batch_folder(batch_id)
-            if written.exists() and not target.exists():
-                written.move_to(target)
+        write_parquet(rows, draft, ["folder"])
+        for part in draft.names():
+            table = self._open(part.removeprefix("folder="))
+            if batch_id not in table.batch_ids():
+                (draft / part).move_to(table.changelog.batch_folder(batch_id))
+            table.compact_if_due()
         draft.remove()
-        self.catalog.write(states, batch_id)
-        for folder in folders.values():
-            self._open(folder).compact_if_due()
 
     def _open(self, folder: str) -> KeyedTable:
-        return KeyedTable(self._tables / folder, self._row, ("row_key",))
-
-    def _rows(self, folders: dict[str, str], before: int | None) -> DataFrame:
-        tables = {name: self._open(folder) for name, folder in folders.items()}
-        named = [
-            table.read(before).withColumn("sink_table", F.lit(name))
-            for name, table in tables.items()
-            if table.batch_ids(before)
+        return self._opened.setdefault(folder, KeyedTable(self._tables / folder, _TABLE))
+
+    def _labelled_rows(self, folders: dict[str, str], label: str, before: int | None = None) -> DataFrame:
+        existing = set(self._tables.names())
+        tables = [
+            self._open(folder).read(before).withColumn(label, F.lit(name))
+            for name, folder in folders.items()
+            if folder in existing
         ]
-        return reduce(DataFrame.unionByName, named or [no_rows(self._tables.spark, self._row).withColumn("sink_table", F.lit(""))])
+        return reduce(DataFrame.union, tables, no_rows(self._tables.spark, _TABLE.schema).withColumn(label, F.lit("")))
 
 
 def _folders(states: DataFrame) -> dict[str, str]:

@@ -40,7 +40,9 @@ _DEFAULTS = {
 }
 # On a local disk Hadoop keeps checksums itself, and the default manager starts a process for every rename.
 _LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -86,17 +88,26 @@ class Warehouse:
 
     def working_table(self, job: str, spec: TableSpec) -> AppendTable | KeyedTable:
         """A table that only this job uses, kept with its progress."""
-        return spec.under(self.progress / job)
+        return replace(spec, keep_changelog=False).under(self.progress / job)
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Add ``event_time`` from ``millis``, with a watermark that allows the configured disorder."""
-        timed = rows.withColumn("event_time", F.timestamp_millis("millis"))
-        return timed.withWatermark("event_time", f"{self.settings.disorder_seconds} seconds")
+        """Add ``event_time`` from ``millis``, with a watermark that allows the configured disorder.
+
+        No row moves the watermark beyond the present. Otherwise one device whose clock is years ahead would
+        make everyone else's rows late; as it is, its row simply waits in its own window.
+        """
+        event_time = "timestamp_millis(millis)"
+        progress = F.expr(f"if(millis = {_END_OF_TIME_MS}, {event_time}, least({event_time}, current_timestamp()))")
+        delay = f"{self.settings.disorder_seconds} seconds"
+        tracked = rows.withColumn("_progress", progress).withWatermark("_progress", delay)
+        watermark = tracked.schema["_progress"].metadata
+        # Filtering on the watermark's own column keeps Spark from removing the end-of-input row before it is seen.
+        events = tracked.where(f"_progress < timestamp_millis({_END_OF_TIME_MS})")
+        return events.select(*rows.columns, F.expr(event_time).alias("event_time", metadata=watermark))
 
     def closable(self, stage: str, rows: DataFrame) -> DataFrame:
         """Like ``watermarked``, but the watermark passes every window once the input is declared finished."""
-        events = self.watermarked(self.with_end_of_input(stage, rows))
-        return events.where(f"event_time < timestamp_millis({_END_OF_TIME_MS})")
+        return self.watermarked(self.with_end_of_input(stage, rows))
 
     def with_end_of_input(self, stage: str, rows: DataFrame) -> DataFrame:
         """In ``FINISH`` mode, follow the rows with one whose ``millis`` is the end of time and all else null.
@@ -109,7 +120,8 @@ class Warehouse:
             rows = rows.withColumn("millis", F.when(F.col("millis").isNotNull(), F.raise_error(refusal)).cast("long"))
         if self.mode is Mode.FINISH:
             signal.add_note("signal", "end of input")
-        end = self.spark.readStream.text(signal.path).selectExpr(f"if(value is null, null, {_END_OF_TIME_MS}) as millis")
+        notes = self.spark.readStream.text(signal.path)
+        end = notes.selectExpr(f"if(value is null, null, {_END_OF_TIME_MS}) as millis")
         return rows.unionByName(end, allowMissingColumns=True)
 
     def run(self, stage: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
@@ -148,7 +160,9 @@ class Warehouse:
             query.stop()
 
 
-def finished(spark: SparkSession, data_dir: str, output_dir: str | None, *jobs: Callable[[Warehouse], None]) -> Warehouse:
+def finished(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *jobs: Callable[[Warehouse], None]
+) -> Warehouse:
     """Run jobs, one after the other, to the end of the input in ``data_dir``."""
     warehouse = Warehouse(Inputs(spark, data_dir), output_dir)
     for job in jobs:

@@ -15,11 +15,23 @@ INTEGERS = [1, 2, "3", 9, 10, -4, "+5", "many", 2.5, "9223372036854775808"]
 PAGES = ["home", "home", "good_detail", "good_detail", "good_detail", "good_list", "payment", "HOME", ""]
 PHRASES = ["小米手机", "小米手机壳 64G", "Red red", "!!!", "", " 手机 ", "甲乙小米丙丁戊", "甲乙a甲乙", "ＡＢ_ćd🎁", "米手" * 300]
 WORDS = ["小米", "小米", "手机", "手机壳", "米手", "丙", "", "甲乙 ", "red"]
-DATES = ["2024-03-01 23:59:59", "2024-03-02 00:00:00", "2024-02-30 10:00:00", "2024-3-1 10:00:00", "1969-12-31 23:59:55"]
+DATES = [
+    "2024-03-01 23:59:59",
+    "2024-03-02 00:00:00",
+    "2024-02-30 10:00:00",
+    "2024-3-1 10:00:00",
+    "1969-12-31 23:59:55",
+]
 BROKEN = [None, "", "null", "[]", "17", '{"ts":', '{"ts":1} x', "timed out"]
 
 # Moments around midnights, around the rehearsed stops and loads, and exactly at the edges of time ranges.
-MOMENTS = ["2024-03-02 00:00:00", "2024-03-02 20:00:25", "2024-03-04 20:00:20", "2024-03-09 00:00:00", "2024-03-11 00:00:00"]
+MOMENTS = [
+    "2024-03-02 00:00:00",
+    "2024-03-02 20:00:25",
+    "2024-03-04 20:00:20",
+    "2024-03-09 00:00:00",
+    "2024-03-11 00:00:00",
+]
 OFFSETS = [0, 0, 0, 0, 0, -1, 1, 5, 6, -5, -6, 10, 900, 901, -900, 1800, 3601, 86400]
 
 
@@ -34,7 +46,9 @@ class _Maker:
     def spoil(self, value):
         """Now and then drop a field or give it the wrong shape."""
         if isinstance(value, list):
-            return [self.spoil(element) if self.random.random() > 0.1 else self.pick([7, None, []]) for element in value]
+            return [
+                self.spoil(element) if self.random.random() > 0.1 else self.pick([7, None, []]) for element in value
+            ]
         if not isinstance(value, dict):
             return value
         return {
@@ -43,19 +57,32 @@ class _Maker:
             if self.random.random() > 0.02
         }
 
+    def element(self) -> dict:
+        return {"item_type": "sku_id", "item": self.pick(IDS), "pos_id": self.pick(INTEGERS)}
+
     def log(self) -> dict:
         pick = self.pick
-        page = {"page_id": pick(PAGES), "last_page_id": pick([None, "", "login", "home"]), "during_time": pick(INTEGERS)}
+        page = {
+            "page_id": pick(PAGES),
+            "last_page_id": pick([None, "", "login", "home"]),
+            "during_time": pick(INTEGERS),
+        }
         searched = {"last_page_id": "search", "item_type": "keyword", "item": pick(PHRASES)}
         page |= searched if self.random.random() < 0.25 else {"item_type": "sku_id", "item": pick(IDS)}
-        common = {"mid": pick(IDS), "uid": pick([*IDS, None]), "sid": pick(range(12)), "is_new": pick(["1", 1, "0", "yes"])}
+        common = {
+            "mid": pick(IDS),
+            "uid": pick([*IDS, None]),
+            "sid": pick(range(12)),
+            "is_new": pick(["1", 1, "0", "yes"]),
+        }
         common |= {name: pick(["a", "b", "", "null"]) for name in ("vc", "ch", "ar", "md")}
-        element = lambda: {"item_type": "sku_id", "item": pick(IDS), "pos_id": pick(INTEGERS)}
         optional = {
             "start": {"entry": "icon"},
             "err": {"error_code": pick(IDS), "msg": "first line\n{second}"},
-            "displays": [element() for _ in range(pick(range(4)))],
-            "actions": [element() | {"action_id": "cart_add", "ts": self.seconds() * 1000} for _ in range(pick(range(3)))],
+            "displays": [self.element() for _ in range(pick(range(4)))],
+            "actions": [
+                self.element() | {"action_id": "cart_add", "ts": self.seconds() * 1000} for _ in range(pick(range(3)))
+            ],
             "net": {"rtt": 1.5},
         }
         present = {name: section for name, section in optional.items() if self.random.random() < 0.2}
@@ -64,7 +91,8 @@ class _Maker:
     def row(self) -> dict:
         pick = self.pick
         ids = "sku_id spu_id user_id province_id tm_id category3_id activity_id activity_rule_id coupon_id"
-        amounts = "price cart_price order_price total_amount split_total_amount split_activity_amount split_coupon_amount"
+        amounts = "price cart_price order_price total_amount"
+        amounts += " split_total_amount split_activity_amount split_coupon_amount"
         return {
             **{name: pick([pick(IDS), pick(range(30))]) for name in ("id", "order_id", "order_detail_id")},
             **{name: pick(IDS) for name in ids.split()},
@@ -82,7 +110,9 @@ class _Maker:
 
     def change(self) -> dict:
         order_tables = ["order_info", "order_detail", "order_detail_activity", "order_detail_coupon"]
-        table = self.pick([*order_tables, *order_tables[:2], "payment_info", "cart_info", "user_info", "sku_info", "comment_info"])
+        table = self.pick(
+            [*order_tables, *order_tables[:2], "payment_info", "cart_info", "user_info", "sku_info", "comment_info"]
+        )
         usual = "update" if table == "payment_info" else "insert"
         kind = self.pick([usual] * 5 + ["update", "update", "delete", "bootstrap-insert", "bootstrap-start"])
         old = {"sku_num": self.pick(INTEGERS), "payment_status": "1601"}
@@ -103,8 +133,13 @@ class _Maker:
                 record = make()
                 text = record and json.dumps(self.spoil(record), ensure_ascii=chance < 0.5, indent=self.pick([None, 1]))
                 escaped = text and chance > 0.95
-                message = {"msg_key": str(self.pick(range(count // 3))), "payload": text.replace("o", "\\u006f") if escaped else text}
-            sent.append(message | {"seq": seq, "arrived_at": datetime.fromtimestamp(self.seconds() + self.pick([0, 30]), UTC)})
+                message = {
+                    "msg_key": str(self.pick(range(count // 3))),
+                    "payload": text.replace("o", "\\u006f") if escaped else text,
+                }
+            sent.append(
+                message | {"seq": seq, "arrived_at": datetime.fromtimestamp(self.seconds() + self.pick([0, 30]), UTC)}
+            )
         self.random.shuffle(sent)
         return sent
 
@@ -117,11 +152,21 @@ def fill(folder: InputFolder, seed: int = 0) -> InputFolder:
     _add_rules(folder)
 
     known = ["1", "2", "3", "10", ""]
-    some_id = lambda: maker.pick([*known, "missing", None])
+
+    def some_id() -> str | None:
+        return maker.pick([*known, "missing", None])
+
     folder.add(
         "dim_sku_info",
         [
-            {"id": key, "sku_name": "s", "spu_id": some_id(), "tm_id": some_id(), "category3_id": some_id(), "price": Decimal(9)}
+            {
+                "id": key,
+                "sku_name": "s",
+                "spu_id": some_id(),
+                "tm_id": some_id(),
+                "category3_id": some_id(),
+                "price": Decimal(9),
+            }
             for key in known
         ],
     )
@@ -135,7 +180,10 @@ def fill(folder: InputFolder, seed: int = 0) -> InputFolder:
     )
     for table, column in (("spu_info", "spu_name"), ("base_trademark", "tm_name"), ("base_province", "province_name")):
         folder.add(f"dim_{table}", [{"id": key, column: maker.pick(["same", None])} for key in known])
-    folder.add("dim_base_dic", [{"dic_code": "1201", "dic_name": "good"}, {"dic_code": "1202"}, {"dic_code": "1101", "dic_name": "card"}])
+    folder.add(
+        "dim_base_dic",
+        [{"dic_code": "1201", "dic_name": "good"}, {"dic_code": "1202"}, {"dic_code": "1101", "dic_name": "card"}],
+    )
     folder.add("keyword_dict", [{"word": word, "word_list": "main"} for word in WORDS])
     return folder
 
@@ -154,7 +202,9 @@ def _add_rules(folder: InputFolder) -> None:
             505: dimension_rule("r", "sku_info", "id,price,sku_name"),
             900: dimension_rule("c", "cart_info", "id,sku_num"),
             1000: dimension_rule(None, "comment_info", "appraise"),
-            1500: rule_event("c", source_table="order_info", sink_table="../a b/é", sink_columns="id", sink_row_key="id"),
+            1500: rule_event(
+                "c", source_table="order_info", sink_table="../a b/é", sink_columns="id", sink_row_key="id"
+            ),
             2000: dimension_rule("d", "cart_info", "id,sku_num"),
             2500: dimension_rule("c", "payment_info", "id"),
             3000: dimension_rule("c", "cart_info", "id,cart_price"),
@@ -172,4 +222,7 @@ def _add_rules(folder: InputFolder) -> None:
     }
     arrived_at = datetime(2024, 3, 1, tzinfo=UTC)
     for feed, events in feeds.items():
-        folder.add(feed, [{"seq": seq, "arrived_at": arrived_at, "payload": json.dumps(event)} for seq, event in events.items()])
+        folder.add(
+            feed,
+            [{"seq": seq, "arrived_at": arrived_at, "payload": json.dumps(event)} for seq, event in events.items()],
+        )

@@ -1,12 +1,19 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, private_session
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Mode, Warehouse
-from tests.support import InputFolder
+from tests.support import FEW_PARTITIONS, InputFolder
+
+# Thousands of tiny jobs gain nothing from the optimising compiler, and Hadoop starts a process per local file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
+)
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
@@ -42,4 +50,9 @@ def inputs(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, inputs, tmp_path):
     """Opens the test's warehouse anew on each call, as a restarted application would."""
-    return lambda mode=Mode.FINISH: Warehouse(Inputs(spark, inputs.path), str(tmp_path / "warehouse"), mode=mode)
+
+    def open_warehouse(mode=Mode.FINISH):
+        session = private_session(spark, {}, FEW_PARTITIONS)
+        return Warehouse(Inputs(session, inputs.path), str(tmp_path / "warehouse"), mode=mode)
+
+    return open_warehouse

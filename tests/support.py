@@ -19,10 +19,14 @@ from tallyhouse.sources.inputs import SCHEMAS
 
 LOGS = ("topic_log", "topic_db", "order_line_log", "dim_rule_feed", "dwd_rule_feed")
 
+# Every partition of a stream's state costs several files per batch, which is most of the time on tiny input.
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+
 
 def millis(local_time: str) -> int:
     """Epoch milliseconds of a time on the shop's clock."""
-    return (datetime.fromisoformat(f"{local_time}+08:00") - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(milliseconds=1)
+    since_epoch = datetime.fromisoformat(f"{local_time}+08:00") - datetime(1970, 1, 1, tzinfo=UTC)
+    return since_epoch // timedelta(milliseconds=1)
 
 
 NOON_MS = millis("2024-03-01 12:00:00")
@@ -107,11 +111,18 @@ def assert_same_rows(actual, wanted) -> None:
         assert found == row, f"{found} is not {row}"
 
 
-def assert_matches_sql(frame, data_dir: str, name: str) -> None:
+def assert_rows_match_sql(columns: list[str], rows: list, data_dir: str, name: str) -> None:
     wanted = duck(data_dir).sql(check_sql(name))
-    assert frame.columns == wanted.columns
-    assert_same_rows(frame.collect(), wanted.fetchall())
+    assert columns == wanted.columns, f"{columns} are not {wanted.columns}"
+    assert rows, "an empty result proves nothing"
+    assert_same_rows(rows, wanted.fetchall())
+
+
+def assert_matches_sql(frame, data_dir: str, name: str) -> None:
+    assert_rows_match_sql(frame.columns, frame.collect(), data_dir, name)
 
 
 def _in_order(rows) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row if not isinstance(v, (float, dict))])
+    return sorted(
+        map(tuple, rows), key=lambda row: [(v is not None, v) for v in row if not isinstance(v, (float, dict))]
+    )

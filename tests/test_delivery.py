@@ -37,9 +37,9 @@ def test_logs_from_a_broker_become_published_facts_and_served_summaries(spark, s
     sizes = [expected(data_dir, job, "count(*)")[0][0] for job in jobs]
     for _ in range(2):
         report = broker_and_serving_delivery(spark, data_dir, str(tmp_path / "out"), broker, database, jobs)
-        assert rows_of(report) == list(zip(["broker", "serving"], jobs, sizes))
+        assert rows_of(report) == list(zip(["broker", "serving"], jobs, sizes, sizes))
 
-    published = broker.records(spark).where("topic = 'dwd_order_detail'")
+    published = broker.records(spark, ["dwd_order_detail"])
     facts = published.selectExpr(f"from_json(string(value), '{ORDER_FACTS.columns}') as fact").select("fact.*")
     assert_matches_sql(facts, data_dir, jobs[0])
     assert_matches_sql(database.read(spark, jobs[1]).drop("batch_id"), data_dir, jobs[1])
@@ -54,7 +54,9 @@ def test_a_replayed_batch_or_retried_task_is_loaded_once(spark, database):
 
 
 def test_a_key_is_published_in_its_last_version_and_as_null_once_deleted(spark):
-    changelog = spark.sql("from values ('a', 1, false, 0), ('a', 2, false, 1), ('b', 1, true, 1) t(id, n, deleted, batch)")
+    changelog = spark.sql(
+        "from values ('a', 1, false, 0), ('a', 2, false, 1), ('b', 1, true, 1) t(id, n, deleted, batch)"
+    )
     records = Publication(TableSpec("facts", "id string, n int", key=("id",)), "id").records(changelog)
     [(_, latest), tombstone] = rows_of(records, "key", "value")
     assert (json.loads(latest), tombstone) == ({"id": "a", "n": 2}, ("b", None))
@@ -62,10 +64,12 @@ def test_a_key_is_published_in_its_last_version_and_as_null_once_deleted(spark):
 
 def test_records_without_a_header_are_ordered_by_offset(spark):
     records = spark.sql(
-        "select binary('k') as key, binary(null) as value, id div 2 as offset, id % 2 as partition, now() as timestamp, "
-        "cast(null as array<struct<key:string,value:binary>>) as headers from range(4)"
+        "select binary('k') as key, binary(null) as value, id div 2 as offset, id % 2 as partition, "
+        "now() as timestamp, cast(null as array<struct<key:string,value:binary>>) as headers from range(4)"
     )
-    assert rows_of(as_messages(records), "seq", "msg_key", "payload") == [(seq, "k", None) for seq in (0, 1, 4096, 4097)]
+    assert rows_of(
+        as_messages(records), "seq", "msg_key", "payload"
+    ) == [(seq, "k", None) for seq in (0, 1, 4096, 4097)]
 
 
 def test_backfills_store_what_the_streams_would(spark, sample_dir, tmp_path):
@@ -80,8 +84,16 @@ def test_the_command_line_runs_a_job_after_the_one_it_reads(inputs, tmp_path, ca
     for user in "ab":
         inputs.send("topic_db", change("cart_info", user_id=user))
     folders = ["--input", inputs.path, "--output", str(tmp_path / "out"), "--progress", str(tmp_path / "progress")]
-    main([*folders, "--mode", "finish", "--files-per-batch", "1", "dws_cart_add_uu_window"])
+    main(["run", *folders, "--mode", "finish", "--files-per-batch", "1", "dws_cart_add_uu_window"])
     report = capsys.readouterr().out.replace(" ", "")
     assert "|dwd_cart_add|2|" in report and "|dws_cart_add_uu_window|1|" in report
     assert list((tmp_path / "out" / "dws_cart_add_uu_window").glob("batch=*/cur_date=2024-03-01"))
     assert (tmp_path / "progress" / "dwd_cart_add").is_dir()
+
+
+def test_the_command_line_lists_queries_and_stores_a_result(spark, inputs, tmp_path, capsys):
+    main(["list"])
+    assert "order_lifecycle" in capsys.readouterr().out
+    inputs.send("topic_db", change("order_info", id=7))
+    main(["query", "order_lifecycle", "--input", inputs.path, "--output", str(tmp_path)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "order_lifecycle")), "order_id") == [("7",)]

@@ -1,7 +1,6 @@
 """Routing rules, the dimension store and the SKU dimension, on hand-worked cases."""
 
 import json
-from decimal import Decimal
 from pathlib import Path
 
 import pytest

@@ -5,10 +5,28 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from tallyhouse.functions.json_fields import Items, Present, Section, amount, decode, epoch_seconds, integer, may_mention, text
+from tallyhouse.functions.json_fields import (
+    Items,
+    Present,
+    Section,
+    amount,
+    decode,
+    epoch_seconds,
+    integer,
+    may_mention,
+    text,
+)
 
 NOT_RECORDS = [None, "", " ", "null", "17", "[]", '[{"a":1}]', '""', '{"a":1', '{"a":{"b":1}', '{"a":1,}', "{'a':1}"]
-NOT_RECORDS += ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":NaN}', '{"a":01}', '{"z":tru,"a":1}']
+NOT_RECORDS += [
+    '{"a":1} x',
+    '{"a":1}{"a":2}',
+    '{"a":1},{"a":2}',
+    '{"a":1}]}',
+    '{"a":NaN}',
+    '{"a":01}',
+    '{"z":tru,"a":1}',
+]
 
 # For each kind of field: the JSON under the name "a", and how it is read.
 CASES = {
@@ -32,15 +50,33 @@ CASES = {
     "nested text": (text("a.b"), {'{"b":1}': "1", '{"b":{}}': None, '"b"': None, '[{"b":1}]': None}),
     "integer": (
         integer("a"),
-        {"-4": -4, '"007"': 7, "2.0": None, '"+5"': None, '" 5"': None, '"5\\n"': None, str(2**63 - 1): 2**63 - 1, str(2**63): None},
+        {
+            "-4": -4,
+            '"007"': 7,
+            "2.0": None,
+            '"+5"': None,
+            '" 5"': None,
+            '"5\\n"': None,
+            str(2**63 - 1): 2**63 - 1,
+            str(2**63): None,
+        },
     ),
     "amount": (
         amount("a"),
-        {"1.005": Decimal("1.01"), '"-1.005"': Decimal("-1.01"), "99999999999999.99": Decimal("99999999999999.99"), "1e3": None, '".5"': None},
+        {
+            "1.005": Decimal("1.01"),
+            '"-1.005"': Decimal("-1.01"),
+            "99999999999999.99": Decimal("99999999999999.99"),
+            "1e3": None,
+            '".5"': None,
+        },
     ),
     "time": (epoch_seconds("a"), {"0": 0, "-1": None, '"4102444799"': 4102444799, "4102444800": None}),
     "presence": (Present("a"), {"{}": True, '""': False, '"{}"': False, "[{}]": False}),
-    "section": (Section("a"), {'{"b":2.10,"c":[1],"d":null}': {"b": "2.10", "c": None, "d": None}, "{}": {}, "7": None}),
+    "section": (
+        Section("a"),
+        {'{"b":2.10,"c":[1],"d":null}': {"b": "2.10", "c": None, "d": None}, "{}": {}, "7": None},
+    ),
     "list": (Items("a", names=("b",)), {'[{"b":1},7,{"b":[]}]': [("1",), (None,), (None,)], '{"b":1}': None, "[]": []}),
 }
 

@@ -94,7 +94,9 @@ def test_comment_ratings_are_mostly_right(spark, sample_dir):
 
 
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, inputs):
-    inputs.send("topic_log", *(view(ts=CUT + step, sid="s", page_id=None) for step in range(3)), view(ts=0, uid="u", ch=""))
+    inputs.send(
+        "topic_log", *(view(ts=CUT + step, sid="s", page_id=None) for step in range(3)), view(ts=0, uid="u", ch="")
+    )
     inputs.send("topic_db", change("comment_info", id=1, comment_txt="?"))
     inputs.send("order_line_log", *({"id": user, "user_id": user, "order_id": 1, "ts": NOON} for user in "ab"))
     assert rows_of(learn_session_conversion(spark, inputs.path)) == [("m", "s", False, 0.5)]
@@ -114,7 +116,11 @@ def test_identity_groups_equal_merging_sets_one_link_at_a_time(spark, sample_dir
             merged = groups[device] | groups[user]
             groups.update(dict.fromkeys(merged, merged))
     wanted = [
-        (*node.split(":", 1), min(group), *(sum(other.startswith(kind) for other in group) for kind in ("device", "user")))
+        (
+            *node.split(":", 1),
+            min(group),
+            *(sum(other.startswith(kind) for other in group) for kind in ("device", "user")),
+        )
         for node, group in groups.items()
     ]
     assert_same_rows(identity_groups(spark, data_dir).collect(), wanted)
@@ -129,7 +135,9 @@ def _move_counts(moves) -> pd.DataFrame:
 def test_browse_rank_solves_its_equation(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
     products = "where sid is not null and page_id = 'good_detail' and item_type = 'sku_id' and item is not null"
-    weights = _move_counts(expected(data_dir, "distinct_views", f"item, nullif(lead(item) {IN_SESSION}, item)", products))
+    weights = _move_counts(
+        expected(data_dir, "distinct_views", f"item, nullif(lead(item) {IN_SESSION}, item)", products)
+    )
     size = len(weights)
     walk = weights.div(weights.sum(axis=1), axis=0).fillna(1 / size)
     scores = np.linalg.solve(np.eye(size) - 0.85 * walk.values.T, np.full(size, 0.15 / size))

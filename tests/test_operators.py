@@ -47,8 +47,10 @@ _EVENT = "key string, ts long, seq long, value long"
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_cross_the_cuts_of_a_hot_key(frame, keys):
+    def key_of(event):
+        return str(event[0]) if keys else ""
+
     events, wanted = _events(1, 600), []
-    key_of = lambda event: str(event[0]) if keys else ""
     for _, group in groupby(sorted(events, key=lambda event: (key_of(event), *event[1:3])), key=key_of):
         group = list(group)
         values = [None, *(event[3] for event in group), None]
@@ -108,7 +110,9 @@ _CELL = st.none() | st.integers(0, 3)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.sampled_from("xy"), _CELL, _CELL, st.booleans()), min_size=6, max_size=12), st.integers(0, 6))
+@given(
+    st.lists(st.tuples(st.sampled_from("xy"), _CELL, _CELL, st.booleans()), min_size=6, max_size=12), st.integers(0, 6)
+)
 def test_applying_changes_in_two_pieces_equals_applying_them_one_by_one(frame, changes, cut):
     table = {"x": (9, 9)}
     for key, *cells, deleted in changes:
@@ -116,7 +120,9 @@ def test_applying_changes_in_two_pieces_equals_applying_them_one_by_one(frame, c
         if not deleted:
             table[key] = tuple(kept if cell is None else cell for cell, kept in zip(cells, old))
 
-    log = frame([(*change, seq) for seq, change in enumerate(changes)], "id string, a long, b long, deleted boolean, seq long")
+    log = frame(
+        [(*change, seq) for seq, change in enumerate(changes)], "id string, a long, b long, deleted boolean, seq long"
+    )
     merged = frame([("x", 9, 9)], "id string, a long, b long")
     for piece in (f"seq < {cut}", f"seq >= {cut}"):
         merged = apply_changes(merged, log.where(piece), ["id"]).where("not deleted").drop("deleted")
@@ -127,7 +133,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(frame):
     groups = [range(0, 60), range(100, 130), range(200, 202)]
     edges = [(n, n + 1) for n in range(59)] + [(n, 100) for n in range(100, 130)] + [(200, 201), (201, 200)]
     labels = rows_of(connected_components(frame(edges, "a long, b long")), "component", "node")
-    assert [[node for _, node in group] for _, group in groupby(labels, key=lambda row: row[0])] == [list(g) for g in groups]
+    assert [
+        [node for _, node in group] for _, group in groupby(labels, key=lambda row: row[0])
+    ] == [list(g) for g in groups]
 
 
 def test_page_rank_solves_its_equation_with_a_hub_and_dead_ends(frame):
@@ -145,7 +153,15 @@ def test_page_rank_solves_its_equation_with_a_hub_and_dead_ends(frame):
 
 @pytest.mark.parametrize("direct_limit", [0, 100], ids=["iterated", "solved directly"])
 def test_chances_of_reaching_a_goal_past_a_trap(frame, direct_limit):
-    moves = [("a", "b", 1), ("a", "trap", 3), ("b", "a", 1), ("b", "goal", 2), ("b", None, 1), ("trap", "trap", 5), ("goal", "a", 1)]
+    moves = [
+        ("a", "b", 1),
+        ("a", "trap", 3),
+        ("b", "a", 1),
+        ("b", "goal", 2),
+        ("b", None, 1),
+        ("trap", "trap", 5),
+        ("goal", "a", 1),
+    ]
     chances = absorption_chances(frame(moves, "source string, target string, weight long"), "goal", direct_limit)
     assert dict(rows_of(chances)) == pytest.approx({"a": 2 / 15, "b": 8 / 15, "goal": 1, "trap": 0})
 
@@ -169,7 +185,9 @@ def test_similar_sets_are_all_found_despite_members_of_every_set(frame):
 def test_itemsets_are_all_found_despite_giant_baskets(frame):
     baskets = _random_sets(8, 30, 14) | {100: set(range(14)), 101: set(range(9)), 102: set(range(5, 13))}
     counts = Counter(
-        chosen for items in baskets.values() for size in range(2, len(items) + 1) for chosen in combinations(sorted(items), size)
+        chosen for items in baskets.values() for size in range(2, len(items) + 1) for chosen in combinations(
+            sorted(items), size
+        )
     )
     contents = frame([(basket, item) for basket in baskets for item in baskets[basket]], "basket long, item long")
     found = rows_of(frequent_itemsets(contents, 3, wide_above=6), "sort_array(items.item)", "basket_ct")

@@ -11,10 +11,22 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.trade.carts import CART_USERS
 from tallyhouse.plans.traffic.monitors import VIEW_COUNTS, run_view_window
 from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, run_jobs
+from tallyhouse.session import configured
 from tallyhouse.sinks import batch_tables
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.streaming.warehouse import Mode, Warehouse
-from tests.support import LOGS, NOON, NOON_MS, InputFolder, assert_matches_sql, change, millis, rows_of, view
+from tests.support import (
+    FEW_PARTITIONS,
+    LOGS,
+    NOON,
+    NOON_MS,
+    InputFolder,
+    assert_matches_sql,
+    change,
+    millis,
+    rows_of,
+    view,
+)
 
 # The statement that checks each job's output.
 CHECKS = {
@@ -66,7 +78,7 @@ def restarted(spark, sample_dir, tmp_path_factory):
     inputs = InputFolder(tmp_path_factory.mktemp("inputs"))
     for name in set(SCHEMAS) - set(LOGS):
         inputs.add(name, pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, configured(spark, FEW_PARTITIONS):
         patch.setattr(batch_tables, "SNAPSHOT_EVERY", 2)
         for instalment, mode in zip(_punctual_instalments(data_dir), [Mode.CATCH_UP, Mode.CATCH_UP, Mode.FINISH]):
             if mode is Mode.FINISH:
@@ -111,12 +123,24 @@ def test_windows_wait_five_seconds_and_are_then_final(inputs, warehouse):
     assert deliver(2_000, 10_000, mode=Mode.FINISH) == [("00", 2), ("10", 3)]
 
 
+def test_a_clock_far_ahead_does_not_make_other_rows_late(inputs, warehouse):
+    inputs.send("topic_log", view(ts=millis("2099-01-01 00:00:00")))
+    run_view_window(warehouse(Mode.CATCH_UP))
+    inputs.send("topic_log", view(ts=int(time.time() * 1000)))
+    run_view_window(running := warehouse())
+    assert rows_of(
+        running.table(VIEW_COUNTS.table).read(), "cur_date = '2099-01-01'", "pv_ct"
+    ) == [(False, 1), (True, 1)]
+
+
 def test_live_jobs_feed_each_other_while_they_run(inputs, warehouse):
     live = warehouse(Mode.LIVE)
     run_jobs(live, ["dwd_cart_add", "dws_cart_add_uu_window"])
     summary = live.table(CART_USERS.table)
     try:
-        inputs.send("topic_db", *(change("cart_info", ts=NOON + wait, user_id=user) for user, wait in [(1, 0), (1, 1), (2, 60)]))
+        inputs.send(
+            "topic_db", *(change("cart_info", ts=NOON + wait, user_id=user) for user, wait in [(1, 0), (1, 1), (2, 60)])
+        )
         deadline = time.monotonic() + 120
         while not summary.batch_ids() and time.monotonic() < deadline:
             assert not live.spark.streams.awaitAnyTermination(1)

@@ -2,21 +2,40 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.plans.trade.carts import OPEN_CARTS, dwd_cart_add, run_open_carts
 from tallyhouse.plans.trade.line_log import order_line_deltas
 from tallyhouse.plans.trade.orders import ORDER_FACTS, run_order_detail
 from tallyhouse.plans.trade.payments import dwd_payment_success
-from tallyhouse.plans.trade.summaries import PROVINCE_SALES, PROVINCE_TOTALS, run_province_order_window, run_province_totals
+from tallyhouse.plans.trade.summaries import (
+    PROVINCE_SALES,
+    PROVINCE_TOTALS,
+    run_province_order_window,
+    run_province_totals,
+)
+from tallyhouse.session import configured
+from tallyhouse.sinks import batch_tables
 from tallyhouse.streaming.warehouse import Mode
 from tests.support import NOON, change, rows_of
 
 
 def line(line_id, amount, ts=NOON, province_id="1", order_id="o"):
-    return {"id": line_id, "order_id": order_id, "sku_id": "s", "province_id": province_id, "split_total_amount": amount, "ts": ts}
+    return {
+        "id": line_id,
+        "order_id": order_id,
+        "sku_id": "s",
+        "province_id": province_id,
+        "split_total_amount": amount,
+        "ts": ts,
+    }
 
 
 def test_cart_adds_are_inserts_and_numeric_increases(spark, inputs):
-    updates = [change("cart_info", "update", old=old, sku_num=new) for old, new in [({"sku_num": 9}, 10), ({"sku_num": 5}, 3), ({}, 7)]]
+    updates = [
+        change("cart_info", "update", old=old, sku_num=new)
+        for old, new in [({"sku_num": 9}, 10), ({"sku_num": 5}, 3), ({}, 7)]
+    ]
     inputs.send("topic_db", change("cart_info", sku_num=2), *updates)
     assert rows_of(dwd_cart_add(spark, inputs.path), "seq", "sku_num") == [(1, 2), (2, 1)]
 
@@ -38,7 +57,9 @@ def test_a_line_waits_for_its_order_is_corrected_and_is_finally_forgotten(spark,
 
 def test_payments_match_up_to_the_edges_of_their_range(spark, inputs):
     for wait in (-901, -900, 5, 6):
-        paid = change("payment_info", "update", NOON + wait, {"payment_status": 1601}, order_id=wait, payment_status=1602)
+        paid = change(
+            "payment_info", "update", NOON + wait, {"payment_status": 1601}, order_id=wait, payment_status=1602
+        )
         inputs.send("topic_db", change("order_info", id=wait), change("order_detail", id=wait, order_id=wait), paid)
     assert rows_of(dwd_payment_success(spark, inputs.path), "id", "payment_type_name") == [("-900", None), ("5", None)]
 
@@ -62,6 +83,16 @@ def test_windows_count_lines_once_and_see_dimension_changes(inputs, warehouse):
     ]
 
 
+@pytest.mark.parametrize(("memory_seconds", "revenue"), [(0, 10), (30, 20)])
+def test_a_forgotten_line_is_counted_again(spark, inputs, warehouse, monkeypatch, memory_seconds, revenue):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 1)
+    with configured(spark, {"spark.tallyhouse.line_memory_seconds": str(memory_seconds)}):
+        for mode in (Mode.CATCH_UP, Mode.FINISH):
+            inputs.send("order_line_log", line("a", 10))
+            run_province_order_window(running := warehouse(mode))
+    assert rows_of(running.table(PROVINCE_SALES.table).read(), "order_amount") == [(revenue,)]
+
+
 def test_totals_take_lines_back_and_survive_a_replayed_write(inputs, warehouse, tmp_path):
     inputs.send("order_line_log", line("a", 10), line("b", 5, province_id=None), line("c", 1, province_id=None))
     run_province_totals(warehouse())

@@ -26,7 +26,12 @@ DAY_MS = 86_400_000
 
 
 def test_split_keeps_sections_whole_and_gives_each_kind_its_own(inputs, warehouse):
-    extras = {"err": {"msg": "oops"}, "displays": [{"item": 3, "slot": {"x": 1}}], "actions": [{"ts": 1}], "net": {"rtt": 5}}
+    extras = {
+        "err": {"msg": "oops"},
+        "displays": [{"item": 3, "slot": {"x": 1}}],
+        "actions": [{"ts": 1}],
+        "net": {"rtt": 5},
+    }
     inputs.send("topic_log", view(trial="b") | extras, view() | extras | {"start": {"entry": "icon"}}, view(mid=None))
     run_traffic_split(running := warehouse())
     facts = {kind: running.table(spec.table).read().orderBy("seq").collect() for kind, spec in KINDS.items()}
@@ -64,7 +69,9 @@ def test_daily_marks_are_set_once_and_forgotten_after_their_day(spark, inputs, w
         stream = PAGE_VIEWS.select(running.inputs.stream("topic_log"), "mid", "millis")
         daily_firsts(running, "job", running.watermarked(stream), ["mid"])
         firsts = spark.read.parquet(f"{running.progress.path}/job/firsts")
-        return rows_of(firsts, "mid", f"millis - {NOON_MS}"), running.queries[0].lastProgress.stateOperators[0].numRowsTotal
+        return rows_of(
+            firsts, "mid", f"millis - {NOON_MS}"
+        ), running.queries[0].lastProgress.stateOperators[0].numRowsTotal
 
     assert deliver(view("a", NOON_MS + 2), view("a", NOON_MS + 1), view("b")) == ([("a", 1), ("b", 0)], 2)
     assert deliver(view("a"), view("a", NOON_MS + DAY_MS)) == ([("a", 1), ("a", DAY_MS), ("b", 0)], 3)
@@ -86,7 +93,9 @@ def test_days_follow_the_configured_clock(spark, inputs, offset_minutes, days):
 
 
 def test_a_reload_rewrites_only_the_days_it_touches(spark, inputs, tmp_path):
-    inputs.send("topic_log", view("a"), view("a", NOON_MS + DAY_MS), view("a", NOON_MS + DAY_MS), view("b", NOON_MS + DAY_MS))
+    inputs.send(
+        "topic_log", view("a"), view("a", NOON_MS + DAY_MS), view("a", NOON_MS + DAY_MS), view("b", NOON_MS + DAY_MS)
+    )
     messages, untouched = Inputs(spark, inputs.path).table("topic_log"), tmp_path / "daily_traffic" / "dt=2024-03-01"
     load_daily_traffic(messages.where("seq <= 2"), 1, str(tmp_path))
     files = set(untouched.iterdir())
@@ -98,7 +107,10 @@ def test_a_reload_rewrites_only_the_days_it_touches(spark, inputs, tmp_path):
 
 def test_closing_windows_drop_late_views_only_and_say_how_many(spark, sample_dir, caplog):
     data_dir, start = sample_dir("sf0.01"), "strftime(epoch_ms(ts // 10000 * 10000 + 28800000), '%Y-%m-%d %H:%M:%S')"
-    every, late = (Counter(dict(expected(data_dir, name, f"{start}, count(*)", "group by 1"))) for name in ("page_views", "late_page_views"))
+    every, late = (
+        Counter(dict(expected(data_dir, name, f"{start}, count(*)", "group by 1")))
+        for name in ("page_views", "late_page_views")
+    )
     with caplog.at_level(logging.WARNING):
         windows = rows_of(stream_closing_windows(spark, data_dir), "stt", "pv_ct")
     counted = Counter(dict(windows))
@@ -129,7 +141,9 @@ def _assert_quantiles(row, values, percents):
 
 def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, sample_dir):
     data_dir = sample_dir("sf0.1")
-    groups = expected(data_dir, "page_views", "row(page_id, vc), list(during_time)", "where during_time >= 0 group by 1")
+    groups = expected(
+        data_dir, "page_views", "row(page_id, vc), list(during_time)", "where during_time >= 0 group by 1"
+    )
     found = {(row.page_id, row.vc): row for row in approx_dwell_quantiles(spark, data_dir).collect()}
     assert len(found) == len(groups)
     for group, values in groups:
@@ -144,6 +158,10 @@ def test_arrival_lags_are_counted_exactly_and_ranked_closely(spark, sample_dir):
         columns = f"epoch_ms(epoch_ms(arrived_at) + 28800000)::date, list(epoch_ms(arrived_at) - ts * {unit})"
         for day, lags in expected(data_dir, f"{name}_messages", columns, "where ts is not null group by 1"):
             row = found.pop((log, day))
-            assert (row.record_ct, row.over_5s_ct, row.max_ms) == (len(lags), sum(lag > 5000 for lag in lags), max(lags))
+            assert (row.record_ct, row.over_5s_ct, row.max_ms) == (
+                len(lags),
+                sum(lag > 5000 for lag in lags),
+                max(lags),
+            )
             _assert_quantiles(row, lags, (50, 95, 99))
     assert not found
