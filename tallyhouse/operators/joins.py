@@ -66,10 +66,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= Settings.of(rows.sparkSession).broadcast_rows else rows
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key, null or not, occurs in ``wanted``; no shuffle while those are few."""
-    probe = broadcast_if_small(wanted.selectExpr(*(f"{key} as _wanted_{key}" for key in keys)).distinct())
-    return table.join(probe, F.expr(" and ".join(f"{key} <=> _wanted_{key}" for key in keys)), "left_semi")
+class KeySet:
+    """The keys, null or not, of some rows. While they are few, a large table is filtered by them without a shuffle."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = broadcast_if_small(rows.selectExpr(*(f"{key} as _wanted_{key}" for key in keys)).distinct())
+        self._matches = F.expr(" and ".join(f"{key} <=> _wanted_{key}" for key in keys))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        return table.join(self._keys, self._matches, "left_semi")
+
+    def drop(self, table: DataFrame) -> DataFrame:
+        return table.join(self._keys, self._matches, "left_anti")
 
 
 def join_latest_within(

@@ -31,7 +31,8 @@ def recommend(views: DataFrame, count: int) -> DataFrame:
 
 def _affinities(history: DataFrame) -> DataFrame:
     ahead = history.selectExpr("user", "item as other", f"explode(sequence(step + 1, step + {CONTEXT_STEPS})) as step")
-    together = history.join(ahead, ["user", "step"]).selectExpr("stack(2, item, other, other, item) as (item, other)")
+    pairs = ahead.join(history.hint("shuffle_hash"), ["user", "step"])
+    together = pairs.selectExpr("stack(2, item, other, other, item) as (item, other)")
     counts = materialize(aggregate(together, ["item", "other"], together="count(*)"))
     shares = join_aggregate(counts, aggregate(counts, ["item"], company="sum(together)"), ["item"])
     return shares.selectExpr("item", "other", "together / company as affinity").where(f"affinity >= {MIN_AFFINITY}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StandardScaler
+from pyspark.ml.feature import CountVectorizer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.records import one_of
 
 SEGMENTS = 5
-HASHED_TERMS = 2**16
+
+# The rating model knows the most frequent terms, as far as they occur in a few comments at least.
+VOCABULARY_SIZE = 2**16
+MIN_TERM_COMMENTS = 3
 
 
 def learn_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +57,14 @@ def learn_comment_rating(spark: SparkSession, data_dir: str, training_end: str =
             f"{text.terms('comment_txt')} as terms",
         )
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    vectors = hashing.transform(comments)
-    examples, others = vectors.where("is_example"), vectors.where("not is_example")
+    examples, others = comments.where("is_example"), comments.where("not is_example")
     seen = sorted(row.appraise_code for row in examples.select("appraise_code").distinct().collect())
-    if len(seen) < 2:
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_COMMENTS, binary=True
+    ).fit(examples)
+    if len(seen) < 2 or not vocabulary.vocabulary:
         return others.select("id", "appraise_code", F.lit((seen or codes)[0]).alias("predicted_code"))
     label = F.array_position(F.lit(seen), F.col("appraise_code")) - 1
-    rated = NaiveBayes(smoothing=0.02).fit(examples.withColumn("label", label)).transform(others)
-    return rated.select("id", "appraise_code", F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_code"))
+    model = NaiveBayes().fit(vocabulary.transform(examples).withColumn("label", label))
+    predicted = F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_code")
+    return model.transform(vocabulary.transform(others)).select("id", "appraise_code", predicted)

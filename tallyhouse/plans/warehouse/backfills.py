@@ -21,7 +21,7 @@ from tallyhouse.plans.traffic.devices import first_days, repair_new_flag
 from tallyhouse.plans.traffic.summaries import AUDIENCE, HOME_DETAIL, IS_HOME_OR_DETAIL, TRAFFIC, VIEW_MEASURES
 from tallyhouse.plans.users.logins import LOGINS, SIGNED_IN, mark_returns
 from tallyhouse.plans.users.registrations import REGISTRATIONS, screen_registrations
-from tallyhouse.session import FINE_GRAINED_TASKS, concurrently, private_session
+from tallyhouse.session import FINE_GRAINED_TASKS, concurrently, with_defaults
 from tallyhouse.sinks.folders import output_folder
 from tallyhouse.sinks.tables import materialize, write_table
 from tallyhouse.sources.behaviour import IS_SEARCH, VALID_LOGS
@@ -89,7 +89,7 @@ def summary_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Iterable[str] = tuple(_BACKFILLS)
 ) -> DataFrame:
     """Rebuild the named summaries as tables divided by ``cur_date``, and report each day's rows and windows."""
-    inputs = Inputs(private_session(spark, FINE_GRAINED_TASKS), data_dir)
+    inputs = Inputs(spark, data_dir)
     history, folder = _History(inputs), output_folder(spark, output_dir).path
 
     def rebuild(summary: Summary, rows: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def summary_backfill(
         return stored.selectExpr(f"'{table.name}' as summary", "cur_date", "stt")
 
     chosen = [_BACKFILLS[name] for name in names]
-    stored = concurrently(spark, *(partial(rebuild, summary, rows(history)) for summary, rows in chosen))
+    with with_defaults(spark, FINE_GRAINED_TASKS):
+        stored = concurrently(spark, *(partial(rebuild, summary, rows(history)) for summary, rows in chosen))
     return aggregate(
         reduce(DataFrame.union, stored), ["summary", "cur_date"], row_ct="count(*)", window_ct="count(distinct stt)"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,18 +37,6 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
-def private_session(
-    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a copy of the session with ``overrides``, and with ``defaults`` wherever nothing is set."""
-    copy = spark.newSession()
-    inherited = copy.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll, **(overrides or {})}.items():
-        if inherited.get(key) != value:
-            copy.conf.set(key, value)
-    return copy
-
-
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply session options for the length of a ``with`` block."""
@@ -65,6 +53,11 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``configured``, but options that the caller has set are left alone."""
+    return configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the cache for the length of a ``with`` block."""

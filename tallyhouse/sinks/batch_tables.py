@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.operators.latest import last_row
 from tallyhouse.session import cached
 from tallyhouse.sinks.folders import Folder, OwnFolder
 from tallyhouse.sinks.tables import no_rows, write_parquet
 
+# After so many batches a keyed table checks whether their size has reached this share of its last snapshot.
 SNAPSHOT_EVERY = 32
+SNAPSHOT_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,10 @@ class AppendTable:
     def batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
 
+    def size(self, batch_ids: list[int]) -> int:
+        """The bytes that these batches take."""
+        return sum(self.batch_folder(batch_id).size() for batch_id in batch_ids)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it has been added before."""
         target = self.batch_folder(batch_id)
@@ -154,19 +160,23 @@ class KeyedTable:
             self.changelog.discard(before=snapshot[0])
 
     def compact_if_due(self) -> None:
-        if len(self._layers(None)[1]) >= SNAPSHOT_EVERY:
+        """Compact when the changes amount to a good part of the table, so rewriting costs in proportion to them."""
+        snapshot, later = self._layers(None)
+        is_turn = len(later) % SNAPSHOT_EVERY == 0
+        if is_turn and self.changelog.size(later) >= SNAPSHOT_SHARE * self.snapshots.size(snapshot):
             self.compact()
 
     def _current(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         snapshot, later = self._layers(before)
-        rows = self.changelog.read_batches(later)
-        if snapshot:
-            rows = rows.unionByName(self.snapshots.read_batches(snapshot).withColumn("deleted", F.lit(False)))
+        settled, changes = self.snapshots.read_batches(snapshot), self.changelog.read_batches(later)
         if wanted is not None and snapshot + later:
-            rows = rows_with_keys(rows, wanted, self.spec.key)
-        if len(snapshot + later) > 1:
-            rows = last_row(rows, self.spec.key, ["batch"])
-        return rows.where("not deleted").selectExpr(*self.columns)
+            keys = KeySet(wanted, self.spec.key)
+            settled, changes = keys.keep(settled), keys.keep(changes)
+        latest = last_row(changes, self.spec.key, ["batch"]) if len(later) > 1 else changes
+        rows = latest.where("not deleted").selectExpr(*self.columns)
+        if not snapshot:
+            return rows
+        return rows.union(KeySet(changes, self.spec.key).drop(settled).selectExpr(*self.columns))
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.batch_ids(before)[-1:]

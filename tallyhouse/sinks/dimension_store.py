@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import rows_with_keys
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.operators.latest import apply_cell_changes
 from tallyhouse.session import cached
 from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable, TableSpec
@@ -64,8 +64,10 @@ class DimensionStore:
             )
             stored = self._labelled_rows(dict(zip(folders, folders)), "folder", before=batch_id)
             if self.catalog.batch_ids(before=batch_id):
-                stored = rows_with_keys(stored, current, _KEY)
+                stored = KeySet(current, _KEY).keep(stored)
             self._write(apply_cell_changes(stored, current, _KEY), batch_id)
+            for empty in set(folders) - set(self._tables.names()):
+                (self._tables / empty).create()
             self.catalog.write(catalog, batch_id)
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:

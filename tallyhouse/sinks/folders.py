@@ -39,6 +39,9 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import FINE_GRAINED_TASKS, configured
+from tallyhouse.session import FINE_GRAINED_TASKS, with_defaults
 from tallyhouse.sinks.folders import Folder, output_folder, scratch_folder
 
 
@@ -26,7 +26,7 @@ def write_table(
     """
     spark = rows.sparkSession
     path = (output_folder(spark, output_dir) / name).path
-    with configured(spark, FINE_GRAINED_TASKS):
+    with with_defaults(spark, FINE_GRAINED_TASKS):
         _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", replace).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 

@@ -28,10 +28,14 @@ def run_screened(warehouse: Warehouse, job: str, screened: DataFrame, handle: Ba
     """Consume a stream in which some rows have a ``reject``: store those, and hand the others on."""
     rejects = warehouse.table(rejects_table(job))
 
+    def set_aside(rejected: DataFrame, batch_id: int) -> None:
+        if rejected.count():
+            rejects.write(rejected, batch_id)
+
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         concurrently(
             batch.sparkSession,
-            lambda: rejects.write(batch.where("reject is not null").select("reject.*"), batch_id),
+            lambda: set_aside(batch.where("reject is not null").select("reject.*"), batch_id),
             lambda: handle(batch.where("reject is null").drop("reject"), batch_id),
         )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import FINE_GRAINED_TASKS, cached, configured, private_session
+from tallyhouse.session import FINE_GRAINED_TASKS, cached, configured, with_defaults
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.batch_tables import AppendTable, KeyedTable, TableSpec
 from tallyhouse.sinks.folders import Folder, output_folder
@@ -46,6 +46,9 @@ _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A query copies the session's options as it starts, so they are changed for that moment only.
+_STARTING = threading.Lock()
+
 
 class Mode(Enum):
     """How far jobs run. All modes share the same saved progress."""
@@ -63,24 +66,21 @@ class Mode(Enum):
 class Warehouse:
     """Runs streaming queries that read ``inputs`` and write tables under ``output_dir``.
 
-    A job is a function that takes a warehouse and calls ``run`` for each of its stages. The warehouse works
-    in a session of its own, so the caller's options are respected but never changed.
+    A job is a function that takes a warehouse and calls ``run`` for each of its stages. Stages are queries
+    of the caller's session. They use RocksDB and a few other defaults, unless that session says otherwise.
     """
 
     def __init__(
         self, inputs: Inputs, output_dir: str | None = None, progress_dir: str | None = None, mode: Mode = Mode.FINISH
     ) -> None:
-        output = output_folder(inputs.spark, output_dir)
-        progress = Folder(inputs.spark, progress_dir) if progress_dir else output / "_progress"
-        self.spark = private_session(inputs.spark, _session_defaults(inputs.spark, progress))
+        self.spark = inputs.spark
         self.settings = Settings.of(self.spark)
-        self.inputs = replace(inputs, spark=self.spark)
-        self.lookups: Tables = self.inputs
-        self.output = Folder(self.spark, output.path)
-        self.progress = Folder(self.spark, progress.path)
+        self.inputs = inputs
+        self.lookups: Tables = inputs
+        self.output = output_folder(self.spark, output_dir)
+        self.progress = Folder(self.spark, progress_dir) if progress_dir else self.output / "_progress"
         self.mode = mode
         self.queries: list[StreamingQuery] = []
-        self._starting = threading.Lock()
 
     def table(self, spec: TableSpec) -> AppendTable | KeyedTable:
         """An output table."""
@@ -131,7 +131,7 @@ class Warehouse:
         """
         trigger = {"processingTime": LIVE_TRIGGER} if self.mode is Mode.LIVE else {"availableNow": True}
         writer = (
-            rows.writeStream.queryName(stage)
+            rows.writeStream.queryName(f"{stage} in {self.output.path}")
             .outputMode(output_mode)
             .option("checkpointLocation", (self.progress / stage / "checkpoint").path)
             .foreachBatch(lambda batch, batch_id: _handle_cached(handle, batch, batch_id))
@@ -139,19 +139,20 @@ class Warehouse:
         )
         # A batch without data serves to emit closed windows, which only append mode does.
         emit_closed = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower()}
-        with self._starting, configured(self.spark, emit_closed):
+        with _STARTING, with_defaults(self.spark, self._defaults()), configured(self.spark, emit_closed):
             query = writer.start()
             self.queries.append(query)
         if self.mode is not Mode.LIVE:
             query.awaitTermination()
             _log_late_groups(query)
-        if self.mode is Mode.FINISH:
+        if self.mode is Mode.FINISH and "end_of_input" in (self.progress / stage).names():
             (self.progress / stage).add_note("finished", "all input was processed")
 
     def await_failure(self) -> None:
         """Block while the live jobs run; if one of them fails, stop the others and raise its error."""
         try:
-            self.spark.streams.awaitAnyTermination()
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
         finally:
             self.stop()
 
@@ -159,6 +160,12 @@ class Warehouse:
         for query in self.queries:
             query.stop()
 
+    def _defaults(self) -> dict[str, str]:
+        defaults = {**_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if self.progress.is_local else {})}
+        if self.spark.sparkContext.master.startswith("local["):
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return defaults
+
 
 def finished(
     spark: SparkSession, data_dir: str, output_dir: str | None, *jobs: Callable[[Warehouse], None]
@@ -170,13 +177,6 @@ def finished(
     return warehouse
 
 
-def _session_defaults(spark: SparkSession, progress: Folder) -> dict[str, str]:
-    defaults = {**_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if progress.is_local else {})}
-    if spark.sparkContext.master.startswith("local["):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return defaults
-
-
 def _handle_cached(handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
     """Spark turns adaptive execution off for stateful queries; the handler's own joins and writes need it."""
     with cached(batch):

@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session, private_session
+from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Mode, Warehouse
-from tests.support import FEW_PARTITIONS, InputFolder
+from tests.support import FEW_PARTITIONS, InputFolder, session_with
 
 # Thousands of tiny jobs gain nothing from the optimising compiler, and Hadoop starts a process per local file.
 JVM_OPTIONS = (
@@ -52,7 +52,7 @@ def warehouse(spark, inputs, tmp_path):
     """Opens the test's warehouse anew on each call, as a restarted application would."""
 
     def open_warehouse(mode=Mode.FINISH):
-        session = private_session(spark, {}, FEW_PARTITIONS)
+        session = session_with(spark, FEW_PARTITIONS)
         return Warehouse(Inputs(session, inputs.path), str(tmp_path / "warehouse"), mode=mode)
 
     return open_warehouse

@@ -86,6 +86,14 @@ class InputFolder:
         self.add(log, rows)
 
 
+def session_with(spark, options: dict[str, str]):
+    """A separate session with the options of ``spark`` and some more."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | options).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

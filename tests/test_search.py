@@ -8,10 +8,10 @@ from tallyhouse.sources.inputs import Inputs
 from tests.support import rows_of, search
 
 
-def _cut(spark, inputs, query, words, phrases):
+def _cut(spark, inputs, query, words, phrases, label="phrase"):
     inputs.add("keyword_dict", [{"word": word, "word_list": "main"} for word in words])
     inputs.send("topic_log", *map(search, phrases))
-    segments = rows_of(query(spark, inputs.path), "phrase", "pos", "keyword")
+    segments = rows_of(query(spark, inputs.path), label, "pos", "keyword")
     return {phrase: [keyword for *_, keyword in rows] for phrase, rows in groupby(segments, key=lambda row: row[0])}
 
 
@@ -43,3 +43,9 @@ def test_page_facts_and_the_splitter_are_usable_from_sql(spark, inputs):
     inputs.send("topic_log", search("Red 小米手机"))
     register_sql(Inputs(spark, inputs.path))
     assert spark.sql("select split_keywords(item) from page_facts").first()[0] == ["red", "小米手机"]
+
+
+def test_a_very_long_phrase_is_cut_to_its_end(spark, inputs):
+    phrase = '[1.50 "x" ' * 5000 + "小米手机" * 5000 + "壳"
+    cut = _cut(spark, inputs, keyword_segments, ["小米", "手机"], [phrase], "left(phrase, 5)")
+    assert cut == {"[1.50": ["1", "50", "x"] * 5000 + ["小米", "手机"] * 5000 + ["壳"]}
