@@ -180,6 +180,12 @@ def may_mention(*words: str) -> str:
     return "(" + " or ".join(f"contains(payload, r'{word}')" for word in (*words, r"\u00")) + ")"
 
 
+def looks_broken() -> str:
+    """SQL for a cheap test that finds payloads that are missing, cut off or no object at all."""
+    balanced = "octet_length(replace(payload, '{')) = octet_length(replace(payload, '}'))"
+    return f"(startswith(payload, '{{') and endswith(payload, '}}') and {balanced}) is not true"
+
+
 def _parse_quickly(fields: Mapping[str, Field]) -> str:
     record_type = ",".join(f"`{name}`:{json_type}" for name, json_type in _layout(fields).items())
     schema = f"body array<struct<{record_type}>>, complete int, _corrupt_record string"

@@ -33,8 +33,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
         for column in values
     ]
     return (
-        as_changes(base)
-        .unionByName(changes)
+        changes.unionByName(as_changes(base))
         .groupBy(*keys)
         .agg(F.expr("max(if(deleted, seq, null)) as _cleared"), F.expr("max(seq) as _last"), *last_writes)
         .selectExpr(
@@ -50,8 +49,7 @@ def apply_cell_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str])
     entries = "if(deleted, array(null), filter(map_entries(cells), cell -> cell.value is not null))"
     survivors = "transform(filter(_cells, c -> _cleared is null or c.seq > _cleared), c -> (c.field, c.value))"
     return (
-        as_changes(base)
-        .unionByName(changes)
+        changes.unionByName(as_changes(base))
         .selectExpr(*keys, "seq", f"explode({entries}) as cell")
         .groupBy(*keys, F.col("cell.key").alias("field"))
         .agg(F.expr("max(seq) as seq"), F.expr("max_by(cell.value, seq) as value"))

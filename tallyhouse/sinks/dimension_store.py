@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import KeySet
 from tallyhouse.operators.latest import apply_cell_changes
-from tallyhouse.session import cached
 from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable, TableSpec
 from tallyhouse.sinks.folders import Folder, OwnFolder, folder_name
 from tallyhouse.sinks.tables import no_rows, write_parquet
@@ -37,38 +37,41 @@ class DimensionStore:
 
     def names(self) -> list[str]:
         """The tables that exist now."""
-        return sorted(_folders(self.catalog.read()))
+        return sorted(self._present())
 
     def table(self, name: str) -> DataFrame:
         """A table's current rows; ``KeyError`` if there is no such table."""
-        return self._open(_folders(self.catalog.read())[name]).read()
+        return self._open(self._present()[name]).read()
 
     def rows(self) -> DataFrame:
         """The current rows of all tables, with their ``sink_table``."""
-        return self._labelled_rows(_folders(self.catalog.read()), "sink_table")
+        return self._labelled_rows(self._present(), "sink_table")
 
     def retired_folders(self) -> list[str]:
         """The folders of tables that have since been emptied or dropped."""
-        retired = set(self._tables.names()) - set(_folders(self.catalog.read()).values())
+        retired = set(self._tables.names()) - set(self._present().values())
         return [f"{self._tables.path}/{name}" for name in sorted(retired) if not name.startswith("_")]
 
     def merge(self, states: DataFrame, changes: DataFrame, batch_id: int) -> None:
         """Bring the set of tables in line with ``states`` and merge a batch of changes into them."""
         folder = F.concat_ws(".since.", folder_name("sink_table"), "emptied_at")
-        with cached(states.withColumn("folder", folder)) as catalog:
-            folders = list(_folders(catalog).values())
-            current = (
-                changes.join(F.broadcast(catalog.where("present")), "sink_table")
-                .where("emptied_at is null or seq >= emptied_at")
-                .select(*_KEY, "cells", "seq", "deleted")
-            )
-            stored = self._labelled_rows(dict(zip(folders, folders)), "folder", before=batch_id)
-            if self.catalog.batch_ids(before=batch_id):
-                stored = KeySet(current, _KEY).keep(stored)
-            self._write(apply_cell_changes(stored, current, _KEY), batch_id)
-            for empty in set(folders) - set(self._tables.names()):
-                (self._tables / empty).create()
-            self.catalog.write(catalog, batch_id)
+        listed = _listed(states.withColumn("folder", folder))
+        catalog, folders = states.sparkSession.createDataFrame(listed), list(_folders(listed).values())
+        current = (
+            changes.join(F.broadcast(catalog.where("present")), "sink_table")
+            .where("emptied_at is null or seq >= emptied_at")
+            .select(*_KEY, "cells", "seq", "deleted")
+        )
+        stored = self._labelled_rows(dict(zip(folders, folders)), "folder", before=batch_id)
+        if self.catalog.batch_ids(before=batch_id):
+            stored = KeySet(current, _KEY).keep(stored)
+        self._write(apply_cell_changes(stored, current, _KEY), batch_id)
+        for empty in set(folders) - set(self._tables.names()):
+            (self._tables / empty).create()
+        self.catalog.write(catalog.coalesce(1), batch_id)
+
+    def _present(self) -> dict[str, str]:
+        return _folders(_listed(self.catalog.read()))
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         """One Spark job writes all tables, however many there are; each then gets its part as a batch."""
@@ -94,8 +97,12 @@ class DimensionStore:
         return reduce(DataFrame.union, tables, no_rows(self._tables.spark, _TABLE.schema).withColumn(label, F.lit("")))
 
 
-def _folders(states: DataFrame) -> dict[str, str]:
-    present = states.where("present").select("sink_table", "folder").take(MAX_TABLES + 1)
-    if len(present) > MAX_TABLES:
+def _listed(states: DataFrame) -> pa.Table:
+    listed = states.limit(MAX_TABLES + 1).toArrow()
+    if listed.num_rows > MAX_TABLES:
         raise ValueError(f"the routing rules name more than {MAX_TABLES} dimension tables")
-    return dict(present)
+    return listed
+
+
+def _folders(listed: pa.Table) -> dict[str, str]:
+    return {table["sink_table"]: table["folder"] for table in listed.to_pylist() if table["present"]}

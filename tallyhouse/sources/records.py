@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_fields import Field, decode, may_mention
+from tallyhouse.functions.json_fields import Field, decode, looks_broken, may_mention
 from tallyhouse.functions.text import fingerprint
 from tallyhouse.settings import Settings
 
@@ -62,10 +62,13 @@ class Records:
         return self._decoded(messages, columns).where("reason is not null").selectExpr(*columns)
 
     def screen(self, messages: DataFrame, *columns: str) -> DataFrame:
-        """Wanted and rejected messages in one pass; only the latter have a ``reject`` struct."""
+        """Wanted and rejected messages in one pass; only the latter have a ``reject`` struct.
+
+        A message that looks whole and cannot be a wanted one is left to the jobs that it concerns.
+        """
         reject = f"if(reason is not null, struct('{self.log}' as log_name, seq, reason, payload), null) as reject"
         if self.mentions:
-            messages = messages.where(f"{may_mention(*self.mentions)} or json_object_keys(payload) is null")
+            messages = messages.where(f"{may_mention(*self.mentions)} or {looks_broken()}")
         decoded = self._decoded(messages, columns)
         return decoded.where(f"reason is not null or {self._wanted}").selectExpr(*columns, reject)
 
