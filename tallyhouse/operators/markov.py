@@ -7,6 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import join_aggregate
@@ -69,30 +70,29 @@ def _fixed_point(
 ) -> tuple[DataFrame, Row]:
     """Iterate ``value = start + flow along links`` until it settles, storing the vector every few steps.
 
-    The links are partitioned once and stay in place; a step shuffles only the vector.
+    The links are partitioned once and stay in place; a step shuffles only the vector. Each node also gets a
+    link to itself, which brings in its ``constant`` start value and carries along its value of the last pass.
     """
     spark = links.sparkSession
     slice_rows = Settings.of(spark).slice_rows
-    links, start = materialize(_with_relays(links, slice_rows)), materialize(start.selectExpr("*", "0 as relay"))
-    partitions = min(shuffle_partitions(spark), 1 + (links.count() + start.count()) // slice_rows)
+    loops = start.selectExpr("node", "0 as relay", "node as target", "0 as target_relay", "value as constant", "leak")
+    links = materialize(_with_relays(links, slice_rows).unionByName(loops, allowMissingColumns=True))
     # All steps are alike, so they need no replanning and can share their generated code.
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 1 + links.count() // slice_rows)),
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with configured(spark, fixed_plan), cached(links.repartition(*_STATE)) as placed:
-        vector, last_change = start, 0.0
+        vector, last_change = links.where("constant is not null").selectExpr(*_STATE, "constant as value"), 0.0
         for _ in range(MAX_PASSES):
-            stored = materialize(_advance(placed, start, vector))
+            stored = materialize(_advance(placed, vector))
             solution = stored.where("relay = 0")
-            sums = aggregate(
-                solution,
-                [],
-                nodes="count(*)",
-                total="sum(value)",
-                leaked="sum(value * leak)",
-                change="sum(abs(value - earlier))",
+            sums = solution.selectExpr(
+                "count(*) as nodes",
+                "sum(value) as total",
+                "sum(value * own_leak) as leaked",
+                "sum(abs(value - earlier)) as change",
             ).first()
             if not sums.change or _still_to_come(sums.change, last_change) <= TOLERANCE * sums.total:
                 return solution, sums
@@ -105,18 +105,18 @@ def _still_to_come(change: float, last_change: float) -> float:
     return change * change / (last_change - change) if change < last_change else change
 
 
-def _advance(links: DataFrame, start: DataFrame, vector: DataFrame) -> DataFrame:
+def _advance(links: DataFrame, vector: DataFrame) -> DataFrame:
     """The vector one pass later, beside its ``earlier`` value."""
-
-    def inflow(values: DataFrame) -> DataFrame:
-        joined = links.join(values.hint("shuffle_hash"), _STATE)
-        return joined.selectExpr("target as node", "target_relay as relay", "share * value as value")
-
-    constant, earlier = start.select(*_STATE, "value"), vector.selectExpr(*_STATE, "value as earlier")
-    for _ in range(STEPS_PER_PASS - 1):
-        vector = aggregate(inflow(vector).union(constant), _STATE, value="sum(value)")
-    parts = inflow(vector).unionByName(start, allowMissingColumns=True).unionByName(earlier, allowMissingColumns=True)
-    return aggregate(parts, _STATE, value="sum(value)", earlier="sum(earlier)", leak="sum(leak)")
+    targets = F.col("target").alias("node"), F.col("target_relay").alias("relay")
+    arriving = (
+        F.expr("sum(coalesce(constant, share * value)) as value"),
+        F.expr("sum(if(constant is null, null, earlier)) as earlier"),
+        F.expr("sum(leak) as own_leak"),
+    )
+    vector = vector.selectExpr("*", "value as earlier")
+    for _ in range(STEPS_PER_PASS):
+        vector = vector.hint("shuffle_hash").join(links, _STATE).groupBy(*targets).agg(*arriving)
+    return vector
 
 
 def _solve_directly(moves: DataFrame, goal: str) -> DataFrame:
