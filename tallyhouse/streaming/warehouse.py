@@ -96,8 +96,8 @@ class Warehouse:
         No row moves the watermark beyond the present. Otherwise one device whose clock is years ahead would
         make everyone else's rows late; as it is, its row simply waits in its own window.
         """
-        event_time = "timestamp_millis(millis)"
-        progress = F.expr(f"if(millis = {_END_OF_TIME_MS}, {event_time}, least({event_time}, current_timestamp()))")
+        event_time, now = "timestamp_millis(millis)", "current_timestamp()"
+        progress = F.expr(f"if({event_time} > {now} and millis != {_END_OF_TIME_MS}, {now}, {event_time})")
         delay = f"{self.settings.disorder_seconds} seconds"
         tracked = rows.withColumn("_progress", progress).withWatermark("_progress", delay)
         watermark = tracked.schema["_progress"].metadata
