@@ -63,6 +63,12 @@ def apply_cell_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str])
     )
 
 
+def apply_cell_images(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``apply_cell_changes``, but a change replaces the whole row, so a null clears the older value."""
+    images = last_row(changes.unionByName(as_changes(base)), keys, ["seq"])
+    return images.selectExpr(*keys, "map_filter(cells, (name, value) -> value is not null) as cells", "deleted")
+
+
 def as_changes(base: DataFrame) -> DataFrame:
     """Stored rows as writes that precede every logged change."""
     return base.selectExpr("*", f"{BEFORE_ALL} as seq", "false as deleted")

@@ -19,22 +19,27 @@ FINE_GRAINED_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4096",
 }
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": FINE_GRAINED_TASKS["spark.sql.files.openCostInBytes"],
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to these jobs. They also run in any session the caller already has."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.files.openCostInBytes": FINE_GRAINED_TASKS["spark.sql.files.openCostInBytes"],
-    }
-    return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(options or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import KeySet
-from tallyhouse.operators.latest import apply_cell_changes
+from tallyhouse.operators.latest import apply_cell_changes, apply_cell_images
 from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable, TableSpec
 from tallyhouse.sinks.folders import Folder, OwnFolder, folder_name
 from tallyhouse.sinks.tables import no_rows, write_parquet
@@ -52,7 +52,7 @@ class DimensionStore:
         retired = set(self._tables.names()) - set(self._present().values())
         return [f"{self._tables.path}/{name}" for name in sorted(retired) if not name.startswith("_")]
 
-    def merge(self, states: DataFrame, changes: DataFrame, batch_id: int) -> None:
+    def merge(self, states: DataFrame, changes: DataFrame, batch_id: int, null_clears: bool = False) -> None:
         """Bring the set of tables in line with ``states`` and merge a batch of changes into them."""
         folder = F.concat_ws(".since.", folder_name("sink_table"), "emptied_at")
         listed = _listed(states.withColumn("folder", folder))
@@ -65,7 +65,8 @@ class DimensionStore:
         stored = self._labelled_rows(dict(zip(folders, folders)), "folder", before=batch_id)
         if self.catalog.batch_ids(before=batch_id):
             stored = KeySet(current, _KEY).keep(stored)
-        self._write(apply_cell_changes(stored, current, _KEY), batch_id)
+        apply = apply_cell_images if null_clears else apply_cell_changes
+        self._write(apply(stored, current, _KEY), batch_id)
         for empty in set(folders) - set(self._tables.names()):
             (self._tables / empty).create()
         self.catalog.write(catalog.coalesce(1), batch_id)

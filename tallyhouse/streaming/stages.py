@@ -47,18 +47,14 @@ def consume(warehouse: Warehouse, job: str, records: Records, columns: Sequence[
     run_screened(warehouse, job, records.screen(warehouse.inputs.stream(records.log), *columns), handle)
 
 
-def land_screened(warehouse: Warehouse, job: str, screened: DataFrame) -> DataFrame:
-    """Store a screened stream's rejects and good rows, and return the latter as a stream for the next stage."""
+def land(warehouse: Warehouse, job: str, records: Records, columns: Sequence[str]) -> DataFrame:
+    """Like ``consume``, but store the wanted rows and return them as a stream for the job's next stage."""
+    screened = records.screen(warehouse.inputs.stream(records.log), *columns)
     landed = warehouse.working_table(job, TableSpec("landed", screened.drop("reject").schema))
     run_screened(warehouse, job, screened, landed.write)
     return landed.stream().drop("batch")
 
 
-def land(warehouse: Warehouse, job: str, records: Records, columns: Sequence[str]) -> DataFrame:
-    """``land_screened`` for some columns of a log's records."""
-    return land_screened(warehouse, job, records.screen(warehouse.inputs.stream(records.log), *columns))
-
-
 def daily_firsts(
     warehouse: Warehouse, job: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("millis",)
 ) -> DataFrame:

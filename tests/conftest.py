@@ -7,13 +7,13 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Mode, Warehouse
+from tests import awkward
 from tests.support import FEW_PARTITIONS, InputFolder, session_with
 
-# Thousands of tiny jobs gain nothing from the optimising compiler, and Hadoop starts a process per local file.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
-)
+# Thousands of tiny jobs spend their time on garbage, and on the process that Hadoop starts for each local file.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,17 @@ def sample_dir():
     return lambda scale: str(root / scale)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return awkward.fill(InputFolder(tmp_path_factory.mktemp("awkward"))).path
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, sample_dir, awkward_dir):
+    """Runs a test on the sample tables and again on the awkward ones."""
+    return sample_dir("sf0.01") if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def inputs(spark, tmp_path):
     """Empty input tables for the test to fill."""

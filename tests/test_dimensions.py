@@ -18,8 +18,8 @@ from tests.support import assert_matches_sql, change, dimension_rule, rows_of, r
 
 @pytest.fixture
 def sync(warehouse):
-    def run(initial_rules=None):
-        run_dimension_sync(running := warehouse(), initial_rules)
+    def run(**options):
+        run_dimension_sync(running := warehouse(), **options)
         return dimension_store(running)
 
     return run
@@ -35,6 +35,12 @@ def test_null_keeps_the_older_cell_but_nothing_survives_a_delete(inputs, sync):
     assert rows_of(sync().table("dim_t")) == [("1", {"id": "1", "b": "4"})]
 
 
+def test_null_can_be_made_to_clear_a_cell(inputs, sync):
+    inputs.send("dim_rule_feed", dimension_rule("r", "t", "id,a"))
+    inputs.send("topic_db", change("t", id=1, a=1), change("t", "update", id=1, a=None), change("t", "delete", id=2))
+    assert rows_of(sync(null_clears=True).table("dim_t")) == [("1", {"id": "1"})]
+
+
 def test_rules_create_empty_and_drop_tables_across_restarts(inputs, sync):
     inputs.send("dim_rule_feed", dimension_rule("c", "kept", "id"), dimension_rule("c", "gone", "id"))
     inputs.send("topic_db", change("kept", id="a"), change("gone", id="a"))
@@ -55,7 +61,7 @@ def test_rules_create_empty_and_drop_tables_across_restarts(inputs, sync):
 def test_preloaded_rules_apply_before_the_feed_has_any(spark, inputs, sync):
     rule_table = spark.sql("select 't' source_table, 'dim_t' sink_table, 'id, name' sink_columns, 'id' sink_row_key")
     inputs.send("topic_db", change("t", id=1, name="listed with a space"))
-    assert rows_of(sync(rule_table).table("dim_t")) == [("1", {"id": "1"})]
+    assert rows_of(sync(initial_rules=rule_table).table("dim_t")) == [("1", {"id": "1"})]
 
 
 def test_lookups_can_be_served_from_the_synced_tables(spark, inputs, sync):
@@ -83,6 +89,14 @@ def test_facts_are_routed_only_while_their_rule_exists(inputs, warehouse):
     ]
 
 
+def test_routing_can_be_confined_to_the_shops_database(inputs, warehouse):
+    rule = {"source_table": "t", "source_type": "insert", "sink_table": "out", "sink_columns": "id"}
+    inputs.send("topic_db", change("t", id=1), change("t", id=2, database="shop_test"))
+    inputs.send("dwd_rule_feed", rule_event("r", **rule))
+    run_fact_routing(running := warehouse(), own_database=True)
+    assert rows_of(running.table(ROUTED_FACTS).read(), "seq") == [(1,)]
+
+
 def test_sku_merge_does_not_depend_on_instalments_and_can_be_repeated(spark, sample_dir, tmp_path):
     data_dir = sample_dir("sf0.001")
     for instalments in (4, 1):

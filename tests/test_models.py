@@ -1,6 +1,7 @@
 """Models are judged on data that they have not learned from; graph reports against direct solutions."""
 
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -106,8 +107,23 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, inputs):
     assert rows_of(learn_buyer_segments(spark, inputs.path), "segment") == [(0,), (0,)]
 
 
-def test_identity_groups_equal_merging_sets_one_link_at_a_time(spark, sample_dir):
-    data_dir = sample_dir("sf0.01")
+@pytest.mark.parametrize(
+    ("model", "is_valid"),
+    [
+        # No awkward session begins after the usual end of training, so there would be nothing to score.
+        (partial(learn_session_conversion, training_end="2024-03-02 00:00:00"), "score between 0 and 1"),
+        (learn_user_return, "score between 0 and 1"),
+        (learn_traffic_forecast, "forecast_ct >= 0"),
+        (learn_sku_recommendations, "score > 0"),
+        (learn_buyer_segments, "segment between 0 and 4"),
+        (learn_comment_rating, "predicted_code in ('1201', '1202', '1203')"),
+    ],
+)
+def test_models_give_valid_answers_on_awkward_rows(spark, awkward_dir, model, is_valid):
+    assert set(rows_of(model(spark, awkward_dir), is_valid)) == {(True,)}
+
+
+def test_identity_groups_equal_merging_sets_one_link_at_a_time(spark, data_dir):
     uses = expected(data_dir, "valid_logs", "distinct 'device:' || mid, 'user:' || uid")
     accounts = Counter(device for device, user in uses if user)
     groups = {node: {node} for use in uses for node in use if node}
@@ -132,8 +148,7 @@ def _move_counts(moves) -> pd.DataFrame:
     return pd.crosstab(pd.Series(sources), pd.Series(targets)).reindex(index=nodes, columns=nodes, fill_value=0)
 
 
-def test_browse_rank_solves_its_equation(spark, sample_dir):
-    data_dir = sample_dir("sf0.01")
+def test_browse_rank_solves_its_equation(spark, data_dir):
     products = "where sid is not null and page_id = 'good_detail' and item_type = 'sku_id' and item is not null"
     weights = _move_counts(
         expected(data_dir, "distinct_views", f"item, nullif(lead(item) {IN_SESSION}, item)", products)
@@ -144,8 +159,7 @@ def test_browse_rank_solves_its_equation(spark, sample_dir):
     assert dict(rows_of(sku_browse_rank(spark, data_dir))) == pytest.approx(dict(zip(weights.index, scores)), rel=1e-7)
 
 
-def test_conversion_chances_are_the_limit_of_ever_longer_walks(spark, sample_dir):
-    data_dir = sample_dir("sf0.01")
+def test_conversion_chances_are_the_limit_of_ever_longer_walks(spark, data_dir):
     unpaid = f"count(*) filter (page_id = 'payment') {IN_SESSION} = (page_id = 'payment')::int"
     remaining = f"where sid is not null and page_id is not null qualify {unpaid}"
     moves = expected(data_dir, "distinct_views", f"page_id, lead(page_id) {IN_SESSION}", remaining)

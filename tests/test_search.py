@@ -32,8 +32,8 @@ def test_the_smart_cut_settles_overlaps_by_what_people_search_for(spark, inputs)
     assert (cut["甲乙丙"], cut["丁戊己"]) == (["甲乙", "丙"], ["丁", "戊己"])
 
 
-def test_the_smart_cut_loses_no_han_letter(spark, sample_dir):
-    segments = rows_of(keyword_smart_segments(spark, sample_dir("sf0.01")), "phrase", "pos", "coalesce(keyword, '')")
+def test_the_smart_cut_loses_no_han_letter(spark, data_dir):
+    segments = rows_of(keyword_smart_segments(spark, data_dir), "phrase", "pos", "coalesce(keyword, '')")
     for phrase, rows in groupby(segments, key=lambda row: row[0]):
         joined = "".join(keyword for *_, keyword in rows)
         assert [c for c in joined if "一" <= c <= "鿿"] == [c for c in phrase if "一" <= c <= "鿿"]

@@ -105,8 +105,8 @@ def test_a_reload_rewrites_only_the_days_it_touches(spark, inputs, tmp_path):
     assert set(untouched.iterdir()) == files
 
 
-def test_closing_windows_drop_late_views_only_and_say_how_many(spark, sample_dir, caplog):
-    data_dir, start = sample_dir("sf0.01"), "strftime(epoch_ms(ts // 10000 * 10000 + 28800000), '%Y-%m-%d %H:%M:%S')"
+def test_closing_windows_drop_late_views_only_and_say_how_many(spark, data_dir, caplog):
+    start = "strftime(epoch_ms(ts // 10000 * 10000 + 28800000), '%Y-%m-%d %H:%M:%S')"
     every, late = (
         Counter(dict(expected(data_dir, name, f"{start}, count(*)", "group by 1")))
         for name in ("page_views", "late_page_views")
@@ -119,8 +119,7 @@ def test_closing_windows_drop_late_views_only_and_say_how_many(spark, sample_dir
     assert f"{every.total() - counted.total()} of {every.total()} page views were dropped" in caplog.text
 
 
-def test_rolling_visitors_are_close_to_exact_counts(spark, sample_dir):
-    data_dir = sample_dir("sf0.01")
+def test_rolling_visitors_are_close_to_exact_counts(spark, data_dir):
     views = expected(data_dir, "page_views", "dt, ch, mid")
     estimates = approx_rolling_visitors(spark, data_dir).collect()
     assert {(row.dt, row.ch): row.pv_ct for row in estimates} == Counter((dt, ch) for dt, ch, _ in views)
@@ -151,8 +150,7 @@ def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, sample_dir):
         _assert_quantiles(found[group], values, (50, 90, 99))
 
 
-def test_arrival_lags_are_counted_exactly_and_ranked_closely(spark, sample_dir):
-    data_dir = sample_dir("sf0.01")
+def test_arrival_lags_are_counted_exactly_and_ranked_closely(spark, data_dir):
     found = {(row.log_name, row.dt): row for row in approx_arrival_lag(spark, data_dir).collect()}
     for log, name, unit in [("topic_log", "log", 1), ("topic_db", "change", 1000), ("order_line_log", "line", 1000)]:
         columns = f"epoch_ms(epoch_ms(arrived_at) + 28800000)::date, list(epoch_ms(arrived_at) - ts * {unit})"
