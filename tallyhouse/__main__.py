@@ -38,12 +38,14 @@ def run_command(options: argparse.Namespace) -> None:
     else:
         inputs = Inputs(spark, options.input, files_per_batch=options.files_per_batch)
     warehouse = Warehouse(inputs, options.output, options.progress, Mode(options.mode))
-    if options.synced_lookups:
-        warehouse.lookups = SyncedTables(dimension_store(warehouse), warehouse.inputs)
 
     named = options.jobs or list(LAYER_JOBS)
     jobs = sorted(set(named) if options.alone else with_dependencies(named))
-    run_jobs(warehouse, jobs)
+    first = {"dim_sync"} & set(jobs) if options.synced_lookups else set()
+    if options.synced_lookups:
+        warehouse.lookups = SyncedTables(dimension_store(warehouse), inputs)
+    run_jobs(warehouse, first)
+    run_jobs(warehouse, set(jobs) - first)
     deliver(warehouse, jobs, broker, ServingDatabase(options.serving) if options.serving else None)
     if warehouse.mode is Mode.LIVE:
         warehouse.await_failure()

@@ -1,6 +1,7 @@
 with tokens as (
     select dt, mid,
-           unnest(regexp_extract_all(regexp_replace(lower(phrase), '[\x{4e00}-\x{9fff}]+', ' \0 ', 'g'), '[\pL\pN]+')) as keyword
+           unnest(regexp_extract_all(regexp_replace(lower(phrase), '[\x{4e00}-\x{9fff}]+', ' \0 ', 'g'),
+                                     '[\pL\pN]+')) as keyword
     from searches
 )
 select dt, cast(row_number() over (partition by dt order by count(*) desc, keyword) as integer) as rnk, keyword,

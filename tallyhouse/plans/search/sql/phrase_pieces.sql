@@ -2,7 +2,8 @@
 with recursive runs as (
     select phrase, unnest(found) as rest, generate_subscripts(found, 1) as run_no
     from (select distinct phrase,
-                 regexp_extract_all(regexp_replace(lower(phrase), '[\x{4e00}-\x{9fff}]+', ' \0 ', 'g'), '[\pL\pN]+') as found
+                 regexp_extract_all(regexp_replace(lower(phrase), '[\x{4e00}-\x{9fff}]+', ' \0 ', 'g'),
+                                    '[\pL\pN]+') as found
           from searches)
 ), walk as (
     select phrase, run_no, 0 as piece_no, '' as piece, rest from runs

@@ -19,7 +19,8 @@ with lines as (
 ), puts as (
     select * from states
     qualify row(user_id, province_id, activity_id, coupon_id, split_total_amount) is distinct from
-            lag(row(user_id, province_id, activity_id, coupon_id, split_total_amount)) over (partition by id order by seq)
+            lag(row(user_id, province_id, activity_id, coupon_id, split_total_amount))
+            over (partition by id order by seq)
 )
 select id, seq, 'put' as change_kind, * exclude (id, seq) from puts
 union all by name

@@ -1,6 +1,7 @@
 with deltas as (
     select $window(ts * 1000), user_id,
-           coalesce(split_total_amount, 0) - coalesce(lag(split_total_amount) over (partition by id order by ts, seq), 0) as delta
+           coalesce(split_total_amount, 0)
+           - coalesce(lag(split_total_amount) over (partition by id order by ts, seq), 0) as delta
     from line_messages
     where id is not null and ts is not null
 )

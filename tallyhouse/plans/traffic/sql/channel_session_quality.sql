@@ -1,5 +1,6 @@
 with sessions as (
-    select mid, min(dt) as dt, first(ch order by ts, seq) as ch, count(*) as pages, sum(coalesce(during_time, 0)) as dwell
+    select mid, min(dt) as dt, first(ch order by ts, seq) as ch, count(*) as pages,
+           sum(coalesce(during_time, 0)) as dwell
     from distinct_views
     where sid is not null
     group by mid, sid

@@ -11,4 +11,5 @@ select 'start', seq, 0, mid, is_new, ts, $text(start.entry) from repaired_logs w
 union all
 select 'page', seq, 0, mid, is_new, ts, page_id from repaired_logs where not has_start
 union all
-select kind, seq, cast(pos as integer), mid, is_new, ts, if(kind = 'display', $text(item), $text(action_id)) from elements
+select kind, seq, cast(pos as integer), mid, is_new, ts, if(kind = 'display', $text(item), $text(action_id))
+from elements

@@ -15,6 +15,7 @@ with recursive steps as (
     group by all
 )
 select dt, count(*) filter (step = 1) as home_ct, count(*) filter (step = 2) as detail_ct,
-       count(*) filter (step = 3) as cart_ct, count(*) filter (step = 4) as order_ct, count(*) filter (step = 5) as pay_ct
+       count(*) filter (step = 3) as cart_ct, count(*) filter (step = 4) as order_ct,
+       count(*) filter (step = 5) as pay_ct
 from reached
 group by dt

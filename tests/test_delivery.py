@@ -67,9 +67,8 @@ def test_records_without_a_header_are_ordered_by_offset(spark):
         "select binary('k') as key, binary(null) as value, id div 2 as offset, id % 2 as partition, "
         "now() as timestamp, cast(null as array<struct<key:string,value:binary>>) as headers from range(4)"
     )
-    assert rows_of(
-        as_messages(records), "seq", "msg_key", "payload"
-    ) == [(seq, "k", None) for seq in (0, 1, 4096, 4097)]
+    messages = rows_of(as_messages(records), "seq", "msg_key", "payload")
+    assert messages == [(seq, "k", None) for seq in (0, 1, 4096, 4097)]
 
 
 def test_backfills_store_what_the_streams_would(spark, sample_dir, tmp_path):

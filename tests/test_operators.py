@@ -133,9 +133,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(frame):
     groups = [range(0, 60), range(100, 130), range(200, 202)]
     edges = [(n, n + 1) for n in range(59)] + [(n, 100) for n in range(100, 130)] + [(200, 201), (201, 200)]
     labels = rows_of(connected_components(frame(edges, "a long, b long")), "component", "node")
-    assert [
-        [node for _, node in group] for _, group in groupby(labels, key=lambda row: row[0])
-    ] == [list(g) for g in groups]
+    found = [[node for _, node in group] for _, group in groupby(labels, key=lambda row: row[0])]
+    assert found == [list(group) for group in groups]
 
 
 def test_page_rank_solves_its_equation_with_a_hub_and_dead_ends(frame):

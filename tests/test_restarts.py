@@ -128,9 +128,8 @@ def test_a_clock_far_ahead_does_not_make_other_rows_late(inputs, warehouse):
     run_view_window(warehouse(Mode.CATCH_UP))
     inputs.send("topic_log", view(ts=int(time.time() * 1000)))
     run_view_window(running := warehouse())
-    assert rows_of(
-        running.table(VIEW_COUNTS.table).read(), "cur_date = '2099-01-01'", "pv_ct"
-    ) == [(False, 1), (True, 1)]
+    windows = running.table(VIEW_COUNTS.table).read()
+    assert rows_of(windows, "cur_date = '2099-01-01'", "pv_ct") == [(False, 1), (True, 1)]
 
 
 def test_live_jobs_feed_each_other_while_they_run(inputs, warehouse):

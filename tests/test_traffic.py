@@ -69,9 +69,8 @@ def test_daily_marks_are_set_once_and_forgotten_after_their_day(spark, inputs, w
         stream = PAGE_VIEWS.select(running.inputs.stream("topic_log"), "mid", "millis")
         daily_firsts(running, "job", running.watermarked(stream), ["mid"])
         firsts = spark.read.parquet(f"{running.progress.path}/job/firsts")
-        return rows_of(
-            firsts, "mid", f"millis - {NOON_MS}"
-        ), running.queries[0].lastProgress.stateOperators[0].numRowsTotal
+        marks = running.queries[0].lastProgress.stateOperators[0].numRowsTotal
+        return rows_of(firsts, "mid", f"millis - {NOON_MS}"), marks
 
     assert deliver(view("a", NOON_MS + 2), view("a", NOON_MS + 1), view("b")) == ([("a", 1), ("b", 0)], 2)
     assert deliver(view("a"), view("a", NOON_MS + DAY_MS)) == ([("a", 1), ("a", DAY_MS), ("b", 0)], 3)
