@@ -17,7 +17,6 @@ from tallyhouse.sinks.batch_tables import TableSpec
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.behaviour import EVENT_ORDER, PAGE_VIEWS, VALID_LOGS
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.records import one_of
 from tallyhouse.streaming.warehouse import Warehouse, finished
 
 _VIEW_FIELDS = "mid uid sid vc ch ar is_new page_id last_page_id item_type item during_time".split()
@@ -25,11 +24,17 @@ _CONTEXT = "seq bigint, ts bigint, mid string, is_new string, common string, pag
 _EXTRA = "extra map<string,string>"
 
 _SECTIONS = ("common", "page", "start", "err", "displays", "actions")
+_KNOWN = f"array{('ts', *_SECTIONS)}"
+_UNKNOWN = f"map_filter(sections, (name, json) -> not array_contains({_KNOWN}, name))"
 _WHOLE = {
     **{name: f"sections['{name}'] as {name}" for name in _SECTIONS},
-    "extra": f"map_filter(sections, (name, json) -> not {one_of('name', ['ts', *_SECTIONS])}) as extra",
+    "extra": f"if(size(array_except(map_keys(sections), {_KNOWN})) > 0, {_UNKNOWN}, null) as extra",
 }
-_REPAIRED_COMMON = """if(is_new = '0', regexp_replace(common, '"is_new":"?1"?(?=[,}])', '"is_new":"0"'), common)"""
+_REPAIRED_COMMON = """
+    if(is_new = '0' and not contains(common, '"is_new":"0"'),
+       regexp_replace(common, '"is_new":"?1"?(?=[,}])', '"is_new":"0"'),
+       common)
+"""
 
 
 @dataclass(frozen=True)
