@@ -16,11 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node takes the name that hashes lowest among itself and its neighbours. That merges a
     constant share of the nodes, even along a chain, so a logarithmic number of ever smaller passes suffices.
+    The first pass ranks the names themselves, which finishes every star around its smallest name at once.
     """
     edges = materialize(_distinct_edges(edges))
     renamings: list[DataFrame] = []
     while not renamings or not edges.isEmpty():
-        rank = f"struct(xxhash64({len(renamings)}, {{0}}) as hash, {{0}} as name)"
+        order = f"xxhash64({len(renamings)}, {{0}})" if renamings else "0"
+        rank = f"struct({order} as hash, {{0}} as name)"
         neighbours = edges.selectExpr("inline(array(struct(a as node, b as other), struct(b as node, a as other)))")
         lowest = f"min(least({rank.format('node')}, {rank.format('other')})).name"
         renamed = materialize(aggregate(neighbours, ["node"], component=lowest))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, escaped as a URI, for libraries that do not read Spark's configuration."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
@@ -35,7 +41,7 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def create(self) -> Folder:
+    def create(self) -> Self:
         self._files.mkdirs(self._path)
         return self
 
