@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +22,9 @@ FINE_GRAINED_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4096",
 }
 
+# A hot join key is split even where that takes another shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,10 +32,14 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _SQL_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     "spark.sql.files.openCostInBytes": FINE_GRAINED_TASKS["spark.sql.files.openCostInBytes"],
 }
 
+# How many blocks, in any thread, rely on a default that one of them has set in a session.
+_DEFAULT_USERS: Counter[tuple[str, str]] = Counter()
+_DEFAULTS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to these jobs. They also run in any session the caller already has."""
@@ -58,9 +68,32 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like ``configured``, but options that the caller has set are left alone."""
-    return configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``configured``, but options that the caller has set are left alone, and blocks may overlap in time."""
+    session = spark._jsparkSession.sessionUUID()
+    with _DEFAULTS_LOCK:
+        ours = [key for key in defaults if _DEFAULT_USERS[session, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            _DEFAULT_USERS[session, key] += 1
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _DEFAULTS_LOCK:
+            for key in ours:
+                _DEFAULT_USERS[session, key] -= 1
+                if not _DEFAULT_USERS[session, key]:
+                    del _DEFAULT_USERS[session, key]
+                    spark.conf.unset(key)
+
+
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A separate session with the options of ``spark`` and some more, which leaves other queries unaffected."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **options}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
 
 @contextmanager
@@ -80,5 +113,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

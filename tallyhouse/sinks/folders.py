@@ -10,6 +10,9 @@ from typing import Self
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# No path holds this, since Hadoop collapses repeated slashes.
+_SEPARATOR = "|//|"
+
 
 class Folder:
     """A path on a Hadoop file system."""
@@ -29,6 +32,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its scheme, escaped as a URI, for libraries that do not read Spark's configuration."""
@@ -52,7 +59,21 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return [path.rpartition("/")[2] for path in self._paths_of(self._files.listStatus(self._path))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern."""
+        return self._paths_of(self._files.globStatus((self / pattern)._path))
+
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
+    def note(self, name: str) -> str:
+        stream = self._files.open((self / name)._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def add_note(self, name: str, text: str) -> None:
         """Put a small text file into the folder, whole or not at all, unless it is there already."""
@@ -72,6 +93,13 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths are joined inside the JVM; fetching each by a call of its own would be a hundred times slower."""
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        return joined.split(_SEPARATOR) if joined else []
+
 
 class OwnFolder(Folder):
     """A new folder with a random name. Only such folders, made by this run, are ever removed."""
@@ -85,12 +113,17 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def remove_entry(self, name: str) -> None:
+        if name in self.names():
+            self._files.delete((self / name)._path, True)
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self.create()._path)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

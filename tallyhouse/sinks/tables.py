@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import FINE_GRAINED_TASKS, with_defaults
+from tallyhouse.session import FINE_GRAINED_TASKS, SPLIT_HOT_KEYS, with_defaults
 from tallyhouse.sinks.folders import Folder, output_folder, scratch_folder
 
+# The tables of each ``short_lived_scratch`` block that is open, innermost first.
+_SHORT_LIVED: ContextVar[tuple[list[ScratchTable], ...]] = ContextVar("short_lived", default=())
 
-def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), arranged: bool = False) -> None:
     """Write rows into a new folder, for callers that only use or publish it once this has returned."""
-    writer = _writer(rows, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.mode("append").parquet(folder.path)
+    writer = rows.write.partitionBy(*partition_by) if arranged else _writer(rows, partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("append").parquet(folder.path)
 
 
 def write_table(
@@ -26,16 +31,46 @@ def write_table(
     """
     spark = rows.sparkSession
     path = (output_folder(spark, output_dir) / name).path
-    with with_defaults(spark, FINE_GRAINED_TASKS):
+    with with_defaults(spark, FINE_GRAINED_TASKS | SPLIT_HOT_KEYS):
         _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", replace).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into shared scratch space, so that reusing them survives the loss of executors."""
-    folder = scratch_folder(rows.sparkSession)
-    write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+class ScratchTable:
+    """Rows computed once, into shared scratch space, so that reusing them survives the loss of executors."""
+
+    def __init__(self, rows: DataFrame, outlive: bool = False) -> None:
+        self._folder, self._schema = scratch_folder(rows.sparkSession), rows.schema
+        with with_defaults(rows.sparkSession, SPLIT_HOT_KEYS):
+            write_parquet(rows, self._folder)
+        if blocks := _SHORT_LIVED.get()[outlive:]:
+            blocks[0].append(self)
+
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
+        return (spark or self._folder.spark).read.schema(self._schema).parquet(self._folder.path)
+
+    def release(self) -> None:
+        self._folder.remove()
+
+
+def materialize(rows: DataFrame, outlive: bool = False) -> DataFrame:
+    """Rows as a scratch table, which lasts until the application or the enclosing ``short_lived_scratch`` ends.
+
+    The result of such a block is made to ``outlive`` it.
+    """
+    return ScratchTable(rows, outlive).read()
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Release, at the end of a ``with`` block, the scratch tables that were made in it."""
+    token = _SHORT_LIVED.set((tables := [], *_SHORT_LIVED.get()))
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for table in tables:
+            table.release()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
