@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import shuffle_partitions, with_defaults
 from tallyhouse.sinks.tables import materialize
 
-_STEP_OPTIONS = {
-    # Once a step's rows are stored, nothing reads its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A hot join key is split even where that takes another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Once a step's rows are stored, nothing reads its shuffle files again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Shared[T]:
@@ -32,10 +28,14 @@ class Shared[T]:
         return pickle.loads(self._pickled.value)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, outlive: bool = False) -> DataFrame:
     """Finish a step: write its rows to the shared checkpoint folder, free its shuffle files and read the rows back."""
-    with with_defaults(rows.sparkSession, _STEP_OPTIONS):
-        return materialize(rows)
+    with with_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, outlive)
+
+
+def stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
 
 def whole_text(column: str) -> Column:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import stored, whole_text
-from tallyhouse.llm.word_grams import KeyFilter, chunks_for, count_grams, sum_weights
+from tallyhouse.llm.key_filter import KeyFilter
+from tallyhouse.llm.steps import stacked, stored, whole_text
+from tallyhouse.llm.word_grams import chunks_for, count_grams, sum_weights
 from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.sinks.tables import short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,6 @@ class SuffixTree:
         weights: for each ``key``, the ``count`` if it is one token, and a ``weight``: what an occurrence adds to a
             text's log10 probability. Along the path to the longest state, each state's weights replace its
             parent's prediction by its own, so their sum is the prediction of the longest.
-        frequent: passes every key that a longer one in ``weights`` is made of.
     """
 
     depth: int
@@ -60,7 +60,6 @@ class SuffixTree:
     distinct_tokens: int
     states: DataFrame
     weights: DataFrame
-    frequent: KeyFilter
 
 
 def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text: str = "text") -> SuffixTree:
@@ -72,23 +71,25 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text: str = "te
     """
     texts = docs.select(whole_text(text).alias("text"))
     parts = chunks_for(texts)
-    tokens = stored(count_grams(texts, 1, 1, None, parts).select("key", "count"))
-    total, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-
-    root = tokens.withColumn("probability", (F.col("count") + 1) / (total + distinct + 1))
-    levels, states = [root.where(F.col("count") >= growth.min_count)], []
-    weights = [tokens.withColumn("weight", F.lit(0.0))]
-    for depth in range(1, growth.depth + 1):
-        frequent = KeyFilter.of(_stacked([level.select("key") for level in levels]))
-        grams = stored(count_grams(texts, depth + 1, growth.min_count, frequent, parts))
-        kept, level = _test_contexts(grams, levels[-1], growth)
-        levels.append(level)
-        states.append(kept.withColumn("depth", F.lit(depth)))
-        weights.append(kept.selectExpr("context as key", "0L as count", "log10(backoff) as weight"))
-        weights.append(level.where("weight is not null").selectExpr("key", "0L as count", "weight"))
-
-    summed = stored(aggregate(_stacked(weights), ["key"], count="sum(count)", weight="sum(weight)"))
-    return SuffixTree(growth.depth, total, distinct, _stacked(states), summed, frequent)
+    with short_lived_scratch():
+        tokens = stored(count_grams(texts, 1, 1, None, parts).select("key", "count"))
+        total, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+
+        root = tokens.withColumn("probability", (F.col("count") + 1) / (total + distinct + 1))
+        levels, states = [root.where(F.col("count") >= growth.min_count)], []
+        weights = [tokens.withColumn("weight", F.lit(0.0))]
+        for depth in range(1, growth.depth + 1):
+            frequent = KeyFilter.of(stacked([level.select("key") for level in levels]))
+            with short_lived_scratch():
+                grams = stored(count_grams(texts, depth + 1, growth.min_count, frequent, parts))
+                kept, level = _test_contexts(grams, levels[-1], growth)
+            levels.append(level)
+            states.append(kept.withColumn("depth", F.lit(depth)))
+            weights.append(kept.selectExpr("context as key", "0L as count", "log10(backoff) as weight"))
+            weights.append(level.where("weight is not null").selectExpr("key", "0L as count", "weight"))
+
+        summed = stored(aggregate(stacked(weights), ["key"], count="sum(count)", weight="sum(weight)"), outlive=True)
+        return SuffixTree(growth.depth, total, distinct, stored(stacked(states), outlive=True), summed)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
@@ -99,7 +100,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFr
     are scored like any other, and other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(text).alias("text"))
-    sums = sum_weights(rows, tree.weights, tree.frequent, tree.depth + 1)
+    sums = sum_weights(rows, tree.weights, tree.depth + 1)
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(tree.train_tokens + tree.distinct_tokens + 1)
     score = base + F.col("weight")
     return sums.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), score.alias("score"))
@@ -126,15 +127,11 @@ def _test_contexts(grams: DataFrame, shorter: DataFrame, growth: Growth) -> tupl
         "own_part + rest * ln(rest / parent_rest) as divergence",
         "rest / parent_rest as backoff",
     )
-    kept = stored(contexts.where(F.col("total") * F.col("divergence") >= growth.min_divergence * F.col("followers")))
+    kept = stored(contexts.where(f"total * divergence >= {growth.min_divergence}d * followers"), outlive=True)
     level = grams.join(kept.select("context", "backoff"), "context", "left").selectExpr(
         "key",
         "count",
         "if(backoff is null, inherited, own) as probability",
         "log10(own / inherited / backoff) as weight",
     )
-    return kept, stored(level)
-
-
-def _stacked(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below), tables)
+    return kept, stored(level, outlive=True)

@@ -16,52 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, pair_hash, run_starts, text_slices
+from tallyhouse.llm.key_filter import KeyFilter
 from tallyhouse.llm.parcels import PARCELS, pack, records_of, unpack
-from tallyhouse.llm.steps import Shared, parts_for
+from tallyhouse.llm.steps import Shared, parts_for, stacked, stored
 from tallyhouse.llm.words import Words
 
 # The key of the token that ends a text. It also stands before each text, as the context of the first word.
 END = 1
 
 # A task turns this much text into arrays at a time, and gathers what this much text yields into one part.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
-_FILTER_BITS_PER_KEY, _MOST_FILTER_BITS = 32, 1 << 29
+# Texts, questions and answers together are several times the corpus, so they are shuffled in this many turns.
+_TURNS = 2
 
 _COUNT = np.dtype([("context", np.int64), ("suffix", np.int64), ("count", np.int32)])
 _ANSWER = np.dtype([("weight", np.float64), ("count", np.int64)])
 
 
-@dataclass(frozen=True)
-class KeyFilter:
-    """A bitmap of at most 64 MB in which the bits of some keys are set.
-
-    Other keys pass by accident, the more often the fuller it is. That costs shuffle volume but changes no result.
-    """
-
-    bits: np.ndarray
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> KeyFilter:
-        size = min(1 << (keys.count() * _FILTER_BITS_PER_KEY + 63).bit_length(), _MOST_FILTER_BITS)
-        page_bits = min(size, 1 << 16)
-
-        def fill(bits: pa.Table) -> pa.Table:
-            page = np.zeros(page_bits, bool)
-            page[bits["bit"].to_numpy() % page_bits] = True
-            return pa.table({"page": bits["page"][:1], "bits": [np.packbits(page, bitorder="little").tobytes()]})
-
-        places = keys.selectExpr(f"key & {size - 1} as bit").distinct().selectExpr("*", f"bit div {page_bits} as page")
-        pages = places.groupBy("page").applyInArrow(fill, "page long, bits binary").toArrow()
-        bits = np.zeros((size // page_bits, page_bits // 8), np.uint8)
-        for page, filled in zip(pages["page"].to_pylist(), pages["bits"]):
-            bits[page] = np.frombuffer(filled.as_buffer(), np.uint8)
-        return cls(bits.ravel())
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        return self.bits[keys >> 3 & len(self.bits) - 1] >> (keys.astype(np.uint8) & 7) & 1 == 1
-
-
 @dataclass(frozen=True)
 class _Grams:
     """N-grams of one length, by the position of their last token."""
@@ -83,7 +55,7 @@ class _Grams:
         singles = tokens.filter(predicted)
         yield cls(ends[predicted], np.zeros_like(singles.values), singles.values, singles.values), singles
         for _ in range(1, longest):
-            passed = frequent.passes(keys)
+            passed = frequent.passes(keys) if frequent else np.ones(len(keys), bool)
             last = np.flatnonzero(passed[:-1] & passed[1:] & (np.diff(ends) == 1) & predicted[ends[1:]]) + 1
             ends, contexts, suffixes = ends[last], keys[last - 1], keys[last]
             keys = pair_hash(contexts, suffixes)
@@ -123,20 +95,21 @@ def count_grams(texts: DataFrame, length: int, min_count: int, frequent: KeyFilt
     return parcels.groupBy("part").applyInArrow(add_up, "key long, context long, suffix long, count long")
 
 
-def sum_weights(docs: DataFrame, weights: DataFrame, frequent: KeyFilter, longest: int) -> DataFrame:
+def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
     """Join every n-gram of every ``(doc_id, text)`` to its ``(key, weight, count)`` and sum per row.
 
     Returns ``doc_id``, ``n_tokens``, the sum of ``weight``, and over single tokens ``n_known``, those with a count,
     and ``log_counts``, the sum of ``log10(count + 1)``. The weights are not broadcast. Each chunk of documents asks
-    once for each of its distinct keys, the parts that own the keys answer in the same order, and the answers are
-    brought to the chunk.
+    once for each distinct key that may have a weight, the parts that own the keys answer in the same order, and the
+    answers are brought to the chunk.
     """
-    parts, shared = chunks_for(docs), Shared(docs.sparkSession, frequent)
+    parts, shared = chunks_for(docs), Shared(docs.sparkSession, KeyFilter.of(weights))
 
     def distinct_keys(chunk: pa.Table) -> tuple[np.ndarray, list[Ragged]]:
         """The chunk's keys, and for each length a row per text of positions among them."""
         keys, positions = [], []
-        for _, rows in _Grams.by_length(chunk["text"].combine_chunks(), shared.value, longest):
+        for _, rows in _Grams.by_length(chunk["text"].combine_chunks(), None, longest):
+            rows = rows.filter(shared.value.passes(rows.values)) if positions else rows
             numbers, distinct = pd.factorize(rows.values, size_hint=1 << 18)
             positions.append(Ragged((numbers + sum(map(len, keys))).astype(np.int32), rows.offsets))
             keys.append(distinct)
@@ -168,12 +141,15 @@ def sum_weights(docs: DataFrame, weights: DataFrame, frequent: KeyFilter, longes
             }
         )
 
-    chunks = docs.selectExpr(f"pmod(xxhash64(doc_id, text), {parts}) as chunk", "doc_id", "text").groupBy("chunk")
-    questions = chunks.applyInArrow(ask, f"{PARCELS}, asker long")
-    owners = weights.selectExpr(f"pmod(key, {parts}) as owner", "key", "weight", "count").groupBy("owner")
-    answers = questions.groupBy("part").cogroup(owners).applyInArrow(answer, questions.schema)
-    sums = "doc_id long, n_tokens long, n_known long, log_counts double, weight double"
-    return chunks.cogroup(answers.groupBy("asker")).applyInArrow(add_up, sums)
+    def sum_chunks(rows: DataFrame) -> DataFrame:
+        questions = rows.groupBy("chunk").applyInArrow(ask, f"{PARCELS}, asker long")
+        owners = weights.selectExpr(f"pmod(key, {parts}) as owner", "key", "weight", "count").groupBy("owner")
+        answers = questions.groupBy("part").cogroup(owners).applyInArrow(answer, questions.schema)
+        sums = "doc_id long, n_tokens long, n_known long, log_counts double, weight double"
+        return rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(add_up, sums)
+
+    chunks = docs.selectExpr(f"pmod(xxhash64(doc_id, text), {parts}) as chunk", "doc_id", "text")
+    return stacked([stored(sum_chunks(chunks.where(f"chunk % {_TURNS} = {turn}"))) for turn in range(_TURNS)])
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm import word_grams
+from tallyhouse.llm import key_filter
 from tallyhouse.llm.queries import ADD_ONE_SCORES_SQL, language_model_scores
 from tallyhouse.llm.suffix_tree import Growth, grow_suffix_tree, score_texts
 from tests.llm.corpus import documents, duck, prose
@@ -64,9 +64,10 @@ def made_up_text(draws):
 
 @pytest.mark.parametrize("filter_bits", [1 << 29, 64], ids=["sharp filter", "saturated filter"])
 def test_scores_are_those_of_the_longest_suffix_states(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(word_grams, "_MOST_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(key_filter, "_MOST_FILTER_BITS", filter_bits)
     draws = random.Random(1)
-    training = [*enumerate([made_up_text(draws) for _ in range(400)] + [None, "", " \n"] * 3), (None, "a b"), (None, "a b")]
+    texts = [made_up_text(draws) for _ in range(400)] + [None, "", " \n"] * 3
+    training = [*enumerate(texts), (None, "a b"), (None, "a b")]
     others = [(-1, "never seen before"), (-2, "x b c d a\xa0b"), (-3, " ".join(prose(2, 100_000, 60)))]
     plain = PlainTree([text for _, text in training], Growth())
 
@@ -91,7 +92,8 @@ def test_the_query_matches_its_sql_and_beats_it_on_held_out_documents(spark, sam
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in found)
 
     connection = duck(sample_dir("sf0.01"))
-    connection.execute(f"create table training_ids as select unnest({[row.doc_id for row in found if not row.held_out]})")
+    training_ids = [row.doc_id for row in found if not row.held_out]
+    connection.execute(f"create table training_ids as select unnest({training_ids})")
     assert_same_rows([(row.doc_id, *row[2:6]) for row in found], connection.sql(ADD_ONE_SCORES_SQL).fetchall())
 
     gains = [row.score - row.base_score for row in found if row.held_out]
