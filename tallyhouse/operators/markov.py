@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import join_aggregate
-from tallyhouse.session import cached, configured, shuffle_partitions
+from tallyhouse.session import cached, session_with, shuffle_partitions
 from tallyhouse.settings import Settings
-from tallyhouse.sinks.tables import materialize
+from tallyhouse.sinks.tables import ScratchTable
 
-STEPS_PER_PASS = 10
-MAX_PASSES = 500
-TOLERANCE = 1e-9
-
-# A chain with no more moves than this is a small matrix, and is solved directly instead of by iteration.
-DIRECT_SOLVE_MOVES = 2000
+STEPS_PER_PASS = 8
+TOLERANCE = 1e-10
 
 # A node with very many links hands its value to numbered relays that share them. The node itself is relay 0.
 _STATE = ["node", "relay"]
+# What is still under way at each node, at the start of a pass and after each of its steps.
+_FLOWS = [f"flow_{step}" for step in range(STEPS_PER_PASS + 1)]
+_DIFFERENCES = [f"({flow} - {following})" for flow, following in zip(_FLOWS, _FLOWS[1:])]
 
 
 def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -33,22 +31,24 @@ def page_rank(nodes: DataFrame, moves: DataFrame, damping: float = 0.85) -> Data
     proportional to the solution of ``x = 1 + damping * (flow into x)``, which needs no global sum per step.
     """
     links = _with_shares(moves).selectExpr("source", "target", f"{damping}d * share as share")
-    passing_on = moves.selectExpr("source as node", f"{1 - damping!r}d as leak").distinct()
-    start = nodes.join(passing_on, "node", "left").selectExpr("node", "1d as value", "coalesce(leak, 1) as leak")
-    # In the solution, as much enters by jumps as leaks out. Scaling to that balance removes the slowest error.
-    solution, sums = _fixed_point(links, start, scale=lambda sums: sums.nodes / sums.leaked)
-    return solution.selectExpr("node", f"value / {sums.total or 1.0!r}d as score")
+    solution = _solve(links, nodes.selectExpr("node", "1d as value"), 10 * TOLERANCE)
+    total = solution.selectExpr("coalesce(sum(value), 1)").first()[0]
+    return solution.selectExpr("node", f"value / {total!r}d as score")
+
 
+def absorption_chances(moves: DataFrame, goal: str) -> DataFrame:
+    """Each source ``node``'s ``chance`` of ever reaching ``goal``. A move with a null target ends the walk.
 
-def absorption_chances(moves: DataFrame, goal: str, direct_limit: int = DIRECT_SOLVE_MOVES) -> DataFrame:
-    """Each source ``node``'s ``chance`` of ever reaching ``goal``. A move with a null target ends the walk."""
-    if moves.count() <= direct_limit:
-        return _solve_directly(moves, goal)
-    onward = _with_shares(moves.where(moves.source != goal)).where("target is not null")
-    nodes = moves.selectExpr("source as node", "0d as leak").distinct()
-    start = nodes.withColumn("value", (nodes.node == goal).cast("double"))
-    solution, _ = _fixed_point(onward.selectExpr("target as source", "source as target", "share"), start)
-    return solution.selectExpr("node", "value as chance")
+    Staying on a node changes no chance, so such moves are left out. A walk by counted moves takes, on average, no
+    more steps than were counted, which bounds the error that a remaining flow can cause.
+    """
+    leaving = moves.where((moves.source != goal) & ~moves.source.eqNullSafe(moves.target))
+    onward = _with_shares(leaving).where("target is not null")
+    backwards = onward.selectExpr("target as source", "source as target", "share")
+    nodes = moves.selectExpr("source as node").distinct()
+    steps = moves.selectExpr("greatest(sum(weight), 1)").first()[0]
+    solution = _solve(backwards, nodes.withColumn("value", (nodes.node == goal).cast("double")), TOLERANCE / steps)
+    return solution.selectExpr("node", "least(greatest(value, 0), 1) as chance")
 
 
 def _with_shares(moves: DataFrame) -> DataFrame:
@@ -65,73 +65,76 @@ def _with_relays(links: DataFrame, links_per_relay: int) -> DataFrame:
     return spread.union(hubs.selectExpr("source", "0", "source", "explode(sequence(1, relays - 1))", "1d"))
 
 
-def _fixed_point(
-    links: DataFrame, start: DataFrame, scale: Callable[[Row], float] = lambda sums: 1.0
-) -> tuple[DataFrame, Row]:
-    """Iterate ``value = start + flow along links`` until it settles, storing the vector every few steps.
+def _solve(links: DataFrame, start: DataFrame, tolerance: float) -> DataFrame:
+    """The ``value`` of each node in ``value = start + flow along links``, once no flow above ``tolerance`` remains.
 
-    The links are partitioned once and stay in place; a step shuffles only the vector. Each node also gets a
-    link to itself, which brings in its ``constant`` start value and carries along its value of the last pass.
+    The start values are pushed along the links and added up wherever they pass. After each pass of a few steps the
+    rest of the way is extrapolated from those steps, which ends a slow decay at once. The links are partitioned once
+    and stay in place; a step shuffles only the vector, and the vector is stored after each pass.
     """
     spark = links.sparkSession
     slice_rows = Settings.of(spark).slice_rows
-    loops = start.selectExpr("node", "0 as relay", "node as target", "0 as target_relay", "value as constant", "leak")
-    links = materialize(_with_relays(links, slice_rows).unionByName(loops, allowMissingColumns=True))
+    relayed = _with_relays(links, slice_rows)
+    relays = relayed.where("target_relay > 0").selectExpr("target", "target_relay", "0d")
+    states = start.selectExpr("node", "0 as relay", "value as start").union(relays)
+    # Each state also gets a link to itself, without a share, along which it keeps what it knows.
+    loops = states.selectExpr("*", "node as target", "relay as target_relay")
+    stored = ScratchTable(relayed.unionByName(loops, allowMissingColumns=True))
+
     # All steps are alike, so they need no replanning and can share their generated code.
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 1 + links.count() // slice_rows)),
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), 1 + stored.read().count() // slice_rows)),
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    with configured(spark, fixed_plan), cached(links.repartition(*_STATE)) as placed:
-        vector, last_change = links.where("constant is not null").selectExpr(*_STATE, "constant as value"), 0.0
-        for _ in range(MAX_PASSES):
-            stored = materialize(_advance(placed, vector))
-            solution = stored.where("relay = 0")
-            sums = solution.selectExpr(
-                "count(*) as nodes",
-                "sum(value) as total",
-                "sum(value * own_leak) as leaked",
-                "sum(abs(value - earlier)) as change",
-            ).first()
-            if not sums.change or _still_to_come(sums.change, last_change) <= TOLERANCE * sums.total:
-                return solution, sums
-            vector, last_change = stored.selectExpr(*_STATE, f"value * {scale(sums)!r}d as value"), sums.change
-    raise ArithmeticError(f"the walk has not settled after {MAX_PASSES * STEPS_PER_PASS} steps")
-
-
-def _still_to_come(change: float, last_change: float) -> float:
-    """The sum of all further changes, if they go on shrinking as they just did."""
-    return change * change / (last_change - change) if change < last_change else change
+    session = session_with(spark, fixed_plan)
+    with cached(stored.read(session).repartition(*_STATE)) as placed:
+        vector = stored.read(session).where("share is null").selectExpr(*_STATE, "0d as value", "start as flow")
+        passes, lowest = [], np.inf
+        while lowest > tolerance:
+            passes.append(ScratchTable(_advance(placed, vector)))
+            columns, lowest = _after_pass(passes[-1].read(), lowest)
+            vector = passes[-1].read().selectExpr(*_STATE, *columns)
+            if len(passes) > 1:
+                passes.pop(0).release()
+    stored.release()
+    return passes[-1].read(spark).where("relay = 0").selectExpr("node", columns[0])
 
 
 def _advance(links: DataFrame, vector: DataFrame) -> DataFrame:
-    """The vector one pass later, beside its ``earlier`` value."""
+    """Each state's ``value`` so far and its flows during one pass."""
     targets = F.col("target").alias("node"), F.col("target_relay").alias("relay")
-    arriving = (
-        F.expr("sum(coalesce(constant, share * value)) as value"),
-        F.expr("sum(if(constant is null, null, earlier)) as earlier"),
-        F.expr("sum(leak) as own_leak"),
-    )
-    vector = vector.selectExpr("*", "value as earlier")
+    kept = {"value": "value", **dict(zip(_FLOWS, _FLOWS[1:]))}
+    arriving = [F.expr(f"sum(if(share is null, {old}, 0)) as {new}") for new, old in kept.items()]
+    arriving.append(F.expr(f"sum(coalesce(share, 0) * {_FLOWS[-1]}) as {_FLOWS[-1]}"))
+    vector = vector.selectExpr(*_STATE, "value", *(f"flow as {name}" for name in _FLOWS))
     for _ in range(STEPS_PER_PASS):
         vector = vector.hint("shuffle_hash").join(links, _STATE).groupBy(*targets).agg(*arriving)
     return vector
 
 
-def _solve_directly(moves: DataFrame, goal: str) -> DataFrame:
-    listed = moves.select("source", "target", "weight").collect()
-    nodes = sorted({move.source for move in listed})
-    index = {node: number for number, node in enumerate(nodes)}
-    weights = np.zeros((len(nodes), len(nodes) + 1))
-    for source, target, weight in listed:
-        weights[index[source], index.get(target, -1)] += weight
-    is_goal = np.array([node == goal for node in nodes], dtype=bool)
-    shares = (weights / weights.sum(axis=1, keepdims=True))[:, :-1]
-
-    reaches = is_goal
-    while (wider := reaches | (shares @ reaches > 0)).sum() > reaches.sum():
-        reaches = wider
-    shares[is_goal | ~reaches] = 0
-    chances = np.linalg.solve(np.eye(len(nodes)) - shares, is_goal.astype(float))
-    return moves.sparkSession.createDataFrame(pa.table({"node": pa.array(nodes, pa.string()), "chance": chances}))
+def _after_pass(flows: DataFrame, lowest: float) -> tuple[list[str], float]:
+    """SQL for the ``value`` and remaining ``flow`` after a pass, and the lowest norm of that flow so far.
+
+    Counting a step's flow ``c`` more times takes ``c`` times its difference to the next from what remains. Least
+    squares finds the best such counts (reduced rank extrapolation). They are used only if they beat the best so far
+    by a good margin, so that the plain iteration, which always converges, is never undone.
+    """
+    vectors = [*_DIFFERENCES, _FLOWS[-1]]
+    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
+    products = np.zeros((len(vectors), len(vectors)))
+    sums = flows.selectExpr(*(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs)).first()
+    for (i, j), product in zip(pairs, sums):
+        products[i, j] = products[j, i] = product
+    norms = np.sqrt(products.diagonal())
+    scale = 1 / np.where(norms > 0, norms, 1)[:-1]
+    counts = scale * np.linalg.lstsq(products[:-1, :-1] * np.outer(scale, scale), products[:-1, -1] * scale, 1e-14)[0]
+
+    def columns(extra: list[float]) -> list[str]:
+        value = " + ".join(f"{1 + count!r}d * {flow}" for count, flow in zip(extra, _FLOWS))
+        taken = " + ".join(f"{count!r}d * {difference}" for count, difference in zip(extra, _DIFFERENCES))
+        return [f"value + ({value}) as value", f"{_FLOWS[-1]} - ({taken}) as flow"]
+
+    extrapolated, lowest = columns(counts.tolist()), min(lowest, norms[-1])
+    remaining = flows.selectExpr(extrapolated[1]).selectExpr("coalesce(sqrt(sum(flow * flow)), 0)").first()[0]
+    return (extrapolated, remaining) if remaining < 0.8 * lowest else (columns([0.0] * STEPS_PER_PASS), lowest)

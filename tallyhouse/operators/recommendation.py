@@ -1,46 +1,67 @@
-"""Item-to-item recommendations whose cost grows with the views, not with users times items."""
+"""Recommendations from learnt tastes, at a cost that grows with the views and not with users times items."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.aggregates import aggregate, top_rows
 from tallyhouse.operators.joins import join_aggregate
 from tallyhouse.operators.ordered import in_order, position
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sinks.tables import materialize
 
-# Two items are seen together if at most this many steps lie between them in one user's history.
-CONTEXT_STEPS = 10
-# An item is related to those that make up at least this share of its company; rarer ones are taken as chance.
-MIN_AFFINITY = 0.01
-# Popularity orders the items that a user's history says nothing about, so it must weigh less than any affinity.
-POPULARITY_WEIGHT = MIN_AFFINITY / 2
+FACTORS = 16
+TASTES = 100
+# A taste's own views are mixed with this many drawn from everyone's, which orders the items it says nothing about.
+PRIOR_VIEWS = 100
 
 
-def recommend(views: DataFrame, count: int) -> DataFrame:
-    """For each ``user`` of views with ``item`` and ``ts``: the best ``count`` unseen items, or all if fewer.
+def recommend(views: DataFrame, count: int, tastes: int = TASTES) -> DataFrame:
+    """For each ``user`` of views of an ``item``: the best ``count`` unseen items, or all if fewer.
 
-    An item's ``score`` is the sum of its affinities to the items the user has seen; ``rnk`` counts from 1.
+    Implicit ALS places the users by all their views, and k-means groups them into tastes. An item's ``score`` is its
+    share of the views of the user's taste; ``rnk`` counts from 1.
     """
-    first_views = aggregate(views, ["user", "item"], ts="min(ts)")
-    history = materialize(in_order(first_views, ["user"], ["ts", "item"], step=position()).drop("ts"))
-    related = history.join(_affinities(history), "item").selectExpr("user", "other as item", "affinity as score")
-    scores = aggregate(related.union(_popular_items(history, count)), ["user", "item"], score="round(sum(score), 12)")
-    return top_rows(scores.join(history, ["user", "item"], "left_anti"), ["user"], "score desc, item", count)
+    history = materialize(views.select("user", "item").distinct())
+    users = materialize(in_order(aggregate(history, ["user"], seen="count(*)"), [], ["user"], user_no=position()))
+    audiences = aggregate(history, ["item"], viewers="count(*)", unpopularity="-count(*)")
+    items = materialize(in_order(audiences, [], ["unpopularity", "item"], place=position()))
+    members = materialize(_with_tastes(users, history.join(users, "user").join(items, "item"), tastes))
 
+    prior = f"{PRIOR_VIEWS / max(history.count(), 1)!r}d * viewers"
+    liked = aggregate(history.join(members, "user"), ["taste", "item"], fans="count(*)").join(items, "item")
+    weighed = liked.selectExpr("taste", "item", f"fans + {prior} as weight", f"-(fans + {prior}) as lightness")
+    charts = in_order(weighed, ["taste"], ["lightness", "item"], place=position())
 
-def _affinities(history: DataFrame) -> DataFrame:
-    ahead = history.selectExpr("user", "item as other", f"explode(sequence(step + 1, step + {CONTEXT_STEPS})) as step")
-    pairs = ahead.join(history.hint("shuffle_hash"), ["user", "step"])
-    together = pairs.selectExpr("stack(2, item, other, other, item) as (item, other)")
-    counts = materialize(aggregate(together, ["item", "other"], together="count(*)"))
-    shares = join_aggregate(counts, aggregate(counts, ["item"], company="sum(together)"), ["item"])
-    return shares.selectExpr("item", "other", "together / company as affinity").where(f"affinity >= {MIN_AFFINITY}")
+    # A user who has seen n items is sure to find the best ``count`` unseen ones among the first n + ``count`` of the
+    # taste's chart and of the overall one.
+    sized = join_aggregate(members, aggregate(members, ["taste"], total=f"sum(seen) + {PRIOR_VIEWS}"), ["taste"])
+    places = sized.selectExpr("user", "taste", "total", f"explode(sequence(1L, seen + {count})) as place")
+    offered = (
+        places.join(charts, ["taste", "place"])
+        .selectExpr("user", "item", "weight / total as score")
+        .union(places.join(items, "place").selectExpr("user", "item", f"{prior} / total"))
+    )
+    scores = aggregate(offered, ["user", "item"], score="max(score)")
+    return top_rows(scores.join(history, ["user", "item"], "left_anti"), ["user"], "score desc, item", count)
 
 
-def _popular_items(history: DataFrame, count: int) -> DataFrame:
-    """A user who has seen n items is sure to find ``count`` unseen ones among the n + ``count`` most popular."""
-    audiences = aggregate(history, ["item"], unpopularity="-count(*)")
-    charts = in_order(audiences, [], ["unpopularity", "item"], place=position())
-    places = history.selectExpr("user", f"explode(sequence(if(step = 1, 1, step + {count}), step + {count})) as place")
-    return places.join(charts, "place").selectExpr("user", "item", f"{POPULARITY_WEIGHT}d / place as score")
+def _with_tastes(users: DataFrame, numbered_views: DataFrame, tastes: int) -> DataFrame:
+    """There are no more tastes than the square root of the users, so that each has members to learn from."""
+    tastes = min(tastes, math.isqrt(users.count()))
+    if tastes < 2:
+        return users.selectExpr("user", "seen", "0 as taste")
+    blocks = shuffle_partitions(users.sparkSession)
+    als = ALS(rank=FACTORS, maxIter=6, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=1).setNumBlocks(blocks)
+    model = als.fit(numbered_views.selectExpr("user_no as user", "place as item", "1f as rating"))
+    factors = model.userFactors.select(model.userFactors.id.alias("user_no"), array_to_vector("features").alias("raw"))
+    directions = materialize(Normalizer(inputCol="raw", outputCol="features").transform(factors).drop("raw"))
+    clusters = KMeans(k=tastes, seed=1, maxIter=15, solver="row", predictionCol="taste").fit(directions)
+    grouped = clusters.transform(directions)
+    return users.join(grouped, "user_no").select("user", "seen", "taste")

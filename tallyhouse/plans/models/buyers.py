@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StandardScaler
+from pyspark.ml.feature import HashingTF, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from tallyhouse.sources.records import one_of
 
 SEGMENTS = 5
 
-# The rating model knows the most frequent terms, as far as they occur in a few comments at least.
-VOCABULARY_SIZE = 2**16
-MIN_TERM_COMMENTS = 3
+# Every term counts, hashed into this many features. Most stay empty, so each gets only a small imaginary count.
+HASHED_TERMS = 2**18
+TERM_SMOOTHING = 0.1
 
 
 def learn_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,10 @@ def learn_comment_rating(spark: SparkSession, data_dir: str, training_end: str =
     )
     examples, others = comments.where("is_example"), comments.where("not is_example")
     seen = sorted(row.appraise_code for row in examples.select("appraise_code").distinct().collect())
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_COMMENTS, binary=True
-    ).fit(examples)
-    if len(seen) < 2 or not vocabulary.vocabulary:
+    if len(seen) < 2:
         return others.select("id", "appraise_code", F.lit((seen or codes)[0]).alias("predicted_code"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
     label = F.array_position(F.lit(seen), F.col("appraise_code")) - 1
-    model = NaiveBayes().fit(vocabulary.transform(examples).withColumn("label", label))
+    model = NaiveBayes(smoothing=TERM_SMOOTHING).fit(hashing.transform(examples).withColumn("label", label))
     predicted = F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_code")
-    return model.transform(vocabulary.transform(others)).select("id", "appraise_code", predicted)
+    return model.transform(hashing.transform(others)).select("id", "appraise_code", predicted)

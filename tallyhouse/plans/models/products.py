@@ -38,8 +38,8 @@ def approx_similar_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sku_recommendations(spark: SparkSession, data_dir: str, training_end: str = TRAINING_END) -> DataFrame:
-    """Ten SKUs that each user has not seen yet, chosen by what others viewed together with those they have."""
+    """Ten SKUs that each user has not seen yet, chosen by what users of the same taste view."""
     inputs = Inputs(spark, data_dir)
     past_views = PRODUCT_VIEWS.having("uid").where(f"ts < {inputs.clock.millis_at(training_end)}")
-    recommended = recommend(inputs.select(past_views, "uid as user", "item", "ts"), RECOMMENDATIONS)
+    recommended = recommend(inputs.select(past_views, "uid as user", "item"), RECOMMENDATIONS)
     return recommended.selectExpr("user as uid", "rnk", "item as sku_id", "score")

@@ -15,7 +15,8 @@ from tallyhouse.sources.inputs import Inputs
 OPENING_VIEWS = 3
 RETURN_DAYS = 7
 FORECAST_HOURS = 7 * 24
-HISTORY_DAYS = 21
+# All history counts, but a day only half as much as one that is this many days younger.
+HALF_LIFE_DAYS = 28
 
 
 def learn_session_conversion(spark: SparkSession, data_dir: str, training_end: str = TRAINING_END) -> DataFrame:
@@ -27,7 +28,7 @@ def learn_session_conversion(spark: SparkSession, data_dir: str, training_end: s
         *"ts page_id ch is_new".split(),
         "uid is not null as signed_in",
         "ln(1 + double(greatest(during_time, 0))) as dwell",
-        "get(action_items, 0).action_id as action",
+        "array_join(sort_array(array_distinct(action_items.action_id)), ' ') as action",
     )
     features = {
         f"{column}_{step}": f"max(if(step = {step}, {column}, null))"
@@ -77,23 +78,24 @@ def learn_user_return(spark: SparkSession, data_dir: str, training_end: str = TR
 def learn_traffic_forecast(spark: SparkSession, data_dir: str, training_end: str = TRAINING_END) -> DataFrame:
     """Page views per channel for each hour of the week after ``training_end``, forecast and actual.
 
-    The forecast is the shop's median traffic at that hour of the day over the last three weeks, which sale days
-    do not distort, times the channel's share of those weeks.
+    The forecast is the shop's median traffic at that hour of the day, which sale days do not distort, times the
+    channel's share of all views. Both cover every day with traffic, and weigh recent days more.
     """
     inputs = Inputs(spark, data_dir)
     start = inputs.clock.millis_at(training_end)
     views = inputs.select(PAGE_VIEWS.having("ch"), "ch", f"floor((ts - {start}) / {HOUR_MS}) as hour")
     hourly = materialize(aggregate(views, ["ch", "hour"], actual_ct="count(*)"))
-    is_recent = f"hour between {-24 * HISTORY_DAYS} and -1"
-    recent = hourly.where(is_recent)
-    total, days = recent.selectExpr("coalesce(sum(actual_ct), 1)", "coalesce(ceil(-min(hour) / 24), 1)").first()
+    past = hourly.where("hour < 0").selectExpr("*", "pmod(hour, 24) as hour_of_day", "floor(hour / 24) as day")
+    last_day = past.selectExpr("coalesce(max(day), 0)").first()[0]
+    past = past.selectExpr("*", f"pow(0.5, ({last_day} - day) / {HALF_LIFE_DAYS}) as weight")
+    days = aggregate(past, ["day", "weight"], views="sum(actual_ct)")
+    all_days, total = days.selectExpr("coalesce(sum(weight), 1)", "coalesce(sum(weight * views), 1)").first()
 
-    shop_hours = aggregate(recent, ["hour"], views="sum(actual_ct)").selectExpr("*", "pmod(hour, 24) as hour_of_day")
-    with_silent_days = f"sort_array(concat(collect_list(views), array_repeat(0L, int({days} - count(*)))))"
-    profile = aggregate(shop_hours, ["hour_of_day"], views=with_silent_days).selectExpr(
-        "hour_of_day", f"(views[{(days - 1) // 2}] + views[{days // 2}]) / 2 as typical"
-    )
-    shares = aggregate(hourly.where("hour < 0"), ["ch"], share=f"sum(if({is_recent}, actual_ct, 0)) / {total}")
+    # The median is the highest count that days of half the weight reach; an hour without views counts as 0.
+    reached = "sum(weight) over (partition by hour_of_day order by views desc) as reached"
+    shop_hours = aggregate(past, ["hour", "hour_of_day", "weight"], views="sum(actual_ct)").selectExpr("*", reached)
+    profile = aggregate(shop_hours.where(f"reached >= {all_days / 2!r}d"), ["hour_of_day"], typical="max(views)")
+    shares = aggregate(past, ["ch"], share=f"sum(weight * actual_ct) / {total!r}d")
     return (
         shares.selectExpr("*", f"explode(sequence(0L, {FORECAST_HOURS - 1})) as hour")
         .selectExpr("*", "hour % 24 as hour_of_day")

@@ -150,8 +150,7 @@ def test_page_rank_solves_its_equation_with_a_hub_and_dead_ends(frame):
     assert [score for _, score in scores] == pytest.approx(wanted, rel=1e-7)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 100], ids=["iterated", "solved directly"])
-def test_chances_of_reaching_a_goal_past_a_trap(frame, direct_limit):
+def test_chances_of_reaching_a_goal_past_a_trap(frame):
     moves = [
         ("a", "b", 1),
         ("a", "trap", 3),
@@ -161,10 +160,17 @@ def test_chances_of_reaching_a_goal_past_a_trap(frame, direct_limit):
         ("trap", "trap", 5),
         ("goal", "a", 1),
     ]
-    chances = absorption_chances(frame(moves, "source string, target string, weight long"), "goal", direct_limit)
+    chances = absorption_chances(frame(moves, "source string, target string, weight long"), "goal")
     assert dict(rows_of(chances)) == pytest.approx({"a": 2 / 15, "b": 8 / 15, "goal": 1, "trap": 0})
 
 
+def test_chances_settle_on_a_loop_that_is_hardly_ever_left(frame):
+    moves = [("a", "b", 999_999), ("a", "goal", 1), ("b", "a", 999_997), ("b", None, 3), ("goal", None, 1)]
+    chances = dict(rows_of(absorption_chances(frame(moves, "source string, target string, weight long"), "goal")))
+    from_a = 1e-6 / (1 - 0.999_999 * 0.999_997)
+    assert chances == pytest.approx({"a": from_a, "b": 0.999_997 * from_a, "goal": 1}, rel=1e-8)
+
+
 def _random_sets(seed, count, universe):
     generator = random.Random(seed)
     return {name: set(generator.sample(range(universe), generator.randint(1, 6))) for name in range(count)}
@@ -199,3 +205,10 @@ def test_everyone_is_recommended_unseen_items_until_there_are_none(frame):
     recommended = rows_of(recommend(views, 3), "user", "rnk", "item")
     assert Counter(user for user, _, _ in recommended) == {"all": 1, "nearly all": 2, "one": 3, "loner": 3}
     assert not [item for user, _, item in recommended if item in seen[user]]
+
+
+def test_recommendations_stay_within_large_taste_groups(frame):
+    draws = random.Random(9)
+    views = [(user, 1000 * (user % 2) + item) for user in range(1000) for item in draws.sample(range(800), 30)]
+    recommended = rows_of(recommend(frame(views, "user long, item long"), 10), "user", "item")
+    assert sum(item // 1000 == user % 2 for user, item in recommended) >= 0.99 * 10_000
