@@ -1,13 +1,16 @@
-"""The command line: ``python -m tallyhouse {list, run, query}``."""
+"""The command line: ``python -m tallyhouse {list, run, backfill, query}``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from tallyhouse.plans.catalog import find_queries
-from tallyhouse.plans.dimensions.sync import dimension_store
+from tallyhouse.plans.traffic.compaction import compact_traffic_facts
+from tallyhouse.plans.traffic.facts import PAGE_FACTS
+from tallyhouse.plans.warehouse.backfills import BACKFILLS, backfill_summaries
 from tallyhouse.plans.warehouse.delivery import deliver
 from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, row_counts, run_jobs, with_dependencies
 from tallyhouse.session import build_session
@@ -16,7 +19,7 @@ from tallyhouse.sinks.serving import ServingDatabase
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.broker import BrokerInputs
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.synced import SyncedTables
+from tallyhouse.sources.rules import DIMENSION_RULES, FACT_RULES, RuleTable
 from tallyhouse.streaming.warehouse import Mode, Warehouse
 
 
@@ -37,20 +40,46 @@ def run_command(options: argparse.Namespace) -> None:
         inputs = BrokerInputs(spark, options.input, broker=broker)
     else:
         inputs = Inputs(spark, options.input, files_per_batch=options.files_per_batch)
-    warehouse = Warehouse(inputs, options.output, options.progress, Mode(options.mode))
+    as_of = inputs.clock.millis_at(options.rules_as_of) if options.rules_as_of else 0
+    rule_paths = {DIMENSION_RULES.log: options.dim_rules, FACT_RULES.log: options.fact_rules}
+    warehouse = Warehouse(
+        inputs,
+        options.output,
+        options.progress,
+        Mode(options.mode),
+        rule_tables={feed: RuleTable(spark.read.parquet(path), as_of) for feed, path in rule_paths.items() if path},
+        run_date=options.run_date,
+        synced_lookups=options.synced_lookups,
+    )
 
     named = options.jobs or list(LAYER_JOBS)
     jobs = sorted(set(named) if options.alone else with_dependencies(named))
-    first = {"dim_sync"} & set(jobs) if options.synced_lookups else set()
-    if options.synced_lookups:
-        warehouse.lookups = SyncedTables(dimension_store(warehouse), inputs)
-    run_jobs(warehouse, first)
-    run_jobs(warehouse, set(jobs) - first)
+    if options.compact:
+        _require_followers_to_catch_up(warehouse, jobs, publishes=broker is not None)
+    run_jobs(warehouse, jobs)
     deliver(warehouse, jobs, broker, ServingDatabase(options.serving) if options.serving else None)
     if warehouse.mode is Mode.LIVE:
         warehouse.await_failure()
-    else:
-        row_counts(warehouse, jobs).show(len(jobs), truncate=False)
+        return
+    for folder in compact_traffic_facts(warehouse) if options.compact else ():
+        print(f"replaced: {folder}")
+    row_counts(warehouse, jobs).show(len(jobs), truncate=False)
+
+
+def _require_followers_to_catch_up(warehouse: Warehouse, jobs: Sequence[str], publishes: bool) -> None:
+    """Compaction retires files, so everything that follows the traffic facts must have read them by then."""
+    absent = [name for name, job in JOBS.items() if "dwd_traffic_split" in job.after and name not in jobs]
+    absent += [] if publishes else [f"{PAGE_FACTS.name}/publish"]
+    behind = [name for name in absent if (warehouse.progress / name).exists()]
+    if behind or warehouse.mode is Mode.LIVE:
+        raise SystemExit(f"--compact needs a run that ends and includes all readers of the traffic facts: {behind}")
+
+
+def backfill_command(options: argparse.Namespace) -> None:
+    """Rebuild days of the summaries from the whole logs, recovering the rows that arrived too late."""
+    warehouse = Warehouse(Inputs(build_session(), options.input), options.output, synced_lookups=options.synced_lookups)
+    report = backfill_summaries(warehouse, options.summaries or BACKFILLS, options.first_day, options.last_day)
+    report.orderBy("summary", "cur_date").show(truncate=False)
 
 
 def query_command(options: argparse.Namespace) -> None:
@@ -76,11 +105,25 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--progress", help="folder for checkpoints and state; default: <output>/_progress")
     run.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CATCH_UP.value)
     run.add_argument("--alone", action="store_true", help="do not also run the jobs that the named ones read from")
-    run.add_argument("--files-per-batch", type=int, help="the most log files that one micro-batch takes")
+    run.add_argument("--files-per-batch", type=int, default=Inputs.files_per_batch, help="log files per instalment")
+    run.add_argument("--dim-rules", metavar="PARQUET", help="the dimension rules to start from")
+    run.add_argument("--fact-rules", metavar="PARQUET", help="the fact rules to start from")
+    run.add_argument("--rules-as-of", metavar="TIME", help="when those rules were copied, on the shop's clock")
+    run.add_argument("--run-date", type=date.fromisoformat, help="a cur_date in place of each window's own day")
+    run.add_argument("--compact", action="store_true", help="afterwards, merge the small files of the traffic facts")
     run.add_argument("--synced-lookups", action="store_true", help="look dimensions up in what dim_sync stores")
     run.add_argument("--kafka", metavar="SERVERS", help="read the logs from Kafka and publish the facts to it")
     run.add_argument("--serving", metavar="JDBC_URL", help="also load the summaries into this database")
 
+    backfill = commands.add_parser("backfill", help=backfill_command.__doc__)
+    backfill.set_defaults(command=backfill_command)
+    backfill.add_argument("summaries", nargs="*", choices=BACKFILLS, metavar="SUMMARY", help="default: all")
+    backfill.add_argument("--input", required=True, help="folder of the input tables")
+    backfill.add_argument("--output", required=True, help="folder of the warehouse's tables")
+    backfill.add_argument("--first-day", type=date.fromisoformat, default=date.min)
+    backfill.add_argument("--last-day", type=date.fromisoformat, default=date.max)
+    backfill.add_argument("--synced-lookups", action="store_true", help="look dimensions up in what dim_sync stores")
+
     query = commands.add_parser("query", help=query_command.__doc__)
     query.set_defaults(command=query_command)
     query.add_argument("name", choices=find_queries(), metavar="QUERY")

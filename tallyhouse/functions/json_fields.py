@@ -32,7 +32,8 @@ _NEXT_FRACTION = (
 )
 # A number that prints differently once it has been a double: it has an exponent, is very large, very
 # small or very long, or ends in a needless zero.
-_FRAGILE_NUMBER = r":\s*+-?(?:[\d.]++[eE]|\d{8,}+\.|0\.000|\d++\.(?:\d{9}|\d+0(?!\d)))"
+_FRAGILE_NUMBER = r"[:,\[]\s*+-?(?:[\d.]++[eE]|\d{8,}+\.|0\.000|\d++\.(?:\d{9}|\d+0(?!\d)))"
+_NUMBER_MARK = "number~6f1d0c52e9b74a38~"
 
 
 @dataclass(frozen=True)
@@ -180,10 +181,33 @@ def may_mention(*words: str) -> str:
     return "(" + " or ".join(f"contains(payload, r'{word}')" for word in (*words, r"\u00")) + ")"
 
 
-def looks_broken() -> str:
-    """SQL for a cheap test that finds payloads that are missing, cut off or no object at all."""
-    balanced = "octet_length(replace(payload, '{')) = octet_length(replace(payload, '}'))"
-    return f"(startswith(payload, '{{') and endswith(payload, '}}') and {balanced}) is not true"
+def is_one_object() -> str:
+    """SQL that parses a payload without converting anything, and tells whether it is a record."""
+    parsed = _parse_quickly({"_": Field("_")})
+    return f"exists(array({parsed}), _p -> {_only_value('_p')} is not null)"
+
+
+def json_texts(json: str, container: str) -> str:
+    """SQL for the members of a JSON object or list, as ``map`` or ``array``: nested ones as JSON, numbers as written.
+
+    Where a number would not survive being read as a double, numbers pass the parser as marked strings.
+    """
+    kind = _TEXT_MAP if container == "map" else "array<string>"
+    each = "transform_values({}, (_k, _v) -> {})" if container == "map" else "transform({}, _v -> {})"
+    marked = f"""from_json(regexp_replace({json}, r'{_NEXT_FRACTION}', '$1"{_NUMBER_MARK}$2"'), '{kind}')"""
+    unmarked = f"""regexp_replace(_v, r'"?{_NUMBER_MARK}([^"]*)"?', '$1')"""
+    return f"if({json} rlike r'{_FRAGILE_NUMBER}', {each.format(marked, unmarked)}, from_json({json}, '{kind}'))"
+
+
+def as_variant(payload: str) -> str:
+    """SQL for a payload as VARIANT; null unless it is exactly one JSON value."""
+    parsed = f"try_cast(try_parse_json({_enclosed(payload)}) as struct<body:array<variant>, complete:int>)"
+    return f"transform(array({parsed}), _p -> {_only_value('_p')})[0]"
+
+
+def variant_text(node: str, path: str) -> str:
+    """SQL for the scalar at a path in a VARIANT."""
+    return _scalar(_child(node, path))
 
 
 def _parse_quickly(fields: Mapping[str, Field]) -> str:
@@ -195,11 +219,9 @@ def _parse_quickly(fields: Mapping[str, Field]) -> str:
 
 def _read_exactly(payload: str, fields: Mapping[str, Field]) -> str:
     """One-element ``transform`` calls name the parsed value and keep this rare path out of generated code."""
-    enclosed = _enclosed(_quote_fractions(payload))
-    parsed = f"try_cast(try_parse_json({enclosed}) as struct<body:array<variant>, complete:int>)"
     values = {name: field.from_variant(_child("_root", field.path)) for name, field in fields.items()}
     values = {"is_record": Present("").from_variant("_root"), **values}
-    return f"transform(transform(array({parsed}), _p -> {_only_value('_p')}), _root -> {_struct(values)})[0]"
+    return f"transform(array({as_variant(_quote_fractions(payload))}), _root -> {_struct(values)})[0]"
 
 
 def _quote_fractions(payload: str) -> str:

@@ -1,15 +1,15 @@
 """Cutting text into runs of Han characters and runs of other letters and digits."""
 
 import string
+from collections.abc import Sequence
 
 _HAN = r"\x{4E00}-\x{9FFF}"
 _RUN = rf"[{_HAN}]+|[\p{{L}}\p{{N}}&&[^{_HAN}]]+"
 
-# Measure words and units that belong to the number before them. Longer ones come first.
+# Measure words and units that belong to the number before them.
 _HAN_UNITS = "公斤 千克 毫升 厘米 毫米 英寸 克 斤 升 米 寸 元 个 件 只 双 套 台 盒 瓶 包 袋 箱".split()
 _WORD_PART = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_HAN}]]"
-_QUANTITY = rf"\d++(?:\.\d++)?(?:{'|'.join(_HAN_UNITS)}|{_WORD_PART}*)"
-_QUANTITY_RUN = rf"{_QUANTITY}|[{_HAN}]+|[\p{{L}}\p{{N}}]{_WORD_PART}*"
+_NUMBER = r"(?:\d{1,3}+(?:,\d{3}(?!\d))++|\d++)(?:\.\d++)?"
 
 _NARROW = string.ascii_letters + string.digits + "."
 _FULL_WIDTH = "".join(chr(ord(character) + ord("ａ") - ord("a")) for character in _NARROW)
@@ -20,9 +20,11 @@ def runs(phrase: str) -> str:
     return f"regexp_extract_all(lower({phrase}), r'{_RUN}', 0)"
 
 
-def runs_with_quantities(phrase: str) -> str:
+def runs_with_quantities(phrase: str, units: Sequence[str] = _HAN_UNITS) -> str:
     """Like ``runs``, but full-width forms are narrowed, accents stay in words and numbers keep their unit."""
-    return f"regexp_extract_all(lower(translate({phrase}, '{_FULL_WIDTH}', '{_NARROW}')), r'{_QUANTITY_RUN}', 0)"
+    unit = "|".join([*sorted(units, key=len, reverse=True), f"{_WORD_PART}*"])
+    run = rf"{_NUMBER}(?:{unit})|[{_HAN}]+|[\p{{L}}\p{{N}}]{_WORD_PART}*"
+    return f"regexp_extract_all(lower(translate({phrase}, '{_FULL_WIDTH}', '{_NARROW}')), r'{run}', 0)"
 
 
 def is_han(run: str) -> str:
@@ -30,6 +32,11 @@ def is_han(run: str) -> str:
     return f"ascii({run}) between {0x4E00} and {0x9FFF}"
 
 
+def is_han_word(word: str) -> str:
+    """SQL that tests for a non-empty text of nothing but Han characters."""
+    return rf"{word} rlike r'^[{_HAN}]+\z'"
+
+
 def terms(prose: str) -> str:
     """SQL for the features of a text: its words and, needing no dictionary, every pair of adjacent Han letters."""
     han_pairs = "regexp_extract_all(run, '(?=(..))', 1)"

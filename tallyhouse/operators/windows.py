@@ -6,6 +6,7 @@ Rows carry their time as epoch milliseconds in ``millis``. Streams get a waterma
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ def window_totals(
     keys: Sequence[str] = (),
     *,
     sums: Mapping[str, str],
+    maxima: Sequence[str] = (),
     length: str | None = None,
     slide: str | None = None,
 ) -> DataFrame:
-    """Sums, with null as 0, per ``window`` and keys.
+    """Sums, with null as 0, and the ``maxima`` of some columns, per ``window`` and keys.
 
     Windows tumble at the configured length unless ``length`` and ``slide`` say otherwise. To count distinct
     values exactly on a stream, make the value a key and count the groups of each closed window; collecting the
@@ -36,14 +38,15 @@ def window_totals(
     """
     window = F.window("event_time", length or f"{Settings.of(rows.sparkSession).window_seconds} seconds", slide)
     totals = {name: f"try_sum(coalesce({value}, 0))" for name, value in sums.items()}
-    return aggregate(with_event_time(rows), [window, *keys], **totals)
+    return aggregate(with_event_time(rows), [window, *keys], **totals, **{name: f"max({name})" for name in maxima})
 
 
-def label_windows(windows: DataFrame) -> DataFrame:
-    """Replace ``window`` by ``stt``, ``edt`` and ``cur_date`` on the shop's clock."""
+def label_windows(windows: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Replace ``window`` by ``stt``, ``edt`` and ``cur_date`` on the shop's clock; a ``run_date`` replaces the last."""
     clock = Settings.of(windows.sparkSession).clock
     start, end = clock.text("unix_millis(window.start)"), clock.text("unix_millis(window.end)")
-    return windows.selectExpr(f"{start} as stt", f"{end} as edt", f"left({start}, 10) as cur_date", "*").drop("window")
+    day = f"'{run_date}'" if run_date else f"left({start}, 10)"
+    return windows.selectExpr(f"{start} as stt", f"{end} as edt", f"{day} as cur_date", "*").drop("window")
 
 
 def first_of_day(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("millis",)) -> DataFrame:

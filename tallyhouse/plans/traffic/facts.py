@@ -9,10 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_fields import as_epoch
+from tallyhouse.functions.json_fields import as_epoch, json_texts
 from tallyhouse.operators.ordered import in_order, initial, max_before
 from tallyhouse.plans.traffic.devices import FIRST_DAY, REPAIRED_FLAG, consume_with_first_days, repair_new_flag
-from tallyhouse.session import concurrently
+from tallyhouse.session import cached, concurrently, configured
 from tallyhouse.sinks.batch_tables import TableSpec
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources.behaviour import EVENT_ORDER, PAGE_VIEWS, VALID_LOGS
@@ -20,7 +20,7 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Warehouse, finished
 
 _VIEW_FIELDS = "mid uid sid vc ch ar is_new page_id last_page_id item_type item during_time".split()
-_CONTEXT = "seq bigint, ts bigint, mid string, is_new string, common string, page string"
+_CONTEXT = "seq bigint, ts bigint, mid string, is_new string, common string, page string, dt date"
 _EXTRA = "extra map<string,string>"
 
 _SECTIONS = ("common", "page", "start", "err", "displays", "actions")
@@ -35,6 +35,8 @@ _REPAIRED_COMMON = """
        regexp_replace(common, '"is_new":"?1"?(?=[,}])', '"is_new":"0"'),
        common)
 """
+# Without this, Spark would keep a whole day in one task because the rows are cached.
+_SPLIT_CACHED_DAYS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @dataclass(frozen=True)
@@ -57,28 +59,34 @@ class FactKind:
     detail: str
     unnest: str | None = None
 
-    def facts(self, logs: DataFrame, register: DataFrame) -> DataFrame:
-        facts = repair_new_flag(logs.where(self.condition), register).withColumn("common", F.expr(_REPAIRED_COMMON))
+    def facts(self, repaired: DataFrame) -> DataFrame:
+        facts = repaired.where(self.condition)
         if self.unnest:
             elements = facts.selectExpr("*", f"posexplode({self.unnest}) as (index, element)")
-            facts = elements.selectExpr(*"seq ts mid is_new common page".split(), "index + 1 as pos", "element.*")
+            facts = elements.selectExpr(*"seq ts dt mid is_new common page".split(), "index + 1 as pos", "element.*")
         return facts
 
 
+def _by_day(name: str, columns: str) -> TableSpec:
+    return TableSpec(name, columns, partition_by=("dt",))
+
+
 def _elements(kind: str, detail: str) -> FactKind:
-    as_json_texts = f"from_json({kind}s, 'array<string>')"
+    names = list(dict.fromkeys([detail, "item_type", "item"]))
+    typed, as_json_texts = ", ".join(f"typed.{name}" for name in names), json_texts(f"{kind}s", "array")
+    columns = ", ".join(f"{name} string" for name in (*names, kind))
     return FactKind(
-        TableSpec(f"dwd_traffic_{kind}", f"{_CONTEXT}, pos int, {detail} string, {kind} string"),
+        _by_day(f"dwd_traffic_{kind}", f"{_CONTEXT}, pos int, {columns}"),
         condition=f"not has_start and size({kind}_items) > 0",
         fields=(f"{kind}s", f"{kind}_items"),
         detail=detail,
-        unnest=f"zip_with({kind}_items, {as_json_texts}, (typed, json) -> struct(typed.{detail}, json as {kind}))",
+        unnest=f"zip_with({kind}_items, {as_json_texts}, (typed, json) -> struct({typed}, json as {kind}))",
     )
 
 
 KINDS = {
     "page": FactKind(
-        TableSpec(
+        _by_day(
             "dwd_traffic_page",
             f"{_CONTEXT}, uid string, sid string, vc string, ch string, ar string, page_id string, "
             f"last_page_id string, item_type string, item string, during_time bigint, displays string, {_EXTRA}",
@@ -88,7 +96,7 @@ KINDS = {
         detail="page_id",
     ),
     "start": FactKind(
-        TableSpec(
+        _by_day(
             "dwd_traffic_start", f"{_CONTEXT}, entry string, start string, displays string, actions string, {_EXTRA}"
         ),
         condition="has_start",
@@ -96,7 +104,7 @@ KINDS = {
         detail="entry",
     ),
     "err": FactKind(
-        TableSpec("dwd_traffic_err", f"{_CONTEXT}, error_code string, err string"),
+        _by_day("dwd_traffic_err", f"{_CONTEXT}, error_code string, err string"),
         condition="has_err",
         fields=("has_err", "error_code", "err"),
         detail="error_code",
@@ -107,6 +115,11 @@ KINDS = {
 PAGE_FACTS = KINDS["page"].table
 
 
+def repaired_by_day(logs: DataFrame, register: DataFrame) -> DataFrame:
+    """The logs with their flags repaired, arranged by day once for all outputs."""
+    return repair_new_flag(logs, register).withColumn("common", F.expr(_REPAIRED_COMMON)).hint("rebalance", "dt")
+
+
 def run_traffic_split(warehouse: Warehouse, kinds: Sequence[str] = tuple(KINDS)) -> None:
     """Validate the behaviour log, repair the new-visitor flag and append the facts of the given kinds.
 
@@ -115,10 +128,10 @@ def run_traffic_split(warehouse: Warehouse, kinds: Sequence[str] = tuple(KINDS))
     outputs = {KINDS[name]: warehouse.table(KINDS[name].table) for name in kinds}
 
     def split(logs: DataFrame, register: DataFrame, batch_id: int) -> None:
-        def append(kind: FactKind) -> None:
-            outputs[kind].write(kind.facts(logs, register), batch_id)
-
-        concurrently(logs.sparkSession, *(partial(append, kind) for kind in outputs))
+        with configured(logs.sparkSession, _SPLIT_CACHED_DAYS), cached(repaired_by_day(logs, register)) as repaired:
+            repaired.count()
+            writes = [partial(outputs[kind].write, kind.facts(repaired), batch_id, arranged=True) for kind in outputs]
+            concurrently(logs.sparkSession, *writes)
 
     fields = ["common", "page", *(name for kind in outputs for name in kind.fields)]
     consume_with_first_days(warehouse, "dwd_traffic_split", [_WHOLE.get(name, name) for name in fields], split)

@@ -7,9 +7,11 @@ every row and keeps no state, so it is both the correction for late data and the
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.windows import first_of_day
@@ -21,13 +23,13 @@ from tallyhouse.plans.traffic.devices import first_days, repair_new_flag
 from tallyhouse.plans.traffic.summaries import AUDIENCE, HOME_DETAIL, IS_HOME_OR_DETAIL, TRAFFIC, VIEW_MEASURES
 from tallyhouse.plans.users.logins import LOGINS, SIGNED_IN, mark_returns
 from tallyhouse.plans.users.registrations import REGISTRATIONS, screen_registrations
-from tallyhouse.session import FINE_GRAINED_TASKS, concurrently, with_defaults
-from tallyhouse.sinks.folders import output_folder
-from tallyhouse.sinks.tables import materialize, write_table
+from tallyhouse.session import FINE_GRAINED_TASKS, SPLIT_HOT_KEYS, concurrently, with_defaults
+from tallyhouse.sinks.tables import materialize
 from tallyhouse.sources.behaviour import IS_SEARCH, VALID_LOGS
 from tallyhouse.sources.changes import CART_ADDS
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.stages import Summary
+from tallyhouse.streaming.warehouse import Warehouse
 
 
 class _History:
@@ -70,7 +72,7 @@ class _History:
         return PROVINCE_CORRECTIONS.compute(self.inputs)
 
 
-_BACKFILLS = {
+BACKFILLS = {
     summary.table.name: (summary, rows)
     for summary, rows in [
         (KEYWORDS, _History.searches),
@@ -85,21 +87,39 @@ _BACKFILLS = {
 }
 
 
-def summary_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Iterable[str] = tuple(_BACKFILLS)
+def backfill_summaries(
+    warehouse: Warehouse, names: Iterable[str] = tuple(BACKFILLS), first_day: date = date.min, last_day: date = date.max
 ) -> DataFrame:
-    """Rebuild the named summaries as tables divided by ``cur_date``, and report each day's rows and windows."""
-    inputs = Inputs(spark, data_dir)
-    history, folder = _History(inputs), output_folder(spark, output_dir).path
+    """Replace some days of a warehouse's summaries, and report each of those days' rows and windows.
 
-    def rebuild(summary: Summary, rows: DataFrame) -> DataFrame:
-        table = summary.table
-        stored = write_table(summary.compute(rows, inputs), folder, table.name, table.partition_by)
-        return stored.selectExpr(f"'{table.name}' as summary", "cur_date", "stt")
+    The days are published at once, beside the stream's own files. Readers and the serving database see the corrected
+    rows, no other day is touched, and the jobs resume from their saved progress with no window doubled.
+    """
+    history, in_range = _History(warehouse.inputs), F.col("cur_date").between(str(first_day), str(last_day))
 
-    chosen = [_BACKFILLS[name] for name in names]
-    with with_defaults(spark, FINE_GRAINED_TASKS):
-        stored = concurrently(spark, *(partial(rebuild, summary, rows(history)) for summary, rows in chosen))
+    def rebuild(summary: Summary, rows: DataFrame) -> DataFrame:
+        table = warehouse.table(summary.table)
+        through = max(table.batch_ids(), default=-1)
+        if through >= 0 and not table.read().where("cur_date != left(stt, 10)").isEmpty():
+            raise ValueError(f"{summary.table.name} is divided by run date, so its days cannot be replaced")
+        table.rewrite(summary.compute(rows, warehouse.lookups).where(in_range), through)
+        return table.read().where(in_range).selectExpr(f"'{summary.table.name}' as summary", "cur_date", "stt")
+
+    chosen = [BACKFILLS[name] for name in names]
+    with with_defaults(warehouse.spark, FINE_GRAINED_TASKS | SPLIT_HOT_KEYS):
+        stored = concurrently(warehouse.spark, *(partial(rebuild, summary, rows(history)) for summary, rows in chosen))
     return aggregate(
         reduce(DataFrame.union, stored), ["summary", "cur_date"], row_ct="count(*)", window_ct="count(distinct stt)"
     )
+
+
+def summary_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: Iterable[str] = tuple(BACKFILLS),
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> DataFrame:
+    """Load or correct days of the named summaries in the warehouse at ``output_dir``, and report on them."""
+    return backfill_summaries(Warehouse(Inputs(spark, data_dir), output_dir), names, first_day, last_day)

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.aggregates import aggregate, integer_sum, money_sum
 from tallyhouse.operators.joins import Lookup, enrich
 from tallyhouse.plans.dimensions.products import dim_sku_merge
+from tallyhouse.plans.trade.carts import CART_FACTS
 from tallyhouse.plans.trade.orders import ORDER_FACTS, run_order_detail
 from tallyhouse.plans.trade.payments import PAID_FACTS, run_payment_success
-from tallyhouse.plans.traffic.facts import run_traffic_split
+from tallyhouse.plans.trade.reversals import REVERSAL_FACTS
+from tallyhouse.plans.traffic.facts import KINDS, run_traffic_split
 from tallyhouse.plans.warehouse.jobs import JOBS, run_jobs
 from tallyhouse.session import concurrently
+from tallyhouse.sinks.batch_tables import TableSpec
 from tallyhouse.sinks.folders import output_folder
 from tallyhouse.sinks.tables import write_table
 from tallyhouse.sources import lookups
-from tallyhouse.streaming.warehouse import finished
+from tallyhouse.sources.inputs import Inputs
+from tallyhouse.streaming.warehouse import Warehouse, finished
 
 _TRAFFIC_MEASURES = {
     "dws_traffic_window": ("pv_ct", "uv_ct", "if(is_new = '1', uv_ct, 0) as new_uv_ct", "sv_ct", "dur_sum"),
@@ -69,3 +73,48 @@ def trade_layers_end_to_end(spark: SparkSession, data_dir: str, output_dir: str
         "dt", "trademark_id", "trademark_name", "line_ct", "order_ct", "order_amount", "paid_amount"
     )
     return write_table(board, folder, "daily_brand_sales")
+
+
+def daily_sku_figures(warehouse: Warehouse) -> DataFrame:
+    """From the stored facts: each SKU's day from displays, views and cart adds to sales net of reversals."""
+
+    def traffic(kind: str, condition: str, visitor: str = "null") -> DataFrame:
+        facts = warehouse.table(KINDS[kind].table).read().where(f"item_type = 'sku_id' and {condition}")
+        party = f"string({visitor}) as party"
+        return facts.selectExpr("dt", "item as sku_id", f"'{kind}' as kind", party, "null as amount")
+
+    def trade(table: TableSpec, kind: str, order: str, amount: str) -> DataFrame:
+        day = warehouse.settings.clock.day("ts * 1000")
+        return warehouse.table(table).read().selectExpr(day, "sku_id", kind, f"string({order})", amount)
+
+    facts = [
+        traffic("display", "true"),
+        traffic("page", "page_id = 'good_detail'", visitor="mid"),
+        traffic("action", "action_id = 'favor_add'"),
+        trade(CART_FACTS, "'cart'", "null", "null"),
+        trade(ORDER_FACTS, "'order'", "order_id", "split_total_amount"),
+        trade(REVERSAL_FACTS, "kind", "null", "amount"),
+    ]
+    dated = reduce(DataFrame.union, facts).dropna(subset=["dt", "sku_id"])
+    parties = aggregate(dated, ["dt", "sku_id", "kind", "party"], facts="count(*)", amount=money_sum("amount"))
+    amounts = {f"{kind}_amount": money_sum(f"if(kind = '{kind}', amount, 0)") for kind in ("order", "cancel", "refund")}
+    figures = aggregate(
+        parties,
+        ["dt", "sku_id"],
+        display_ct="sum(if(kind = 'display', facts, 0))",
+        view_ct="sum(if(kind = 'page', facts, 0))",
+        device_ct="count_if(kind = 'page')",
+        favor_ct="sum(if(kind = 'action', facts, 0))",
+        cart_add_ct="sum(if(kind = 'cart', facts, 0))",
+        order_ct="count_if(kind = 'order')",
+        **amounts,
+    ).selectExpr("*", "order_amount - cancel_amount - refund_amount as net_amount")
+    named = enrich(figures, lookups.sku(warehouse.lookups, "sku_name"))
+    return named.select("dt", "sku_id", "sku_name", *figures.columns[2:])
+
+
+def sku_daily_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From both raw logs through the traffic and trade facts to a stored table of each product's daily figures."""
+    warehouse = Warehouse(Inputs(spark, data_dir), output_dir)
+    run_jobs(warehouse, ["dwd_traffic_split", "dwd_cart_add", "dwd_order_detail", "dwd_order_reversal"])
+    return write_table(daily_sku_figures(warehouse), warehouse.output.path, "sku_daily_board", ["dt"])

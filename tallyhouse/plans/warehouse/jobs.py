@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.dimensions import products, routing, sync
 from tallyhouse.plans.search import keywords
-from tallyhouse.plans.trade import carts, comments, orders, payments
+from tallyhouse.plans.trade import carts, chains, comments, orders, payments, reversals
 from tallyhouse.plans.trade import summaries as sales
 from tallyhouse.plans.traffic import facts, monitors
 from tallyhouse.plans.traffic import summaries as traffic
@@ -24,16 +24,19 @@ from tallyhouse.streaming.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Job:
-    """A streaming job, what it writes, and the job whose written facts it reads."""
+    """A streaming job, what it writes, and the jobs whose tables it reads."""
 
     run: Callable[[Warehouse], None]
     output: TableSpec | Callable[[Warehouse], DataFrame]
-    after: str | None = None
+    after: tuple[str, ...] = ()
 
     def written(self, warehouse: Warehouse) -> DataFrame:
         return self.output(warehouse) if callable(self.output) else warehouse.table(self.output).read()
 
 
+_PAGES = ("dwd_traffic_split",)
+_NAMED_ORDERS = ("dim_sync", "dwd_order_detail")
+
 # Dimensions (dim), cleaned detail facts (dwd) and windowed summaries (dws), each after what it depends on.
 LAYER_JOBS = {
     "dim_sync": Job(sync.run_dimension_sync, sync.dimension_cells),
@@ -42,15 +45,15 @@ LAYER_JOBS = {
     "dwd_comment_info": Job(comments.run_comment_facts, comments.COMMENT_FACTS),
     "dwd_cart_add": Job(carts.run_cart_add, carts.CART_FACTS),
     "dwd_order_detail": Job(orders.run_order_detail, orders.ORDER_FACTS),
-    "dwd_payment_success": Job(payments.run_payment_success, payments.PAID_FACTS, "dwd_order_detail"),
-    "dws_keyword_window": Job(keywords.run_keyword_window, keywords.KEYWORDS.table, "dwd_traffic_split"),
-    "dws_traffic_window": Job(traffic.run_traffic_window, traffic.TRAFFIC.table, "dwd_traffic_split"),
-    "dws_home_detail_window": Job(traffic.run_home_detail_window, traffic.HOME_DETAIL.table, "dwd_traffic_split"),
-    "dws_user_login_window": Job(logins.run_login_window, logins.LOGINS.table, "dwd_traffic_split"),
+    "dwd_payment_success": Job(payments.run_payment_success, payments.PAID_FACTS, ("dwd_order_detail",)),
+    "dws_keyword_window": Job(keywords.run_keyword_window, keywords.KEYWORDS.table, _PAGES),
+    "dws_traffic_window": Job(traffic.run_traffic_window, traffic.TRAFFIC.table, _PAGES),
+    "dws_home_detail_window": Job(traffic.run_home_detail_window, traffic.HOME_DETAIL.table, _PAGES),
+    "dws_user_login_window": Job(logins.run_login_window, logins.LOGINS.table, _PAGES),
     "dws_user_register_window": Job(
-        registrations.run_register_window, registrations.REGISTRATIONS.table, "dwd_routed_facts"
+        registrations.run_register_window, registrations.REGISTRATIONS.table, ("dwd_routed_facts",)
     ),
-    "dws_cart_add_uu_window": Job(carts.run_cart_user_window, carts.CART_USERS.table, "dwd_cart_add"),
+    "dws_cart_add_uu_window": Job(carts.run_cart_user_window, carts.CART_USERS.table, ("dwd_cart_add",)),
     "dws_sku_order_window": Job(sales.run_sku_order_window, sales.SKU_SALES.table),
     "dws_province_order_window": Job(sales.run_province_order_window, sales.PROVINCE_SALES.table),
 }
@@ -68,26 +71,31 @@ JOBS = {
     "open_carts": Job(carts.run_open_carts, carts.OPEN_CARTS),
     "unpaid_orders": Job(payments.run_unpaid_alerts, payments.UNPAID_ALERTS),
     "province_totals": Job(sales.run_province_totals, sales.PROVINCE_TOTALS),
+    "dwd_order_reversal": Job(reversals.run_order_reversals, reversals.REVERSAL_FACTS, ("dwd_order_detail",)),
+    "trade_chain_sku_window": Job(chains.run_chain_sku_window, chains.CHAIN_SKU_SALES, _NAMED_ORDERS),
+    "trade_chain_province_window": Job(chains.run_chain_province_window, chains.CHAIN_PROVINCE_SALES, _NAMED_ORDERS),
 }
 
 
 def with_dependencies(names: Iterable[str]) -> set[str]:
-    return {needed for name in names for needed in (name, JOBS[name].after) if needed}
+    return {needed for name in names for needed in (name, *JOBS[name].after)}
 
 
 def run_jobs(warehouse: Warehouse, names: Iterable[str] = tuple(LAYER_JOBS)) -> None:
-    """Run jobs side by side. A job waits for the one it depends on, if that is among them."""
+    """Run jobs side by side. Each waits for those among them that it depends on, or looks names up in."""
     wanted = {name: JOBS[name] for name in names}
     running: dict[str, Future] = {}
 
-    def run_in_turn(job: Job) -> None:
-        if job.after in running:
-            running[job.after].result()
+    def run_in_turn(job: Job, earlier: list[Future]) -> None:
+        for other in earlier:
+            other.result()
         job.run(warehouse)
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
         for name in (name for name in JOBS if name in wanted):
-            running[name] = pool.submit(inheritable_thread_target(warehouse.spark)(run_in_turn), wanted[name])
+            needed = {*wanted[name].after, *([sync.SYNC_JOB] if warehouse.synced_lookups else [])}
+            earlier = [running[other] for other in needed & running.keys()]
+            running[name] = pool.submit(inheritable_thread_target(warehouse.spark)(run_in_turn), wanted[name], earlier)
     for job in running.values():
         job.result()
 

@@ -7,13 +7,15 @@ Spark's own checkpoints, this needs a file system that renames folders atomicall
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tallyhouse.operators.joins import KeySet
 from tallyhouse.operators.latest import last_row
@@ -24,6 +26,13 @@ from tallyhouse.sinks.tables import no_rows, write_parquet
 # After so many batches a keyed table checks whether their size has reached this share of its last snapshot.
 SNAPSHOT_EVERY = 32
 SNAPSHOT_SHARE = 0.05
+# However small they are, no more batches than this lie over a snapshot.
+MOST_LAYERS = 512
+# A snapshot is divided by the hash of its keys into buckets of about this size.
+BUCKET_BYTES = 8 << 20
+
+# A writer asks for up to this many new batches one by one before it lists the whole folder again.
+_MOST_PROBES = 16
 
 
 @dataclass(frozen=True)
@@ -31,25 +40,31 @@ class TableSpec:
     """A stored table's name and columns. With a ``key`` it takes upserts, otherwise appends.
 
     Attributes:
+        found_by: the part of the key by which rows are looked up; by default all of it.
+        lineage: further columns of an upsert that only the jobs following the changelog see.
         keep_changelog: keep upserts that snapshots have superseded, because another job may follow them.
-        retain: SQL for the rows that snapshots keep; the others are forgotten.
+        window: the column that names a window, in a table to which each window is appended once.
     """
 
     name: str
     columns: str | StructType
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
+    lineage: str = ""
     keep_changelog: bool = True
-    retain: str = "true"
+    window: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
-    def under(self, parent: Folder) -> AppendTable | KeyedTable:
+    def under(self, parent: Folder) -> AppendTable | PartitionedTable | KeyedTable:
         if self.key:
             return KeyedTable(parent / self.name, self)
-        return AppendTable(parent / self.name, self.schema, self.partition_by)
+        if self.partition_by:
+            return PartitionedTable(parent / self.name, self)
+        return AppendTable(parent / self.name, self.schema)
 
 
 class AppendTable:
@@ -62,11 +77,20 @@ class AppendTable:
         in_files = [field for field in schema if field.name not in partition_by]
         self._schema = StructType([*in_files, StructField("batch", LongType()), *(schema[c] for c in partition_by)])
         self._written: dict[int, OwnFolder] = {}
+        self._known_ids: list[int] = []
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        """The stored batches in order, optionally only those before a given one."""
-        ids = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+        """The stored batches in order, optionally only those before a given one.
+
+        Batches appear in order, so the job that writes them only has to look at the few since it last asked.
+        """
+        known = self._known_ids
+        if before is not None and known and before - known[-1] <= _MOST_PROBES:
+            known = known + [new for new in range(known[-1] + 1, before) if self.batch_folder(new).exists()]
+        else:
+            known = sorted(int(name[len("batch=") :]) for name in self.folder.names() if name.startswith("batch="))
+        self._known_ids = known
+        return known[: len(known) if before is None else bisect_left(known, before)]
 
     def batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"batch={batch_id}"
@@ -75,43 +99,121 @@ class AppendTable:
         """The bytes that these batches take."""
         return sum(self.batch_folder(batch_id).size() for batch_id in batch_ids)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it has been added before."""
-        target = self.batch_folder(batch_id)
-        if target.exists():
+    def write(self, rows: DataFrame, batch_id: int, arranged: bool = False, note: str | None = None) -> None:
+        """Add a batch, with a ``note`` about it, unless it has been added before.
+
+        Rows that are ``arranged`` already lie together by partition and are not shuffled again.
+        """
+        if self.batch_folder(batch_id).exists():
             return
         draft = OwnFolder(self.folder, "_draft")
-        write_parquet(rows.selectExpr(*self.columns), draft, self.partition_by)
-        draft.move_to(target)
+        write_parquet(rows.selectExpr(*self.columns), draft, self.partition_by, arranged)
+        if note is not None:
+            draft.add_note("_note", note)
+        draft.move_to(self.batch_folder(batch_id))
         self._written[batch_id] = draft
 
+    def note(self, batch_id: int) -> str:
+        return self.batch_folder(batch_id).note("_note")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, optionally as they were before a batch, which makes that batch safe to replay."""
         return self.read_batches(self.batch_ids(before)).selectExpr(*self.columns)
 
-    def read_batches(self, batch_ids: list[int]) -> DataFrame:
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their ``batch`` column."""
-        if not batch_ids:
+        return self.read_folders([self.batch_folder(batch_id) for batch_id in batch_ids])
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of some batches or of some of their partitions, without listing any other."""
+        if not folders:
             return no_rows(self.folder.spark, self._schema)
         reader = self.folder.spark.read.schema(self._schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.batch_folder(batch_id).path for batch_id in batch_ids))
+        return reader.parquet(*(folder.path for folder in folders))
 
     def stream(self) -> DataFrame:
         """The table's rows, with their ``batch`` column, as input for a later job."""
         return self.folder.spark.readStream.schema(self._schema).parquet(self.folder.create().path)
 
-    def discard(self, before: int) -> None:
+    def discard(self, before: int, but: Collection[int] = ()) -> None:
         """Remove superseded batches, as far as this object wrote them."""
-        for batch_id in [batch_id for batch_id in self._written if batch_id < before]:
+        superseded = {batch_id for batch_id in self._written if batch_id < before and batch_id not in but}
+        for batch_id in superseded:
             self._written.pop(batch_id).remove()
+        self._known_ids = [batch_id for batch_id in self._known_ids if batch_id not in superseded]
+
+    def discard_partition(self, batch_id: int, name: str) -> None:
+        """Remove a superseded partition of a batch, if this object wrote it."""
+        if batch_id in self._written:
+            self._written[batch_id].remove_entry(name)
+
+    def partitions(self) -> list[tuple[int, str]]:
+        """Each batch with each of its partition folders, oldest batch first."""
+        found = (path.split("/")[-2:] for path in self.folder.matching(f"batch=*/{self.partition_by[0]}=*"))
+        return sorted((int(batch[len("batch=") :]), name) for batch, name in found)
+
+
+class PartitionedTable(AppendTable):
+    """An appended table whose partitions, such as days, can be rewritten while the stream keeps its progress.
+
+    A rewrite is a batch of the table ``rewrites``, published by one rename. It stands in for what its partitions
+    hold in the batches up to the one in its note; later batches add to it. Once a table has rewrites, use ``read``:
+    a plain Parquet reader does not see them.
+    """
+
+    def __init__(self, folder: Folder, spec: TableSpec) -> None:
+        super().__init__(folder, spec.schema, spec.partition_by)
+        self.rewrites = AppendTable(folder / "_rewrites" / "versions", spec.schema, spec.partition_by)
+        self._window = spec.window
+
+    def rewrite(self, rows: DataFrame, through: int, arranged: bool = False) -> None:
+        """Let the rows replace what the batches up to ``through`` hold in the partitions that they fall into."""
+        self.rewrites.write(rows, max(self.rewrites.batch_ids(), default=-1) + 1, arranged, note=str(through))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows. A window that was still open at a rewrite counts as the stream closed it afterwards."""
+        if not self.rewrites.batch_ids():
+            return super().read(before)
+        rewritten, appended = self.current_partitions()
+        return self.read_partitions(rewritten, [part for part in appended if before is None or part[0] < before])
+
+    def read_partitions(self, rewritten: list[tuple[int, str]], appended: list[tuple[int, str]]) -> DataFrame:
+        settled, later = (
+            table.read_folders([table.batch_folder(batch_id) / name for batch_id, name in parts]).select(self.columns)
+            for table, parts in ((self.rewrites, rewritten), (self, appended))
+        )
+        if self._window:
+            settled = settled.join(later.select(self._window).distinct(), self._window, "left_anti")
+        return later.unionByName(settled)
+
+    def current_partitions(self) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+        """The partition folders that readers see: those of ``rewrites``, and those of the stream's batches."""
+        newest = {name: version for version, name in self.rewrites.partitions()}
+        through = {version: int(self.rewrites.note(version)) for version in set(newest.values())}
+        appended = [
+            (batch_id, name)
+            for batch_id, name in self.partitions()
+            if name not in newest or batch_id > through[newest[name]]
+        ]
+        return [(version, name) for name, version in newest.items()], appended
+
+    def discard_replaced(self) -> list[str]:
+        """Remove the replaced partitions that this object wrote, and list the others for a retention job."""
+        tables = (self.rewrites, self)
+        stored, left = [set(table.partitions()) for table in tables], []
+        for table, parts, current in zip(tables, stored, self.current_partitions()):
+            for batch_id, name in sorted(parts - set(current)):
+                table.discard_partition(batch_id, name)
+                left.append(table.batch_folder(batch_id) / name)
+        return [folder.path for folder in left if folder.exists()]
 
 
 class SnapshotTable(AppendTable):
-    """A table that each batch replaces as a whole, such as the rows that wait for a later batch."""
+    """A table that each batch replaces as a whole."""
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(rows, batch_id)
-        self.discard(before=max(self.batch_ids(batch_id), default=0))
+    def write(self, rows: DataFrame, batch_id: int, arranged: bool = False, note: str | None = None) -> None:
+        super().write(rows, batch_id, arranged, note)
+        self.discard(before=max(self.batch_ids(batch_id), default=batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_batches(self.batch_ids(before)[-1:]).selectExpr(*self.columns)
@@ -126,58 +228,78 @@ class KeyedTable:
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.spec = spec
         self.columns = spec.schema.fieldNames()
-        logged = StructType([*spec.schema, StructField("deleted", BooleanType())])
+        self._found_by = spec.found_by or spec.key
+        lineage = StructType.fromDDL(spec.lineage) if spec.lineage else []
+        logged = StructType([*spec.schema, *lineage, StructField("deleted", BooleanType())])
         self.changelog = AppendTable(folder / "changelog", logged, spec.partition_by)
-        self.snapshots = SnapshotTable(folder / "snapshots", spec.schema, spec.partition_by)
+        bucketed = StructType([*spec.schema, StructField("bucket", StringType())])
+        self.snapshots = SnapshotTable(folder / "snapshots", bucketed, ("bucket", *spec.partition_by))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         return self.changelog.batch_ids(before)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert at most one row per key; a row whose optional column ``deleted`` is true removes its key."""
+    def write(self, rows: DataFrame, batch_id: int, retain: str = "true") -> None:
+        """Upsert at most one row per key; a row whose optional column ``deleted`` is true removes its key.
+
+        Rows that fail the SQL condition ``retain`` may be dropped from now on; readers must not rely on that.
+        """
         self.changelog.write(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)), batch_id)
-        self.compact_if_due()
+        self.compact_if_due(batch_id, retain)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key, optionally as it was before a batch."""
-        return self._current(before, None)
+        snapshot, later = self._layers(before)
+        settled = self.snapshots.read_batches(snapshot) if snapshot else None
+        return self._overlaid(settled, self.changelog.read_batches(later), len(later))
 
-    def rows_for(self, wanted: DataFrame, before: int) -> DataFrame:
-        """``read`` for just the keys in ``wanted``; the other rows are scanned but not shuffled."""
-        return self._current(before, wanted)
+    def rows_for(self, wanted: DataFrame, before: int | None) -> DataFrame:
+        """``read`` for just the keys in ``wanted``. Of the snapshot, only the buckets of those keys are opened."""
+        snapshot, later = self._layers(before)
+        if not snapshot + later:
+            return no_rows(wanted.sparkSession, self.spec.schema)
+        keys = KeySet(wanted, self._found_by)
+        settled = keys.keep(self._buckets_of(wanted, *snapshot)) if snapshot else None
+        return self._overlaid(settled, keys.keep(self.changelog.read_batches(later)), len(later))
 
     def cached_rows_for(self, wanted: DataFrame, before: int) -> AbstractContextManager[DataFrame]:
         """``rows_for``, cached during a ``with`` block unless the table is still plainly empty."""
         return (cached if self.batch_ids(before) else nullcontext)(self.rows_for(wanted, before))
 
-    def compact(self) -> None:
+    def compact(self, retain: str = "true") -> None:
         """Write a snapshot that holds exactly one row per key."""
         snapshot, later = self._layers(None)
         if not later:
             return
-        self.snapshots.write(self.read(before=later[-1] + 1).where(self.spec.retain), later[-1])
+        buckets = (self.snapshots.size(snapshot) + self.changelog.size(later)) // BUCKET_BYTES + 1
+        rows = self.read(before=later[-1] + 1).where(retain).withColumn("bucket", self._bucket(buckets))
+        self.snapshots.write(rows, later[-1], note=str(buckets))
         if snapshot and not self.spec.keep_changelog:
             self.changelog.discard(before=snapshot[0])
 
-    def compact_if_due(self) -> None:
+    def compact_if_due(self, batch_id: int, retain: str = "true") -> None:
         """Compact when the changes amount to a good part of the table, so rewriting costs in proportion to them."""
-        snapshot, later = self._layers(None)
-        is_turn = len(later) % SNAPSHOT_EVERY == 0
-        if is_turn and self.changelog.size(later) >= SNAPSHOT_SHARE * self.snapshots.size(snapshot):
-            self.compact()
+        snapshot, later = self._layers(batch_id + 1)
+        if not later or len(later) % SNAPSHOT_EVERY:
+            return
+        if len(later) >= MOST_LAYERS or self.changelog.size(later) >= SNAPSHOT_SHARE * self.snapshots.size(snapshot):
+            self.compact(retain)
 
-    def _current(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
-        snapshot, later = self._layers(before)
-        settled, changes = self.snapshots.read_batches(snapshot), self.changelog.read_batches(later)
-        if wanted is not None and snapshot + later:
-            keys = KeySet(wanted, self.spec.key)
-            settled, changes = keys.keep(settled), keys.keep(changes)
-        latest = last_row(changes, self.spec.key, ["batch"]) if len(later) > 1 else changes
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._found_by), F.lit(buckets)).cast("string")
+
+    def _buckets_of(self, wanted: DataFrame, snapshot: int) -> DataFrame:
+        buckets, folder = int(self.snapshots.note(snapshot)), self.snapshots.batch_folder(snapshot)
+        touched = [row[0] for row in wanted.select(self._bucket(buckets)).distinct().collect()] if buckets > 1 else [0]
+        names = {f"bucket={bucket}" for bucket in touched} & set(folder.names())
+        return self.snapshots.read_folders([folder / name for name in sorted(names)])
+
+    def _overlaid(self, settled: DataFrame | None, changes: DataFrame, batches: int) -> DataFrame:
+        latest = last_row(changes, self.spec.key, ["batch"]) if batches > 1 else changes
         rows = latest.where("not deleted").selectExpr(*self.columns)
-        if not snapshot:
+        if settled is None:
             return rows
         return rows.union(KeySet(changes, self.spec.key).drop(settled).selectExpr(*self.columns))
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batch_ids(before)[-1:]
-        return snapshot, [batch_id for batch_id in self.batch_ids(before) if not snapshot or batch_id > snapshot[0]]
+        snapshot, batches = self.snapshots.batch_ids(before)[-1:], self.batch_ids(before)
+        return snapshot, batches[bisect_right(batches, snapshot[0]) :] if snapshot else batches

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import reduce
 
 import pyarrow as pa
@@ -9,17 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import KeySet
-from tallyhouse.operators.latest import apply_cell_changes, apply_cell_images
+from tallyhouse.operators.latest import apply_cell_changes, apply_cell_images, as_changes
+from tallyhouse.operators.ordered import in_order, last_known
+from tallyhouse.session import cached
 from tallyhouse.sinks.batch_tables import KeyedTable, SnapshotTable, TableSpec
 from tallyhouse.sinks.folders import Folder, OwnFolder, folder_name
 from tallyhouse.sinks.tables import no_rows, write_parquet
 
+# The catalog is held in memory. Rules that name more tables than this are taken for a fault and stop the job.
 MAX_TABLES = 10_000
 
 _TABLE = TableSpec("dimension", "row_key string, cells map<string,string>", key=("row_key",), keep_changelog=False)
-_STATE = "sink_table string, present boolean, reset_ct bigint, drop_ct bigint, emptied_at bigint, folder string"
+_HISTORY = TableSpec(
+    "history",
+    "sink_table string, row_key string, seq bigint, cells map<string,string>, is_delete boolean",
+    key=("sink_table", "row_key", "seq"),
+    found_by=("sink_table", "row_key"),
+    keep_changelog=False,
+)
+_STATE = "sink_table string, present boolean, reset_ct bigint, drop_ct bigint, emptyings array<bigint>, folder string"
 _KEY = ["folder", "row_key"]
+_SEED_BATCH = -1
+_CELL_WRITE = "if(is_delete or cells[{0!r}] is not null, struct(seq, if(is_delete, null, cells[{0!r}]) as value), null)"
 
 
 class DimensionStore:
@@ -28,13 +41,22 @@ class DimensionStore:
     A table that is emptied, or dropped and created again, starts in a new folder, so a reader of the old
     rows is never disturbed. The store ends at its catalog: folders that it no longer names are listed by
     ``retired_folders`` for the operator's retention job.
+
+    A store that is seeded holds whole dimensions and serves lookups. It also keeps every change, so that a fact
+    can be described as its dimensions stood when it arrived.
     """
 
     def __init__(self, folder: Folder) -> None:
         self._tables = folder / "tables"
         self._opened: dict[str, KeyedTable] = {}
+        self._history = _HISTORY.under(folder)
+        self._last_read: tuple[list[int], dict[str, dict]] = ([], {})
         self.catalog = SnapshotTable(folder / "catalog", StructType.fromDDL(_STATE))
 
+    @property
+    def is_seeded(self) -> bool:
+        return (self._tables / "_seeded").exists()
+
     def names(self) -> list[str]:
         """The tables that exist now."""
         return sorted(self._present())
@@ -45,34 +67,81 @@ class DimensionStore:
 
     def rows(self) -> DataFrame:
         """The current rows of all tables, with their ``sink_table``."""
-        return self._labelled_rows(self._present(), "sink_table")
+        tables = {name: self._open(folder).read() for name, folder in self._present().items()}
+        return self._labelled(tables, "sink_table")
 
     def retired_folders(self) -> list[str]:
         """The folders of tables that have since been emptied or dropped."""
         retired = set(self._tables.names()) - set(self._present().values())
         return [f"{self._tables.path}/{name}" for name in sorted(retired) if not name.startswith("_")]
 
+    def seed(self, tables: Mapping[str, DataFrame]) -> None:
+        """Fill a new store, once, with tables of ``row_key`` and ``cells`` that precede every change."""
+        if self.is_seeded:
+            return
+        if set(self.catalog.batch_ids()) - {_SEED_BATCH}:
+            raise ValueError("a dimension store can be seeded only before it takes its first change")
+        untouched = "true as present", "0L as reset_ct", "0L as drop_ct", "cast(array() as array<bigint>) as emptyings"
+        names = self._tables.spark.createDataFrame(pa.table({"sink_table": list(tables)}))
+        rows = as_changes(self._labelled(tables, "sink_table").dropDuplicates(["sink_table", "row_key"]))
+        self.merge(names.selectExpr("*", *untouched), rows, _SEED_BATCH)
+        self._tables.add_note("_seeded", "the tables began as the given dimensions")
+
     def merge(self, states: DataFrame, changes: DataFrame, batch_id: int, null_clears: bool = False) -> None:
-        """Bring the set of tables in line with ``states`` and merge a batch of changes into them."""
-        folder = F.concat_ws(".since.", folder_name("sink_table"), "emptied_at")
-        listed = _listed(states.withColumn("folder", folder))
-        catalog, folders = states.sparkSession.createDataFrame(listed), list(_folders(listed).values())
-        current = (
-            changes.join(F.broadcast(catalog.where("present")), "sink_table")
-            .where("emptied_at is null or seq >= emptied_at")
-            .select(*_KEY, "cells", "seq", "deleted")
+        """Bring the tables in ``states`` into those states, and merge a batch of changes into them."""
+        folder = F.concat_ws(".since.", folder_name("sink_table"), F.array_max("emptyings"))
+        listed, before = _listed(states.withColumn("folder", folder)), self._states(batch_id)
+        after = before | {table["sink_table"]: table for table in listed.to_pylist()}
+        catalog = states.sparkSession.createDataFrame(pa.Table.from_pylist(list(after.values()), listed.schema))
+
+        with (cached if before else nullcontext)(changes):
+            if batch_id == _SEED_BATCH or self.is_seeded:
+                self._history.write(changes.withColumnRenamed("deleted", "is_delete"), batch_id)
+            current = (
+                changes.join(F.broadcast(catalog.where("present")), "sink_table")
+                .where("size(emptyings) = 0 or seq >= array_max(emptyings)")
+                .select(*_KEY, "cells", "seq", "deleted")
+            )
+            touched = [row.folder for row in current.select("folder").distinct().collect()] if before else []
+            stored = {
+                name: self._open(name).rows_for(current.where(current.folder == name), batch_id) for name in touched
+            }
+            apply = apply_cell_images if null_clears else apply_cell_changes
+            self._write(apply(self._labelled(stored, "folder"), current, _KEY), batch_id)
+
+        if after != before:
+            for empty in set(_folders(after).values()) - set(self._tables.names()):
+                (self._tables / empty).create()
+            self.catalog.write(catalog.coalesce(1), batch_id)
+
+    def look_up_as_of(self, rows: DataFrame, table: str, key: str, **cells: str) -> DataFrame:
+        """Add, as ``column="cell"``, cells of the row named by ``key`` as they were just before each row's ``seq``.
+
+        The rows must be cached or stored. They are merged with the history of their keys, and the last write of each
+        cell is carried forward; it counts unless the table has been emptied since.
+        """
+        wanted = rows.select(F.lit(table).alias("sink_table"), rows[key].alias("row_key"))
+        history = self._history.rows_for(wanted, before=None)
+        merged = rows.selectExpr("*", f"{key} as row_key", "false as is_change").unionByName(
+            history.drop("sink_table").withColumn("is_change", F.lit(True)), allowMissingColumns=True
         )
-        stored = self._labelled_rows(dict(zip(folders, folders)), "folder", before=batch_id)
-        if self.catalog.batch_ids(before=batch_id):
-            stored = KeySet(current, _KEY).keep(stored)
-        apply = apply_cell_images if null_clears else apply_cell_changes
-        self._write(apply(stored, current, _KEY), batch_id)
-        for empty in set(folders) - set(self._tables.names()):
-            (self._tables / empty).create()
-        self.catalog.write(catalog.coalesce(1), batch_id)
+        carried = {column: last_known(_CELL_WRITE.format(cell)) for column, cell in cells.items()}
+        emptyings = ", ".join(f"{seq}L" for seq in self._states().get(table, {}).get("emptyings", []))
+        emptied_at = f"array_max(filter(cast(array({emptyings}) as array<bigint>), at -> at <= seq))"
+        valid = (f"if({name}.seq < {emptied_at}, null, {name}.value) as {name}" for name in cells)
+        ordered = in_order(merged, ["row_key"], ["seq", "is_change"], reread=True, **carried)
+        return ordered.where("not is_change").selectExpr(*rows.columns, *valid)
+
+    def _states(self, before: int | None = None) -> dict[str, dict]:
+        version, (last_version, states) = self.catalog.batch_ids(before)[-1:], self._last_read
+        if version != last_version:
+            listed = _listed(self.catalog.read_batches(version).drop("batch"))
+            states = {table["sink_table"]: table for table in listed.to_pylist()}
+            self._last_read = version, states
+        return states
 
     def _present(self) -> dict[str, str]:
-        return _folders(_listed(self.catalog.read()))
+        return _folders(self._states())
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         """One Spark job writes all tables, however many there are; each then gets its part as a batch."""
@@ -80,22 +149,18 @@ class DimensionStore:
         write_parquet(rows, draft, ["folder"])
         for part in draft.names():
             table = self._open(part.removeprefix("folder="))
-            if batch_id not in table.batch_ids():
-                (draft / part).move_to(table.changelog.batch_folder(batch_id))
-            table.compact_if_due()
+            if not (target := table.changelog.batch_folder(batch_id)).exists():
+                (draft / part).move_to(target)
+            table.compact_if_due(batch_id)
         draft.remove()
 
     def _open(self, folder: str) -> KeyedTable:
         return self._opened.setdefault(folder, KeyedTable(self._tables / folder, _TABLE))
 
-    def _labelled_rows(self, folders: dict[str, str], label: str, before: int | None = None) -> DataFrame:
-        existing = set(self._tables.names())
-        tables = [
-            self._open(folder).read(before).withColumn(label, F.lit(name))
-            for name, folder in folders.items()
-            if folder in existing
-        ]
-        return reduce(DataFrame.union, tables, no_rows(self._tables.spark, _TABLE.schema).withColumn(label, F.lit("")))
+    def _labelled(self, tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+        labelled = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
+        nothing = no_rows(self._tables.spark, _TABLE.schema).withColumn(label, F.lit(""))
+        return reduce(DataFrame.union, labelled, nothing)
 
 
 def _listed(states: DataFrame) -> pa.Table:
@@ -105,5 +170,5 @@ def _listed(states: DataFrame) -> pa.Table:
     return listed
 
 
-def _folders(listed: pa.Table) -> dict[str, str]:
-    return {table["sink_table"]: table["folder"] for table in listed.to_pylist() if table["present"]}
+def _folders(states: Mapping[str, dict]) -> dict[str, str]:
+    return {name: table["folder"] for name, table in states.items() if table["present"]}

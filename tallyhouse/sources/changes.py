@@ -16,6 +16,7 @@ _ROW_TEXTS = """
 """.split()
 _ROW_AMOUNTS = """
     price cart_price order_price total_amount split_total_amount split_activity_amount split_coupon_amount
+    refund_amount
 """.split()
 
 FIELDS = {
@@ -27,10 +28,13 @@ FIELDS = {
     "data": Section("data", keep_nested=True),
     "old": Section("old", keep_nested=True),
     "cells": Section("data"),
+    "old_cells": Section("old"),
     **{name: text(f"data.{name}") for name in _ROW_TEXTS},
     **{name: amount(f"data.{name}") for name in _ROW_AMOUNTS},
     "sku_num": integer("data.sku_num"),
     "old_sku_num": integer("old.sku_num"),
+    "refund_num": integer("data.refund_num"),
+    "old_order_status": text("old.order_status"),
     "old_payment_status": text("old.payment_status"),
 }
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import Clock
 from tallyhouse.settings import Settings
+from tallyhouse.sinks.folders import Folder
 from tallyhouse.sources.records import Records
 
 MESSAGES = "seq bigint, arrived_at timestamp, payload string"
@@ -29,7 +30,10 @@ SCHEMAS = {
     "dim_base_province": "id string, province_name string",
     "dim_base_dic": "dic_code string, dic_name string, parent_code string",
     "keyword_dict": "word string, word_list string",
+    "keyword_lexicon": "word string, word_class string, frequency int",
+    "search_box_log": "search_id bigint, phrase string",
 }
+_GROWING_LOGS = ("topic_log", "topic_db", "order_line_log")
 
 
 @dataclass(frozen=True)
@@ -38,13 +42,14 @@ class Inputs:
 
     Attributes:
         paths: other locations for single tables.
-        files_per_batch: the most files of a log that a stream takes at once; by default all there are.
+        files_per_batch: how many files of a backlog are read before progress is saved. It changes no result.
     """
 
     spark: SparkSession
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
+    _paced: bool = field(default=False, repr=False)
 
     @property
     def clock(self) -> Clock:
@@ -60,10 +65,19 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         return messages.repartition(cores, "seq") if 2 * messages.rdd.getNumPartitions() < cores else messages
 
-    def stream(self, log: str, paced: bool = True) -> DataFrame:
-        """A log's raw messages as a stream. Unless ``paced``, each batch takes all that has arrived."""
+    @property
+    def needs_pacing(self) -> bool:
+        """Whether a backlog can be larger than one instalment."""
+        return any(Folder(self.spark, self._path(log)).file_count() > self.files_per_batch for log in _GROWING_LOGS)
+
+    def paced(self) -> Inputs:
+        """The same inputs, streamed in instalments of ``files_per_batch`` files, in no particular order."""
+        return replace(self, _paced=True)
+
+    def stream(self, log: str) -> DataFrame:
+        """A log's raw messages as a stream, of which each batch takes all that has arrived."""
         reader = self.spark.readStream.schema(SCHEMAS[log]).option("recursiveFileLookup", "true")
-        if paced and self.files_per_batch:
+        if self._paced:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream refuses a path to a single file, but takes a pattern that matches one.
         parent, _, name = self._path(log).rstrip("/").rpartition("/")

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_fields import Field, decode, looks_broken, may_mention
+from tallyhouse.functions.json_fields import Field, decode, is_one_object, json_texts, may_mention
 from tallyhouse.functions.text import fingerprint
 from tallyhouse.settings import Settings
 
@@ -64,11 +64,11 @@ class Records:
     def screen(self, messages: DataFrame, *columns: str) -> DataFrame:
         """Wanted and rejected messages in one pass; only the latter have a ``reject`` struct.
 
-        A message that looks whole and cannot be a wanted one is left to the jobs that it concerns.
+        A record that cannot be a wanted one is left to the jobs that it concerns.
         """
         reject = f"if(reason is not null, struct('{self.log}' as log_name, seq, reason, payload), null) as reject"
         if self.mentions:
-            messages = messages.where(f"{may_mention(*self.mentions)} or {looks_broken()}")
+            messages = messages.where(f"{may_mention(*self.mentions)} or not {is_one_object()}")
         decoded = self._decoded(messages, columns)
         return decoded.where(f"reason is not null or {self._wanted}").selectExpr(*columns, reject)
 
@@ -85,7 +85,7 @@ class Records:
             "millis": lambda: F.expr(millis),
             "dt": lambda: F.expr(settings.clock.day(millis)),
             "digest": lambda: F.expr(fingerprint("payload")),
-            "sections": lambda: F.from_json("payload", "map<string,string>"),
+            "sections": lambda: F.expr(json_texts("payload", "map")),
             "own_database": lambda: F.col("database").eqNullSafe(settings.database),
         }
         reason = "case " + " ".join(f"when {when} then '{name}'" for name, when in self.checks) + " end"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.functions.json_fields import text
 from tallyhouse.sources.records import Records
 
@@ -19,20 +21,28 @@ class RuleFeed:
     @property
     def events(self) -> Records:
         """The feed's records that carry a complete rule."""
-        fields = {f"{image}_{name}": text(f"{image}.{name}") for image in ("before", "after") for name in self._names}
-        incomplete = " or ".join(f"{_rule_field(name)} is null" for name in self._names)
+        fields = {f"{image}_{name}": text(f"{image}.{name}") for image in ("before", "after") for name in self.names}
+        incomplete = " or ".join(f"{_rule_field(name)} is null" for name in self.names)
         return Records(self.log, {"op": text("op"), **fields}).rejecting("incomplete_rule", incomplete)
 
     @property
     def columns(self) -> list[str]:
         """What to select from ``events``: ``rule_seq``, ``op`` and the rule's fields."""
-        return ["seq as rule_seq", "op", *(f"{_rule_field(name)} as {name}" for name in self._names)]
+        return ["seq as rule_seq", "op", *(f"{_rule_field(name)} as {name}" for name in self.names)]
 
     @property
-    def _names(self) -> tuple[str, ...]:
+    def names(self) -> tuple[str, ...]:
         return self.key + self.attributes
 
 
+@dataclass(frozen=True)
+class RuleTable:
+    """A feed's rules, one per row, as they stood at an instant. Its events that arrived before then are ignored."""
+
+    rules: DataFrame
+    as_of_millis: int = 0
+
+
 def _rule_field(name: str) -> str:
     return f"if(op <=> 'd', before_{name}, after_{name})"
 

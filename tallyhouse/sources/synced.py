@@ -1,4 +1,4 @@
-"""The lookup tables as the dimension job keeps them, for warehouses that bootstrap them through the change log."""
+"""The lookup tables as the dimension job keeps them: how they go into its store, and how they come out again."""
 
 from __future__ import annotations
 
@@ -11,32 +11,64 @@ from tallyhouse.functions.json_fields import as_amount
 from tallyhouse.sinks.dimension_store import DimensionStore
 from tallyhouse.sources.inputs import Inputs
 
-# Lookup columns that are not simply the stored cell of the same name.
-_FROM_CELLS = {
-    "price": as_amount("cells['price']"),
-    "province_name": "cells['name']",
-    "category_name": "cells['name']",
-    "category_level": "int(right(sink_table, 1))",
-    "parent_id": "cells[concat('category', int(right(sink_table, 1)) - 1, '_id')]",
+
+@dataclass(frozen=True)
+class _Stored:
+    """A table of the store: the given table, or category level, that it holds, and the cells that are renamed."""
+
+    given: str
+    cells: dict[str, str]
+    level: int | None = None
+
+    def rows(self, inputs: Inputs) -> DataFrame:
+        table = inputs.table(self.given)
+        if self.level:
+            table = table.where(f"category_level = {self.level}").drop("category_level")
+        cells = ", ".join(f"'{self.cells.get(column, column)}', string({column})" for column in table.columns)
+        return table.selectExpr(f"{table.columns[0]} as row_key", f"map({cells}) as cells")
+
+    def column(self, name: str) -> str:
+        cell = f"cells['{self.cells.get(name, name)}']"
+        return f"{ {'price': as_amount(cell), 'category_level': self.level}.get(name, cell) } as {name}"
+
+
+_STORED = {
+    **{name: _Stored(name, {}) for name in ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_dic")},
+    "dim_base_province": _Stored("dim_base_province", {"province_name": "name"}),
+    **{
+        f"dim_base_category{level}": _Stored(
+            "dim_base_category", {"category_name": "name", "parent_id": f"category{level - 1}_id"}, level
+        )
+        for level in (1, 2, 3)
+    },
 }
-_STORED_AS = {"dim_base_category": [f"dim_base_category{level}" for level in (1, 2, 3)]}
+
+
+def seed_tables(inputs: Inputs) -> dict[str, DataFrame]:
+    """The given lookup tables under the table and field names that the change log uses."""
+    return {name: stored.rows(inputs) for name, stored in _STORED.items()}
 
 
 @dataclass(frozen=True)
 class SyncedTables:
-    """Serves a lookup table from the dimension store if it is there, and otherwise from the inputs."""
+    """Serves the lookup tables from the dimension store.
+
+    A store that was never seeded has only the rows that the log has touched; the given tables supply the others.
+    """
 
     store: DimensionStore
     inputs: Inputs
 
     def table(self, name: str) -> DataFrame:
-        given, present = self.inputs.table(name), self.store.names()
-        stored = [
-            self.store.table(table).selectExpr("cells", f"'{table}' as sink_table")
-            for table in _STORED_AS.get(name, [name])
-            if table in present
+        given = self.inputs.table(name)
+        parts = [
+            self._rows(table, stored).selectExpr(*map(stored.column, given.columns))
+            for table, stored in _STORED.items()
+            if stored.given == name
         ]
-        if not stored:
-            return given
-        columns = (f"{_FROM_CELLS.get(column, f'cells[{column!r}]')} as {column}" for column in given.columns)
-        return reduce(DataFrame.union, stored).selectExpr(*columns)
+        return reduce(DataFrame.union, parts) if parts else given
+
+    def _rows(self, table: str, stored: _Stored) -> DataFrame:
+        given = stored.rows(self.inputs)
+        kept = self.store.table(table) if table in self.store.names() else given.limit(0)
+        return kept if self.store.is_seeded else kept.union(given.join(kept, "row_key", "left_anti"))

@@ -12,6 +12,26 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Mode, Warehouse
 
 
+class Deliveries:
+    """A log cut into instalments, which reach ``inputs`` one by one.
+
+    A new instalment begins at each of the ascending ``cuts`` of the SQL expression ``position``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, log: str, position: str, cuts: Sequence[int]) -> None:
+        scratch = scratch_folder(spark)
+        self._archive, self._inbox, self._delivered = scratch / "archive", (scratch / "inbox").create(), 0
+        messages = Inputs(spark, data_dir).messages(log).withColumn("instalment", instalment_of(position, cuts))
+        messages.write.partitionBy("instalment").parquet(self._archive.path)
+        self.inputs = Inputs(spark, data_dir, paths={log: self._inbox.path})
+
+    def deliver_next(self) -> None:
+        instalment = self._archive / f"instalment={self._delivered}"
+        if instalment.exists():
+            instalment.move_to(self._inbox / f"delivery-{self._delivered}")
+        self._delivered += 1
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -22,26 +42,13 @@ def replay(
 ) -> Warehouse:
     """Deliver a log piece by piece into a scratch warehouse, starting ``job`` afresh after each delivery.
 
-    A new instalment begins at each of the ascending ``cuts`` of the SQL expression ``position``. The runs
-    share nothing but their folders, as after a real stop. Returns the warehouse of the last run.
+    The runs share nothing but their folders, as after a real stop. Returns the warehouse of the last run.
     """
-    scratch = scratch_folder(spark)
-    archive, inbox = scratch / "archive", (scratch / "inbox").create()
-    messages = Inputs(spark, data_dir).messages(log).withColumn("instalment", instalment_of(position, cuts))
-    messages.write.partitionBy("instalment").parquet(archive.path)
-    inputs = Inputs(spark, data_dir, paths={log: inbox.path})
-
-    def deliver(number: int, mode: Mode) -> Warehouse:
-        instalment = archive / f"instalment={number}"
-        if instalment.exists():
-            instalment.move_to(inbox / f"delivery-{number}")
-        warehouse = Warehouse(inputs, (scratch / "warehouse").path, mode=mode)
-        job(warehouse)
-        return warehouse
-
-    for number in range(len(cuts)):
-        deliver(number, Mode.CATCH_UP)
-    return deliver(len(cuts), Mode.FINISH)
+    deliveries, output = Deliveries(spark, data_dir, log, position, cuts), scratch_folder(spark).path
+    for mode in [*[Mode.CATCH_UP] * len(cuts), Mode.FINISH]:
+        deliveries.deliver_next()
+        job(warehouse := Warehouse(deliveries.inputs, output, mode=mode))
+    return warehouse
 
 
 def instalment_of(position: str, cuts: Sequence[int]) -> Column:

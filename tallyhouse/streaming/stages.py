@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.windows import first_of_day, label_windows
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_tables import TableSpec
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.lookups import Tables
 from tallyhouse.sources.records import Records
+from tallyhouse.streaming.backlog import work_off_backlog
 from tallyhouse.streaming.warehouse import BatchHandler, Warehouse
 
 
@@ -24,34 +29,57 @@ def intake_stage(job: str) -> str:
     return f"{job}/intake"
 
 
-def run_screened(warehouse: Warehouse, job: str, screened: DataFrame, handle: BatchHandler) -> None:
-    """Consume a stream in which some rows have a ``reject``: store those, and hand the others on."""
-    rejects = warehouse.table(rejects_table(job))
+@dataclass(frozen=True)
+class Intake:
+    """A job's first stage. ``screen`` gives its stream, in which the unusable messages have a ``reject``."""
+
+    warehouse: Warehouse
+    job: str
+    screen: Callable[[Inputs], DataFrame]
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, job: str, records: Records, *columns: str) -> Intake:
+        """The intake of some columns of a log's wanted records."""
+        return cls(warehouse, job, lambda inputs: records.screen(inputs.stream(records.log), *columns))
+
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self.screen(self.warehouse.inputs)
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the rows that are handed on."""
+        return StructType([field for field in self._stream.schema if field.name != "reject"])
+
+    def run(self, handle: BatchHandler) -> None:
+        """Store the rejected messages and hand the others on. A large backlog is read in instalments first."""
+        rejects = self.warehouse.table(rejects_table(self.job))
 
-    def set_aside(rejected: DataFrame, batch_id: int) -> None:
-        if rejected.count():
-            rejects.write(rejected, batch_id)
+        def set_aside(rejected: DataFrame, batch_id: int) -> None:
+            if rejected.count():
+                rejects.write(rejected, batch_id)
 
-    def sort_out(batch: DataFrame, batch_id: int) -> None:
-        concurrently(
-            batch.sparkSession,
-            lambda: set_aside(batch.where("reject is not null").select("reject.*"), batch_id),
-            lambda: handle(batch.where("reject is null").drop("reject"), batch_id),
-        )
+        def sort_out(batch: DataFrame, batch_id: int) -> None:
+            concurrently(
+                batch.sparkSession,
+                lambda: set_aside(batch.where("reject is not null").select("reject.*"), batch_id),
+                lambda: handle(batch.where("reject is null").drop("reject"), batch_id),
+            )
 
-    warehouse.run(intake_stage(job), screened, sort_out)
+        work_off_backlog(self.warehouse, intake_stage(self.job), self.screen, sort_out)
+        self.warehouse.run(intake_stage(self.job), self._stream, sort_out)
 
 
 def consume(warehouse: Warehouse, job: str, records: Records, columns: Sequence[str], handle: BatchHandler) -> None:
     """Stream a log, parsing each message once: set the unreadable ones aside and hand on the wanted ones."""
-    run_screened(warehouse, job, records.screen(warehouse.inputs.stream(records.log), *columns), handle)
+    Intake.of(warehouse, job, records, *columns).run(handle)
 
 
 def land(warehouse: Warehouse, job: str, records: Records, columns: Sequence[str]) -> DataFrame:
     """Like ``consume``, but store the wanted rows and return them as a stream for the job's next stage."""
-    screened = records.screen(warehouse.inputs.stream(records.log), *columns)
-    landed = warehouse.working_table(job, TableSpec("landed", screened.drop("reject").schema))
-    run_screened(warehouse, job, screened, landed.write)
+    intake = Intake.of(warehouse, job, records, *columns)
+    landed = warehouse.working_table(job, TableSpec("landed", intake.schema))
+    intake.run(landed.write)
     return landed.stream().drop("batch")
 
 
@@ -67,7 +95,8 @@ def daily_firsts(
 
 def serving_table(name: str, columns: str) -> TableSpec:
     """A summary's table: the window's labels, then ``columns``, divided by day."""
-    return TableSpec(name, f"stt string, edt string, cur_date string, {columns}", partition_by=("cur_date",))
+    labels = "stt string, edt string, cur_date string"
+    return TableSpec(name, f"{labels}, {columns}", partition_by=("cur_date",), window="stt")
 
 
 @dataclass(frozen=True)
@@ -97,9 +126,9 @@ class Summary:
             events = events.unionByName(warehouse.closable(stage, stream), allowMissingColumns=True)
 
         def publish(windows: DataFrame, batch_id: int) -> None:
-            serving.write(self._finished(windows, warehouse.lookups), batch_id)
+            serving.write(self._finished(windows, warehouse.lookups, warehouse.run_date), batch_id)
 
         warehouse.run(stage, self.totals(events), publish)
 
-    def _finished(self, windows: DataFrame, tables: Tables) -> DataFrame:
-        return label_windows(self.finish(windows, tables))
+    def _finished(self, windows: DataFrame, tables: Tables, run_date: date | None = None) -> DataFrame:
+        return label_windows(self.finish(windows, tables), run_date)

@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from datetime import date
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import FINE_GRAINED_TASKS, cached, configured, with_defaults
+from tallyhouse.session import FINE_GRAINED_TASKS, SPLIT_HOT_KEYS, cached, configured, with_defaults
 from tallyhouse.settings import Settings
-from tallyhouse.sinks.batch_tables import AppendTable, KeyedTable, TableSpec
+from tallyhouse.sinks.batch_tables import AppendTable, KeyedTable, PartitionedTable, TableSpec
+from tallyhouse.sinks.dimension_store import DimensionStore
 from tallyhouse.sinks.folders import Folder, output_folder
+from tallyhouse.sinks.tables import short_lived_scratch
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.lookups import Tables
+from tallyhouse.sources.rules import RuleTable
+from tallyhouse.sources.synced import SyncedTables
 
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
+Table = AppendTable | PartitionedTable | KeyedTable
 
 LIVE_TRIGGER = "5 seconds"
 
@@ -31,7 +38,7 @@ _END_OF_TIME_MS = 10**15
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     **FINE_GRAINED_TASKS,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -68,27 +75,47 @@ class Warehouse:
 
     A job is a function that takes a warehouse and calls ``run`` for each of its stages. Stages are queries
     of the caller's session. They use RocksDB and a few other defaults, unless that session says otherwise.
+
+    Args:
+        rule_tables: by the name of a rule feed, the rules that its job starts from.
+        run_date: a ``cur_date`` for all summaries, in place of each window's own day.
+        synced_lookups: seed the dimension store from the given tables and look names up in it.
     """
 
     def __init__(
-        self, inputs: Inputs, output_dir: str | None = None, progress_dir: str | None = None, mode: Mode = Mode.FINISH
+        self,
+        inputs: Inputs,
+        output_dir: str | None = None,
+        progress_dir: str | None = None,
+        mode: Mode = Mode.FINISH,
+        *,
+        rule_tables: Mapping[str, RuleTable] | None = None,
+        run_date: date | None = None,
+        synced_lookups: bool = False,
     ) -> None:
         self.spark = inputs.spark
         self.settings = Settings.of(self.spark)
         self.inputs = inputs
-        self.lookups: Tables = inputs
         self.output = output_folder(self.spark, output_dir)
         self.progress = Folder(self.spark, progress_dir) if progress_dir else self.output / "_progress"
         self.mode = mode
+        self.rule_tables = rule_tables or {}
+        self.run_date = run_date
+        self.synced_lookups = synced_lookups
+        self.dimensions = DimensionStore(self.output / "dim")
+        self.lookups: Tables = SyncedTables(self.dimensions, inputs) if synced_lookups else inputs
         self.queries: list[StreamingQuery] = []
+        self._live: list[StreamingQuery] = []
+        self._tables: dict[str, Table] = {}
+        self._reported: dict[str, int] = {}
 
-    def table(self, spec: TableSpec) -> AppendTable | KeyedTable:
+    def table(self, spec: TableSpec) -> Table:
         """An output table."""
-        return spec.under(self.output)
+        return self._opened(spec, self.output)
 
-    def working_table(self, job: str, spec: TableSpec) -> AppendTable | KeyedTable:
+    def working_table(self, job: str, spec: TableSpec) -> Table:
         """A table that only this job uses, kept with its progress."""
-        return replace(spec, keep_changelog=False).under(self.progress / job)
+        return self._opened(replace(spec, keep_changelog=False), self.progress / job)
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
         """Add ``event_time`` from ``millis``, with a watermark that allows the configured disorder.
@@ -129,30 +156,38 @@ class Warehouse:
 
         ``handle`` gets each non-empty micro-batch, cached. It may get a batch again after a failure.
         """
-        trigger = {"processingTime": LIVE_TRIGGER} if self.mode is Mode.LIVE else {"availableNow": True}
-        writer = (
-            rows.writeStream.queryName(f"{stage} in {self.output.path}")
-            .outputMode(output_mode)
-            .option("checkpointLocation", (self.progress / stage / "checkpoint").path)
-            .foreachBatch(lambda batch, batch_id: _handle_cached(handle, batch, batch_id))
-            .trigger(**trigger)
-        )
-        # A batch without data serves to emit closed windows, which only append mode does.
-        emit_closed = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower()}
-        with _STARTING, with_defaults(self.spark, self._defaults()), configured(self.spark, emit_closed):
-            query = writer.start()
-            self.queries.append(query)
-        if self.mode is not Mode.LIVE:
+        live = self.mode is Mode.LIVE
+        query = self._start(stage, rows, partial(_handle_cached, handle), output_mode, live)
+        if not live:
             query.awaitTermination()
-            _log_late_groups(query)
+            self._log_late_groups(query)
         if self.mode is Mode.FINISH and "end_of_input" in (self.progress / stage).names():
             (self.progress / stage).add_note("finished", "all input was processed")
 
+    def drain(self, stage: str, rows: DataFrame, take: BatchHandler) -> None:
+        """In any mode, pass what has arrived for a stage to ``take``, uncached, and wait for that."""
+        self._start(stage, rows, take, "append", live=False).awaitTermination()
+
+    def next_batch_id(self, stage: str) -> int:
+        """The first micro-batch that a stage has not begun yet."""
+        begun = (self.progress / stage / "checkpoint" / "offsets").names()
+        return max((int(name) for name in begun if name.isdigit()), default=-1) + 1
+
+    def await_arrived(self, stage: str) -> None:
+        """Wait until a stage that runs live here has processed what had arrived for it at this call."""
+        for query in self.queries:
+            if query.isActive and query.name == self._query_name(stage):
+                in_progress = _last_batch_id(query) + 1
+                while query.status["isDataAvailable"] and _last_batch_id(query) <= in_progress:
+                    if query.awaitTermination(1):
+                        break
+
     def await_failure(self) -> None:
         """Block while the live jobs run; if one of them fails, stop the others and raise its error."""
         try:
-            while not any(query.awaitTermination(1) for query in self.queries):
-                pass
+            while not any(query.awaitTermination(1) for query in self._live):
+                for query in self._live:
+                    self._log_late_groups(query)
         finally:
             self.stop()
 
@@ -160,6 +195,39 @@ class Warehouse:
         for query in self.queries:
             query.stop()
 
+    def _opened(self, spec: TableSpec, parent: Folder) -> Table:
+        """One object per table, since it remembers which batches there are and which of them this run wrote."""
+        path = (parent / spec.name).path
+        return self._tables.get(path) or self._tables.setdefault(path, spec.under(parent))
+
+    def _query_name(self, stage: str) -> str:
+        return f"{stage} in {self.output.path}"
+
+    def _start(self, stage: str, rows: DataFrame, take: BatchHandler, output_mode: str, live: bool) -> StreamingQuery:
+        writer = (
+            rows.writeStream.queryName(self._query_name(stage))
+            .outputMode(output_mode)
+            .option("checkpointLocation", (self.progress / stage / "checkpoint").path)
+            .foreachBatch(take)
+            .trigger(**({"processingTime": LIVE_TRIGGER} if live else {"availableNow": True}))
+        )
+        # A batch without data serves to emit closed windows, which only append mode does.
+        emit_closed = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower()}
+        with _STARTING, with_defaults(self.spark, self._defaults()), configured(self.spark, emit_closed):
+            query = writer.start()
+            self.queries.append(query)
+            if live:
+                self._live.append(query)
+        return query
+
+    def _log_late_groups(self, query: StreamingQuery) -> None:
+        reported = self._reported.get(query.runId, -1)
+        batches = {batch.batchId: batch for batch in query.recentProgress if batch.numInputRows}
+        self._reported[query.runId] = max(batches, default=reported)
+        states = (state for number, batch in batches.items() if number > reported for state in batch.stateOperators)
+        if late := sum(state.numRowsDroppedByWatermark for state in states):
+            logger.warning("%s dropped %d groups of rows that arrived after their window had closed", query.name, late)
+
     def _defaults(self) -> dict[str, str]:
         defaults = {**_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if self.progress.is_local else {})}
         if self.spark.sparkContext.master.startswith("local["):
@@ -181,11 +249,9 @@ def _handle_cached(handle: BatchHandler, batch: DataFrame, batch_id: int) -> Non
     """Spark turns adaptive execution off for stateful queries; the handler's own joins and writes need it."""
     with cached(batch):
         if batch.count():
-            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), short_lived_scratch():
                 handle(batch, batch_id)
 
 
-def _log_late_groups(query: StreamingQuery) -> None:
-    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if late:
-        logger.warning("%s dropped %d groups of rows that arrived after their window had closed", query.name, late)
+def _last_batch_id(query: StreamingQuery) -> int:
+    return query.lastProgress.batchId if query.lastProgress else -1

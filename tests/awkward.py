@@ -118,6 +118,12 @@ class _Maker:
         old = {"sku_num": self.pick(INTEGERS), "payment_status": "1601"}
         return change(table, kind, self.seconds(), old, self.pick(["shop"] * 9 + ["shop_test"]), **self.row())
 
+    def reversal(self) -> dict:
+        refund = {"refund_num": self.pick(INTEGERS), "refund_amount": self.pick(AMOUNTS)}
+        row = self.row() | refund | {"order_status": 1003}
+        table, kind = self.pick([("order_info", "update"), ("order_refund_info", "insert")])
+        return change(table, kind, self.seconds(), {"order_status": "1001"}, **row)
+
     def line(self) -> dict | None:
         return self.row() | {"ts": self.seconds()} if self.random.random() > 0.15 else None
 
@@ -150,6 +156,8 @@ def fill(folder: InputFolder, seed: int = 0) -> InputFolder:
     folder.add("topic_db", maker.messages(2500, maker.change))
     folder.add("order_line_log", maker.messages(600, maker.line))
     _add_rules(folder)
+    later = _Maker(seed + 1)
+    folder.add("topic_db", [row | {"seq": 13 * row["seq"] + 1} for row in later.messages(200, later.reversal)])
 
     known = ["1", "2", "3", "10", ""]
 
@@ -205,10 +213,14 @@ def _add_rules(folder: InputFolder) -> None:
             1500: rule_event(
                 "c", source_table="order_info", sink_table="../a b/é", sink_columns="id", sink_row_key="id"
             ),
+            1800: rule_event(
+                "c", source_table="order_detail", sink_table="dim_cart_info", sink_columns="id", sink_row_key="id"
+            ),
             2000: dimension_rule("d", "cart_info", "id,sku_num"),
             2500: dimension_rule("c", "payment_info", "id"),
             3000: dimension_rule("c", "cart_info", "id,cart_price"),
             3501: rule_event("d", source_table="sku_info"),
+            3600: dimension_rule("u", "sku_info", "id,sku_name,spu_id,tm_id,category3_id"),
             4000: dimension_rule("c", "cart_info", "id,user_id"),
             4500: dimension_rule("d", "payment_info", "id"),
         },

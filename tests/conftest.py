@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_with
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Mode, Warehouse
 from tests import awkward
-from tests.support import FEW_PARTITIONS, InputFolder, session_with
+from tests.support import FEW_PARTITIONS, InputFolder
 
 # Thousands of tiny jobs spend their time on garbage, and on the process that Hadoop starts for each local file.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
@@ -62,8 +62,8 @@ def inputs(spark, tmp_path):
 def warehouse(spark, inputs, tmp_path):
     """Opens the test's warehouse anew on each call, as a restarted application would."""
 
-    def open_warehouse(mode=Mode.FINISH):
-        session = session_with(spark, FEW_PARTITIONS)
-        return Warehouse(Inputs(session, inputs.path), str(tmp_path / "warehouse"), mode=mode)
+    def open_warehouse(mode=Mode.FINISH, files_per_batch=Inputs.files_per_batch, **options):
+        tables = Inputs(session_with(spark, FEW_PARTITIONS), inputs.path, files_per_batch=files_per_batch)
+        return Warehouse(tables, str(tmp_path / "warehouse"), mode=mode, **options)
 
     return open_warehouse

@@ -69,7 +69,7 @@ class InputFolder:
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".unfinished")
         (folder / ".unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
-    def send(self, log: str, *payloads, key: str | None = None) -> None:
+    def send(self, log: str, *payloads, key: str | None = None, after: int = NOON) -> None:
         """Append messages to a log, a second apart. Objects become JSON; text and null are sent as they are."""
         rows = []
         for payload in payloads:
@@ -79,21 +79,13 @@ class InputFolder:
                 {
                     "seq": self._seq,
                     "msg_key": key or (payload.get("id") if is_object else None),
-                    "arrived_at": datetime.fromtimestamp(NOON + self._seq, UTC),
+                    "arrived_at": datetime.fromtimestamp(after + self._seq, UTC),
                     "payload": json.dumps(payload) if is_object else payload,
                 }
             )
         self.add(log, rows)
 
 
-def session_with(spark, options: dict[str, str]):
-    """A separate session with the options of ``spark`` and some more."""
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | options).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
-
-
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

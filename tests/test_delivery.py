@@ -7,17 +7,20 @@ import json
 import uuid
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.__main__ import main
 from tallyhouse.plans.trade.orders import ORDER_FACTS
 from tallyhouse.plans.warehouse.backfills import summary_backfill
-from tallyhouse.plans.warehouse.delivery import SUMMARIES, Publication, broker_and_serving_delivery
+from tallyhouse.plans.warehouse.delivery import SUMMARIES, Publication, broker_and_serving_delivery, deliver
+from tallyhouse.plans.warehouse.jobs import run_jobs
 from tallyhouse.sinks.batch_tables import TableSpec
-from tallyhouse.sinks.broker import FolderBroker
 from tallyhouse.sinks.serving import ServingDatabase
 from tallyhouse.sources.broker import as_messages
 from tallyhouse.sources.inputs import Inputs
-from tests.support import assert_matches_sql, change, expected, rows_of
+from tallyhouse.streaming.warehouse import Mode, Warehouse
+from tests.folder_broker import FolderBroker
+from tests.support import NOON, assert_matches_sql, change, expected, rows_of, view
 
 
 @pytest.fixture
@@ -69,14 +72,70 @@ def test_records_without_a_header_are_ordered_by_offset(spark):
     )
     messages = rows_of(as_messages(records), "seq", "msg_key", "payload")
     assert messages == [(seq, "k", None) for seq in (0, 1, 4096, 4097)]
+    with pytest.raises(SparkRuntimeException, match="more partitions"):
+        as_messages(records, max_partitions=1).collect()
+
+
+def test_long_keywords_and_wide_sums_are_loaded_whole(spark, database):
+    wide = "repeat('k', 50000) as keyword, cast(1e27BD + 0.01 as decimal(38,2)) as amount"
+    rows = spark.sql(f"select '12:00:00' as stt, {wide}")
+    database.load(rows, "wide", 0)
+    assert rows_of(database.read(spark, "wide").drop("batch_id")) == rows_of(rows)
+
+
+def test_nothing_is_reported_as_delivered_to_a_system_that_is_not_given(spark, inputs):
+    inputs.send("topic_db", change("cart_info", user_id=1))
+    jobs = ["dwd_cart_add", "dws_cart_add_uu_window"]
+    report = broker_and_serving_delivery(spark, inputs.path, jobs=jobs)
+    assert rows_of(report) == [("broker", jobs[0], 1, None), ("serving", jobs[1], 1, None)]
 
 
 def test_backfills_store_what_the_streams_would(spark, sample_dir, tmp_path):
     data_dir = sample_dir("sf0.01")
     summary_backfill(spark, data_dir, str(tmp_path))
     for name, table in SUMMARIES.items():
-        stored = spark.read.schema(table.schema).parquet(str(tmp_path / name)).select(table.schema.fieldNames())
-        assert_matches_sql(stored, data_dir, name)
+        assert_matches_sql(Warehouse(Inputs(spark, data_dir), str(tmp_path)).table(table).read(), data_dir, name)
+
+
+def test_a_backfill_repairs_a_running_warehouse_and_its_database(spark, inputs, warehouse, tmp_path, database):
+    job, day = "dws_cart_add_uu_window", 86_400
+
+    def catch_up(*adds, mode=Mode.CATCH_UP):
+        inputs.send("topic_db", *(change("cart_info", ts=NOON + wait, user_id=user) for user, wait in adds))
+        run_jobs(running := warehouse(mode), ["dwd_cart_add", job])
+        deliver(running, [job], None, database)
+        stored = running.table(SUMMARIES[job]).read()
+        assert rows_of(stored) == rows_of(database.read(spark, job).drop("batch_id"))
+        return dict(rows_of(stored, "substr(stt, 9)", "cart_add_uu_ct"))
+
+    def first_days_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("cur_date=2024-03-01/*")}
+
+    catch_up(("a", 0), ("a", day), ("b", day + 60))
+    assert catch_up(("late", day)) == {"01 12:00:00": 1, "02 12:00:00": 1}
+    untouched = first_days_files()
+    main(["backfill", job, "--input", inputs.path, "--output", warehouse().output.path, "--first-day", "2024-03-02"])
+    assert catch_up() == {"01 12:00:00": 1, "02 12:00:00": 2, "02 12:01:00": 1}
+    assert catch_up(("c", day + 61), mode=Mode.FINISH) == {"01 12:00:00": 1, "02 12:00:00": 2, "02 12:01:00": 2}
+    assert first_days_files() == untouched
+
+
+def test_the_command_line_preloads_rules_and_labels_the_run_date(spark, inputs, tmp_path):
+    rule = "'user_info' source_table, 'insert' source_type, 'dwd_user_register' sink_table"
+    spark.sql(f"select {rule}, 'id,create_time' sink_columns").write.parquet(rules := str(tmp_path / "rules"))
+    inputs.send("topic_db", change("user_info", id=1, create_time="2024-03-01 12:00:00"))
+    options = ["--input", inputs.path, "--output", str(tmp_path / "out"), "--mode", "finish", "--fact-rules", rules]
+    main(["run", "dws_user_register_window", *options, "--run-date", "2030-01-02"])
+    assert list((tmp_path / "out" / "dws_user_register_window").glob("batch=*/cur_date=2030-01-02"))
+
+
+def test_the_command_line_compacts_only_when_all_readers_catch_up(inputs, tmp_path):
+    inputs.send("topic_log", view())
+    options = ["--input", inputs.path, "--output", str(tmp_path / "out"), "--compact"]
+    main(["run", "dws_home_detail_window", *options])
+    assert not list((tmp_path / "out" / "dwd_traffic_page").glob("batch=*/dt=*"))
+    with pytest.raises(SystemExit, match="dws_home_detail_window"):
+        main(["run", "dwd_traffic_split", *options])
 
 
 def test_the_command_line_runs_a_job_after_the_one_it_reads(inputs, tmp_path, capsys):

@@ -7,20 +7,22 @@ import pytest
 
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.plans.dimensions.landing import cdc_land_by_table
+from tallyhouse.plans.dimensions.preload import rule_preload_start
 from tallyhouse.plans.dimensions.products import dim_sku_merge, sku_snowflake
 from tallyhouse.plans.dimensions.routing import ROUTED_FACTS, run_fact_routing
-from tallyhouse.plans.dimensions.sync import dimension_store, run_dimension_sync
+from tallyhouse.plans.dimensions.sync import run_dimension_sync
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.rules import RuleTable
 from tallyhouse.sources.synced import SyncedTables
 from tallyhouse.streaming.stages import rejects_table
-from tests.support import assert_matches_sql, change, dimension_rule, rows_of, rule_event
+from tests.support import NOON, assert_matches_sql, change, dimension_rule, rows_of, rule_event
 
 
 @pytest.fixture
 def sync(warehouse):
-    def run(**options):
-        run_dimension_sync(running := warehouse(), **options)
-        return dimension_store(running)
+    def run(null_clears=False, **options):
+        run_dimension_sync(running := warehouse(**options), null_clears)
+        return running.dimensions
 
     return run
 
@@ -61,7 +63,53 @@ def test_rules_create_empty_and_drop_tables_across_restarts(inputs, sync):
 def test_preloaded_rules_apply_before_the_feed_has_any(spark, inputs, sync):
     rule_table = spark.sql("select 't' source_table, 'dim_t' sink_table, 'id, name' sink_columns, 'id' sink_row_key")
     inputs.send("topic_db", change("t", id=1, name="listed with a space"))
-    assert rows_of(sync(initial_rules=rule_table).table("dim_t")) == [("1", {"id": "1"})]
+    preloaded = {"dim_rule_feed": RuleTable(rule_table)}
+    assert rows_of(sync(rule_tables=preloaded).table("dim_t")) == [("1", {"id": "1"})]
+
+    inputs.send("dim_rule_feed", dimension_rule("d", "t", "id"))
+    sync(rule_tables=preloaded)
+    inputs.send("topic_db", change("t", id=2))
+    assert sync(rule_tables=preloaded).names() == []
+
+
+def test_a_start_from_rule_tables_routes_the_backlog_and_follows_later_events(spark, inputs):
+    fact_rule = {"source_table": "t", "source_type": "insert", "sink_table": "out", "sink_columns": "id,a"}
+    inputs.send("topic_db", change("t", id=1, a=None), change("late", id=1), change("gone", id=1))
+    inputs.send("dim_rule_feed", dimension_rule("c", "t", "a"), dimension_rule("u", "t", "id,a"))
+    for op, name in [("c", "old"), ("d", "old"), ("c", "gone")]:
+        inputs.send("dim_rule_feed", dimension_rule(op, name, "id"))
+    inputs.send("dwd_rule_feed", rule_event("c", **fact_rule))
+    next_day = NOON + 86_400
+    inputs.send("dim_rule_feed", dimension_rule("r", "late", "id"), dimension_rule("d", "gone", "id"), after=next_day)
+    inputs.send("topic_db", change("t", id=2, a=5), change("late", id=2))
+    assert rows_of(rule_preload_start(spark, inputs.path)) == [
+        ("dim", "dim_gone", True, 0, 0),
+        ("dim", "dim_late", False, 1, 1),
+        ("dim", "dim_t", True, 2, 3),
+        ("dwd", "out", True, 2, 3),
+    ]
+
+
+def test_a_shared_table_takes_no_change_while_it_is_dropped(inputs, sync):
+    def shared(op, table):
+        return rule_event(op, source_table=table, sink_table="shared", sink_columns="id", sink_row_key="id")
+
+    inputs.send("dim_rule_feed", shared("c", "a"), shared("c", "b"), shared("d", "a"))
+    inputs.send("topic_db", change("b", id="while dropped"))
+    inputs.send("dim_rule_feed", shared("c", "a"))
+    inputs.send("topic_db", change("b", id="afterwards"))
+    assert rows_of(sync().table("shared"), "row_key") == [("afterwards",)]
+
+
+@pytest.mark.parametrize(("seeded", "deleted"), [(True, []), (False, [("3", "given")])])
+def test_synced_lookups_keep_the_rows_that_the_log_never_touches(spark, inputs, sync, seeded, deleted):
+    inputs.add("dim_base_province", [{"id": key, "province_name": "given"} for key in "123"])
+    inputs.send("dim_rule_feed", dimension_rule("r", "base_province", "id,name"))
+    inputs.send("topic_db", change("base_province", "update", id=2, name="new"))
+    inputs.send("topic_db", change("base_province", "delete", id=3))
+    sync(synced_lookups=seeded)
+    tables = SyncedTables(sync(synced_lookups=seeded), Inputs(spark, inputs.path))
+    assert rows_of(tables.table("dim_base_province")) == [("1", "given"), ("2", "new"), *deleted]
 
 
 def test_lookups_can_be_served_from_the_synced_tables(spark, inputs, sync):

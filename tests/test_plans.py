@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.operators.joins import Lookup, enrich
+from tallyhouse.operators.segmentation import cut_runs
 from tallyhouse.plans.catalog import find_queries
 from tallyhouse.plans.trade.orders import order_facts
-from tallyhouse.session import configured
+from tallyhouse.plans.traffic import facts
+from tallyhouse.session import SPLIT_HOT_KEYS, configured, session_with
 from tallyhouse.sources.inputs import Inputs
-from tests.support import change
+from tests.support import change, view
 
 QUERIES = find_queries()
 
@@ -30,6 +33,12 @@ PLANNED = [
     "user_trade_profile",
 ]
 
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+}
+
 
 def _plan(frame, capsys) -> str:
     frame.explain()
@@ -60,17 +69,30 @@ def test_the_join_of_lines_to_a_hot_order_is_split(spark, inputs, capsys):
     inputs.send(
         "topic_db", change("order_info", id=1), *(change("order_detail", id=n, order_id=1) for n in range(2000))
     )
-    eager_to_split = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
-    }
-    with configured(spark, eager_to_split):
+    with configured(spark, EAGER_TO_SPLIT):
         facts = order_facts(Inputs(spark, inputs.path))
         assert len(facts.collect()) == 2000
         assert "skew=true" in _plan(facts, capsys)
 
 
+@pytest.mark.parametrize("join", ["lookup", "segmentation"])
+def test_hot_keys_are_split_in_a_session_without_the_librarys_options(spark, capsys, join):
+    plain = session_with(spark, EAGER_TO_SPLIT | dict.fromkeys(SPLIT_HOT_KEYS, "false"))
+    rows = plain.range(6000).selectExpr("id as seq", "if(id % 10 = 0, string(id), '小米手机') as phrase")
+    table = plain.range(100).selectExpr("string(id) as id", "'手机' as word")
+    joined = enrich(rows, Lookup(table, "phrase", ["word"])) if join == "lookup" else cut_runs(rows, table.drop("id"))
+    assert len(joined.collect()) == 6000
+    assert "skew=true" in _plan(joined, capsys)
+
+
+def test_the_traffic_split_repairs_flags_once_for_all_outputs(inputs, warehouse, monkeypatch):
+    repairs, repair = [], facts.repair_new_flag
+    monkeypatch.setattr(facts, "repair_new_flag", lambda *tables: repairs.append(repair(*tables)) or repairs[-1])
+    inputs.send("topic_log", view(is_new="1"))
+    facts.run_traffic_split(warehouse())
+    assert len(repairs) == 1
+
+
 @pytest.mark.parametrize("name", [*PLANNED, "dim_sku_merge", "sku_browse_rank", "warehouse_run_all"])
 def test_empty_tables_give_empty_results(spark, inputs, name):
     result = QUERIES[name](spark, inputs.path)

@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however their input is cut, stopped and replayed."""
 
 import json
+import random
 import time
 from pathlib import Path
 
@@ -9,11 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.trade.carts import CART_USERS
+from tallyhouse.plans.trade.orders import ORDER_FACTS, run_order_detail
 from tallyhouse.plans.traffic.monitors import VIEW_COUNTS, run_view_window
 from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, run_jobs
-from tallyhouse.session import configured
+from tallyhouse.session import configured, session_with
 from tallyhouse.sinks import batch_tables
+from tallyhouse.sources.behaviour import PAGE_VIEWS
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
+from tallyhouse.streaming.joins import strays_table
+from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.stages import consume
 from tallyhouse.streaming.warehouse import Mode, Warehouse
 from tests.support import (
     FEW_PARTITIONS,
@@ -23,6 +29,7 @@ from tests.support import (
     InputFolder,
     assert_matches_sql,
     change,
+    expected,
     millis,
     rows_of,
     view,
@@ -75,9 +82,7 @@ def _forget_last_commits(output: Path) -> None:
 def restarted(spark, sample_dir, tmp_path_factory):
     """A warehouse whose jobs were all stopped twice, and crashed the second time."""
     data_dir, output = sample_dir("sf0.01"), tmp_path_factory.mktemp("warehouse")
-    inputs = InputFolder(tmp_path_factory.mktemp("inputs"))
-    for name in set(SCHEMAS) - set(LOGS):
-        inputs.add(name, pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
+    inputs = _with_lookups(data_dir, tmp_path_factory.mktemp("inputs"))
     with pytest.MonkeyPatch.context() as patch, configured(spark, FEW_PARTITIONS):
         patch.setattr(batch_tables, "SNAPSHOT_EVERY", 2)
         for instalment, mode in zip(_punctual_instalments(data_dir), [Mode.CATCH_UP, Mode.CATCH_UP, Mode.FINISH]):
@@ -95,6 +100,63 @@ def test_result_equals_an_unbroken_run(restarted, job):
     assert_matches_sql(JOBS[job].written(restarted).drop("digest"), restarted.inputs.folder, CHECKS[job])
 
 
+def _with_lookups(data_dir: str, folder: Path) -> InputFolder:
+    inputs = InputFolder(folder)
+    for name in set(SCHEMAS) - set(LOGS):
+        inputs.add(name, pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
+    return inputs
+
+
+@pytest.fixture(scope="module")
+def paced(spark, sample_dir, tmp_path_factory):
+    """A warehouse that took its backlog one file at a time, with the messages dealt to the files at random."""
+    data_dir = sample_dir("sf0.01")
+    inputs = _with_lookups(data_dir, tmp_path_factory.mktemp("inputs"))
+    for log in LOGS:
+        random.Random(1).shuffle(rows := pq.read_table(f"{data_dir}/{log}.parquet").to_pylist())
+        for part in range(3):
+            inputs.add(log, rows[part::3])
+    with configured(spark, FEW_PARTITIONS):
+        run_jobs(warehouse := Warehouse(Inputs(spark, inputs.path, files_per_batch=1)), CHECKS)
+    assert warehouse.next_batch_id("dwd_order_detail/intake") >= 3
+    return warehouse
+
+
+@pytest.mark.parametrize("job", CHECKS)
+def test_pacing_changes_no_result(paced, job):
+    assert_matches_sql(JOBS[job].written(paced).drop("digest"), paced.inputs.folder, CHECKS[job])
+
+
+def test_a_backlog_that_was_parked_before_a_crash_is_handled_once(inputs, warehouse):
+    def crash(views, batch_id):
+        raise OSError("crashed")
+
+    for _ in range(3):
+        inputs.send("topic_log", view())
+    with pytest.raises(OSError, match="crashed"):
+        consume(warehouse(files_per_batch=1), "job", PAGE_VIEWS, ["seq"], crash)
+    inputs.send("topic_log", view())
+    batches = []
+    consume(warehouse(), "job", PAGE_VIEWS, ["seq"], lambda views, batch_id: batches.append(rows_of(views)))
+    assert batches == [[(1,), (2,), (3,)], [(4,)]]
+
+
+def test_in_real_arrival_order_every_missing_line_is_reported(spark, sample_dir):
+    data_dir = sample_dir("sf0.01")
+    lines = "where source_table = 'order_detail' order by seq"
+    cuts = [seq for (seq,) in expected(data_dir, "order_parts", "seq", lines)[50::120]]
+    warehouse = replay(session_with(spark, FEW_PARTITIONS), data_dir, "topic_db", "seq", cuts, run_order_detail)
+
+    wanted, found = set(expected(data_dir, "dwd_order_detail")), set(rows_of(warehouse.table(ORDER_FACTS).read()))
+    strays = warehouse.table(strays_table(ORDER_FACTS.name)).read()
+    late = {seq for (seq,) in rows_of(strays.where("reason = 'late'"), "seq")}
+    parts = expected(data_dir, "order_parts", "seq, if(source_table = 'order_info', id, order_id)")
+    assert {fact[1] for fact in wanted ^ found} <= {order_id for seq, order_id in parts if seq in late}
+    missing = {fact[0] for fact in wanted} - {fact[0] for fact in found}
+    assert missing <= {key for (key,) in rows_of(strays.where("not is_partner"), "id")}
+    assert len(wanted & found) > 0.97 * len(wanted)
+
+
 def test_a_start_without_new_input_writes_nothing(spark, restarted):
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in Path(restarted.output.path).rglob("*.parquet")}

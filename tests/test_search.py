@@ -2,7 +2,7 @@
 
 from itertools import groupby
 
-from tallyhouse.plans.search.keywords import keyword_segments, keyword_smart_segments
+from tallyhouse.plans.search.keywords import keyword_segments, keyword_smart_segments, search_box_segments
 from tallyhouse.plans.search.rankings import register_sql
 from tallyhouse.sources.inputs import Inputs
 from tests.support import rows_of, search
@@ -32,6 +32,16 @@ def test_the_smart_cut_settles_overlaps_by_what_people_search_for(spark, inputs)
     assert (cut["甲乙丙"], cut["丁戊己"]) == (["甲乙", "丙"], ["丁", "戊己"])
 
 
+def test_the_lexicon_settles_overlaps_and_supplies_measure_words(spark, inputs):
+    words = [("甲乙", "word", 2), ("乙丙", "word", None), (" 乙丙", "word", 90), ("丁", "measure", 0), ("丁戊", "measure", 0)]
+    words.append(("", "measure", 1))
+    inputs.add("keyword_lexicon", [dict(zip(["word", "word_class", "frequency"], row)) for row in words])
+    phrases = ["甲乙丙1,457丁戊 ５丁甲乙", "甲乙丙1,457丁戊 ５丁甲乙", None]
+    inputs.add("search_box_log", [{"search_id": number, "phrase": phrase} for number, phrase in enumerate(phrases)])
+    found = rows_of(search_box_segments(spark, inputs.path), "pos", "keyword", "search_ct")
+    assert found == [(pos, word, 2) for pos, word in enumerate(["甲", "乙丙", "1,457丁戊", "5丁", "甲乙"], 1)]
+
+
 def test_the_smart_cut_loses_no_han_letter(spark, data_dir):
     segments = rows_of(keyword_smart_segments(spark, data_dir), "phrase", "pos", "coalesce(keyword, '')")
     for phrase, rows in groupby(segments, key=lambda row: row[0]):

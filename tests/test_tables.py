@@ -7,8 +7,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.sinks import batch_tables
 from tallyhouse.sinks.batch_tables import TableSpec
+from tallyhouse.sinks.compaction import compact_partitions
 from tallyhouse.sinks.folders import Folder, scratch_folder
-from tallyhouse.sinks.tables import write_table
+from tallyhouse.sinks.tables import materialize, short_lived_scratch, write_table
 from tests.support import rows_of
 
 
@@ -33,7 +34,7 @@ def test_upserts_and_deletes_hold_across_snapshots(spark, folder, monkeypatch):
     batches = ["('a', 0, false), (null, 0, false)", "('b', 1, false)", "('a', 2, true)", "('b', 3, false)"]
     for batch_id, values in enumerate(batches):
         table.write(spark.sql(f"from values {values} t(id, n, deleted)"), batch_id)
-    assert rows_of(table.read()) == rows_of(table.snapshots.read()) == [(None, 0), ("b", 3)]
+    assert rows_of(table.read()) == rows_of(table.snapshots.read(), "id", "n") == [(None, 0), ("b", 3)]
     assert rows_of(table.read(before=3)) == [(None, 0), ("b", 1)]
     assert rows_of(table.rows_for(spark.sql("select string(null) as id"), before=4)) == [(None, 0)]
 
@@ -47,6 +48,56 @@ def test_a_run_removes_only_superseded_batches_of_its_own(spark, folder):
     assert table.read().count() == 4
 
 
+def test_a_step_does_not_look_at_earlier_batches(spark, folder, tmp_path, monkeypatch):
+    table, listed, names = TableSpec("keyed", "id bigint", key=("id",)).under(folder), [], Folder.names
+    table.write(spark.range(5), 20_000)
+    table.compact()
+    for batch_id in range(20_000):
+        (tmp_path / "keyed" / "changelog" / f"batch={batch_id}").mkdir()
+    assert len(table.batch_ids()) == 20_001
+
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.name) or names(self))
+    table.write(spark.range(5, 7), 20_001)
+    assert rows_of(table.rows_for(spark.range(4, 6), before=20_002)) == [(4,), (5,)]
+    assert "changelog" not in listed
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BUCKET_BYTES", 1000)
+    table = TableSpec("keyed", "id bigint", key=("id",)).under(folder)
+    table.write(spark.range(5000), 0)
+    table.compact()
+    found = table.rows_for(spark.range(2), before=1)
+    assert rows_of(found) == [(0,), (1,)]
+    assert len(found.inputFiles()) <= 2 and len(table.read().inputFiles()) > 10
+
+
+def test_compaction_touches_only_new_days_and_removes_only_its_runs_files(spark, folder):
+    spec = TableSpec("facts", "id bigint, day bigint", partition_by=("day",))
+    table = spec.under(folder)
+    for batch_id in range(2):
+        table.write(spark.range(4 * batch_id, 4 * batch_id + 4).selectExpr("id", "id % 2 as day"), batch_id)
+    with pytest.raises(SparkRuntimeException):
+        table.rewrite(table.read().selectExpr("if(id < 7, id, raise_error('interrupted')) as id", "day"), through=1)
+    assert table.read().count() == 8
+    assert compact_partitions(table) == [] and table.partitions() == []
+    [quiet_day] = [path for path in table.read().inputFiles() if "day=0" in path]
+
+    next_run = spec.under(folder)
+    next_run.write(spark.sql("select 8L as id, 1L as day"), 2)
+    [left] = compact_partitions(next_run)
+    assert left.endswith("batch=0/day=1") and Path(left).exists()
+    assert rows_of(next_run.read(), "id") == [(number,) for number in range(9)]
+    assert len(next_run.read().inputFiles()) == 2 and quiet_day in next_run.read().inputFiles()
+
+
+def test_a_steps_scratch_tables_are_released(spark):
+    with short_lived_scratch():
+        path = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+        assert path.exists()
+    assert not path.exists()
+
+
 def test_writing_a_table_again_replaces_it(spark, tmp_path):
     for days in (3, 2):
         stored = write_table(spark.range(days).selectExpr("id as day", "'x' as text"), str(tmp_path), "t", ["day"])

@@ -1,23 +1,29 @@
 """Cart, order and payment jobs, on hand-worked cases."""
 
+from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from tallyhouse.plans.trade.carts import OPEN_CARTS, dwd_cart_add, run_open_carts
 from tallyhouse.plans.trade.line_log import order_line_deltas
-from tallyhouse.plans.trade.orders import ORDER_FACTS, run_order_detail
-from tallyhouse.plans.trade.payments import dwd_payment_success
+from tallyhouse.plans.trade.orders import ORDER_FACTS
+from tallyhouse.plans.trade.payments import PAID_FACTS, dwd_payment_success
 from tallyhouse.plans.trade.summaries import (
     PROVINCE_SALES,
     PROVINCE_TOTALS,
     run_province_order_window,
     run_province_totals,
 )
+from tallyhouse.plans.warehouse.jobs import JOBS, run_jobs, with_dependencies
 from tallyhouse.session import configured
-from tallyhouse.sinks import batch_tables
+from tallyhouse.streaming.joins import strays_table
+from tallyhouse.streaming.stages import rejects_table
 from tallyhouse.streaming.warehouse import Mode
-from tests.support import NOON, change, rows_of
+from tests.support import NOON, change, dimension_rule, millis, rows_of
+
+YEAR_2099 = millis("2099-01-01 00:00:00") // 1000
 
 
 def line(line_id, amount, ts=NOON, province_id="1", order_id="o"):
@@ -40,19 +46,85 @@ def test_cart_adds_are_inserts_and_numeric_increases(spark, inputs):
     assert rows_of(dwd_cart_add(spark, inputs.path), "seq", "sku_num") == [(1, 2), (2, 1)]
 
 
-def test_a_line_waits_for_its_order_is_corrected_and_is_finally_forgotten(spark, inputs, warehouse):
-    def deliver(*changes):
-        inputs.send("topic_db", *changes)
-        run_order_detail(running := warehouse(Mode.CATCH_UP))
-        return rows_of(running.table(ORDER_FACTS).read(), "id", "user_id", "coupon_id")
+def test_broken_messages_are_set_aside_even_if_their_braces_balance(inputs, warehouse):
+    inputs.send("topic_db", '{"a":,}', "{not json}", '{"a":1}{"b":2}', '{"a":"}"}')
+    run_jobs(running := warehouse(), ["dwd_cart_add"])
+    assert rows_of(running.table(rejects_table("dwd_cart_add")).read(), "seq") == [(1,), (2,), (3,)]
+
+
+def checkout(order_id, ts=NOON, amount=10):
+    line_fields = {"id": f"{order_id}.1", "order_id": order_id, "sku_id": "s", "split_total_amount": amount}
+    return change("order_info", ts=ts, id=order_id, province_id=1), change("order_detail", ts=ts, **line_fields)
+
+
+def payment(order_id, ts):
+    return change("payment_info", "update", ts, {"payment_status": 1601}, order_id=order_id, payment_status=1602)
+
+
+@pytest.fixture
+def deliver(inputs, warehouse):
+    """Sends changes that arrive some seconds after noon, and lets a restarted warehouse catch up with them."""
+
+    def send(job, *changes, seconds=0, mode=Mode.CATCH_UP, **options):
+        inputs.send("topic_db", *changes, after=NOON + seconds)
+        run_jobs(running := warehouse(mode, **options), with_dependencies([job]))
+        return JOBS[job].written(running)
+
+    return send
+
+
+def test_a_line_waits_for_its_order_is_corrected_and_is_finally_forgotten(deliver, warehouse):
+    def facts(*changes, seconds=0):
+        return rows_of(deliver(ORDER_FACTS.name, *changes, seconds=seconds), "id", "user_id", "coupon_id")
 
-    assert deliver(change("order_detail", id="a", order_id=1), change("order_detail", id="b", order_id=2)) == []
-    assert deliver(change("order_info", ts=NOON + 5, id=1, user_id="u")) == [("a", "u", None)]
+    line_a, order = change("order_detail", id="a", order_id=1), change("order_info", ts=NOON + 5, id=1, user_id="u")
+    assert facts(line_a, change("order_detail", id="b", order_id=2)) == []
+    assert facts(order) == [("a", "u", None)]
+    coupon = change("order_detail_coupon", order_detail_id="a", coupon_id="x")
     much_later = [change("order_detail", ts=NOON + 60, id="c"), change("order_info", ts=NOON + 60, id=3)]
-    assert deliver(change("order_detail_coupon", order_detail_id="a", coupon_id="x"), *much_later) == [("a", "u", "x")]
-    assert deliver(change("order_info", id=2), change("order_detail", id="a", order_id=1)) == [("a", "u", "x")]
-    waiting = spark.read.parquet(f"{warehouse().progress.path}/{ORDER_FACTS.name}/waiting/batch=3")
-    assert rows_of(waiting, "id") == [("3",), ("c",)]
+    assert facts(coupon, *much_later, seconds=60) == [("a", "u", "x")]
+    late = [change("order_info", id=2), line_a, order, *checkout(4)]
+    assert facts(*late, seconds=70) == [("4.1", None, None), ("a", "u", "x")]
+    strays = rows_of(warehouse().table(strays_table(ORDER_FACTS.name)).read(), "id", "reason")
+    assert strays == [*((key, "late") for key in ("1", "2", "4", "4.1", "a")), ("b", "unmatched")]
+
+
+def test_a_row_stamped_years_ahead_expires_no_other_line(deliver):
+    deliver(PAID_FACTS.name, *checkout(1, YEAR_2099), payment(1, YEAR_2099), checkout(2)[1], payment(2, NOON))
+    assert rows_of(deliver(PAID_FACTS.name, checkout(2)[0]), "id") == [("1.1",), ("2.1",)]
+
+
+def test_a_row_stamped_years_ahead_raises_no_alert_for_other_orders(deliver):
+    assert deliver("unpaid_orders", *checkout("paid"), *checkout("unpaid"), *checkout("ahead", YEAR_2099)).isEmpty()
+    alerts = deliver("unpaid_orders", payment("paid", NOON + 5), *checkout("recent", NOON + 1000), seconds=1000)
+    assert rows_of(alerts, "order_id") == [("unpaid",)]
+
+
+def test_reversals_wait_for_their_order_without_limit(deliver):
+    def facts(*changes, seconds=0):
+        return rows_of(deliver("dwd_order_reversal", *changes, seconds=seconds), "kind", "id", "province_id", "amount")
+
+    def cancel(order_id):
+        return change("order_info", "update", old={"order_status": 1001}, id=order_id, order_status=1003)
+
+    refund = change("order_refund_info", id="r", order_id=2, refund_amount=4)
+    assert facts(*checkout(1), cancel(2), refund) == [("refund", "r", None, 4)]
+    repeat, days = change("order_refund_info", id="r", order_id=1, refund_amount=99), 30 * 86_400
+    wanted = [("cancel", "1.1", "1", 10), ("cancel", "2.1", "1", 10), ("refund", "r", "1", 4)]
+    assert facts(cancel(1), *checkout(2, NOON + days), repeat, seconds=days) == wanted
+
+
+def test_the_chain_counts_a_resent_line_once_and_shows_a_rename_only_later(inputs, deliver):
+    inputs.add("dim_base_province", [{"id": "1", "province_name": "old"}])
+    inputs.send("dim_rule_feed", dimension_rule("r", "base_province", "id,name"))
+    send = partial(deliver, "trade_chain_province_window", synced_lookups=True, run_date=date(2030, 1, 2))
+    assert send(*checkout(1)).isEmpty()
+    rename = change("base_province", "update", id=1, name="new")
+    summary = send(*checkout(1), rename, *checkout(2, NOON + 20, 7), mode=Mode.FINISH)
+    assert rows_of(summary, "right(stt, 2)", "cur_date", "province_name", "order_count", "order_amount") == [
+        ("00", "2030-01-02", "old", 1, 10),
+        ("20", "2030-01-02", "new", 1, 7),
+    ]
 
 
 def test_payments_match_up_to_the_edges_of_their_range(spark, inputs):
@@ -83,12 +155,12 @@ def test_windows_count_lines_once_and_see_dimension_changes(inputs, warehouse):
     ]
 
 
-@pytest.mark.parametrize(("memory_seconds", "revenue"), [(0, 10), (30, 20)])
-def test_a_forgotten_line_is_counted_again(spark, inputs, warehouse, monkeypatch, memory_seconds, revenue):
-    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 1)
+@pytest.mark.parametrize(("memory_seconds", "revenue"), [(0, 10), (30, 30), (60, 20)])
+def test_a_forgotten_line_is_counted_again(spark, inputs, warehouse, memory_seconds, revenue):
     with configured(spark, {"spark.tallyhouse.line_memory_seconds": str(memory_seconds)}):
-        for mode in (Mode.CATCH_UP, Mode.FINISH):
-            inputs.send("order_line_log", line("a", 10))
+        for mode, arrivals in ((Mode.CATCH_UP, [0]), (Mode.FINISH, [40, 140])):
+            for seconds in arrivals:
+                inputs.send("order_line_log", line("a", 10), after=NOON + seconds)
             run_province_order_window(running := warehouse(mode))
     assert rows_of(running.table(PROVINCE_SALES.table).read(), "order_amount") == [(revenue,)]
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.plans.traffic.compaction import traffic_facts_compaction
 from tallyhouse.plans.traffic.facts import KINDS, run_traffic_split
 from tallyhouse.plans.traffic.health import (
     approx_arrival_lag,
@@ -20,7 +21,7 @@ from tallyhouse.sources.behaviour import PAGE_VIEWS
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.stages import daily_firsts, rejects_table
 from tallyhouse.streaming.warehouse import Mode
-from tests.support import NOON_MS, expected, millis, rows_of, view
+from tests.support import NOON_MS, assert_same_rows, expected, millis, rows_of, view
 
 DAY_MS = 86_400_000
 
@@ -52,6 +53,25 @@ def test_split_keeps_sections_whole_and_gives_each_kind_its_own(inputs, warehous
     assert rows_of(running.table(rejects_table("dwd_traffic_split")).read(), "seq", "reason") == [(3, "no_mid")]
 
 
+def test_numbers_are_stored_as_they_were_written(inputs, warehouse):
+    exact = '"n":[12345678901234567.89,12.50,{"e":1e3}]'
+    sections = f'"common":{{"mid":"m",{exact}}},"page":{{{exact}}},"err":{{{exact}}},"ts":1,"price":12.50'
+    inputs.send("topic_log", f'{{{sections},"displays":[{{{exact}}}],"actions":[{{{exact}}}]}}')
+    inputs.send("topic_log", f'{{{sections},"start":{{{exact}}}}}')
+    run_traffic_split(running := warehouse())
+    for name, kind in KINDS.items():
+        stored = set(rows_of(running.table(kind.table).read(), "common", name))
+        assert stored == {(f'{{"mid":"m",{exact}}}', f"{{{exact}}}")}
+    assert rows_of(running.table(KINDS["page"].table).read(), "extra") == [({"price": "12.50"},)]
+
+
+def test_compacted_facts_are_complete_and_lie_in_one_file_per_day(spark, sample_dir):
+    figures = "count(*), count(distinct seq), count(distinct mid), min(seq), max(seq), 1"
+    data_dir, day = sample_dir("sf0.001"), "epoch_ms(ts + 28800000)::date"
+    wanted = expected(data_dir, "dwd_traffic_split", f"kind, {day}, {figures}", "group by 1, 2")
+    assert_same_rows(traffic_facts_compaction(spark, data_dir).collect(), wanted)
+
+
 def test_first_days_survive_a_restart(inputs, warehouse):
     inputs.send("topic_log", view("new", is_new="1"), view("old", is_new="0"))
     run_traffic_split(warehouse(), ["page"])
