@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StandardScaler
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StandardScaler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ from tallyhouse.sources.records import one_of
 SEGMENTS = 5
 
 # Every term counts, hashed into this many features. Most stay empty, so each gets only a small imaginary count.
-HASHED_TERMS = 2**18
-TERM_SMOOTHING = 0.1
+HASHED_TERMS = 2**17
+TERM_SMOOTHING = 0.001
+# A term's weight grows with the number of examples that use it, and is one half at this many.
+HALF_TRUSTED_USES = 10
 
 
 def learn_buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +64,11 @@ def learn_comment_rating(spark: SparkSession, data_dir: str, training_end: str =
     seen = sorted(row.appraise_code for row in examples.select("appraise_code").distinct().collect())
     if len(seen) < 2:
         return others.select("id", "appraise_code", F.lit((seen or codes)[0]).alias("predicted_code"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="present", numFeatures=HASHED_TERMS, binary=True)
+    examples, others = hashing.transform(examples), hashing.transform(others)
+    uses = examples.select(Summarizer.sum(examples.present)).first()[0].toArray()
+    trust = ElementwiseProduct(scalingVec=uses / (uses + HALF_TRUSTED_USES), inputCol="present", outputCol="features")
     label = F.array_position(F.lit(seen), F.col("appraise_code")) - 1
-    model = NaiveBayes(smoothing=TERM_SMOOTHING).fit(hashing.transform(examples).withColumn("label", label))
+    model = NaiveBayes(smoothing=TERM_SMOOTHING).fit(trust.transform(examples).withColumn("label", label))
     predicted = F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_code")
-    return model.transform(hashing.transform(others)).select("id", "appraise_code", predicted)
+    return model.transform(trust.transform(others)).select("id", "appraise_code", predicted)

@@ -24,10 +24,8 @@ def compact_traffic_facts(warehouse: Warehouse) -> list[str]:
 
 def traffic_storage_report(warehouse: Warehouse) -> DataFrame:
     """What readers see of each kind of fact and day, and in how many files."""
-    facts = (
-        warehouse.table(kind.table).read().selectExpr("*", f"'{name}' as kind", "input_file_name() as file")
-        for name, kind in KINDS.items()
-    )
+    used = "dt", "seq", "mid", "input_file_name() as file"
+    facts = (warehouse.table(kind.table).read().selectExpr(f"'{name}' as kind", *used) for name, kind in KINDS.items())
     return aggregate(
         reduce(DataFrame.union, facts),
         ["kind", "dt"],

@@ -102,7 +102,8 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, inputs):
     inputs.send("order_line_log", *({"id": user, "user_id": user, "order_id": 1, "ts": NOON} for user in "ab"))
     assert rows_of(learn_session_conversion(spark, inputs.path)) == [("m", "s", False, 0.5)]
     assert rows_of(learn_user_return(spark, inputs.path), "uid", "returned") == [("u", False)]
-    assert rows_of(learn_traffic_forecast(spark, inputs.path), "ch", "forecast_ct") == [("", 0.0)] * 168
+    forecast = rows_of(learn_traffic_forecast(spark, inputs.path), "ch", "hour_start like '% 08:%'", "forecast_ct")
+    assert forecast == [("", False, 0.0)] * 161 + [("", True, 1.0)] * 7
     assert rows_of(learn_comment_rating(spark, inputs.path)) == [("1", None, "1201")]
     assert rows_of(learn_buyer_segments(spark, inputs.path), "segment") == [(0,), (0,)]
 
