@@ -105,18 +105,8 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
     """
     parts, shared = chunks_for(docs), Shared(docs.sparkSession, KeyFilter.of(weights))
 
-    def distinct_keys(chunk: pa.Table) -> tuple[np.ndarray, list[Ragged]]:
-        """The chunk's keys, and for each length a row per text of positions among them."""
-        keys, positions = [], []
-        for _, rows in _Grams.by_length(chunk["text"].combine_chunks(), None, longest):
-            rows = rows.filter(shared.value.passes(rows.values)) if positions else rows
-            numbers, distinct = pd.factorize(rows.values, size_hint=1 << 18)
-            positions.append(Ragged((numbers + sum(map(len, keys))).astype(np.int32), rows.offsets))
-            keys.append(distinct)
-        return np.concatenate(keys), positions
-
     def ask(chunk: pa.Table) -> pa.Table:
-        keys, _ = distinct_keys(chunk)
+        _, keys, _ = _chunk_keys(chunk, shared.value, longest)
         parcels = pa.table(pack(keys, keys % parts))
         return parcels.append_column("asker", pa.repeat(chunk["chunk"][0], len(parcels)))
 
@@ -127,13 +117,13 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
         return questions.set_column(1, "parcel", found.to_binary())
 
     def add_up(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
-        keys, positions = distinct_keys(chunk)
+        doc_ids, keys, positions = _chunk_keys(chunk, shared.value, longest)
         answers = np.empty(len(keys), _ANSWER)
         answers[np.argsort(keys % parts, kind="stable")] = unpack(parcels.sort_by("part"), _ANSWER).values
         tokens = positions[0]
         return pa.table(
             {
-                "doc_id": chunk["doc_id"],
+                "doc_id": doc_ids,
                 "n_tokens": tokens.lengths,
                 "n_known": tokens.sums((answers["count"] > 0)[tokens.values]),
                 "log_counts": tokens.sums(np.log10(answers["count"] + 1)[tokens.values]),
@@ -152,6 +142,20 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
     return stacked([stored(sum_chunks(chunks.where(f"chunk % {_TURNS} = {turn}"))) for turn in range(_TURNS)])
 
 
+def _chunk_keys(chunk: pa.Table, weighted: KeyFilter, longest: int) -> tuple[pa.Array, np.ndarray, list[Ragged]]:
+    """A chunk's ids, its distinct keys, and for each length a row per text of positions among those.
+
+    Two reads of one shuffle need not give the rows in the same order, so they are sorted to make the keys agree.
+    """
+    chunk, keys, positions = chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")]), [], []
+    for _, rows in _Grams.by_length(chunk["text"].combine_chunks(), None, longest):
+        rows = rows.filter(weighted.passes(rows.values)) if positions else rows
+        numbers, distinct = pd.factorize(rows.values, size_hint=1 << 18)
+        positions.append(Ragged((numbers + sum(map(len, keys))).astype(np.int32), rows.offsets))
+        keys.append(distinct)
+    return chunk["doc_id"], np.concatenate(keys), positions
+
+
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one of its positions and the sum of its counts."""
     order = np.argsort(keys)

@@ -6,9 +6,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import key_filter
+from tallyhouse.llm import key_filter, word_grams
 from tallyhouse.llm.queries import ADD_ONE_SCORES_SQL, language_model_scores
 from tallyhouse.llm.suffix_tree import Growth, grow_suffix_tree, score_texts
 from tests.llm.corpus import documents, duck, prose
@@ -81,6 +83,13 @@ def test_scores_are_those_of_the_longest_suffix_states(spark, monkeypatch, filte
         assert sum(plain.probability(state, token) for token in [*plain.root, b"unknown"]) == pytest.approx(1)
 
 
+def test_a_chunk_asks_the_same_whatever_order_its_rows_come_in():
+    chunk = pa.table({"doc_id": [2, None, 1, None], "text": ["a b", "c a", "d", "b e"]})
+    everything = key_filter.KeyFilter(np.full(8, 255, np.uint8))
+    one, other = (word_grams._chunk_keys(rows, everything, 3)[1] for rows in (chunk, chunk.take([3, 2, 1, 0])))
+    assert one.tolist() == other.tolist()
+
+
 def test_no_rows(spark):
     tree = grow_suffix_tree(documents(spark, []), Growth(depth=1))
     assert score_texts(documents(spark, []), tree).collect() == []
