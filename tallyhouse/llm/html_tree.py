@@ -7,8 +7,10 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 
+# A tag with its slash, name and attributes; or a comment; or a declaration.
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)""",
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -91,6 +92,11 @@ class _ScoredTree:
         self.linked = self._totals((paragraph.holder, paragraph.linked) for paragraph in self.paragraphs)
         self.points = self._totals((paragraph.holder, paragraph.points) for paragraph in self.paragraphs)
         self.titled, self.loose = self._length_held_by(HEADINGS), self._length_held_by(_CONTAINERS)
+        self.nearest = [0]
+        for number, element in enumerate(self.elements[1:], 1):
+            self.nearest.append(number if element.tag in _CONTAINERS else self.nearest[element.parent])
+        self.own = self._own_points()
+        self.boxes = self._totals((number, 1) for number, points in enumerate(self.own) if points)
 
     def article_elements(self) -> list[bool]:
         scores = self._scores()
@@ -130,22 +136,33 @@ class _ScoredTree:
         held = (paragraph for paragraph in self.paragraphs if self.elements[paragraph.holder].tag in tags)
         return self._totals((paragraph.holder, len(paragraph.text)) for paragraph in held)
 
+    def _own_points(self) -> list[float]:
+        """The points of each container's own paragraphs.
+
+        A wrapper around one paragraph is part of that paragraph, unless a name sets it apart from its siblings.
+        """
+        kinds = [(element.parent, element.tag, element.attributes.get("class")) for element in self.elements]
+        alike, own = Counter(kinds), [0.0] * len(self.elements)
+        for paragraph in self.paragraphs:
+            container = self.nearest[paragraph.holder]
+            while container and self.length[container] == len(paragraph.text) and not self._is_named_article(container):
+                if self.elements[container].attributes and alike[kinds[container]] == 1:
+                    break
+                container = self.nearest[self.elements[container].parent]
+            own[container] += paragraph.points
+        return own
+
     def _scores(self) -> list[float]:
         """What each container gets from the paragraphs below it, discounted by its link density."""
-        nearest = [0]
-        for number, element in enumerate(self.elements[1:], 1):
-            nearest.append(number if element.tag in _CONTAINERS else nearest[element.parent])
         scores = [0.0] * len(self.elements)
-        for paragraph in self.paragraphs:
-            container, points = nearest[paragraph.holder], paragraph.points
-            # A plain wrapper around this one paragraph is part of the paragraph.
-            while container and self.length[container] == len(paragraph.text) and not self._is_named_article(container):
-                container = nearest[self.elements[container].parent]
-            for share in _SHARES:
+        for container, points in enumerate(self.own):
+            for share in _SHARES if points else ():
                 scores[container] += share * points
                 if not container:
                     break
-                container = nearest[self.elements[container].parent]
+                container = self.nearest[self.elements[container].parent]
+        for headlined in {self.nearest[number] for number, element in enumerate(self.elements) if element.tag == "h1"}:
+            scores[headlined] += (_ARTICLE_FACTOR - 1) * self.own[headlined]
         return [
             (score * _ARTICLE_FACTOR + _ARTICLE_BONUS if score and self._is_named_article(number) else score)
             * (1 - self._link_density(number))
@@ -179,7 +196,9 @@ class _ScoredTree:
         same_class = element.tag == chosen.tag and element.attributes.get("class") == chosen.attributes.get("class")
         if same_class and (element.tag == "section" or "class" in element.attributes):
             return True
-        return self.points[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * self.points[best])
+        # Text that is scattered over several boxes is a thread of comments or a list of teasers.
+        in_one_piece = self.boxes[sibling] <= 1
+        return in_one_piece and self.points[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * self.points[best])
 
     def _is_menu(self, number: int) -> bool:
         grouping = self.elements[number].tag in ("div", "dl", "ol", "section", "table", "ul")

@@ -78,8 +78,8 @@ def test_components_equal_those_of_all_pairs(spark, block_shingles):
 
 def test_awkward_rows(spark):
     long, twenty = prose(1, 300_000), [f"n{number}" for number in range(23)]
-    texts = [None, "", " \t\n", " \t\n", "One two", "one\vTWO ", "one two three", "É", "é", "a\xa0b", "a b", "x x x x x"]
-    texts += ["x x x x", *map(" ".join, (long, long[5:], twenty, twenty[:20], twenty[4:]))]
+    texts = [None, "", " \t\n", " \t\n", "One two", "one\vTWO ", "one two three", "É", "é", "a\xa0b", "a b"]
+    texts += ["x x x x x", "x x x x", *map(" ".join, (long, long[5:], twenty, twenty[:20], twenty[4:]))]
     rows = list(enumerate(texts))
     odd = [(None, "one two"), (40, "a b"), (40, "a b")]
     found = similarity_components(documents(spark, rows + odd), 4, 85).collect()
@@ -101,4 +101,5 @@ def test_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     folder = sample_dir("sf0.01")
-    assert_same_rows(near_copy_components(spark, folder).collect(), duck(folder).sql(NEAR_COPY_COMPONENTS_SQL).fetchall())
+    wanted = duck(folder).sql(NEAR_COPY_COMPONENTS_SQL).fetchall()
+    assert_same_rows(near_copy_components(spark, folder).collect(), wanted)

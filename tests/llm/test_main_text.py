@@ -16,6 +16,7 @@ ONE, TWO, THREE = (f"Paragraph {n} tells, at some length, what happened, and why
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 NOISE = "Not the story, but long, wordy, and full of commas, on and on, " * 4
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you might like</a></li>' for n in range(12))
+SOUP = ["<a href>", *'<p> </p> <div> </div> </a> <li> <td> <h1> <!-- <script> < & =" x, <br>'.split()]
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>"
@@ -23,7 +24,10 @@ LAYOUTS = {
     "class names": f'<div class="page has-sidebar"><div id="cookieNotice">{NOISE}</div><div class="post"><h1>Title</h1>'
     f'{BODY}<div class="share">Share</div></div><div class="side-bar sidebar"><p>{NOISE}</p></div></div>',
     "no hints": f"<div><ul>{LINKS}</ul></div><div><h2>Title</h2>{BODY}</div><div>All rights reserved.</div>",
-    "long comments": f'<div class="entry"><h1>Title</h1>{BODY}<section id="comments">{f"<p>{NOISE}</p>" * 9}</section></div>',
+    "long comments": f'<div class="entry"><h1>Title</h1>{BODY}<section id="comments">'
+    f"{f'<p>{NOISE}</p>' * 9}</section></div>",
+    "meaningless names": f'<div class="q1">We store cookies, as you know, to measure, improve, and advertise.</div>'
+    f'<div class="q2"><h1>Title</h1>{BODY}</div><div class="q3">{f"<div><b>Kim</b><p>{ONE} {TWO}</p></div>" * 3}</div>',
     "advert and form inside": f'<article><h1>Title</h1><p>{ONE}</p><div class="ad-slot">{NOISE}</div><p>{TWO}</p>'
     f"<form><p>{NOISE}</p><input></form><ul>{LINKS}</ul><p hidden>{NOISE}</p><p>{THREE}</p></article>",
     "split in siblings": f'<div><h1>Title</h1><div class="x"><p>{ONE}</p><p>{TWO}</p></div><div class="y">Buy now</div>'
@@ -44,8 +48,9 @@ def test_only_the_article_is_kept(layout):
 
 def test_references_white_space_and_inline_markup():
     page = (
-        '<article><p title="a > b"> Fish &amp;\n\tchips&nbsp; &#233;&#x20AC; &lt;b&gt; un<i>bro</i>ken<!-- <p>no</p> -->'
-        f'<br>1 < 2</p><p> </p><ul><li>see <a href="/">this</a> item</li></ul><p>&#{"9" * 5000};</p></article>'
+        '<article><p title="a > b"> Fish &amp;\n\tchips&nbsp; &#233;&#x20AC; &lt;b&gt; un<i>bro</i>ken'
+        '<!-- <p>no</p> --><br>1 < 2</p><p> </p>'
+        f'<ul><li>see <a href="/">this</a> item</li></ul><p>&#{"9" * 5000};</p></article>'
     )
     assert main_text(page) == "Fish & chips é€ <b> unbroken 1 < 2\nsee this item\n�"
 
@@ -55,7 +60,7 @@ def test_the_first_of_equal_containers_wins():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a\thref> </a> <li> <td> <h1> <!-- <script> < & =\" x, <br>".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -65,7 +70,8 @@ def test_awkward_rows(spark):
     deep, long = "<div><span>" * 30_000 + "deep", f"<article>{BODY * 10_000}</article>"
     rows = [(1, None), (2, ""), (None, "plain"), (4, f"<nav>{LINKS}</nav>"), (5, deep), (5, deep), (6, long)]
     pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string")).selectExpr("*", "1 as text")
-    wanted = [(1, ""), (2, ""), (None, "plain"), (4, ""), (5, "deep"), (5, "deep"), (6, "\n".join([ONE, TWO, THREE] * 10_000))]
+    whole = "\n".join([ONE, TWO, THREE] * 10_000)
+    wanted = [(1, ""), (2, ""), (None, "plain"), (4, ""), (5, "deep"), (5, "deep"), (6, whole)]
     assert_same_rows(rows_of(extract_main_text(pages), "page_id", "text"), wanted)
     assert extract_main_text(pages).columns == pages.columns
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -57,7 +57,7 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
 
 
 def test_awkward_rows_are_cut_and_placed_whole(spark):
-    rows = [*enumerate(awkward_texts(300)), (None, "no id"), (7, "twice"), (7, "twice"), (-1, " a" * 63), (-2, " a" * 64)]
+    rows = [*enumerate([*awkward_texts(300), " a" * 63, " a" * 64]), (None, "no id"), (7, "twice"), (7, "twice")]
     pieces = cut_into_pieces(documents(spark, rows), byte_tokenizer(), capacity=64, end_id=2)
     found = pack_pieces(pieces.selectExpr("*", "'old' as sequence_id"), 64, shard_pieces=3000).collect()
 

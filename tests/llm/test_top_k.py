@@ -38,7 +38,7 @@ def test_blocks_and_pruning_lose_no_hit(spark, dimensions, spread):
 
 
 def test_awkward_rows(spark):
-    rows = [(1, [2, 1]), (2, [3]), (2, [3]), (3, []), (4, None), (None, [9, 9]), (5, [None, -1, 7]), (6, [2**62, 2**62])]
+    rows = [(1, [2, 1]), (2, [3]), (2, [3]), (3, []), (4, None), (None, [9, 9]), (5, [None, -1, 7]), (6, [2**62] * 2)]
     found = top_k(vectors(spark, rows[:1] * 2), vectors(spark, rows), 5)
     assert rows_of(found) == [(1, 1, 6, 2**63 - 1), (1, 2, 2, 6), (1, 3, 3, 0), (1, 4, 5, -1)]
 

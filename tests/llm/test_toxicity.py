@@ -66,7 +66,8 @@ def test_held_out_labels_are_predicted_but_not_used(spark, sample_dir, tmp_path)
     assert pairs.count((1, 1)) > 2 * pairs.count((1, 0))
 
     held_out = tuple(row.doc_id for row in found if row.held_out)
-    flipped = read_table(spark, folder, "labels").selectExpr("doc_id", f"if(doc_id in {held_out}, 1 - toxic, toxic) toxic")
+    flip = f"if(doc_id in {held_out}, 1 - toxic, toxic) as toxic"
+    flipped = read_table(spark, folder, "labels").selectExpr("doc_id", flip)
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     read_table(spark, folder, "documents").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     again = dict(rows_of(toxicity_scores(spark, str(tmp_path)), "doc_id", "score"))

@@ -69,7 +69,8 @@ def test_damage_is_reported_with_its_offset(damaged, complaint):
 
 def test_awkward_rows_come_back_whole(spark, tmp_path):
     large, small, long = "é" * 50, "x" * 99, "<p>long</p>\r\n\r\n" * 400_000
-    rows = [(5, "a", large), (3, None, large), (3, None, large), (None, "c", large), (9, "d e\r\nContent-Length: 1", large)]
+    rows = [(5, "a", large), (3, None, large), (3, None, large), (None, "c", large)]
+    rows += [(9, "d e\r\nContent-Length: 1", large)]
     rows += [(10, "f", small), (11, "g", small), (12, "h", None), (13, "i", ""), (14, "j", long), (15, "k", long)]
     folder = tmp_path / "with space"
     archives = write_warc(pages(spark, rows), str(folder), archive_bytes=900).collect()
