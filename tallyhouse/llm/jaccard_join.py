@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, mix, run_starts, text_slices
+from tallyhouse.llm.key_filter import maybe_among
 from tallyhouse.llm.parcels import PARCELS, pack, records_of, unpack
 from tallyhouse.llm.partenum import PartEnum
 from tallyhouse.llm.steps import one_row_each, parts_for, stored, whole_text
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.components import connected_components
+from tallyhouse.sinks.tables import short_lived_scratch
 
 _HOLDER = np.dtype([("signature", np.int64), ("doc_id", np.int64)])
 _PART_SHINGLES = 4_000_000
@@ -43,34 +45,39 @@ def similarity_components(
     bounds what a task verifies at once and has no effect on the result.
     """
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(text).alias("text"))
-    signed = stored(_sign(rows, shingle_words, PartEnum(percent)))
-    sizes = signed.select("doc_id", "n_shingles")
-    members = stored(_neighbourhoods(signed).join(aggregate(sizes, ["doc_id"], size="min(n_shingles)"), "doc_id"))
-    texts = stored(rows.join(members, "doc_id", "left_semi").distinct())
-
-    verifier = _Verifier(texts, shingle_words, percent, block_shingles)
-    blocks = verifier.blocks_of(members, ["pivot"])
-    early = _smallest_ids(verifier.links_within_blocks(members.join(blocks, "pivot")))
-    result = _relabelled(sizes.withColumn("component_id", F.col("doc_id")), early)
-
-    spread = members.join(blocks.where("blocks > 1"), "pivot", "left_semi")
-    unsettled = _in_mixed_neighbourhoods(_relabelled(spread.withColumn("component_id", F.col("doc_id")), early))
-    if not unsettled.isEmpty():
-        unsettled = _in_mixed_neighbourhoods(verifier.with_enough_in_common(unsettled))
-    if not unsettled.isEmpty():
-        result = _relabelled(result, _smallest_ids(verifier.links_across_blocks(unsettled)))
-    return result.select("doc_id", "n_shingles", "component_id")
+    with short_lived_scratch():
+        signed = stored(_sign(rows, shingle_words, PartEnum(percent)))
+        sizes = signed.select("doc_id", "n_shingles")
+        members = stored(_neighbourhoods(signed).join(aggregate(sizes, ["doc_id"], size="min(n_shingles)"), "doc_id"))
+        texts = stored(rows.where(maybe_among(members)).distinct())
+
+        verifier = _Verifier(texts, shingle_words, percent, block_shingles)
+        blocks = verifier.blocks_of(members, ["pivot"])
+        early = _smallest_ids(verifier.links_within_blocks(members.join(blocks, "pivot")))
+        result = _relabelled(sizes.withColumn("component_id", F.col("doc_id")), early)
+
+        spread = members.join(blocks.where("blocks > 1"), "pivot", "left_semi")
+        unsettled = _in_mixed_neighbourhoods(_relabelled(spread.withColumn("component_id", F.col("doc_id")), early))
+        if not unsettled.isEmpty():
+            verifier = replace(verifier, texts=stored(texts.where(maybe_among(unsettled))))
+            unsettled = _in_mixed_neighbourhoods(verifier.with_enough_in_common(unsettled))
+        if not unsettled.isEmpty():
+            result = _relabelled(result, _smallest_ids(verifier.links_across_blocks(unsettled)))
+        return stored(result.select("doc_id", "n_shingles", "component_id"), outlive=True)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """The document with the smallest id in each component, with all its columns.
 
-    Rows that cannot be linked, those without words or without an id, all stay. A repeated row stays once.
+    Rows that cannot be linked, those without words or without an id, all stay. A repeated row stays once. Rows that
+    stay for certain are not shuffled.
     """
     components = similarity_components(docs, shingle_words, percent, text)
-    copies = stored(components.where("component_id != doc_id").selectExpr("doc_id as copy_id"))
-    kept = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
-    return one_row_each(kept, [F.col("doc_id"), F.xxhash64(text)])
+    ids = aggregate(components, ["doc_id"], is_copy="min(component_id) != doc_id", is_repeated="count(*) > 1")
+    doubtful = stored(ids.where("is_copy or is_repeated"))
+    in_doubt, copies = maybe_among(doubtful), doubtful.where("is_copy")
+    kept = docs.where(in_doubt).join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return docs.where(~in_doubt).union(one_row_each(kept, [F.col("doc_id"), F.xxhash64(text)]))
 
 
 def _sign(rows: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
