@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.cuckoo import DigestIndex
+from tallyhouse.llm.key_filter import maybe_among
 from tallyhouse.llm.steps import one_row_each, parts_for, stored
+from tallyhouse.sinks.tables import short_lived_scratch
 
 INDEX_BYTES = 32 << 20
 
@@ -69,21 +70,13 @@ def find_copies(docs: DataFrame, text: str = "text", index_bytes: int = INDEX_BY
 
 
 def drop_copies(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows that ``find_copies`` keeps, one for each distinct text, with all their columns."""
-    kept = stored(find_copies(docs, text).where("kept").select("keep_id", "text_sha256"))
-    digest = F.sha2(F.coalesce(docs[text], F.lit("")), 256)
-    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]) & (digest == kept["text_sha256"]), "left_semi")
-    return one_row_each(chosen, [digest])
-
-
-@dataclass
-class _Copies:
-    """The local groups of one text. ``best`` is the largest id so far and ``winner`` the group that has it."""
-
-    best: int | None
-    winner: int
-    size: int = 0
-    groups: list[int] = field(default_factory=list)
+    """The rows that ``find_copies`` keeps, with all their columns. Those without a copy are not shuffled again."""
+    with short_lived_scratch():
+        verdicts = stored(find_copies(docs, text), outlive=True)
+    in_doubt, digest = maybe_among(verdicts.where("group_size > 1")), F.sha2(F.coalesce(docs[text], F.lit("")), 256)
+    kept = verdicts.where("kept").where(in_doubt).select("keep_id", "text_sha256")
+    is_kept = docs["doc_id"].eqNullSafe(kept["keep_id"]) & (digest == kept["text_sha256"])
+    return docs.where(~in_doubt).union(one_row_each(docs.where(in_doubt).join(kept, is_kept, "left_semi"), [digest]))
 
 
 def _gather_locally(batches: Iterable[pa.RecordBatch], index_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -114,19 +107,17 @@ def _gather_locally(batches: Iterable[pa.RecordBatch], index_bytes: int) -> Iter
 
 
 def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = DigestIndex()
+    """The local group with the largest id wins. Its number breaks ties, so the order of arrival plays no role."""
+    index, verdicts = DigestIndex(), []
     for batch in batches:
-        columns = [batch[name].to_pylist() for name in ("digest", "group", "best", "size")]
-        for text, digest, group, best, size in zip(batch["content"], *columns):
-            if (copies := index.find(digest, content := text.as_py())) is None:
-                index.insert(digest, content, copies := _Copies(best, group))
-            if best is not None and (copies.best is None or best > copies.best):
-                copies.best, copies.winner = best, group
-            copies.size += size
-            copies.groups.append(group)
-    verdicts = []
+        columns = [batch[name].to_pylist() for name in ("digest", "best", "group", "size")]
+        for text, digest, best, group, size in zip(batch["content"], *columns):
+            if (groups := index.find(digest, content := text.as_py())) is None:
+                index.insert(digest, content, groups := [])
+            groups.append((best is not None, best, group, size))
     while index:
-        for _, copies in index.delete(index.stalest()):
-            verdict = {"keep_id": copies.best, "group_size": copies.size}
-            verdicts += [verdict | {"group": group, "wins": group == copies.winner} for group in copies.groups]
+        for _, groups in index.delete(index.stalest()):
+            _, keep_id, winner, _ = max(groups)
+            verdict = {"keep_id": keep_id, "group_size": sum(size for *_, size in groups)}
+            verdicts += [verdict | {"group": group, "wins": group == winner} for _, _, group, _ in groups]
     yield pa.RecordBatch.from_pylist(verdicts, _VERDICTS)
