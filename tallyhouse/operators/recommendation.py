@@ -14,6 +14,7 @@ from tallyhouse.operators.aggregates import aggregate, top_rows
 from tallyhouse.operators.joins import join_aggregate
 from tallyhouse.operators.ordered import in_order, position
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.settings import Settings
 from tallyhouse.sinks.tables import materialize
 
 FACTORS = 16
@@ -54,10 +55,11 @@ def recommend(views: DataFrame, count: int, tastes: int = TASTES) -> DataFrame:
 
 def _with_tastes(users: DataFrame, numbered_views: DataFrame, tastes: int) -> DataFrame:
     """There are no more tastes than the square root of the users, so that each has members to learn from."""
-    tastes = min(tastes, math.isqrt(users.count()))
+    spark, user_count = users.sparkSession, users.count()
+    tastes = min(tastes, math.isqrt(user_count))
     if tastes < 2:
         return users.selectExpr("user", "seen", "0 as taste")
-    blocks = shuffle_partitions(users.sparkSession)
+    blocks = min(shuffle_partitions(spark), 1 + user_count // Settings.of(spark).slice_rows)
     als = ALS(rank=FACTORS, maxIter=6, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=1).setNumBlocks(blocks)
     model = als.fit(numbered_views.selectExpr("user_no as user", "place as item", "1f as rating"))
     factors = model.userFactors.select(model.userFactors.id.alias("user_no"), array_to_vector("features").alias("raw"))

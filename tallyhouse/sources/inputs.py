@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         return messages.repartition(cores, "seq") if 2 * messages.rdd.getNumPartitions() < cores else messages
 
-    @property
+    @cached_property
     def needs_pacing(self) -> bool:
         """Whether a backlog can be larger than one instalment."""
         return any(Folder(self.spark, self._path(log)).file_count() > self.files_per_batch for log in _GROWING_LOGS)
