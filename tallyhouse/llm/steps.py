@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tallyhouse.session import shuffle_partitions, with_defaults
 from tallyhouse.sinks.tables import materialize
 
-# Once a step's rows are stored, nothing reads its shuffle files again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_OPTIONS = {
+    # Once a step's rows are stored, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, in the JVM and in Python, so it is kept well below Spark's 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Shared[T]:
@@ -30,7 +34,7 @@ class Shared[T]:
 
 def stored(rows: DataFrame, outlive: bool = False) -> DataFrame:
     """Finish a step: write its rows to the shared checkpoint folder, free its shuffle files and read the rows back."""
-    with with_defaults(rows.sparkSession, _FREE_SHUFFLES):
+    with with_defaults(rows.sparkSession, _STEP_OPTIONS):
         return materialize(rows, outlive)
 
 

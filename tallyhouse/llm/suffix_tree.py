@@ -72,7 +72,7 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text: str = "te
     texts = docs.select(whole_text(text).alias("text"))
     parts = chunks_for(texts)
     with short_lived_scratch():
-        tokens = stored(count_grams(texts, 1, 1, None, parts).select("key", "count"))
+        tokens = count_grams(texts, 1, 1, None, parts).select("key", "count")
         total, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
         root = tokens.withColumn("probability", (F.col("count") + 1) / (total + distinct + 1))
@@ -81,7 +81,7 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text: str = "te
         for depth in range(1, growth.depth + 1):
             frequent = KeyFilter.of(stacked([level.select("key") for level in levels]))
             with short_lived_scratch():
-                grams = stored(count_grams(texts, depth + 1, growth.min_count, frequent, parts))
+                grams = count_grams(texts, depth + 1, growth.min_count, frequent, parts)
                 kept, level = _test_contexts(grams, levels[-1], growth)
             levels.append(level)
             states.append(kept.withColumn("depth", F.lit(depth)))

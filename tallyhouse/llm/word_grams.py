@@ -27,8 +27,9 @@ END = 1
 # A task turns this much text into arrays at a time, and gathers what this much text yields into one part.
 _CHUNK_BYTES = 4 << 20
 
-# Texts, questions and answers together are several times the corpus, so they are shuffled in this many turns.
-_TURNS = 2
+# Shuffles that are several times the corpus are done in turns, each of which frees its disk space for the next:
+# that of word pairs, which no filter thins out much, and that of texts, questions and answers.
+_PAIR_TURNS, _SCORING_TURNS = 2, 3
 
 _COUNT = np.dtype([("context", np.int64), ("suffix", np.int64), ("count", np.int32)])
 _ANSWER = np.dtype([("weight", np.float64), ("count", np.int64)])
@@ -92,7 +93,9 @@ def count_grams(texts: DataFrame, length: int, min_count: int, frequent: KeyFilt
         return pa.table(columns, ["key", "context", "suffix", "count"])
 
     parcels = texts.select("text").mapInArrow(count_chunks, PARCELS)
-    return parcels.groupBy("part").applyInArrow(add_up, "key long, context long, suffix long, count long")
+    turns, counted = _PAIR_TURNS if length == 2 else 1, "key long, context long, suffix long, count long"
+    groups = (parcels.where(f"part % {turns} = {turn}").groupBy("part") for turn in range(turns))
+    return stacked([stored(grouped.applyInArrow(add_up, counted)) for grouped in groups])
 
 
 def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
@@ -139,7 +142,8 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
         return rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(add_up, sums)
 
     chunks = docs.selectExpr(f"pmod(xxhash64(doc_id, text), {parts}) as chunk", "doc_id", "text")
-    return stacked([stored(sum_chunks(chunks.where(f"chunk % {_TURNS} = {turn}"))) for turn in range(_TURNS)])
+    turns = (chunks.where(f"chunk % {_SCORING_TURNS} = {turn}") for turn in range(_SCORING_TURNS))
+    return stacked([stored(sum_chunks(rows)) for rows in turns])
 
 
 def _chunk_keys(chunk: pa.Table, weighted: KeyFilter, longest: int) -> tuple[pa.Array, np.ndarray, list[Ragged]]:
