@@ -40,7 +40,7 @@ def fewest_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Fil
             break
         best.sort(key=sum)
         wastes = list(accumulate(capacity - sum(filling) for filling in best))
-        emptiest = bisect_left(wastes, 2 * capacity) + 1
+        emptiest = bisect_left(wastes, min(2 * capacity, wastes[-1])) + 1
         others = draws.sample(best[emptiest:], len(best[emptiest:]))
         reopened = best[:emptiest] + others[:_OTHER_BINS]
         if better := _one_bin_less(reopened, capacity, iter(range(_SMALL_SEARCH_STEPS))):
