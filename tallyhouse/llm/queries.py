@@ -17,6 +17,7 @@ from tallyhouse.llm.exact_dedup import find_copies
 from tallyhouse.llm.jaccard_join import similarity_components
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.packing import cut_into_pieces, pack_pieces
+from tallyhouse.llm.steps import stored
 from tallyhouse.llm.suffix_tree import grow_suffix_tree, score_texts
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.top_k import quantize, top_k
@@ -94,12 +95,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows], pa.string())
 
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return decode(encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    digests = decode(encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return stored(digests)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
