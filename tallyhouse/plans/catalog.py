@@ -13,11 +13,11 @@ from tallyhouse import plans
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function in this package that takes ``(spark, data_dir)``, by name."""
+    """Every public function in this package that takes ``(spark, data_dir)``, by name."""
     queries = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
-            if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+            if function.__module__ == found.name and not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
                 queries[name] = function
     return queries
