@@ -31,6 +31,10 @@ _CHUNK_BYTES = 4 << 20
 # that of word pairs, which no filter thins out much, and that of texts, questions and answers.
 _PAIR_TURNS, _SCORING_TURNS = 2, 3
 
+# A common word comes to its part from every chunk. So counts are summed whenever this many more have arrived, and
+# one task answers no more than this many chunks: the next band of chunks gets its own copy of the part's weights.
+_MOST_UNSUMMED, _MOST_ASKERS = 1 << 21, 1 << 20
+
 _COUNT = np.dtype([("context", np.int64), ("suffix", np.int64), ("count", np.int32)])
 _ANSWER = np.dtype([("weight", np.float64), ("count", np.int64)])
 
@@ -72,7 +76,7 @@ def count_grams(texts: DataFrame, length: int, min_count: int, frequent: KeyFilt
     """``key``, ``context``, ``suffix`` and ``count`` of every n-gram that occurs ``min_count`` times or more.
 
     ``frequent`` must pass all shorter n-grams that occur so often. Counts are added up in each chunk of text
-    before they are shuffled, so the most frequent n-gram is no hotter than any other.
+    before they are shuffled, and again as they arrive, so a task never holds all the counts of a frequent n-gram.
     """
     shared = Shared(texts.sparkSession, frequent)
 
@@ -84,13 +88,9 @@ def count_grams(texts: DataFrame, length: int, min_count: int, frequent: KeyFilt
                 records = records_of(_COUNT, grams.contexts[ones], grams.suffixes[ones], counts)
                 yield pack(records, grams.keys[ones] % parts)
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        records = unpack(parcels, _COUNT).values
-        keys = pair_hash(records["context"], records["suffix"]) if length > 1 else records["suffix"]
-        ones, counts = _totals(keys, records["count"])
-        ones, counts = ones[counts >= min_count], counts[counts >= min_count]
-        columns = [keys[ones], records["context"][ones], records["suffix"][ones], counts]
-        return pa.table(columns, ["key", "context", "suffix", "count"])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _running_sums((unpack(pa.table(batch), _COUNT).values for batch in batches), length)
+        yield pa.record_batch(totals).filter(totals["count"] >= min_count)
 
     parcels = texts.select("text").mapInArrow(count_chunks, PARCELS)
     turns, counted = _PAIR_TURNS if length == 2 else 1, "key long, context long, suffix long, count long"
@@ -117,7 +117,7 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
         keys = unpack(questions, np.int64)
         known = records_of(_ANSWER, *(np.append(owned[name].to_numpy(), 0) for name in _ANSWER.names))
         found = Ragged(known.take(pd.Index(owned["key"].to_numpy()).get_indexer(keys.values)), keys.offsets)
-        return questions.set_column(1, "parcel", found.to_binary())
+        return questions.set_column(1, "parcel", found.to_binary()).drop_columns("band")
 
     def add_up(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
         doc_ids, keys, positions = _chunk_keys(chunk, shared.value, longest)
@@ -136,8 +136,11 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
 
     def sum_chunks(rows: DataFrame) -> DataFrame:
         questions = rows.groupBy("chunk").applyInArrow(ask, f"{PARCELS}, asker long")
-        owners = weights.selectExpr(f"pmod(key, {parts}) as owner", "key", "weight", "count").groupBy("owner")
-        answers = questions.groupBy("part").cogroup(owners).applyInArrow(answer, questions.schema)
+        band_chunks = _MOST_ASKERS * _SCORING_TURNS
+        asked = questions.selectExpr("*", f"asker div {band_chunks} as band").groupBy("part", "band")
+        copies = f"explode(sequence(0L, {(parts - 1) // band_chunks}L)) as copy"
+        owners = weights.selectExpr(f"pmod(key, {parts}) as owner", copies, "key", "weight", "count")
+        answers = asked.cogroup(owners.groupBy("owner", "copy")).applyInArrow(answer, questions.schema)
         sums = "doc_id long, n_tokens long, n_known long, log_counts double, weight double"
         return rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(add_up, sums)
 
@@ -160,6 +163,23 @@ def _chunk_keys(chunk: pa.Table, weighted: KeyFilter, longest: int) -> tuple[pa.
     return chunk["doc_id"], np.concatenate(keys), positions
 
 
+def _running_sums(arrivals: Iterable[np.ndarray], length: int) -> dict[str, np.ndarray]:
+    """The columns ``key``, ``context``, ``suffix`` and ``count`` of the distinct n-grams in a stream of counts."""
+
+    def summed(held: list) -> dict[str, np.ndarray]:
+        contexts, suffixes, counts = (np.concatenate([records[name] for records in held]) for name in _COUNT.names)
+        keys = pair_hash(contexts, suffixes) if length > 1 else suffixes
+        ones, counts = _totals(keys, counts)
+        return {"key": keys[ones], "context": contexts[ones], "suffix": suffixes[ones], "count": counts}
+
+    held, unsummed = [], 0
+    for records in arrivals:
+        held.append(records)
+        if (unsummed := unsummed + len(records)) > _MOST_UNSUMMED:
+            held, unsummed = [summed(held)], 0
+    return summed(held)
+
+
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one of its positions and the sum of its counts."""
     order = np.argsort(keys)

@@ -64,9 +64,12 @@ def made_up_text(draws):
     return " ".join(draws.choices(phrases, k=draws.randrange(15)))
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 29, 64], ids=["sharp filter", "saturated filter"])
-def test_scores_are_those_of_the_longest_suffix_states(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(
+    ("filter_bits", "askers"), [(1 << 29, 1 << 20), (64, 1)], ids=["sharp filter", "saturated filter and many bands"]
+)
+def test_scores_are_those_of_the_longest_suffix_states(spark, monkeypatch, filter_bits, askers):
     monkeypatch.setattr(key_filter, "_MOST_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(word_grams, "_MOST_ASKERS", askers)
     draws = random.Random(1)
     texts = [made_up_text(draws) for _ in range(400)] + [None, "", " \n"] * 3
     training = [*enumerate(texts), (None, "a b"), (None, "a b")]
@@ -90,6 +93,16 @@ def test_a_chunk_asks_the_same_whatever_order_its_rows_come_in():
     assert one.tolist() == other.tolist()
 
 
+def test_a_word_that_comes_from_every_chunk_is_summed_as_it_arrives(monkeypatch):
+    held, totals = [], word_grams._totals
+    monkeypatch.setattr(word_grams, "_MOST_UNSUMMED", 10)
+    monkeypatch.setattr(word_grams, "_totals", lambda keys, counts: held.append(len(keys)) or totals(keys, counts))
+    chunks = (np.array([(0, 7, 2**30), (0, number % 2, 1)], word_grams._COUNT) for number in range(1000))
+    summed = word_grams._running_sums(chunks, 1)
+    assert dict(zip(summed["key"], summed["count"])) == {0: 500, 1: 500, 7: 1000 * 2**30}
+    assert max(held) < 20
+
+
 def test_no_rows(spark):
     tree = grow_suffix_tree(documents(spark, []), Growth(depth=1))
     assert score_texts(documents(spark, []), tree).collect() == []
