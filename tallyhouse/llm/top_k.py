@@ -52,7 +52,7 @@ def top_k(
     Neither side is broadcast. Both are dealt into blocks of about the given numbers of rows, and each task searches
     one block of candidates for one block of queries.
     """
-    queries, candidates = (rows.select("vec_id", "vector").dropna().distinct() for rows in (queries, candidates))
+    queries, candidates = (rows.select("vec_id", "vector").dropna() for rows in (queries, candidates))
     query_blocks, candidate_blocks = queries.count() // query_block + 1, candidates.count() // candidate_block + 1
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -73,7 +73,7 @@ def segment_statistics(vectors: np.ndarray, width: int) -> np.ndarray:
 
 
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    return rows.select(
+    return rows.distinct().select(
         F.col("vec_id").alias("id"),
         F.col("vector").cast("array<long>").alias("components"),
         F.pmod(F.hash("vec_id"), F.lit(own_blocks)).alias(own),
