@@ -91,7 +91,11 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
 def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
     """A separate session with the options of ``spark`` and some more, which leaves other queries unaffected."""
     session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **options}.items() - session.conf.getAll.items():
+    # A builder can leave options in a running session, such as spark.checkpoint.dir, that ``conf.set`` refuses.
+    inherited = session._jsparkSession.sessionState().conf()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        inherited.setConfString(key, value)
+    for key, value in options.items():
         session.conf.set(key, value)
     return session
 

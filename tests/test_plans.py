@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhouse.operators.joins import Lookup, enrich
 from tallyhouse.operators.segmentation import cut_runs
@@ -105,3 +105,11 @@ def test_jobs_leave_the_callers_session_as_it_was(spark, sample_dir):
         QUERIES[name](spark, sample_dir("sf0.001"))
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_a_separate_session_inherits_options_that_were_given_to_a_running_one(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path), "spark.executor.memory": "3g", "spark.tallyhouse.slice_rows": "7"}
+    running = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    separate = session_with(running, EAGER_TO_SPLIT)
+    assert (options | EAGER_TO_SPLIT).items() <= separate.conf.getAll.items()
+    assert running.conf.getAll.items().isdisjoint(EAGER_TO_SPLIT.items())
