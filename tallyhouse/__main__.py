@@ -12,7 +12,7 @@ from tallyhouse.plans.traffic.compaction import compact_traffic_facts
 from tallyhouse.plans.traffic.facts import PAGE_FACTS
 from tallyhouse.plans.warehouse.backfills import BACKFILLS, backfill_summaries
 from tallyhouse.plans.warehouse.delivery import deliver
-from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, row_counts, run_jobs, with_dependencies
+from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, compact_summaries, row_counts, run_jobs, with_dependencies
 from tallyhouse.session import build_session
 from tallyhouse.sinks.broker import KafkaBroker
 from tallyhouse.sinks.serving import ServingDatabase
@@ -61,8 +61,9 @@ def run_command(options: argparse.Namespace) -> None:
     if warehouse.mode is Mode.LIVE:
         warehouse.await_failure()
         return
-    for folder in compact_traffic_facts(warehouse) if options.compact else ():
-        print(f"replaced: {folder}")
+    if options.compact:
+        for folder in compact_traffic_facts(warehouse) + compact_summaries(warehouse, jobs):
+            print(f"replaced: {folder}")
     row_counts(warehouse, jobs).show(len(jobs), truncate=False)
 
 
@@ -110,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--fact-rules", metavar="PARQUET", help="the fact rules to start from")
     run.add_argument("--rules-as-of", metavar="TIME", help="when those rules were copied, on the shop's clock")
     run.add_argument("--run-date", type=date.fromisoformat, help="a cur_date in place of each window's own day")
-    run.add_argument("--compact", action="store_true", help="afterwards, merge the small files of the traffic facts")
+    run.add_argument("--compact", action="store_true", help="afterwards, merge small files of traffic facts and summaries")
     run.add_argument("--synced-lookups", action="store_true", help="look dimensions up in what dim_sync stores")
     run.add_argument("--kafka", metavar="SERVERS", help="read the logs from Kafka and publish the facts to it")
     run.add_argument("--serving", metavar="JDBC_URL", help="also load the summaries into this database")

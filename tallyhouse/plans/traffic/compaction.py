@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.plans.traffic.facts import KINDS, run_traffic_split
-from tallyhouse.session import concurrently
-from tallyhouse.sinks.compaction import compact_partitions
+from tallyhouse.sinks.compaction import compact_tables
 from tallyhouse.sources.behaviour import VALID_LOGS
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.replay import Deliveries, even_cuts
@@ -18,8 +17,7 @@ from tallyhouse.streaming.warehouse import Mode, Warehouse
 
 def compact_traffic_facts(warehouse: Warehouse) -> list[str]:
     """Compact the days that have new facts, in all five outputs. Returns the replaced folders that are still there."""
-    compactions = (partial(compact_partitions, warehouse.table(kind.table)) for kind in KINDS.values())
-    return [folder for left in concurrently(warehouse.spark, *compactions) for folder in left]
+    return compact_tables(warehouse.spark, [warehouse.table(kind.table) for kind in KINDS.values()])
 
 
 def traffic_storage_report(warehouse: Warehouse) -> DataFrame:

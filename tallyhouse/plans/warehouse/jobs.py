@@ -18,6 +18,7 @@ from tallyhouse.plans.traffic import facts, monitors
 from tallyhouse.plans.traffic import summaries as traffic
 from tallyhouse.plans.users import logins, registrations
 from tallyhouse.sinks.batch_tables import TableSpec
+from tallyhouse.sinks.compaction import compact_tables
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.warehouse import Warehouse
 
@@ -100,6 +101,17 @@ def run_jobs(warehouse: Warehouse, names: Iterable[str] = tuple(LAYER_JOBS)) ->
         job.result()
 
 
+def compact_summaries(warehouse: Warehouse, names: Iterable[str] = tuple(LAYER_JOBS)) -> list[str]:
+    """Merge the closed windows of these jobs' summaries, which come in a folder per micro-batch, into files by day.
+
+    Open windows stay in the saved state, and a serving database gets the same days again at its next load. Returns
+    the replaced folders that are still there.
+    """
+    outputs = [JOBS[name].output for name in names]
+    appended = [spec for spec in outputs if isinstance(spec, TableSpec) and spec.window and not spec.key]
+    return compact_tables(warehouse.spark, [warehouse.table(spec) for spec in appended])
+
+
 def row_counts(warehouse: Warehouse, names: Iterable[str] = tuple(LAYER_JOBS)) -> DataFrame:
     """How many rows each job has written."""
     counts = (JOBS[name].written(warehouse).selectExpr(f"'{name}' as job", "count(*) as row_ct") for name in names)

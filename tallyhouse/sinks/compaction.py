@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.session import cached
+from tallyhouse.session import cached, concurrently
 from tallyhouse.sinks.batch_tables import PartitionedTable
 
 ROWS_PER_FILE = 1_000_000
@@ -28,3 +32,9 @@ def compact_partitions(table: PartitionedTable, rows_per_file: int = ROWS_PER_FI
             arranged = rows.join(broadcast_if_small(sizes), keys).repartition(*keys, file)
             table.rewrite(arranged, through=max(appended)[0], arranged=True)
     return table.discard_replaced()
+
+
+def compact_tables(spark: SparkSession, tables: Iterable[PartitionedTable]) -> list[str]:
+    """Compact several tables side by side. Returns the replaced folders that are still there."""
+    compactions = (partial(compact_partitions, table) for table in tables)
+    return [folder for left in concurrently(spark, *compactions) for folder in left]

@@ -3,6 +3,8 @@
 import json
 import random
 import time
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,13 +14,15 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.trade.carts import CART_USERS
 from tallyhouse.plans.trade.orders import ORDER_FACTS, run_order_detail
 from tallyhouse.plans.traffic.monitors import VIEW_COUNTS, run_view_window
-from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, run_jobs
+from tallyhouse.plans.traffic.summaries import TRAFFIC, run_traffic_window
+from tallyhouse.plans.traffic.views import views_from_log
+from tallyhouse.plans.warehouse.jobs import JOBS, LAYER_JOBS, compact_summaries, run_jobs
 from tallyhouse.session import configured, session_with
 from tallyhouse.sinks import batch_tables
 from tallyhouse.sources.behaviour import PAGE_VIEWS
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.streaming.joins import strays_table
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import even_cuts, replay
 from tallyhouse.streaming.stages import consume
 from tallyhouse.streaming.warehouse import Mode, Warehouse
 from tests.support import (
@@ -157,6 +161,41 @@ def test_in_real_arrival_order_every_missing_line_is_reported(spark, sample_dir)
     assert len(wanted & found) > 0.97 * len(wanted)
 
 
+def test_in_real_arrival_order_windows_lack_only_views_that_are_listed_as_late(spark, sample_dir):
+    data_dir, job = sample_dir("sf0.01"), partial(run_traffic_window, source=views_from_log)
+    cuts = even_cuts(Inputs(spark, data_dir).table("topic_log"), 4)
+    warehouse = replay(session_with(spark, FEW_PARTITIONS), data_dir, "topic_log", "seq", cuts, job)
+    windows = warehouse.table(TRAFFIC.table).read()
+
+    def totals(key, measure):
+        wanted = expected(data_dir, "dws_traffic_window", f"{key}, sum({measure})", "group by 1")
+        return Counter(dict(windows.groupBy(key).sum(measure).collect())), Counter(dict(wanted))
+
+    stt = "strftime(epoch_ms(window_end_ts - 10000 + 28800000), '%Y-%m-%d %H:%M:%S')"
+    late = Counter(start for (start,) in expected(data_dir, "late_page_views", stt))
+    views, all_views = totals("stt", "pv_ct")
+    assert all_views - late <= views <= all_views
+    visitors, all_visitors = totals("cur_date", "uv_ct")
+    assert all_visitors - Counter(start[:10] for start in late.elements()) <= visitors <= all_visitors
+
+
+def test_a_compacted_summary_resumes_with_every_window_once(inputs, warehouse):
+    running = warehouse(Mode.CATCH_UP)
+    for offsets_ms in ([0, 1, 20_000], [40_000]):
+        inputs.send("topic_log", *(view(ts=NOON_MS + offset) for offset in offsets_ms))
+        run_view_window(running)
+    summary = running.table(VIEW_COUNTS.table)
+    assert len(summary.read().inputFiles()) == 2
+
+    assert compact_summaries(running, JOBS) == []
+    assert len(summary.read().inputFiles()) == 1 and not summary.partitions()
+
+    inputs.send("topic_log", view(ts=NOON_MS + 41_000))
+    run_view_window(resumed := warehouse())
+    windows = resumed.table(VIEW_COUNTS.table).read()
+    assert rows_of(windows, "right(stt, 2)", "pv_ct") == [("00", 2), ("20", 1), ("40", 2)]
+
+
 def test_a_start_without_new_input_writes_nothing(spark, restarted):
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in Path(restarted.output.path).rglob("*.parquet")}
