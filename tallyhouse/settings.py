@@ -23,6 +23,7 @@ class Settings:
         line_memory_seconds: how long live jobs must remember an order line's last amounts; 0 is for ever.
         slice_rows: a key with fewer rows than this is never split across tasks.
         broadcast_rows: the most rows of keys or rules that a job asks Spark to broadcast.
+        log_task_bytes: how many stored bytes of a log a streaming job gives to one task.
     """
 
     database: str = "shop"
@@ -32,6 +33,7 @@ class Settings:
     line_memory_seconds: int = 0
     slice_rows: int = 25_000
     broadcast_rows: int = 200_000
+    log_task_bytes: int = 8 << 20
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:

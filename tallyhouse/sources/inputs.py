@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import Clock
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sources.log_files import stream_log_files
 from tallyhouse.sources.records import Records
 
 MESSAGES = "seq bigint, arrived_at timestamp, payload string"
@@ -77,12 +78,8 @@ class Inputs:
 
     def stream(self, log: str) -> DataFrame:
         """A log's raw messages as a stream, of which each batch takes all that has arrived."""
-        reader = self.spark.readStream.schema(SCHEMAS[log]).option("recursiveFileLookup", "true")
-        if self._paced:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream refuses a path to a single file, but takes a pattern that matches one.
-        parent, _, name = self._path(log).rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
+        files_per_batch = self.files_per_batch if self._paced else None
+        return stream_log_files(self.spark, self._path(log), SCHEMAS[log], files_per_batch)
 
     def select(self, records: Records, *columns: str) -> DataFrame:
         """The wanted records of a log, re-delivered messages included."""

@@ -39,6 +39,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     **FINE_GRAINED_TASKS,
     **SPLIT_HOT_KEYS,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
