@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.traffic import facts
+from tallyhouse.plans.warehouse import boards
 from tallyhouse.session import session_with
 from tests.support import FEW_PARTITIONS, NOON_MS, assert_matches_sql, view
 
@@ -55,3 +56,10 @@ def test_the_traffic_split_holds_a_backlog_in_small_tasks(spark, inputs, tmp_pat
     assert_matches_sql(facts.dwd_traffic_split(session, inputs.path), inputs.path, "dwd_traffic_split")
     assert max(split_tasks) <= VIEWS / 5
     assert session.conf.getAll == before
+
+
+def test_the_product_board_holds_a_backlog_in_small_tasks(spark, inputs, tmp_path, split_tasks):
+    _send_backlog(inputs, tmp_path)
+    board = boards.sku_daily_board(session_with(spark, SMALL_TASKS), inputs.path)
+    assert board.select("sku_id", "view_ct", "device_ct").collect() == [("1", VIEWS, 7)]
+    assert max(split_tasks) <= VIEWS / 5
