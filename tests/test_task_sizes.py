@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.traffic import facts
-from tallyhouse.plans.warehouse import boards
+from tallyhouse.plans.warehouse import boards, jobs
 from tallyhouse.session import session_with
 from tests.support import FEW_PARTITIONS, NOON_MS, assert_matches_sql, view
 
@@ -63,3 +63,10 @@ def test_the_product_board_holds_a_backlog_in_small_tasks(spark, inputs, tmp_pat
     board = boards.sku_daily_board(session_with(spark, SMALL_TASKS), inputs.path)
     assert board.select("sku_id", "view_ct", "device_ct").collect() == [("1", VIEWS, 7)]
     assert max(split_tasks) <= VIEWS / 5
+
+
+def test_the_whole_warehouse_holds_a_backlog_in_small_tasks(spark, inputs, tmp_path, split_tasks):
+    _send_backlog(inputs, tmp_path)
+    report = jobs.warehouse_run_all(session_with(spark, SMALL_TASKS), inputs.path)
+    assert report.where("job = 'dwd_traffic_split'").first().row_ct == VIEWS
+    assert max(split_tasks) <= VIEWS / 5
