@@ -70,3 +70,10 @@ def test_the_whole_warehouse_holds_a_backlog_in_small_tasks(spark, inputs, tmp_p
     report = jobs.warehouse_run_all(session_with(spark, SMALL_TASKS), inputs.path)
     assert report.where("job = 'dwd_traffic_split'").first().row_ct == VIEWS
     assert max(split_tasks) <= VIEWS / 5
+
+
+def test_the_traffic_board_holds_a_backlog_in_small_tasks(spark, inputs, tmp_path, split_tasks):
+    _send_backlog(inputs, tmp_path)
+    board = boards.traffic_layers_end_to_end(session_with(spark, SMALL_TASKS), inputs.path)
+    assert board.select("pv_ct", "uv_ct").collect() == [(VIEWS, 7)]
+    assert max(split_tasks) <= VIEWS / 5
