@@ -35,6 +35,7 @@ LIVE_TRIGGER = "5 seconds"
 # Later than any date that can be written with a four-digit year.
 _END_OF_TIME_MS = 10**15
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     **FINE_GRAINED_TASKS,
@@ -250,9 +251,17 @@ def _handle_cached(handle: BatchHandler, batch: DataFrame, batch_id: int) -> Non
     """Spark turns adaptive execution off for stateful queries; the handler's own joins and writes need it."""
     with cached(batch):
         if batch.count():
-            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), short_lived_scratch():
+            adaptive = {"spark.sql.adaptive.enabled": "true", _FIRST_PARTITIONS: str(_partitions_for(batch))}
+            with configured(batch.sparkSession, adaptive), short_lived_scratch():
                 handle(batch, batch_id)
 
 
+def _partitions_for(batch: DataFrame) -> int:
+    """A batch is shuffled into at least as many pieces as it came in, so a larger one makes no larger tasks."""
+    options = batch.sparkSession.conf
+    usual = options.get(_FIRST_PARTITIONS, None) or options.get("spark.sql.shuffle.partitions")
+    return max(int(usual), batch.rdd.getNumPartitions())
+
+
 def _last_batch_id(query: StreamingQuery) -> int:
     return query.lastProgress.batchId if query.lastProgress else -1

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.traffic import facts
+from tallyhouse.plans.traffic import facts, monitors
 from tallyhouse.plans.warehouse import boards, jobs
 from tallyhouse.session import session_with
 from tests.support import FEW_PARTITIONS, NOON_MS, assert_matches_sql, view
@@ -77,3 +77,18 @@ def test_the_traffic_board_holds_a_backlog_in_small_tasks(spark, inputs, tmp_pat
     board = boards.traffic_layers_end_to_end(session_with(spark, SMALL_TASKS), inputs.path)
     assert board.select("pv_ct", "uv_ct").collect() == [(VIEWS, 7)]
     assert max(split_tasks) <= VIEWS / 5
+
+
+def test_log_deduplication_reads_and_shuffles_a_backlog_in_small_tasks(spark, inputs, tmp_path, monkeypatch):
+    sizes, aggregate = [], monitors.aggregate
+
+    def measured(logs, keys, **measures):
+        firsts = aggregate(logs, keys, **measures)
+        sizes.extend(map(_most_rows_in_a_task, (logs, firsts)))
+        return firsts
+
+    monkeypatch.setattr(monitors, "aggregate", measured)
+    _send_backlog(inputs, tmp_path)
+    _send_backlog(inputs, tmp_path)
+    assert monitors.stream_log_dedup(session_with(spark, SMALL_TASKS), inputs.path).count() == VIEWS
+    assert max(sizes) <= VIEWS / 5
