@@ -5,6 +5,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
+from tallyhouse.functions import json_fields
 from tallyhouse.functions.json_fields import (
     Items,
     Present,
@@ -13,6 +14,7 @@ from tallyhouse.functions.json_fields import (
     decode,
     epoch_seconds,
     integer,
+    json_texts,
     may_mention,
     text,
 )
@@ -101,3 +103,26 @@ def test_only_one_well_formed_object_is_a_record(spark):
 def test_skipping_unparsed_messages_allows_for_escapes(spark):
     payloads = ['{"table":"cart_info"}', '{"table":"c\\u0061rt_info"}', '{"table":"user_info"}']
     assert [row.payload for row in _messages(spark, payloads).where(may_mention("cart_info")).collect()] == payloads[:2]
+
+
+def _members(spark, container, payloads):
+    return [row[0] for row in _messages(spark, payloads).selectExpr(json_texts("payload", container)).collect()]
+
+
+def test_members_keep_their_numbers_as_written(spark):
+    objects = {
+        '{"a":{"b":1.50},"c":1e3}': {"a": '{"b":1.50}', "c": "1e3"},
+        '{"a":1.5}': {"a": "1.5"},
+        '{"a": [2.10], "b": "x", "c": null}': {"a": "[2.10]", "b": "x", "c": None},
+        None: None,
+    }
+    assert _members(spark, "map", list(objects)) == list(objects.values())
+    assert _members(spark, "array", ['[{"b":1.50},"x",null]', "[]"]) == [['{"b":1.50}', "x", None], []]
+
+
+def test_members_that_spell_their_text_again_are_not_searched_for_numbers(spark, monkeypatch):
+    # With these patterns, any text that is searched comes out ruined.
+    monkeypatch.setattr(json_fields, "_FRAGILE_NUMBER", ".")
+    monkeypatch.setattr(json_fields, "_NEXT_FRACTION", "(.)(.)")
+    assert _members(spark, "map", ['{"a":{"b":"v1.0"},"ts":7}']) == [{"a": '{"b":"v1.0"}', "ts": "7"}]
+    assert _members(spark, "array", ['[{"b":1.5},2]']) == [['{"b":1.5}', "2"]]
