@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.parcels import PARCELS, pack, unpack
 from tallyhouse.llm.steps import Shared
 
 _FILTER_BITS_PER_KEY, _MOST_FILTER_BITS = 32, 1 << 29
+_KEYS_PER_PAGE, _BATCHES_PER_PARCEL = 1 << 17, 32
 
 
 @dataclass(frozen=True)
@@ -25,7 +29,7 @@ class KeyFilter:
 
     @classmethod
     def of(cls, keys: DataFrame) -> KeyFilter:
-        size = min(1 << (keys.count() * _FILTER_BITS_PER_KEY + 63).bit_length(), _MOST_FILTER_BITS)
+        size = _size_for(keys.count())
         page_bits = min(size, 1 << 16)
 
         def fill(bits: pa.Table) -> pa.Table:
@@ -35,6 +39,31 @@ class KeyFilter:
 
         places = keys.selectExpr(f"key & {size - 1} as bit").distinct().selectExpr("*", f"bit div {page_bits} as page")
         pages = places.groupBy("page").applyInArrow(fill, "page long, bits binary").toArrow()
+        return cls._of_pages(pages, size, page_bits)
+
+    @classmethod
+    def of_many(cls, keys: DataFrame) -> KeyFilter:
+        """The same filter for millions of keys that seldom repeat. They are shuffled in parcels, not a row each."""
+        count = keys.count()
+        size = _size_for(count)
+        page_bits = max(size >> (count // _KEYS_PER_PAGE).bit_length(), min(size, 1 << 10))
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in batched(batches, _BATCHES_PER_PARCEL):
+                places = (pa.Table.from_batches(some)["key"].to_numpy() & size - 1).astype(np.uint32)
+                yield pack(places, places // page_bits)
+
+        def fill(parcels: pa.Table) -> pa.Table:
+            page = np.zeros(page_bits, bool)
+            page[unpack(parcels, np.uint32).values % page_bits] = True
+            return pa.table({"page": parcels["part"][:1], "bits": [np.packbits(page, bitorder="little").tobytes()]})
+
+        parcels = keys.select("key").mapInArrow(deal, PARCELS)
+        pages = parcels.groupBy("part").applyInArrow(fill, "page long, bits binary").toArrow()
+        return cls._of_pages(pages, size, page_bits)
+
+    @classmethod
+    def _of_pages(cls, pages: pa.Table, size: int, page_bits: int) -> KeyFilter:
         bits = np.zeros((size // page_bits, page_bits // 8), np.uint8)
         for page, filled in zip(pages["page"].to_pylist(), pages["bits"]):
             bits[page] = np.frombuffer(filled.as_buffer(), np.uint8)
@@ -44,6 +73,10 @@ class KeyFilter:
         return self.bits[keys >> 3 & len(self.bits) - 1] >> (keys.astype(np.uint8) & 7) & 1 == 1
 
 
+def _size_for(keys: int) -> int:
+    return min(1 << (keys * _FILTER_BITS_PER_KEY + 63).bit_length(), _MOST_FILTER_BITS)
+
+
 def maybe_among(wanted: DataFrame) -> Column:
     """A test that every ``doc_id`` of ``wanted`` passes, and few others. It needs no shuffle of the tested rows."""
     key = F.xxhash64(F.col("doc_id").cast("long"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.key_filter import KeyFilter
 from tallyhouse.llm.steps import stacked, stored, whole_text
-from tallyhouse.llm.word_grams import chunks_for, count_grams, sum_weights
+from tallyhouse.llm.word_grams import NO_DICTIONARIES, count_grams, sum_weights, tokenized
 from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.session import with_defaults
 from tallyhouse.sinks.tables import short_lived_scratch
 
 
@@ -70,18 +71,18 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth(), text: str = "te
     root that knows no token.
     """
     texts = docs.select(whole_text(text).alias("text"))
-    parts = chunks_for(texts)
-    with short_lived_scratch():
-        tokens = count_grams(texts, 1, 1, None, parts).select("key", "count")
+    with short_lived_scratch(), with_defaults(docs.sparkSession, NO_DICTIONARIES):
+        chunks, parts = tokenized(texts)
+        tokens = count_grams(chunks, 1, 1, None, parts).select("key", "count")
         total, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
         root = tokens.withColumn("probability", (F.col("count") + 1) / (total + distinct + 1))
         levels, states = [root.where(F.col("count") >= growth.min_count)], []
         weights = [tokens.withColumn("weight", F.lit(0.0))]
         for depth in range(1, growth.depth + 1):
-            frequent = KeyFilter.of(stacked([level.select("key") for level in levels]))
+            frequent = KeyFilter.of_many(stacked([level.select("key") for level in levels]))
             with short_lived_scratch():
-                grams = count_grams(texts, depth + 1, growth.min_count, frequent, parts)
+                grams = count_grams(chunks, depth + 1, growth.min_count, frequent, parts)
                 kept, level = _test_contexts(grams, levels[-1], growth)
             levels.append(level)
             states.append(kept.withColumn("depth", F.lit(depth)))

@@ -6,83 +6,142 @@ without the first. An n-gram can be frequent only if both are, so longer keys ar
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, pair_hash, run_starts, text_slices
+from tallyhouse.llm.arrays import Ragged, bounded_slices, pair_hash, run_starts
 from tallyhouse.llm.key_filter import KeyFilter
 from tallyhouse.llm.parcels import PARCELS, pack, records_of, unpack
-from tallyhouse.llm.steps import Shared, parts_for, stacked, stored
+from tallyhouse.llm.steps import parts_for, stacked, stored
 from tallyhouse.llm.words import Words
+from tallyhouse.session import with_defaults
+from tallyhouse.sinks.tables import short_lived_scratch
 
 # The key of the token that ends a text. It also stands before each text, as the context of the first word.
 END = 1
 
 # A task turns this much text into arrays at a time, and gathers what this much text yields into one part.
 _CHUNK_BYTES = 4 << 20
+# What a text counts for beyond its own bytes, so that empty ones fill a chunk too.
+_ROW_BYTES = 16
+# Keys are made for about this many tokens at a time, so that the arrays in between stay in the processor's cache.
+_BLOCK_TOKENS = 1 << 15
 
 # Shuffles that are several times the corpus are done in turns, each of which frees its disk space for the next:
-# that of word pairs, which no filter thins out much, and that of texts, questions and answers.
+# that of word pairs, which no filter thins out much, and that of questions and answers.
 _PAIR_TURNS, _SCORING_TURNS = 2, 3
 
+# A stored chunk is one row of some megabytes. Left alone, Parquet holds hundreds of rows or more at a time.
+_FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "4", "parquet.page.size.row.check.min": "1"}
+
+# Keys are hashes, for which Parquet would build a dictionary only to give it up.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 _COUNT = np.dtype([("context", np.int64), ("suffix", np.int64), ("count", np.int32)])
 _ANSWER = np.dtype([("weight", np.float64), ("count", np.int64)])
+_WEIGHT = np.dtype([("key", np.int64), *_ANSWER.descr])
 
 
 @dataclass(frozen=True)
 class _Grams:
-    """N-grams of one length, by the position of their last token."""
+    """N-grams of one length. ``keys`` has a row per text, and the other arrays run parallel to its values."""
 
-    ends: np.ndarray
     contexts: np.ndarray
     suffixes: np.ndarray
-    keys: np.ndarray
+    keys: Ragged
 
     @classmethod
-    def by_length(cls, texts: pa.Array, frequent: KeyFilter | None, longest: int) -> Iterator[tuple[_Grams, Ragged]]:
-        """For each length from 1 on, the n-grams and their keys in a row per text."""
-        words = Words.of(texts).hashes()
-        tokens = Ragged.of(np.insert(words.values, np.repeat(words.offsets, 2)[1:-1], END), words.lengths + 2)
-        predicted = np.ones(len(tokens.values), bool)
-        predicted[tokens.offsets[:-1]] = False
-        ends, keys = np.arange(len(predicted), dtype=np.int32), tokens.values
-
-        singles = tokens.filter(predicted)
-        yield cls(ends[predicted], np.zeros_like(singles.values), singles.values, singles.values), singles
+    def by_length(cls, tokens: Ragged, frequent: KeyFilter | None, longest: int) -> Iterator[_Grams]:
+        keys, offsets = tokens.values, tokens.offsets
+        adjoins_next = np.ones(len(keys) - 1, bool)
+        adjoins_next[offsets[1:-1] - 1] = False
         for _ in range(1, longest):
-            passed = frequent.passes(keys) if frequent else np.ones(len(keys), bool)
-            last = np.flatnonzero(passed[:-1] & passed[1:] & (np.diff(ends) == 1) & predicted[ends[1:]]) + 1
-            ends, contexts, suffixes = ends[last], keys[last - 1], keys[last]
-            keys = pair_hash(contexts, suffixes)
-            yield cls(ends, contexts, suffixes, keys), Ragged(keys, np.searchsorted(ends, tokens.offsets))
+            if frequent:
+                passed = frequent.passes(keys)
+                adjoins_next &= passed[:-1] & passed[1:]
+            firsts = np.flatnonzero(adjoins_next)
+            contexts, suffixes = keys.take(firsts), keys[1:].take(firsts)
+            keys, offsets = pair_hash(contexts, suffixes), np.searchsorted(firsts, offsets)
+            adjoins_next = np.diff(firsts) == 1
+            yield cls(contexts, suffixes, Ragged(keys, offsets))
+
+
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of a chunk: ``texts`` has a row per text, of positions in ``keys``, with ``END`` first and last."""
+
+    keys: np.ndarray
+    texts: Ragged
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray) -> _Tokens:
+        words = Words.of(texts.combine_chunks())
+        rows, end = words.texts, len(words.distinct)
+        each_once = Words(words.distinct, Ragged(np.arange(end), np.array([0, end])))
+        framed = np.insert(rows.values, np.repeat(rows.offsets, 2)[1:-1], end)
+        return cls(np.append(each_once.hashes().values, END), Ragged.of(framed, rows.lengths + 2))
+
+    @classmethod
+    def each_in(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[_Tokens]:
+        """The chunks that ``tokenized`` has stored."""
+        for batch in batches:
+            for keys, positions, offsets in zip(batch["keys"], batch["positions"], batch["offsets"]):
+                yield cls(np.frombuffer(keys.as_py(), np.int64), _decoded(positions, offsets))
+
+    def longer_grams(self, frequent: KeyFilter | None, longest: int) -> Iterator[list[_Grams]]:
+        """For one block of whole texts after the other, the n-grams of each length from 2 on."""
+        for block in _blocks(self.texts):
+            yield list(_Grams.by_length(Ragged(self.keys.take(block.values), block.offsets), frequent, longest))
 
 
-def chunks_for(texts: DataFrame) -> int:
-    """Into how many chunks the texts, and into how many parts their keys, are dealt."""
-    return parts_for(texts, F.octet_length("text") + 16, _CHUNK_BYTES)
+def tokenized(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the texts into tokens once for all counts: a stored row per chunk, and into how many parts keys are dealt."""
 
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, _text_sizes):
+            tokens = _Tokens.of(chunk["text"])
+            size = int(_text_sizes(chunk).sum())
+            yield pa.record_batch({"size": [size], "keys": [tokens.keys.tobytes()], **_encoded(tokens.texts)})
 
-def count_grams(texts: DataFrame, length: int, min_count: int, frequent: KeyFilter | None, parts: int) -> DataFrame:
+    chunks = _stored(texts.select("text").mapInArrow(cut, "size long, keys binary, positions binary, offsets binary"))
+    return chunks, parts_for(chunks, F.col("size"), _CHUNK_BYTES)
+
+
+def count_grams(chunks: DataFrame, length: int, min_count: int, frequent: KeyFilter | None, parts: int) -> DataFrame:
     """``key``, ``context``, ``suffix`` and ``count`` of every n-gram that occurs ``min_count`` times or more.
 
-    ``frequent`` must pass all shorter n-grams that occur so often. Counts are added up in each chunk of text
-    before they are shuffled, so the most frequent n-gram is no hotter than any other.
+    ``chunks`` come from ``tokenized``. ``frequent`` must pass all shorter n-grams that occur so often. Counts are added
+    up in each chunk before they are shuffled, so the most frequent n-gram is no hotter than any other.
     """
-    shared = Shared(texts.sparkSession, frequent)
-
-    def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], _CHUNK_BYTES):
-                *_, (grams, _) = _Grams.by_length(batch["text"][rows], shared.value, length)
-                ones, counts = _totals(grams.keys, np.ones(len(grams.keys), np.int32))
-                records = records_of(_COUNT, grams.contexts[ones], grams.suffixes[ones], counts)
-                yield pack(records, grams.keys[ones] % parts)
+    bits = chunks.sparkSession.sparkContext.broadcast(frequent.bits) if frequent else None
+    turns = _PAIR_TURNS if length == 2 else 1
+
+    def count_singles(tokens: _Tokens) -> pa.RecordBatch:
+        counts = np.bincount(np.delete(tokens.texts.values, tokens.texts.offsets[:-1]))
+        keys = tokens.keys[counts > 0]
+        return pack(records_of(_COUNT, np.zeros_like(keys), keys, counts[counts > 0]), _remainders(keys, parts))
+
+    def count_longer(tokens: _Tokens, turn: int) -> pa.RecordBatch:
+        found = []
+        for *_, grams in tokens.longer_grams(KeyFilter(bits.value) if bits else None, length):
+            due = np.flatnonzero(_remainders(grams.keys.values, turns) == turn)
+            found.append([column.take(due) for column in (grams.keys.values, grams.contexts, grams.suffixes)])
+        keys, contexts, suffixes = map(np.concatenate, zip(*found))
+        found.clear()
+        ones, counts = _totals(keys, np.ones(len(keys), np.int8))
+        return pack(records_of(_COUNT, contexts[ones], suffixes[ones], counts), _remainders(keys, parts)[ones])
+
+    def count_chunks(turn: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _Tokens.each_in(batches):
+            yield count_longer(tokens, turn) if length > 1 else count_singles(tokens)
 
     def add_up(parcels: pa.Table) -> pa.Table:
         records = unpack(parcels, _COUNT).values
@@ -92,10 +151,9 @@ def count_grams(texts: DataFrame, length: int, min_count: int, frequent: KeyFilt
         columns = [keys[ones], records["context"][ones], records["suffix"][ones], counts]
         return pa.table(columns, ["key", "context", "suffix", "count"])
 
-    parcels = texts.select("text").mapInArrow(count_chunks, PARCELS)
-    turns, counted = _PAIR_TURNS if length == 2 else 1, "key long, context long, suffix long, count long"
-    groups = (parcels.where(f"part % {turns} = {turn}").groupBy("part") for turn in range(turns))
-    return stacked([stored(grouped.applyInArrow(add_up, counted)) for grouped in groups])
+    counted = "key long, context long, suffix long, count long"
+    groups = (chunks.mapInArrow(partial(count_chunks, turn), PARCELS).groupBy("part") for turn in range(turns))
+    return stacked([_stored(grouped.applyInArrow(add_up, counted)) for grouped in groups])
 
 
 def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
@@ -103,61 +161,133 @@ def sum_weights(docs: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, the sum of ``weight``, and over single tokens ``n_known``, those with a count,
     and ``log_counts``, the sum of ``log10(count + 1)``. The weights are not broadcast. Each chunk of documents asks
-    once for each distinct key that may have a weight, the parts that own the keys answer in the same order, and the
-    answers are brought to the chunk.
+    once for each distinct key that may have a weight and notes where each answer belongs. The parts that own the keys
+    answer in the same order, and the answers are brought to those notes, so the texts are not needed again.
     """
-    parts, shared = chunks_for(docs), Shared(docs.sparkSession, KeyFilter.of(weights))
-
-    def ask(chunk: pa.Table) -> pa.Table:
-        _, keys, _ = _chunk_keys(chunk, shared.value, longest)
-        parcels = pa.table(pack(keys, keys % parts))
-        return parcels.append_column("asker", pa.repeat(chunk["chunk"][0], len(parcels)))
-
-    def answer(questions: pa.Table, owned: pa.Table) -> pa.Table:
-        keys = unpack(questions, np.int64)
-        known = records_of(_ANSWER, *(np.append(owned[name].to_numpy(), 0) for name in _ANSWER.names))
-        found = Ragged(known.take(pd.Index(owned["key"].to_numpy()).get_indexer(keys.values)), keys.offsets)
+    parts = parts_for(docs, F.octet_length("text") + _ROW_BYTES, _CHUNK_BYTES)
+    bits = docs.sparkSession.sparkContext.broadcast(KeyFilter.of_many(weights).bits)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, _text_sizes):
+            doc_ids, keys, positions = _chunk_keys(chunk, KeyFilter(bits.value), longest)
+            owners = _remainders(keys, parts)
+            places = np.empty(len(keys), np.uint32)
+            places[np.argsort(owners, kind="stable")] = np.arange(len(keys))
+            lists = {"doc_ids": doc_ids, "questions": pack(keys, owners).to_struct_array()}
+            row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+            yield pa.record_batch(row | _encoded(Ragged(places[positions.values], positions.offsets)))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, lambda rows: np.full(len(rows), _WEIGHT.itemsize)):
+            records = records_of(_WEIGHT, *(chunk[name].to_numpy() for name in _WEIGHT.names))
+            yield pack(records, _remainders(records["key"], parts))
+
+    def answer(questions: pa.Table, dealt: pa.Table) -> pa.Table:
+        keys, owned = unpack(questions, np.int64), unpack(dealt, _WEIGHT).values
+        known = records_of(_ANSWER, *(np.append(owned[name], 0) for name in _ANSWER.names))
+        found = Ragged(known.take(pd.Index(owned["key"].copy()).get_indexer(keys.values)), keys.offsets)
         return questions.set_column(1, "parcel", found.to_binary())
 
     def add_up(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
-        doc_ids, keys, positions = _chunk_keys(chunk, shared.value, longest)
-        answers = np.empty(len(keys), _ANSWER)
-        answers[np.argsort(keys % parts, kind="stable")] = unpack(parcels.sort_by("part"), _ANSWER).values
-        tokens = positions[0]
+        doc_ids, grams = chunk["doc_ids"][0].values, _decoded(chunk["positions"][0], chunk["offsets"][0])
+        answers = unpack(parcels.sort_by("part"), _ANSWER).values
+        tokens = Ragged(grams.values[: grams.offsets[len(doc_ids)]], grams.offsets[: len(doc_ids) + 1])
         return pa.table(
             {
                 "doc_id": doc_ids,
                 "n_tokens": tokens.lengths,
-                "n_known": tokens.sums((answers["count"] > 0)[tokens.values]),
-                "log_counts": tokens.sums(np.log10(answers["count"] + 1)[tokens.values]),
-                "weight": sum(rows.sums(answers["weight"][rows.values]) for rows in positions),
+                "n_known": _sums(tokens, answers["count"] > 0),
+                "log_counts": _sums(tokens, np.log10(answers["count"] + 1)),
+                "weight": sum(_sums(grams, answers["weight"].copy()).reshape(longest, -1)),
             }
         )
 
-    def sum_chunks(rows: DataFrame) -> DataFrame:
-        questions = rows.groupBy("chunk").applyInArrow(ask, f"{PARCELS}, asker long")
-        owners = weights.selectExpr(f"pmod(key, {parts}) as owner", "key", "weight", "count").groupBy("owner")
-        answers = questions.groupBy("part").cogroup(owners).applyInArrow(answer, questions.schema)
+    def sum_turn(rows: DataFrame, dealt: DataFrame) -> DataFrame:
+        asked = f"doc_ids array<long>, questions array<struct<{PARCELS}>>, positions binary, offsets binary"
         sums = "doc_id long, n_tokens long, n_known long, log_counts double, weight double"
-        return rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(add_up, sums)
+        with short_lived_scratch():
+            chunks = _stored(rows.mapInArrow(ask, asked).withColumn("chunk", F.monotonically_increasing_id()))
+            questions = chunks.selectExpr("inline(questions)", "chunk as asker")
+            answers = questions.groupBy("part").cogroup(dealt.groupBy("part")).applyInArrow(answer, questions.schema)
+            notes = chunks.drop("questions").groupBy("chunk")
+            return _stored(notes.cogroup(answers.groupBy("asker")).applyInArrow(add_up, sums), outlive=True)
+
+    turn_of_row = F.pmod(F.xxhash64("doc_id"), F.lit(_SCORING_TURNS))
+    turns = (docs.select("doc_id", "text").where(turn_of_row == turn) for turn in range(_SCORING_TURNS))
+    with short_lived_scratch():
+        dealt = stored(weights.select(*_WEIGHT.names).mapInArrow(deal, PARCELS))
+        return stored(stacked([sum_turn(rows, dealt) for rows in turns]), outlive=True)
+
+
+def _stored(rows: DataFrame, outlive: bool = False) -> DataFrame:
+    """Finish a step that writes or reads a row per chunk."""
+    with with_defaults(rows.sparkSession, _FEW_ROWS_AT_A_TIME | NO_DICTIONARIES):
+        return stored(rows, outlive)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.Table], np.ndarray]) -> Iterator[pa.Table]:
+    """A task's rows in chunks that are as full as may be and never empty, however Spark has batched them."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_tables([*rest, pa.table(batch)])
+        *full, last = (rows[piece] for piece in bounded_slices(sizes(rows), _CHUNK_BYTES))
+        yield from full
+        rest = [last]
+    yield from filter(len, rest)
+    # An idle worker would otherwise keep what Arrow took for cutting the texts.
+    pa.default_memory_pool().release_unused()
+
+
+def _blocks(rows: Ragged) -> Iterator[Ragged]:
+    for block in bounded_slices(rows.lengths, _BLOCK_TOKENS):
+        offsets = rows.offsets[block.start : block.stop + 1]
+        yield Ragged(rows.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
-    chunks = docs.selectExpr(f"pmod(xxhash64(doc_id, text), {parts}) as chunk", "doc_id", "text")
-    turns = (chunks.where(f"chunk % {_SCORING_TURNS} = {turn}") for turn in range(_SCORING_TURNS))
-    return stacked([stored(sum_chunks(rows)) for rows in turns])
 
+def _sums(positions: Ragged, amounts: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.sums(amounts.take(block.values)) for block in _blocks(positions)])
 
-def _chunk_keys(chunk: pa.Table, weighted: KeyFilter, longest: int) -> tuple[pa.Array, np.ndarray, list[Ragged]]:
-    """A chunk's ids, its distinct keys, and for each length a row per text of positions among those.
 
-    Two reads of one shuffle need not give the rows in the same order, so they are sorted to make the keys agree.
+def _remainders(keys: np.ndarray, divisor: int) -> np.ndarray:
+    """``keys % divisor`` in the smallest type. Numpy divides by a constant much faster than it takes a remainder."""
+    multiples = keys // divisor
+    multiples *= divisor
+    return np.subtract(keys, multiples, out=multiples).astype(np.min_scalar_type(divisor))
+
+
+def _text_sizes(rows: pa.Table) -> np.ndarray:
+    return pc.binary_length(rows["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+
+
+def _chunk_keys(chunk: pa.Table, weighted: KeyFilter, longest: int) -> tuple[pa.Array, np.ndarray, Ragged]:
+    """A chunk's ids, its distinct keys, and for one length after the other a row per text of positions among those.
+
+    Rows need not come in the same order in every run, so they are sorted to make the keys agree.
     """
-    chunk, keys, positions = chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")]), [], []
-    for _, rows in _Grams.by_length(chunk["text"].combine_chunks(), None, longest):
-        rows = rows.filter(weighted.passes(rows.values)) if positions else rows
-        numbers, distinct = pd.factorize(rows.values, size_hint=1 << 18)
-        positions.append(Ragged((numbers + sum(map(len, keys))).astype(np.int32), rows.offsets))
+    chunk = chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    tokens = _Tokens.of(chunk["text"])
+    keys, lengths = [tokens.keys], [tokens.texts.lengths - 1]
+    positions = [np.delete(tokens.texts.values, tokens.texts.offsets[:-1])]
+    blocks = tokens.longer_grams(None, longest)
+    passed = [[grams.keys.filter(weighted.passes(grams.keys.values)) for grams in block] for block in blocks]
+    for equally_long in zip(*passed):
+        numbers, distinct = pd.factorize(np.concatenate([rows.values for rows in equally_long]))
+        positions.append(numbers.astype(np.int32) + sum(map(len, keys)))
+        lengths.extend(rows.lengths for rows in equally_long)
         keys.append(distinct)
-    return chunk["doc_id"], np.concatenate(keys), positions
+    rows = Ragged.of(np.concatenate(positions), np.concatenate(lengths))
+    return chunk["doc_id"].combine_chunks(), np.concatenate(keys), rows
+
+
+def _encoded(positions: Ragged) -> dict[str, list[bytes]]:
+    """Positions as two columns of one row. Their lowest bytes come first, so that the mostly zero rest compresses."""
+    planes = positions.values.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T
+    return {"positions": [np.concatenate(list(planes)).tobytes()], "offsets": [positions.offsets.tobytes()]}
+
+
+def _decoded(positions: pa.Scalar, offsets: pa.Scalar) -> Ragged:
+    planes = np.frombuffer(positions.as_buffer(), np.uint8).reshape(4, -1)
+    return Ragged(np.stack(list(planes), axis=1).ravel().view("<u4"), np.frombuffer(offsets.as_py(), np.int64))
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

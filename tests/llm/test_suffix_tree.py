@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import key_filter, word_grams
 from tallyhouse.llm.queries import ADD_ONE_SCORES_SQL, language_model_scores
@@ -90,6 +91,51 @@ def test_a_chunk_asks_the_same_whatever_order_its_rows_come_in():
     assert one.tolist() == other.tolist()
 
 
+def test_texts_are_not_read_again_for_each_level_or_turn(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(text):
+        reads.add(1)
+        return text
+
+    draws = random.Random(2)
+    rows = [(doc_id, made_up_text(draws)) for doc_id in range(60)]
+    docs = documents(spark, rows).withColumn("text", noted("text"))
+
+    tree = grow_suffix_tree(docs)
+    assert reads.value == len(rows)
+    assert score_texts(docs, tree).count() == len(rows)
+    assert reads.value <= 3 * len(rows)
+
+
+def test_scores_do_not_depend_on_where_batches_and_chunks_end(spark, monkeypatch):
+    def in_threes(batches, sizes):
+        return (pa.table(batch[at : at + 3]) for batch in batches for at in range(0, len(batch), 3))
+
+    monkeypatch.setattr(word_grams, "_chunks", in_threes)
+    draws, growth = random.Random(3), Growth(depth=2)
+    rows = [(doc_id % 90 or None, made_up_text(draws)) for doc_id in range(200)]
+    rows.append((-1, " ".join(f"w{number}" for number in range(70_000))))
+    plain, docs = PlainTree([text for _, text in rows], growth), documents(spark, rows)
+
+    found = score_texts(docs, grow_suffix_tree(docs, growth)).collect()
+    assert_same_rows(found, [(doc_id, *plain.describe(text)) for doc_id, text in rows])
+
+
+def test_chunks_are_filled_across_batches_and_lose_no_row():
+    megabytes = [[1], [], [1, 1], [1, 1, 9, 2], [2, 3]]
+    batches = [pa.record_batch({"size": pa.array(sizes, pa.int64())}) for sizes in megabytes]
+    chunks = word_grams._chunks(batches, lambda rows: rows["size"].to_numpy() << 20)
+    assert [chunk["size"].to_pylist() for chunk in chunks] == [[1, 1, 1, 1], [1], [9], [2, 2], [3]]
+
+
+@pytest.mark.parametrize("count", [0, 300_000])
+def test_a_filter_made_from_parcels_has_the_same_bits(spark, count):
+    keys = spark.range(count).select(F.xxhash64("id").alias("key"))
+    assert np.array_equal(key_filter.KeyFilter.of_many(keys).bits, key_filter.KeyFilter.of(keys).bits)
+
+
 def test_no_rows(spark):
     tree = grow_suffix_tree(documents(spark, []), Growth(depth=1))
     assert score_texts(documents(spark, []), tree).collect() == []
